@@ -23,6 +23,9 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def exists(self) -> bool:
         return self._store.exists(self._path)
 

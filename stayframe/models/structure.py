@@ -16,7 +16,7 @@ from stayframe.operators.statistics import MIN_SPREAD
 
 _ROWS_PER_TASK = 20_000
 _MAX_TASKS = 20_000
-_SEEDS = range(1, 11)
+_ATTEMPTS = 10
 
 
 def assign_clusters(vectors: DataFrame, row_id: str, row_count: int, clusters: int) -> DataFrame:
@@ -32,8 +32,10 @@ def assign_clusters(vectors: DataFrame, row_id: str, row_count: int, clusters: i
     points = vectors.withColumn("features", array_to_vector("vector"))
     tasks = min(math.ceil(row_count / _ROWS_PER_TASK), _MAX_TASKS)
     laid_out = points.select(row_id, "features").repartition(tasks, row_id).sortWithinPartitions(row_id)
-    for seed in _SEEDS:
-        model = KMeans(k=wanted, seed=seed, maxIter=200, tol=2e-3, predictionCol="cluster").fit(laid_out)
+    # A far outlier can use up a whole seeding step and leave a cluster empty, so each new attempt gets more steps.
+    for attempt in range(1, _ATTEMPTS + 1):
+        means = KMeans(k=wanted, seed=attempt, initSteps=2 * attempt, maxIter=200, tol=2e-3, predictionCol="cluster")
+        model = means.fit(laid_out)
         if all(model.summary.clusterSizes):
             break
     return model.transform(points).drop("features")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stayframe.functions.expressions import evaluated_once, literal, named, quoted
 from stayframe.functions.parsing import finite, parse_event_time, parse_number
@@ -10,6 +11,11 @@ from stayframe.functions.text import nullify_missing
 from stayframe.sources.schemas import EventSource
 
 
+def event_time(raw: DataFrame) -> Column:
+    """A row's time of measurement, or null."""
+    return parse_event_time("charttime") if dict(raw.dtypes)["charttime"] == "string" else F.col("charttime")
+
+
 def event_value(raw: DataFrame, source: EventSource) -> Column:
     """A row's result as a finite number, or null."""
     if dict(raw.dtypes)[source.number] == "string":
@@ -25,7 +31,7 @@ def parse_events(raw: DataFrame, source: EventSource) -> DataFrame:
     passed_on = [name for name in raw.columns if name not in ("stay_id", "charttime", "value", source.number)]
     return nullify_missing(raw, ["valueuom"]).select(
         *named(source=literal(source.name), link_id=source.link, **{name: quoted(name) for name in passed_on}),
-        evaluated_once(charttime=parse_event_time("charttime"), value=event_value(raw, source)),
+        evaluated_once(charttime=event_time(raw), value=event_value(raw, source)),
     )
 
 

@@ -22,7 +22,7 @@ def frequent_sets(memberships: DataFrame, basket: str, item: str, min_baskets: i
     """
     held = materialize(memberships.selectExpr(f"{basket} AS basket", f"{item} AS item_set").distinct())
     frequent = lookup_table(
-        held.groupBy("item_set").agg(*named(basket_count="count(*)")).where(f"basket_count >= {min_baskets}")
+        held.groupBy("item_set").agg(*named(basket_count="count(item_set)")).where(f"basket_count >= {min_baskets}")
     )
     baskets = materialize(
         held.join(frequent, "item_set", "left_semi")

@@ -92,6 +92,12 @@ class Fill(NamedTuple):
     present_count: int
     filled_count: int
 
+    def sql(self) -> str:
+        column = quoted(self.column_name)
+        if self.kind == "categorical":
+            return f"coalesce(string({column}), {literal(self.fill_text)}) AS {column}"
+        return f"coalesce(double({column}), {literal(self.fill_number)}) AS {column}"
+
 
 _FILL_SCHEMA = """column_no int, column_name string, kind string, fill_number double, fill_text string,
                   present_count bigint, filled_count bigint"""
@@ -107,11 +113,13 @@ class Imputation:
     def columns(self) -> list[str]:
         return [fill.column_name for fill in self.fills]
 
-    def apply(self, frame: DataFrame, untouched: Sequence[str]) -> DataFrame:
-        """Select the `untouched` columns, such as ids, then the kept columns with their gaps filled."""
-        types = dict(frame.dtypes)
-        filled = [f"{_filled(fill, types[fill.column_name])} AS {quoted(fill.column_name)}" for fill in self.fills]
-        return frame.selectExpr(*map(quoted, untouched), *filled)
+    def apply(self, frame: DataFrame, untouched: Sequence[str], *, complete: Collection[str] = ()) -> DataFrame:
+        """Select the `untouched` columns, such as ids, then the kept columns with their gaps filled.
+
+        A filled numeric column becomes a double. Those known to be `complete` keep their type.
+        """
+        columns = [quoted(fill.column_name) if fill.column_name in complete else fill.sql() for fill in self.fills]
+        return frame.selectExpr(*map(quoted, untouched), *columns)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return small_table(spark, [(place, *fill) for place, fill in enumerate(self.fills, start=1)], _FILL_SCHEMA)
@@ -126,14 +134,6 @@ class Imputation:
         return cls(tuple(Fill(*row[1:]) for row in sorted(rows, key=lambda row: row.column_no)))
 
 
-def _filled(fill: Fill, kind: str) -> str:
-    column = quoted(fill.column_name)
-    if fill.kind == "categorical":
-        return f"coalesce(string({column}), {literal(fill.fill_text)})"
-    stays_whole = kind in ("int", "bigint") and fill.fill_number is not None and fill.fill_number.is_integer()
-    return f"coalesce({column}, cast({literal(fill.fill_number)} AS {kind if stays_whole else 'double'}))"
-
-
 def fit_imputation(
     frame: DataFrame,
     completeness: Completeness,

@@ -46,10 +46,13 @@ class Running:
         result = f"{self.function}({self.expression}) OVER ({window})"
         return f"coalesce({result}, 0)" if self.function == "sum" else result
 
-    def combined(self, within_block: str, other_blocks: str) -> str:
+    def combined(self, within_block: str, over_blocks: str) -> str:
+        """The result for the whole group. `over_blocks` is null in a group that wasn't cut."""
+        if self.over == "all":
+            return f"coalesce({over_blocks}, {within_block})"
         if self.function == "sum":
-            return f"{within_block} + coalesce({other_blocks}, 0)"
-        return f"{'least' if self.function == 'min' else 'greatest'}({within_block}, {other_blocks})"
+            return f"{within_block} + coalesce({over_blocks}, 0)"
+        return f"{'least' if self.function == 'min' else 'greatest'}({within_block}, {over_blocks})"
 
 
 @dataclass(frozen=True)

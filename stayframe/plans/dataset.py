@@ -17,7 +17,7 @@ from stayframe.operators.rows import union_all
 from stayframe.plans.sepsis import ID_COLUMNS, TEXT_COLUMNS
 from stayframe.plans.study import Data, Settings, Study, open_study
 from stayframe.session import concurrently
-from stayframe.sources.extracts import open_extracts
+from stayframe.sources.extracts import Extracts, open_extracts
 from stayframe.sources.versions import FILTERED, PREPROCESSING, VersionFolder
 from stayframe.workspace import new_folder
 
@@ -92,7 +92,7 @@ def publish(
 
 def build_versions(
     spark: SparkSession,
-    data_root: str,
+    data_root: str | Extracts,
     output_root: str,
     preprocessing: Version = Version(),
     filtered: Version = Version(),

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayframe.functions.expressions import literal, named, quoted, text_array
 from stayframe.functions.temporal import before

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayframe.functions.expressions import literal, named
 from stayframe.functions.temporal import DAY, SECOND, elapsed, whole_units

@@ -65,6 +65,7 @@ FEATURE_RULES = {
         "calcium": ["^calcium$"],
         "chloride": ["^chloride$"],
         "creatinine": ["creatinine"],
+        "glucose": ["^glucose$"],
         "hematocrit": ["^hct$", "^hematocrit$"],
         "hemoglobin": ["^hemoglobin$", "^hgb$"],
         "inr": ["^inr$", "international normalized ratio"],

@@ -215,7 +215,8 @@ class Study:
     @property
     def dataset(self) -> DataFrame:
         """One row per cohort stay: the ids, then the kept columns without gaps."""
-        return self.imputation.apply(self.feature_table.frame, sepsis.ID_COLUMNS)
+        complete = [fill.column_name for fill in self.imputation.fills if not fill.filled_count]
+        return self.imputation.apply(self.feature_table.frame, sepsis.ID_COLUMNS, complete=complete)
 
 
 # What every job takes: the folder of a delivery, or a study that is already open.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -10,9 +10,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from stayframe.files import Location
 from stayframe.session import concurrently
-from stayframe.sources.csv_files import read_fields
+from stayframe.sources.csv_files import MissingExtractError, extract_candidates, first_existing, read_fields
+from stayframe.sources.schemas import SOURCE_TABLES
 from stayframe.workspace import small_table
 
 _AUDIT_SCHEMA = """source_name string, status string, column_names array<string>, column_count int,
@@ -29,13 +29,14 @@ class Finding(NamedTuple):
     error: str | None = None
 
 
-def audit_extract(spark: SparkSession, path: str) -> Finding:
+def audit_extract(spark: SparkSession, candidates: Sequence[str]) -> Finding:
     """Read an extract in full. A cut-off archive reads well at first, so a look at its start proves nothing."""
-    if not Location(spark, path).exists():
-        return Finding("missing", error=f"Nothing exists at {path}")
     try:
+        path = first_existing(spark, candidates)
         fields = read_fields(spark, path)
         row_count = fields.count()
+    except MissingExtractError as failure:
+        return Finding("missing", error=str(failure))
     except Py4JJavaError as failure:
         return Finding("unreadable", error=failure.java_exception.toString().partition("\n")[0])
     except PySparkException as failure:
@@ -45,7 +46,16 @@ def audit_extract(spark: SparkSession, path: str) -> Finding:
     return Finding("ok", fields.columns, len(fields.columns), row_count)
 
 
-def audit_extracts(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """One finding per `source_name`. The extracts are read side by side, and one's failure doesn't stop the others."""
-    findings = concurrently(spark, *[partial(audit_extract, spark, path) for path in paths.values()])
-    return small_table(spark, [(name, *finding) for name, finding in zip(paths, findings, strict=True)], _AUDIT_SCHEMA)
+def audit_extracts(spark: SparkSession, locations: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One finding per `source_name`, for the first of its locations that exists.
+
+    The extracts are read side by side, and one's failure doesn't stop the others.
+    """
+    findings = concurrently(spark, *[partial(audit_extract, spark, candidates) for candidates in locations.values()])
+    rows = [(name, *finding) for name, finding in zip(locations, findings, strict=True)]
+    return small_table(spark, rows, _AUDIT_SCHEMA)
+
+
+def audit_delivery(spark: SparkSession, data_root: str) -> DataFrame:
+    """One finding for each source table of the CSV delivery under `data_root`."""
+    return audit_extracts(spark, {table.name: extract_candidates(data_root, table) for table in SOURCE_TABLES})

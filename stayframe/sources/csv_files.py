@@ -66,6 +66,7 @@ def read_table(spark: SparkSession, path: str, table: TableSpec, *, times_as_tex
     fields = read_fields(spark, path, [name for name in table.types if name not in table.optional])
     if LINE_NO in table.types and LINE_NO not in fields.columns:
         fields = fields.withColumn(LINE_NO, _position(fields).cast("string"))
+    fields = spread_large_files(fields, path)
     types = {
         name: "string" if times_as_text and kind == "timestamp_ntz" else kind
         for name, kind in table.types.items()

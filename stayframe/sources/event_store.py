@@ -1,4 +1,4 @@
-"""Converting the large CSV event extracts, once, into typed Parquet."""
+"""Converting the large CSV event extracts, once, into typed Parquet that later runs read."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayframe.files import Location
 from stayframe.functions.expressions import evaluated_once, literal, named, quoted
@@ -13,12 +14,15 @@ from stayframe.functions.parsing import parse_event_time, parse_integer, parse_n
 from stayframe.operators.rows import union_all
 from stayframe.session import concurrently
 from stayframe.sources.commits import CommitLog
-from stayframe.sources.csv_files import read_fields, spread_large_files
+from stayframe.sources.csv_files import read_fields, spread_large_files, typed_field
 from stayframe.sources.extracts import CsvExtracts
-from stayframe.sources.schemas import EVENT_SOURCES, EventSource
+from stayframe.sources.schemas import EVENT_SOURCES, EventSource, TableSpec
 
-_STORED_SCHEMA = """source string, link_id bigint, itemid bigint, charttime timestamp_ntz, value double,
-                    reason string, raw_fields map<string, string>, part string"""
+# What an event is stored with besides its link, item, time and value, as far as its extract has it.
+_DETAILS = {"subject_id": "bigint", "hadm_id": "bigint", "storetime": "timestamp_ntz", "valueuom": "string"}
+
+_STORED_SCHEMA = f"""source string, link_id bigint, itemid bigint, charttime timestamp_ntz, value double,
+    {", ".join(map(" ".join, _DETAILS.items()))}, reason string, raw_fields map<string, string>, part string"""
 
 
 class EventStore:
@@ -28,17 +32,18 @@ class EventStore:
         self.spark = spark
         self.root = root
 
-    def load(self, extracts: CsvExtracts, sources: Sequence[EventSource] = EVENT_SOURCES) -> None:
-        """Read each source's extract once and replace what the store has of that source.
+    def load(self, extracts: CsvExtracts, sources: Sequence[EventSource] = EVENT_SOURCES) -> StagedExtracts:
+        """Store each source's extract in place of its last one, and return the delivery as read through the store.
 
-        An extract that is already loaded, and unchanged, is skipped, so a stopped load resumes with
+        An extract that is already stored, and unchanged, is skipped, so a stopped load resumes with
         the sources that it hadn't finished.
         """
         concurrently(self.spark, *[partial(self._load, extracts.path(source.table), source) for source in sources])
+        return StagedExtracts(extracts, self, sources)
 
     def events(self, sources: Sequence[EventSource] = EVENT_SOURCES) -> DataFrame:
         """The rows with a usable id, item, time and number."""
-        return self._read(sources, "events").select("source", "link_id", "itemid", "charttime", "value")
+        return self._read(sources, "events").drop("reason", "raw_fields", "part")
 
     def quarantine(self, sources: Sequence[EventSource] = EVENT_SOURCES) -> DataFrame:
         """The other rows, with the first `reason` that applies and all their fields as they were written."""
@@ -79,6 +84,22 @@ class EventStore:
         return union_all(map(stored, sources)).where(f"part = {literal(part)}")
 
 
+class StagedExtracts(CsvExtracts):
+    """A CSV delivery whose events come from an `EventStore`, and so without their rejected rows."""
+
+    def __init__(self, extracts: CsvExtracts, store: EventStore, sources: Sequence[EventSource]) -> None:
+        super().__init__(extracts.spark, extracts.root)
+        self._store = store
+        self._sources = {source.table: source for source in sources}
+
+    def raw(self, table: TableSpec) -> DataFrame:
+        source = self._sources.get(table)
+        if source is None:
+            return super().raw(table)
+        events = self._store.events([source]).drop("source", source.link)
+        return events.withColumnsRenamed({"link_id": source.link, "value": source.number})
+
+
 def _sort_out(fields: DataFrame, source: EventSource) -> DataFrame:
     """Type each row and name its `part`, so that one pass writes both events and quarantine."""
     typed = evaluated_once(
@@ -87,18 +108,19 @@ def _sort_out(fields: DataFrame, source: EventSource) -> DataFrame:
         _time=parse_event_time("charttime"),
         _value=parse_number(source.number, finite_only=True),
     )
+    details = [
+        (typed_field(name, kind) if name in fields.columns else F.lit(None).cast(kind)).alias(name)
+        for name, kind in _DETAILS.items()
+    ]
     reason = """CASE WHEN _link IS NULL THEN 'no_link' WHEN _item IS NULL THEN 'no_item'
                      WHEN _time IS NULL THEN 'bad_time' WHEN _value IS NULL THEN 'bad_value' END"""
     raw_fields = ", ".join(f"{literal(name)}, {quoted(name)}" for name in fields.columns)
     return fields.select("*", typed).select(
+        *named(source=literal(source.name), link_id="_link", itemid="_item", charttime="_time", value="_value"),
+        *details,
         *named(
-            source=literal(source.name),
-            link_id="_link",
-            itemid="_item",
-            charttime="_time",
-            value="_value",
             reason=reason,
             raw_fields=f"if({reason} IS NULL, NULL, map({raw_fields}))",
             part=f"if({reason} IS NULL, 'events', 'quarantine')",
-        )
+        ),
     )

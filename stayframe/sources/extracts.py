@@ -99,7 +99,9 @@ class CsvExtracts(Extracts):
         return read_fields(self.spark, path, required=("source", "feature_name", "pattern"))
 
 
-def open_extracts(spark: SparkSession, root: str) -> Extracts:
-    """The delivery under `root`: CSV extracts if it has an `icu` folder, else Parquet tables."""
-    layout = CsvExtracts if Location(spark, f"{root}/{STAYS.folder}").exists() else ParquetExtracts
+def open_extracts(spark: SparkSession, root: str | Extracts) -> Extracts:
+    """The delivery under `root`: Parquet tables if it holds any, else CSV extracts."""
+    if isinstance(root, Extracts):
+        return root
+    layout = ParquetExtracts if any(Location(spark, f"{root}/*.parquet").names_descending()) else CsvExtracts
     return layout(spark, root)

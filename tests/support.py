@@ -2,18 +2,59 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from stayframe.files import Location
+from stayframe.operators.ordered import BLOCK_ROWS_SETTING
 from stayframe.plans import sql
 
+LARGE_DATA_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BLOCK_ROWS_SETTING: "12"}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@contextmanager
+def stop_before_commit(pattern: str) -> Iterator[None]:
+    """Expect the enclosed job to stop after it has written the data of a commit whose path matches, but not the commit."""
+    create_empty = Location.create_empty
+
+    def stop_or_create(location: Location) -> None:
+        if re.search(pattern, str(location)):
+            raise InterruptedError("stopped by the test")
+        create_empty(location)
+
+    with patch.object(Location, "create_empty", stop_or_create), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
