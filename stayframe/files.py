@@ -44,6 +44,9 @@ class Location:
         """Create an empty file, and fail if there already is one."""
         self._store.create(self._path, False).close()
 
-    def discard_at_exit(self) -> None:
-        """Have a scratch folder that this run made removed when the application ends."""
+    def create_temporary_folder(self) -> None:
+        """Create a folder that is removed when the application ends, and fail if the path is taken."""
+        if self.exists():
+            raise FileExistsError(str(self))
+        self._store.mkdirs(self._path)
         self._store.deleteOnExit(self._path)

@@ -12,20 +12,16 @@ _NUMBER = r"^ *[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:
 _DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def _finite(number: str) -> Column:
-    return F.expr(f"CASE WHEN abs({number}) < double('inf') THEN {number} END")
-
-
 def finite(name: str) -> Column:
     """A number, or null if it is NaN or infinite."""
-    return _finite(f"double({quoted(name)})")
+    number = f"double({quoted(name)})"
+    return F.expr(f"CASE WHEN abs({number}) < double('inf') THEN {number} END")
 
 
-def parse_number(name: str, *, finite_only: bool = False) -> Column:
-    """A decimal number with optional sign, point, exponent and outer spaces."""
+def parse_number(name: str) -> Column:
+    """Infinity or a decimal number, with optional sign, point, exponent and outer spaces."""
     text = quoted(name)
-    number = f"CASE WHEN {text} RLIKE {literal(_NUMBER)} THEN try_cast({text} AS double) END"
-    return _finite(number) if finite_only else F.expr(number)
+    return F.expr(f"CASE WHEN {text} RLIKE {literal(_NUMBER)} THEN try_cast({text} AS double) END")
 
 
 def parse_integer(name: str, kind: str = "bigint") -> Column:

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +17,10 @@ from stayframe.models.preparation import Term, level_terms, numeric_terms, term_
 from stayframe.models.scaling import dot_product
 from stayframe.operators.missing import Completeness
 from stayframe.session import concurrently
-from stayframe.workspace import small_table
+from stayframe.workspace import materialize, small_table
 
-# The penalty weighs as much as this many rows, so it steadies a small cohort and fades in a large one.
-PRIOR_ROWS = 100
+# The penalty doesn't grow with the rows, so it steadies a small cohort and fades in a large one.
+RIDGE = 10.0
 
 Link = Literal["logit", "log"]
 
@@ -87,7 +86,10 @@ def fit_outcome_model(
         intercept = math.log(measured.mean / (1 - measured.mean)) if link == "logit" else math.log1p(measured.mean)
         return OutcomeModel(link, measured.low, measured.high, intercept)
 
-    label, estimator = (outcome, LogisticRegression) if link == "logit" else (f"log1p({outcome})", LinearRegression)
-    examples = training.select(array_to_vector(term_array(terms)).alias("features"), *named(label=f"double({label})"))
-    fitted = estimator(regParam=PRIOR_ROWS / counts.rows, tol=1e-4).fit(examples)
-    return OutcomeModel(link, measured.low, measured.high, fitted.intercept, tuple(fitted.coefficients.tolist()), terms)
+    # Reweighted least squares needs a handful of passes over the rows, where gradient descent needs dozens.
+    label, family = (outcome, "binomial") if link == "logit" else (f"log1p({outcome})", "gaussian")
+    examples = materialize(training.select(term_array(terms).alias("terms"), *named(label=f"double({label})")))
+    estimator = GeneralizedLinearRegression(family=family, regParam=RIDGE / counts.rows, tol=1e-3)
+    fitted = estimator.fit(examples.withColumn("features", array_to_vector("terms")))
+    weights = tuple(fitted.coefficients.tolist())
+    return OutcomeModel(link, measured.low, measured.high, fitted.intercept, weights, terms)

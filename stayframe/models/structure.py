@@ -34,7 +34,7 @@ def assign_clusters(vectors: DataFrame, row_id: str, row_count: int, clusters: i
     laid_out = points.select(row_id, "features").repartition(tasks, row_id).sortWithinPartitions(row_id)
     # A far outlier can use up a whole seeding step and leave a cluster empty, so each new attempt gets more steps.
     for attempt in range(1, _ATTEMPTS + 1):
-        means = KMeans(k=wanted, seed=attempt, initSteps=2 * attempt, maxIter=200, tol=2e-3, predictionCol="cluster")
+        means = KMeans(k=wanted, seed=attempt, initSteps=2 * attempt, maxIter=200, tol=0.01, predictionCol="cluster")
         model = means.fit(laid_out)
         if all(model.summary.clusterSizes):
             break

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayframe.functions.text import normalise_code
+from stayframe.operators.rows import join_many_to_one
 
 CODE_KEY = ["icd_code", "icd_version"]
 
@@ -54,7 +55,7 @@ def match_diagnoses(diagnoses: DataFrame, titles: DataFrame, rules: Mapping[str,
     )
     by_code = {f"{name}_by_code": rule.matches_code("icd_code") for name, rule in rules.items()}
     return (
-        diagnoses.join(titled, CODE_KEY, "left")
+        join_many_to_one(diagnoses, titled, CODE_KEY, "left")
         .withColumns({"code": normalise_code("icd_code"), **by_code})
         .fillna(False, [*by_code, *by_title])
     )
@@ -74,6 +75,16 @@ def flag_admissions(diagnoses: DataFrame, titles: DataFrame, rule: CodeRule) ->
     return matching_diagnoses(diagnoses, titles, rule).select("hadm_id").distinct()
 
 
+def of_admissions(rows: DataFrame, flagged: DataFrame) -> DataFrame:
+    """The rows whose `hadm_id` is among the `flagged`."""
+    return join_many_to_one(rows, flagged, ["hadm_id"], "left_semi")
+
+
+def mark_admissions(rows: DataFrame, flagged: DataFrame, name: str) -> DataFrame:
+    """Add the column `name`: whether a row's `hadm_id` is among the `flagged`."""
+    return join_many_to_one(rows, flagged.withColumn(name, F.lit(True)), ["hadm_id"], "left").fillna(False, [name])
+
+
 def condition_flags(diagnoses: DataFrame, titles: DataFrame, rules: Mapping[str, CodeRule]) -> DataFrame:
     """One row per diagnosed `hadm_id` with a flag per rule, from a single pass over the diagnoses."""
     return (

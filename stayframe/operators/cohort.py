@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from stayframe.functions.expressions import literal, named
 from stayframe.functions.parsing import parse_timestamp
 from stayframe.functions.temporal import DAY, elapsed
-from stayframe.operators.rows import join_suffixed, keep_first
+from stayframe.operators.coding import mark_admissions
+from stayframe.operators.rows import join_many_to_one, join_suffixed, keep_first
 from stayframe.sources.schemas import LINE_NO
 from stayframe.workspace import small_table
 
@@ -99,12 +100,9 @@ def _stay_prospects(stays: DataFrame, admissions: DataFrame, patients: DataFrame
         )
     )
     oldest = patients.groupBy("subject_id").agg(*named(anchor_age="max(anchor_age)"))
-    return (
-        stays.where("stay_id IS NOT NULL")
-        .select(LINE_NO, "stay_id", *ADMISSION_KEY, "los")
-        .join(best_admission, ADMISSION_KEY, "left")
-        .join(oldest, "subject_id", "left")
-    )
+    rows = stays.where("stay_id IS NOT NULL").select(LINE_NO, "stay_id", *ADMISSION_KEY, "los")
+    rows = join_many_to_one(rows, best_admission, ADMISSION_KEY, "left")
+    return join_many_to_one(rows, oldest, ["subject_id"], "left")
 
 
 def attrition(
@@ -128,8 +126,7 @@ def attrition(
     }
     outcomes = F.array(*[test.eqNullSafe(True) for test in tests.values()], F.lit(False))
     furthest = (
-        _stay_prospects(stays, admissions, patients)
-        .join(flagged.withColumn("flagged", F.lit(True)), "hadm_id", "left")
+        mark_admissions(_stay_prospects(stays, admissions, patients), flagged, "flagged")
         .withColumn("passed", F.array_position(outcomes, False) - 1)
         .selectExpr("passed", "stack(2, true, stay_id, false, subject_id) AS (is_stay, id)")
         .where("id IS NOT NULL")

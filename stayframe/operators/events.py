@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayframe.functions.expressions import evaluated_once, literal, named, quoted
@@ -11,31 +11,23 @@ from stayframe.functions.text import nullify_missing
 from stayframe.sources.schemas import EventSource
 
 
-def event_time(raw: DataFrame) -> Column:
-    """A row's time of measurement, or null."""
-    return parse_event_time("charttime") if dict(raw.dtypes)["charttime"] == "string" else F.col("charttime")
-
-
-def event_value(raw: DataFrame, source: EventSource) -> Column:
-    """A row's result as a finite number, or null."""
-    if dict(raw.dtypes)[source.number] == "string":
-        return parse_number(source.number, finite_only=True)
-    return finite(source.number)
-
-
 def parse_events(raw: DataFrame, source: EventSource) -> DataFrame:
-    """Every row with its `source`, its `link_id`, and a typed `charttime` and `value` that are null if unusable.
+    """Every row with its `source`, its `link_id`, and a typed `charttime` and finite `value`, or null for them.
 
     Other columns are passed on, except for `stay_id`, which only a join with stays can vouch for.
     """
-    passed_on = [name for name in raw.columns if name not in ("stay_id", "charttime", "value", source.number)]
-    return nullify_missing(raw, ["valueuom"]).select(
-        *named(source=literal(source.name), link_id=source.link, **{name: quoted(name) for name in passed_on}),
-        evaluated_once(charttime=event_time(raw), value=event_value(raw, source)),
+    types = dict(raw.dtypes)
+    time = parse_event_time("charttime") if types["charttime"] == "string" else F.col("charttime")
+    number = parse_number(source.number) if types[source.number] == "string" else F.col(source.number)
+    passed_on = {name: quoted(name) for name in types if name not in ("stay_id", "charttime", "value", source.number)}
+    parsed = nullify_missing(raw, ["valueuom"]).select(
+        *named(source=literal(source.name), link_id=source.link, **passed_on),
+        evaluated_once(charttime=time, value=number),
     )
+    return parsed.withColumn("value", finite("value"))
 
 
-def usable_events(raw: DataFrame, source: EventSource, key: str | None = None) -> DataFrame:
-    """The parsed rows that have a `key` (by default the source's link), an item, a time and a value."""
-    filled = raw.where(f"{key or source.link} IS NOT NULL AND itemid IS NOT NULL AND {source.number} IS NOT NULL")
-    return parse_events(filled, source).where("charttime IS NOT NULL AND value IS NOT NULL")
+def usable_events(raw: DataFrame, source: EventSource, key: str = "link_id") -> DataFrame:
+    """The parsed rows that have a `key`, an item, a time and a value."""
+    required = (key, "itemid", "charttime", "value")
+    return parse_events(raw, source).where(" AND ".join(f"{name} IS NOT NULL" for name in required))

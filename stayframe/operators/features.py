@@ -40,12 +40,17 @@ class StoredStays:
     def of(cls, stays: DataFrame) -> StoredStays:
         return cls(*materialize_counted(stays))
 
+    @property
+    def few(self) -> bool:
+        """Whether the stays' ids are within the session's broadcast threshold."""
+        return fits_broadcast(self.frame.sparkSession, self.count * _BYTES_PER_ID)
+
     def prefilter(self, events: DataFrame, key: str) -> DataFrame:
         """Skip other stays' events before their text is parsed, if the ids are few enough to broadcast.
 
         Beyond that size this would cost a shuffle, so all events go on to the join that follows.
         """
-        if not fits_broadcast(events.sparkSession, self.count * _BYTES_PER_ID):
+        if not self.few:
             return events
         return events.join(F.broadcast(self.frame.selectExpr(key)), key, "left_semi")
 

@@ -15,7 +15,7 @@ from stayframe.functions.expressions import literal, named, quoted
 from stayframe.operators.missing import reaches_share
 from stayframe.operators.rows import union_all
 from stayframe.sources.schemas import LINE_NO
-from stayframe.workspace import materialize_measured, small_table
+from stayframe.workspace import materialize, materialize_measured, small_table
 
 
 def preview(frame: DataFrame, order: Sequence[str], count: int) -> DataFrame:
@@ -136,17 +136,26 @@ def orphan_counts(tables: Mapping[str, DataFrame], links: Sequence[Link]) -> Dat
     return names.join(counts, "link_no", "left").drop("link_no").fillna(0)
 
 
+def possibly_repeated(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose `keys` occur more than once, and very rarely another whose keys hash alike.
+
+    Only hashes are shuffled to find them, so that costly aggregates needn't see the rows that occur once.
+    """
+    hashed = frame.selectExpr("*", f"xxhash64({', '.join(map(quoted, keys))}) AS _digest")
+    repeated = materialize(hashed.groupBy("_digest").count().where("count > 1").drop("count"))
+    return hashed.join(repeated, "_digest", "left_semi").drop("_digest")
+
+
 def repeated_ids(frame: DataFrame, key: str) -> DataFrame:
     """One row per `entity_id` with several rows: their number, their lines and the columns in which they differ."""
-    differing = [
-        f"if(min({column}) < max({column}) OR count({column}) NOT IN (0, count(*)), {literal(name)}, NULL)"
-        for name in sorted(set(frame.columns) - {key, LINE_NO})
-        for column in [quoted(name)]
-    ]
-    # Comparing text needs a sort, so the few repeated ids are found first, from the key alone.
-    repeated = frame.groupBy(key).count().where("count > 1")
+
+    def name_if_differing(name: str) -> str:
+        column = quoted(name)
+        return f"if(min({column}) < max({column}) OR count({column}) NOT IN (0, count(*)), {literal(name)}, NULL)"
+
+    differing = map(name_if_differing, sorted(set(frame.columns) - {key, LINE_NO}))
     return (
-        frame.join(repeated, key, "left_semi")
+        possibly_repeated(frame.where(f"{key} IS NOT NULL"), [key])
         .groupBy(*named(entity_id=key))
         .agg(
             *named(
@@ -156,6 +165,7 @@ def repeated_ids(frame: DataFrame, key: str) -> DataFrame:
                 differing_columns=f"array_compact(array({', '.join(differing)}))",
             )
         )
+        .where("row_count > 1")
     )
 
 

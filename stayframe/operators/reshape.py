@@ -5,17 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stayframe.functions.expressions import literal, quoted
+from stayframe.functions.expressions import literal, named, quoted, text_array
 
 
 def pivot_values(long: DataFrame, key: str, name: str, value: str, names: Sequence[str]) -> DataFrame:
-    """One row per key and a column for each of `names`, from a table with one row per key and name."""
+    """One row per key and a column for each of `names`, from a table with one row per key and name.
+
+    Filtered aggregates are compiled, which those of `pivot` are not. The shuffle comes first, since a
+    task would otherwise send a whole wide row for each key of which it has a single value.
+    """
     if not names:
         return long.select(key).distinct()
-    # A pivot is two aggregations. Partitioning by the key first lets them share one shuffle.
-    return long.repartition(key).groupBy(key).pivot(name, list(names)).agg(F.first(value))
+    placed = long.selectExpr(key, f"array_position({text_array(names)}, {name}) AS _place", f"{value} AS _value")
+    columns = {column: f"max(_value) FILTER (WHERE _place = {place})" for place, column in enumerate(names, start=1)}
+    return placed.repartition(key).groupBy(key).agg(*named(**columns))
 
 
 def numeric_cells(wide: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:

@@ -32,10 +32,25 @@ def keep_first(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return top_rows(keyed, keys, order, 1, "_place").drop("_place")
 
 
-def join_suffixed(left: DataFrame, right: DataFrame, keys: Sequence[str], suffix: str, how: str = "inner") -> DataFrame:
-    """Join on `keys`, and give `suffix` to the other right columns whose names `left` already has."""
-    clashes = {name: name + suffix for name in right.columns if name in left.columns and name not in keys}
-    return left.join(right.withColumnsRenamed(clashes), list(keys), how)
+def join_many_to_one(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a table whose keys may be very uneven with one that has a row per key.
+
+    Adaptive execution splits a hot key over many tasks only if the join shuffles both sides itself
+    and nothing relies on how its result is partitioned. Right after a grouping by the same keys, or
+    right before one, neither holds, so the planner is made to forget both partitionings.
+    """
+    return _unpartitioned(many.join(_unpartitioned(one), list(keys), how))
+
+
+def _unpartitioned(frame: DataFrame) -> DataFrame:
+    # Coalescing to more partitions than there are moves no row.
+    return frame.coalesce(2**31 - 1)
+
+
+def join_suffixed(many: DataFrame, one: DataFrame, keys: Sequence[str], suffix: str, how: str = "inner") -> DataFrame:
+    """`join_many_to_one`, with `suffix` on those other columns of `one` whose names `many` already has."""
+    clashes = {name: name + suffix for name in one.columns if name in many.columns and name not in keys}
+    return join_many_to_one(many, one.withColumnsRenamed(clashes), keys, how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

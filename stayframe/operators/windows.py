@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stayframe.functions.expressions import named, quoted
 from stayframe.functions.temporal import TICK, period_number, shifted
-from stayframe.operators.rows import union_all
+from stayframe.operators.rows import join_many_to_one, union_all
 
 # Day numbers wrap around, so that a window left open until the year 9999 has a bounded number of copies.
 _DAY_CYCLE = 2048
@@ -54,16 +54,16 @@ def mark_covered(
     period is covered from the first start in it, and until the last end of the windows that started
     in the period before, so one row per key and period answers for all of them.
     """
+    period_key = [*keys, "_period"]
     coverage = (
         anchored_windows(anchors.dropna(subset=[*keys, start]), start, length)
         .withColumn("_first", period_number(start, length))
         .selectExpr(*keys, "stack(2, _first, window_start, NULL, _first + 1, NULL, window_end) AS (_period, s, e)")
-        .groupBy(*keys, "_period")
+        .groupBy(*period_key)
         .agg(*named(_from="min(s)", _until="max(e)"))
     )
     return (
-        events.withColumn("_period", period_number(time, length))
-        .join(coverage, [*keys, "_period"], "left")
+        join_many_to_one(events.withColumn("_period", period_number(time, length)), coverage, period_key, "left")
         .withColumn("covered", F.expr(f"({quoted(time)} >= _from OR {quoted(time)} <= _until) IS TRUE"))
         .drop("_period", "_from", "_until")
     )

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from stayframe.functions.expressions import named
 from stayframe.functions.text import category
+from stayframe.operators.coding import mark_admissions, of_admissions
 from stayframe.operators.cohort import Eligibility, attrition, select_cohort, sensitivity
+from stayframe.operators.rows import join_many_to_one
 from stayframe.operators.statistics import match_within_strata
 from stayframe.plans.study import Data, open_study
 from stayframe.workspace import materialize
@@ -48,7 +50,7 @@ def cohort_sensitivity(
     """The cohort's size and deaths under every combination of age limit, length limit and discharge test."""
     study = open_study(spark, data)
     variants = [Eligibility(*limits) for limits in product(min_ages, min_los_days, (True, False))]
-    stays = study.stays.join(study.flagged_admissions, "hadm_id", "left_semi")
+    stays = of_admissions(study.stays, study.flagged_admissions)
     counts = sensitivity(stays, study.admissions, study.patients, variants)
     return counts.withColumn("min_los_days", F.expr("int(min_los_days)"))
 
@@ -59,24 +61,16 @@ def matched_controls(spark: SparkSession, data: Data) -> DataFrame:
     No control is used twice, and none belongs to a patient with a cohort stay.
     """
     study = open_study(spark, data)
-    stays = study.stays.join(study.flagged_admissions.withColumn("is_case", F.lit(True)), "hadm_id", "left")
-    eligible = select_cohort(
-        stays.fillna(False, ["is_case"]),
-        study.admissions,
-        study.patients,
-        study.settings.eligibility,
-        per=["stay_id", "is_case"],
-    )
+    stays = mark_admissions(study.stays, study.flagged_admissions, "is_case")
+    per_side = ["stay_id", "is_case"]
+    eligible = select_cohort(stays, study.admissions, study.patients, study.settings.eligibility, per=per_side)
     members = materialize(
         eligible.withColumn("gender", category("gender")).select(
             "stay_id", "subject_id", "is_case", "gender", *named(age_decade="anchor_age - pmod(anchor_age, 10)")
         )
     )
     cases = members.where("is_case")
-    controls = (
-        members.where("NOT is_case")
-        .join(cases.select("subject_id").distinct(), "subject_id", "left_anti")
-        .join(cases, "stay_id", "left_anti")
-    )
+    others = members.where("NOT is_case").join(cases, "stay_id", "left_anti")
+    controls = join_many_to_one(others, cases.select("subject_id").distinct(), ["subject_id"], "left_anti")
     pairs = match_within_strata(cases, controls, ["gender", "age_decade"], "stay_id")
     return pairs.withColumnRenamed("control_id", "control_stay_id")

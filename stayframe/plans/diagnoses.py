@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from stayframe.functions.expressions import named
 from stayframe.functions.text import normalise_code
-from stayframe.operators.coding import CODE_KEY, CodeRule, condition_flags, matching_diagnoses
+from stayframe.operators.coding import CODE_KEY, CodeRule, condition_flags, matching_diagnoses, of_admissions
 from stayframe.operators.itemsets import frequent_sets
+from stayframe.operators.rows import join_many_to_one
 from stayframe.plans.sepsis import ORGAN_FAILURES
 from stayframe.plans.study import Data, open_study
 from stayframe.workspace import materialize_counted
@@ -49,8 +50,7 @@ def untitled_codes(spark: SparkSession, data: Data) -> DataFrame:
         *named(suggested_code="min(icd_code)")
     )
     return (
-        study.diagnoses.dropna(subset=CODE_KEY)
-        .join(known, CODE_KEY, "left_anti")
+        join_many_to_one(study.diagnoses.dropna(subset=CODE_KEY), known, CODE_KEY, "left_anti")
         .groupBy(*CODE_KEY)
         .agg(*named(row_count="count(*)", admission_count="count(DISTINCT hadm_id)"))
         .withColumn("normalised_code", normalise_code("icd_code"))
@@ -64,14 +64,10 @@ def organ_failure_flags(
 ) -> DataFrame:
     """Mark each cohort stay with the organ failures coded in its admission, and count them."""
     study = open_study(spark, data)
-    return (
-        study.cohort.select("stay_id", "hadm_id")
-        .join(condition_flags(study.diagnoses, study.titles, conditions), "hadm_id", "left")
-        .fillna(False)
-        .selectExpr(
-            "stay_id", "hadm_id", *conditions, f"{' + '.join(f'int({name})' for name in conditions)} AS failure_count"
-        )
-    )
+    flags = condition_flags(study.diagnoses, study.titles, conditions)
+    stays = join_many_to_one(study.cohort.select("stay_id", "hadm_id"), flags, ["hadm_id"], "left").fillna(False)
+    total = " + ".join(f"int({name})" for name in conditions)
+    return stays.selectExpr("stay_id", "hadm_id", *conditions, f"{total} AS failure_count")
 
 
 def frequent_diagnosis_sets(
@@ -84,8 +80,7 @@ def frequent_diagnosis_sets(
     study = open_study(spark, data)
     flagged, admission_count = materialize_counted(study.flagged_admissions)
     groups = (
-        study.diagnoses.where("icd_version IN ('9', '10')")
-        .join(flagged, "hadm_id", "left_semi")
+        of_admissions(study.diagnoses.where("icd_version IN ('9', '10')"), flagged)
         .withColumn("code", normalise_code("icd_code"))
         .selectExpr("hadm_id", "if(length(code) >= 3, concat(icd_version, ':', left(code, 3)), NULL) AS code_group")
     )

@@ -2,17 +2,37 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayframe.functions.expressions import literal, named
 from stayframe.functions.temporal import DAY, SECOND, elapsed, whole_units
 from stayframe.operators.cohort import ADMISSION_KEY
-from stayframe.operators.profiling import Link, heavy_keys, orphan_counts, preview, repeated_ids, table_shapes
+from stayframe.operators.events import usable_events
+from stayframe.operators.profiling import (
+    Link,
+    heavy_keys,
+    orphan_counts,
+    possibly_repeated,
+    preview,
+    repeated_ids,
+    table_shapes,
+)
 from stayframe.operators.quantiles import discrete_quantile, ranked_values
 from stayframe.operators.rows import keep_first, union_all
 from stayframe.operators.timelines import mark_overlaps
-from stayframe.plans.study import Data, open_study
-from stayframe.sources.schemas import CHART_EVENTS, LINE_NO, SOURCE_TABLES
+from stayframe.plans.study import EVENT_COLUMNS, Data, open_study
+from stayframe.session import concurrently
+from stayframe.sources.schemas import (
+    CHART_EVENTS,
+    ENTITY_KEYS,
+    EVENT_SOURCES,
+    LINE_NO,
+    SOURCE_TABLES,
+    EventSource,
+    TableSpec,
+)
 
 KEY_LINKS = (
     Link("admissions", "subject_id", "patients"),
@@ -57,23 +77,26 @@ def orphan_keys(spark: SparkSession, data: Data) -> DataFrame:
 
 def repeated_keys(spark: SparkSession, data: Data) -> DataFrame:
     """Patients, admissions and stays that occur more than once, and the disagreements that keeping the first hides."""
-    study = open_study(spark, data)
-    entities = [
-        ("patients", study.patients, "subject_id"),
-        ("admissions", study.admissions, "hadm_id"),
-        ("icustays", study.stays, "stay_id"),
-    ]
-    return union_all(
-        repeated_ids(frame, key).selectExpr(f"{literal(name)} AS table_name", "*") for name, frame, key in entities
-    )
+    extracts = open_study(spark, data).extracts
+
+    def repeats(table: TableSpec, key: str) -> DataFrame:
+        return repeated_ids(extracts.clean(table), key).selectExpr(f"{literal(table.name)} AS table_name", "*")
+
+    return union_all(concurrently(spark, *[partial(repeats, table, key) for table, key in ENTITY_KEYS.items()]))
 
 
 def repeated_measurements(spark: SparkSession, data: Data) -> DataFrame:
     """Measurements that were delivered twice or corrected, and the value that was entered last."""
+    extracts = open_study(spark, data).extracts
+
+    def suspects(source: EventSource) -> DataFrame:
+        # A valid time has only one spelling, so repeats can be found before anything is parsed.
+        raw = possibly_repeated(extracts.raw(source.table), [source.link, "itemid", "charttime"])
+        return usable_events(raw, source).selectExpr(*EVENT_COLUMNS)
+
     measurement = ["source", "link_id", "itemid", "charttime"]
     return (
-        open_study(spark, data)
-        .typed_events()
+        union_all(concurrently(spark, *[partial(suspects, source) for source in EVENT_SOURCES]))
         .groupBy(*measurement, "value")
         .agg(*named(copies="count(*)", entered="max(storetime)"))
         .groupBy(*measurement)

@@ -13,7 +13,7 @@ from stayframe.operators.catalog import conflicting_items, report_conflicts, sou
 from stayframe.operators.events import parse_events
 from stayframe.operators.missing import reaches_share
 from stayframe.operators.ordered import Running, ordered_groups
-from stayframe.operators.rows import keep_first, union_all
+from stayframe.operators.rows import join_many_to_one, keep_first, union_all
 from stayframe.operators.windows import mark_covered
 from stayframe.plans.study import Data, Study, open_study
 from stayframe.sources.schemas import EVENT_SOURCES, LINE_NO, SOURCE_NAMES, EventSource
@@ -148,19 +148,26 @@ def shadowed_features(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _event_fates(study: Study, source: EventSource) -> DataFrame:
-    """One row per raw event, with the first reason why no feature uses it, or "used"."""
-    stays = study.stored_cohort.frame.selectExpr(f"{source.link} AS link_id", "intime")
+    """Counts of raw events with the first reason why no feature uses them, or "used"."""
+    cohort = study.stored_cohort
     items = source_entries(study.catalog, source.name).selectExpr("itemid", "true AS catalogued").distinct()
     events = (
         parse_events(study.extracts.raw(source.table), source)
         .join(items, "itemid", "left")
-        .join(stays.selectExpr("link_id", "true AS in_cohort").distinct(), "link_id", "left")
+        .selectExpr("source", "link_id", "charttime", "catalogued", "value IS NOT NULL AS has_value", "1L AS events")
     )
+    if not cohort.few:
+        # The joins below will shuffle, and many items are charted at once.
+        events = events.groupBy(*events.columns[:-1]).agg(*named(events="count(*)"))
+
+    stays = cohort.frame.selectExpr(f"{source.link} AS link_id", "intime")
+    events = join_many_to_one(events, stays.selectExpr("link_id", "true AS in_cohort").distinct(), ["link_id"], "left")
     return mark_covered(events, stays, ["link_id"], "charttime", "intime", study.settings.window).selectExpr(
         "source",
+        "events",
         """CASE WHEN catalogued IS NULL THEN 'uncatalogued' WHEN in_cohort IS NULL THEN 'not_in_cohort'
                 WHEN charttime IS NULL THEN 'bad_time' WHEN NOT covered THEN 'outside_window'
-                WHEN value IS NULL THEN 'bad_value' ELSE 'used' END AS fate""",
+                WHEN NOT has_value THEN 'bad_value' ELSE 'used' END AS fate""",
     )
 
 
@@ -171,6 +178,6 @@ def event_attrition(spark: SparkSession, data: Data) -> DataFrame:
     return (
         union_all(_event_fates(study, source) for source in EVENT_SOURCES)
         .groupBy("source", "fate")
-        .agg(*named(row_count="count(*)"))
+        .agg(*named(row_count="sum(events)"))
         .withColumn("row_share", F.expr("row_count / sum(row_count) OVER (PARTITION BY source)"))
     )

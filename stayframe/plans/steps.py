@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayframe.functions.expressions import named
-from stayframe.functions.parsing import parse_event_time, parse_number
+from stayframe.functions.parsing import finite, parse_event_time, parse_number
 from stayframe.functions.text import normalise_code
 from stayframe.operators.catalog import match_labels, numeric_entries
-from stayframe.operators.coding import CODE_KEY, matching_diagnoses
+from stayframe.operators.coding import CODE_KEY, matching_diagnoses, of_admissions
 from stayframe.operators.cohort import ADMISSION_KEY, select_cohort
 from stayframe.operators.events import parse_events, usable_events
 from stayframe.operators.missing import exact_medians, missing_names
 from stayframe.operators.reshape import mixed_cells
-from stayframe.operators.rows import join_suffixed, keep_first, union_all
+from stayframe.operators.rows import join_many_to_one, join_suffixed, keep_first, union_all
 from stayframe.operators.windows import anchored_windows
 from stayframe.plans.sepsis import ID_COLUMNS
 from stayframe.plans.study import Data, Study, open_study
@@ -34,7 +34,8 @@ def titled_diagnoses(spark: SparkSession, data: Data) -> DataFrame:
     """Each diagnosis with the titles that the dictionary gives its raw code and version: none, one or several."""
     study = open_study(spark, data)
     titles = study.titles.groupBy(*CODE_KEY).agg(*named(titles="sort_array(collect_set(long_title))"))
-    return study.diagnoses.join(titles, CODE_KEY, "left").selectExpr(*_DIAGNOSIS, "coalesce(titles, array()) AS titles")
+    titled = join_many_to_one(study.diagnoses, titles, CODE_KEY, "left")
+    return titled.selectExpr(*_DIAGNOSIS, "coalesce(titles, array()) AS titles")
 
 
 def _matching(study: Study, test: str) -> DataFrame:
@@ -54,7 +55,7 @@ def diagnoses_matching_title(spark: SparkSession, data: Data) -> DataFrame:
 def flagged_stay_rows(spark: SparkSession, data: Data) -> DataFrame:
     """The stay rows of flagged admissions, eligible or not."""
     study = open_study(spark, data)
-    return study.stays.join(study.flagged_admissions, "hadm_id", "left_semi")
+    return of_admissions(study.stays, study.flagged_admissions)
 
 
 def first_stay_rows(spark: SparkSession, data: Data) -> DataFrame:
@@ -131,7 +132,8 @@ def parsed_volumes(spark: SparkSession, data: Data) -> DataFrame:
     """Each text that occurs as an output volume, the number that it is read as, and how often it occurs."""
     raw = open_study(spark, data).extracts.raw(OUTPUT.table)
     texts = raw.groupBy(*named(value_text=OUTPUT.number)).agg(*named(row_count="count(*)"))
-    return texts.select("value_text", parse_number("value_text", finite_only=True).alias("value"), "row_count")
+    numbers = texts.select("value_text", parse_number("value_text").alias("value"), "row_count")
+    return numbers.withColumn("value", finite("value"))
 
 
 def stacked_events(spark: SparkSession, data: Data) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stayframe.functions.expressions import literal, one_of
 from stayframe.operators.catalog import build_catalog, label_events, rules_table
-from stayframe.operators.coding import CodeRule, flag_admissions
+from stayframe.operators.coding import CodeRule, flag_admissions, of_admissions
 from stayframe.operators.cohort import Eligibility, select_cohort
 from stayframe.operators.events import usable_events
 from stayframe.operators.features import (
@@ -112,7 +112,7 @@ class Study:
     @cached_property
     def cohort(self) -> DataFrame:
         """The eligible stays as a lazy plan, for jobs that read them once."""
-        stays = self.extracts.with_delivered_times(schemas.STAYS).join(self.flagged_admissions, "hadm_id", "left_semi")
+        stays = of_admissions(self.extracts.with_delivered_times(schemas.STAYS), self.flagged_admissions)
         admissions = self.extracts.with_delivered_times(schemas.ADMISSIONS)
         selected = select_cohort(stays, admissions, self.patients, self.settings.eligibility)
         return selected.withColumn("sepsis_flag", F.lit(1))
@@ -198,8 +198,9 @@ class Study:
     @cached_property
     def feature_table(self) -> FeatureTable:
         """The dataset before pruning and imputation. It also carries `intime`, which is no dataset column."""
-        stays = self.stored_cohort.frame.selectExpr(*sepsis.ID_COLUMNS, "intime", *self.static_columns)
-        return build_feature_table(stays, self.static_columns, self.means(), self.catalogued_features, SOURCE_NAMES)
+        cohort, catalogued = concurrently(self.spark, lambda: self.stored_cohort, lambda: self.catalogued_features)
+        stays = cohort.frame.selectExpr(*sepsis.ID_COLUMNS, "intime", *self.static_columns)
+        return build_feature_table(stays, self.static_columns, self.means(), catalogued, SOURCE_NAMES)
 
     @property
     def kept_features(self) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stayframe.files import Location
 from stayframe.functions.expressions import evaluated_once, literal, named, quoted
-from stayframe.functions.parsing import parse_event_time, parse_integer, parse_number
+from stayframe.functions.parsing import finite, parse_event_time, parse_integer, parse_number
 from stayframe.operators.rows import union_all
 from stayframe.session import concurrently
 from stayframe.sources.commits import CommitLog
@@ -106,7 +106,7 @@ def _sort_out(fields: DataFrame, source: EventSource) -> DataFrame:
         _link=parse_integer(source.link),
         _item=parse_integer("itemid"),
         _time=parse_event_time("charttime"),
-        _value=parse_number(source.number, finite_only=True),
+        _value=parse_number(source.number),
     )
     details = [
         (typed_field(name, kind) if name in fields.columns else F.lit(None).cast(kind)).alias(name)
@@ -115,7 +115,7 @@ def _sort_out(fields: DataFrame, source: EventSource) -> DataFrame:
     reason = """CASE WHEN _link IS NULL THEN 'no_link' WHEN _item IS NULL THEN 'no_item'
                      WHEN _time IS NULL THEN 'bad_time' WHEN _value IS NULL THEN 'bad_value' END"""
     raw_fields = ", ".join(f"{literal(name)}, {quoted(name)}" for name in fields.columns)
-    return fields.select("*", typed).select(
+    return fields.select("*", typed).withColumn("_value", finite("_value")).select(
         *named(source=literal(source.name), link_id="_link", itemid="_item", charttime="_time", value="_value"),
         *details,
         *named(

@@ -2,37 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from stayframe.files import Location
 from stayframe.functions.expressions import literal, quoted
-from stayframe.operators.rows import keep_first
 from stayframe.sources.commits import Commit, CommitLog
-from stayframe.workspace import small_table
+from stayframe.workspace import cached, small_table, store
 
 COMPACT_AFTER = 32
 
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep `frame` in the executors for a few actions. If an executor is lost, its share is computed again."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class KeyedTable:
     """A table with one row per non-null key.
 
-    A batch writes only the rows that it changes, and the newest version of a key wins on reading.
-    Every `compact_after` batches the table is written anew, sorted by its first key. Lookups read only
-    the range of that key which the batch touches, so it should be one that recent batches share, such
-    as a time.
+    A batch writes only the rows that it adds and those that it removes; an update is both. Reading
+    is an anti join of the two. Every `compact_after` batches the table is written anew, sorted by its
+    first key. Lookups read only the range of that key which their batch touches, so it should be
+    one in which a batch's rows lie close together, such as a time.
 
     Each batch has a label, and a label that has been applied is ignored from then on.
     """
@@ -54,60 +46,83 @@ class KeyedTable:
     def has_applied(self, label: str) -> bool:
         return self.log.find(label) is not None
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The present rows. `narrow` may pick rows by their keys, before their versions are resolved."""
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The present rows, or only those whose keys meet `where`."""
         commits = self.log.live()
-        if not commits:
-            return small_table(self.spark, [], self.schema)
-        stored_schema = StructType([*self.schema]).add("_commit", LongType()).add("_deleted", BooleanType())
-        versions = narrow(self.spark.read.schema(stored_schema).parquet(*[commit.path for commit in commits]))
-        if len(commits) > 1:
-            versions = keep_first(versions, self.keys, ["_commit DESC"])
-        return versions.where("NOT _deleted").selectExpr(*map(quoted, self.schema.names))
+        added, removed = (self._read_part(commits, part) for part in ("added", "removed"))
+        if where is not None:
+            added, removed = added.where(where), removed.where(where)
+        same_key = " AND ".join(f"added.{quoted(key)} = removed.{quoted(key)}" for key in self.keys)
+        superseded = F.expr(f"{same_key} AND added._commit < removed._commit")
+        return added.alias("added").join(removed.alias("removed"), superseded, "left_anti").drop("_commit")
 
     def read_matching(self, batch: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The present rows that agree with a row of `batch` in the leading keys `on`, by default in all."""
         on = list(on or self.keys)
-        return self.read(lambda rows: rows.where(within_span(batch, on[0])).join(batch, on, "left_semi"))
+        if not self.log.live():
+            return self.read()
+        return self.read(within_span(batch, on[0])).join(batch, on, "left_semi")
 
-    def upsert(self, label: str, rows: DataFrame, deleted: str = "false") -> None:
-        """Insert or replace `rows`, which have distinct keys. Those for which the SQL `deleted` holds are removed."""
-        if self.has_applied(label):
-            return
-        self.log.append(label, lambda commit: self._write(commit, rows, deleted))
-        if len(self.log.live()) > self._compact_after:
-            self.compact()
+    def append(self, label: str, rows: DataFrame) -> None:
+        """Insert rows whose keys are known to be new."""
+        self._commit(label, None, lambda _: rows)
 
-    def merge(self, label: str, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold a batch into the table. `combine` reduces stored and new rows, stacked, to one row per key."""
-        if self.has_applied(label):
-            return
-        with cached(batch):
-            self.upsert(label, combine(self.read_matching(batch).unionByName(batch)))
+    def insert_new(self, label: str, batch: DataFrame, span: Column) -> None:
+        """Insert, once each, the rows that the table doesn't have yet. Rows with equal keys must be copies.
+
+        `span` is a filter that all keys of the batch meet, such as `within_span` makes.
+        """
+        self.append(label, batch.distinct().join(self.read(span), self.keys, "left_anti"))
+
+    def upsert(self, label: str, rows: DataFrame) -> None:
+        """Insert or replace `rows`, which have distinct keys."""
+        self._commit(label, rows, lambda written: written)
 
-    def insert_new(self, label: str, batch: DataFrame) -> None:
-        """Insert those rows of a batch with distinct keys that the table doesn't have yet."""
-        if not self.has_applied(label):
-            self.upsert(label, batch.join(self.read_matching(batch), self.keys, "left_anti"))
+    def merge(self, label: str, batch: DataFrame, combine: Transform, on: Sequence[str] | None = None) -> None:
+        """Fold in a batch that `combine` has reduced. The rows that it matches `on` are replaced by `combine` of both."""
+        if not self.log.live():
+            self.append(label, batch)
+        elif not self.has_applied(label):
+            with cached(batch):
+                self._commit(label, self.read_matching(batch, on), lambda old: combine(old.unionByName(batch)))
 
     def apply_changes(self, label: str, changes: DataFrame) -> None:
-        """Apply the result of `compare_rows`."""
-        self.upsert(label, changes.where("action != 'keep'"), deleted="action = 'delete'")
+        """Apply a stored result of `compare_rows`."""
+        added = changes.where("action IN ('insert', 'update')")
+        self._commit(label, changes.where("action IN ('update', 'delete')"), lambda _: added)
 
     def compact(self) -> None:
         """Write the present rows as one snapshot. Earlier folders are no longer read after that."""
         rows = self.read().repartitionByRange(*self.keys).sortWithinPartitions(self.keys[0])
-        self.log.append("compaction", lambda commit: self._write(commit, rows, "false"), snapshot=True)
+        self.log.append("compaction", lambda commit: self._write_part(commit, "added", rows), snapshot=True)
+
+    def _commit(self, label: str, removed: DataFrame | None, added: Transform) -> None:
+        """Remove the keys of `removed`, and add the rows that `added` makes from them once they are written."""
+
+        def write(commit: Commit) -> None:
+            written = None if removed is None else self._write_part(commit, "removed", removed)
+            self._write_part(commit, "added", added(written))
+
+        if self.has_applied(label):
+            return
+        self.log.append(label, write)
+        if len(self.log.live()) > self._compact_after:
+            self.compact()
+
+    def _write_part(self, commit: Commit, part: str, rows: DataFrame) -> DataFrame:
+        numbered = rows.to(self.schema).selectExpr("*", f"{commit.number}L AS _commit")
+        return store(numbered, f"{commit.path}/{part}").drop("_commit")
 
-    def _write(self, commit: Commit, rows: DataFrame, deleted: str) -> None:
-        columns = [f"cast({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in self.schema]
-        rows.selectExpr(*columns, f"{commit.number}L AS _commit", f"{deleted} AS _deleted").write.parquet(commit.path)
+    def _read_part(self, commits: Sequence[Commit], part: str) -> DataFrame:
+        schema = StructType([*self.schema, StructField("_commit", LongType())])
+        paths = [path for commit in commits if Location(self.spark, path := f"{commit.path}/{part}").exists()]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
 
 def within_span(batch: DataFrame, name: str, low: str | None = None, high: str | None = None) -> Column:
-    """A filter for column `name` to lie from the batch's least `low` to its greatest `high`, by default `name` itself.
+    """A filter for column `name` to lie from the batch's least `low` to its greatest `high`.
 
-    The ends are constants, so Parquet skips the files and row groups outside them.
+    Both default to `name`. The ends are constants, so Parquet skips the row groups outside them.
     """
     low, high = low or name, high or name
     kind = dict(batch.dtypes)[low]

@@ -87,6 +87,7 @@ USER_EVENTS = TableSpec("events", ".", "ts timestamp_ntz, user_id bigint, event_
 RECORD_TABLES = (PATIENTS, ADMISSIONS, STAYS, DIAGNOSES, DIAGNOSIS_TITLES, ICU_ITEMS, LAB_ITEMS)
 EVENT_TABLES = (CHART_EVENTS, OUTPUT_EVENTS, LAB_EVENTS)
 SOURCE_TABLES = RECORD_TABLES + EVENT_TABLES
+ENTITY_KEYS = {PATIENTS: "subject_id", ADMISSIONS: "hadm_id", STAYS: "stay_id"}
 
 
 @dataclass(frozen=True)

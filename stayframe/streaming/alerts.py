@@ -12,13 +12,14 @@ from stayframe.functions.expressions import named
 from stayframe.functions.temporal import shifted
 from stayframe.operators.catalog import items_labelled
 from stayframe.operators.events import usable_events
+from stayframe.operators.rows import join_many_to_one
 from stayframe.operators.windows import window_extremes
 from stayframe.plans.series import LOW_PRESSURE
 from stayframe.plans.study import Study
-from stayframe.sources.keyed_table import KeyedTable, cached, within_span
+from stayframe.sources.keyed_table import KeyedTable, within_span
 from stayframe.sources.schemas import CHART, LAB
 from stayframe.streaming.feeds import Feeds, StreamJob
-from stayframe.workspace import lookup_table
+from stayframe.workspace import cached, lookup_table
 
 # A signal is a high lactate or a low pressure. A pressure has no id of its own and is stored with id 0.
 _SIGNAL_SCHEMA = "charttime timestamp_ntz, hadm_id bigint, is_lactate boolean, labevent_id bigint, value double"
@@ -82,22 +83,24 @@ class ShockAlerts(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         if self.alerts.has_applied(label):
             return
+        with cached(batch) as arrived:
+            self.signals.insert_new(label, arrived, within_span(arrived, "charttime"))
+            with cached(self._alerts_near(arrived)) as alerts:
+                unchanged = self.alerts.read_matching(alerts)
+                self.alerts.upsert(label, alerts.join(unchanged, alerts.columns, "left_anti"))
+
+    def _alerts_near(self, arrived: DataFrame) -> DataFrame:
+        """The alerts of the stored lactates that are within reach of their admission's new signals."""
         reach = self.rule.reach
-        with cached(batch.distinct()) as arrived:
-            self.signals.upsert(label, arrived)
-            spans = (
-                arrived.groupBy("hadm_id")
-                .agg(*named(first="min(charttime)", last="max(charttime)"))
-                .withColumns({"read_from": shifted("first", -2 * reach), "read_to": shifted("last", 2 * reach)})
-            )
-            nearby = within_span(spans, "charttime", "read_from", "read_to")
-            signals = self.signals.read(
-                lambda rows: rows.where(nearby).join(spans, "hadm_id").where("charttime BETWEEN read_from AND read_to")
-            )
-            affected = signals.where("is_lactate").join(spans, "hadm_id")
-            affected = affected.where(F.col("charttime").between(shifted("first", -reach), shifted("last", reach)))
-            with cached(find_alerts(affected, signals.where("NOT is_lactate"), reach)) as alerts:
-                self.alerts.upsert(label, alerts.join(self.alerts.read_matching(alerts), alerts.columns, "left_anti"))
+        spans = (
+            arrived.groupBy("hadm_id")
+            .agg(*named(first="min(charttime)", last="max(charttime)"))
+            .withColumns({"read_from": shifted("first", -2 * reach), "read_to": shifted("last", 2 * reach)})
+        )
+        stored = self.signals.read(within_span(spans, "charttime", "read_from", "read_to"))
+        nearby = join_many_to_one(stored, spans, ["hadm_id"]).where("charttime BETWEEN read_from AND read_to")
+        affected = F.col("charttime").between(shifted("first", -reach), shifted("last", reach))
+        return find_alerts(nearby.where("is_lactate").where(affected), nearby.where("NOT is_lactate"), reach)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -8,7 +8,7 @@ from stayframe.functions.expressions import evaluated_once
 from stayframe.functions.parsing import finite, parse_event_time
 from stayframe.plans.study import Study
 from stayframe.session import concurrently
-from stayframe.sources.keyed_table import KeyedTable, cached
+from stayframe.sources.keyed_table import KeyedTable, within_span
 from stayframe.sources.schemas import LAB
 from stayframe.streaming.feeds import Feeds, StreamJob
 
@@ -42,14 +42,13 @@ class LabIngest(StreamJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        def insert(table: KeyedTable, rows: DataFrame) -> None:
-            with cached(rows.distinct()) as distinct:
-                table.insert_new(label, distinct)
-
+        good = batch.where("status = 'stored'").selectExpr("labevent_id", *_TYPED)
+        bad = batch.where("status != 'stored'").drop("parsed_time", "parsed_value")
+        ids = within_span(batch, "labevent_id")
         concurrently(
             self.spark,
-            lambda: insert(self.results, batch.where("status = 'stored'").selectExpr("labevent_id", *_TYPED)),
-            lambda: insert(self.quarantine, batch.where("status != 'stored'").drop("parsed_time", "parsed_value")),
+            lambda: self.results.insert_new(label, good, ids),
+            lambda: self.quarantine.insert_new(label, bad, ids),
         )
 
     def read(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -10,9 +11,8 @@ from pyspark.sql import functions as F
 from stayframe.functions.expressions import named
 from stayframe.functions.temporal import period_number, shifted
 from stayframe.operators.events import parse_events
-from stayframe.operators.rows import compare_rows
 from stayframe.plans.study import Study
-from stayframe.sources.keyed_table import KeyedTable, cached
+from stayframe.sources.keyed_table import KeyedTable
 from stayframe.sources.schemas import CHART
 from stayframe.streaming.feeds import Feeds, StreamJob
 
@@ -64,15 +64,11 @@ class MonitoringSessions(StreamJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if self.table.has_applied(label):
-            return
         # Rows within one period of the gap's length always share a session. Uniting them first leaves
         # the window a few pieces per day, however busy the stay.
-        periods = batch.groupBy("stay_id", period_number("session_start", self.gap).alias("run"))
-        with cached(_united(periods)) as pieces:
-            stored = self.table.read_matching(pieces, ["stay_id"])
-            sessions = unite_sessions(stored.unionByName(pieces), self.gap)
-            self.table.apply_changes(label, compare_rows(stored, sessions, self.table.keys))
+        pieces = _united(batch.groupBy("stay_id", period_number("session_start", self.gap).alias("run")))
+        unite = partial(unite_sessions, gap=self.gap)
+        self.table.merge(label, unite(pieces), unite, on=["stay_id"])
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -10,7 +10,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -42,6 +43,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    path = new_folder(spark, "scratch")
+    Location(spark, path).create_temporary_folder()
+    return path
+
+
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Write `frame` as Parquet to `path`, which must not exist yet, and return the stored table."""
     frame.write.parquet(path)
@@ -50,10 +58,7 @@ def store(frame: DataFrame, path: str) -> DataFrame:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, into a scratch table that lasts as long as the application."""
-    path = new_folder(frame.sparkSession, "scratch")
-    stored = store(frame, path)
-    Location(frame.sparkSession, path).discard_at_exit()
-    return stored
+    return store(frame, f"{scratch_folder(frame.sparkSession)}/table")
 
 
 def materialize_measured(frame: DataFrame, *metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -69,6 +74,15 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, metrics["row_count"]
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep `frame` in the executors for a few actions. If an executor is lost, its share is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     """Whether a table of this size is within the session's broadcast threshold."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -49,7 +49,7 @@ def test_numbers(spark):
     others = ["98.6F", "1d", "1,200", "<0.1", "0x1p3", "1\n", "\t1", "½", "٣", ".", "", "NaN", None]
     cases = numbers | dict.fromkeys(others)
     assert_maps(spark, parsing.parse_number("x"), cases | {"-Infinity": -math.inf, "1e999": math.inf})
-    assert_maps(spark, parsing.parse_number("x", finite_only=True), cases | {"inf": None, "1e999": None})
+    assert_maps(spark, parsing.finite("x"), {-1.5: -1.5, math.inf: None, -math.inf: None, math.nan: None}, "double")
 
 
 def test_integers_may_be_written_as_floats(spark):

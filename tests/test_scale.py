@@ -6,13 +6,17 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from stayframe.functions.temporal import DAY
 from stayframe.operators.cohort import Eligibility, select_cohort
+from stayframe.operators.rows import join_many_to_one
+from stayframe.operators.windows import anchored_windows, window_join
 from stayframe.plans.cohort import sepsis_cohort
 from stayframe.plans.features import chart_features, typed_events
 from stayframe.plans.quality import source_preview
 from stayframe.session import concurrently
-from stayframe.workspace import fits_broadcast, lookup_table, materialize_counted, shared_folder
+from stayframe.workspace import fits_broadcast, lookup_table, materialize, materialize_counted, shared_folder
 from tests.support import physical_plan, session_settings
 
 
@@ -23,7 +27,7 @@ def operators(frame) -> list[str]:
 def test_event_scans_read_four_columns_and_push_their_filters_down(spark, sample_study):
     plan = physical_plan(chart_features(spark, sample_study))
     assert "ReadSchema: struct<stay_id:bigint,charttime:string,itemid:bigint,valuenum:double>" in plan
-    assert re.search(r"PushedFilters: .*IsNotNull\(valuenum\)", plan)
+    assert re.search(r"PushedFilters: (?=.*IsNotNull\(stay_id\))(?=.*IsNotNull\(itemid\))", plan)
 
 
 def test_events_are_not_shuffled_while_the_cohort_is_small(spark, sample_study):
@@ -57,6 +61,36 @@ def test_copies_of_one_record_do_not_multiply(spark):
     assert [(row.line_no, row.line_no_adm, row.line_no_pat) for row in cohort.collect()] == [(2, 5, 18)]
 
 
+SPLIT_SMALL_SKEW = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.shuffle.partitions": "64",
+}
+
+
+def test_a_hot_key_is_split_even_between_two_groupings(spark, as_if_large):
+    many = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS x")
+    one = spark.range(90_000).groupBy(F.col("id").alias("key")).agg(F.max("id").alias("y"))
+    with session_settings(spark, SPLIT_SMALL_SKEW):
+        result = join_many_to_one(many, one, ["key"]).groupBy("key").agg(F.max("x"), F.max("y"))
+        assert len(result.collect()) == 60_001
+    assert "skew=true" in physical_plan(result)
+
+
+def test_a_stay_with_a_third_of_the_events_in_one_hour_is_split(spark, as_if_large):
+    start = "TIMESTAMP_NTZ '2150-01-01 00:00:00'"
+    events = spark.range(0, 90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id % 1000) AS stay", f"{start} + make_dt_interval(0, 0, 0, pmod(hash(id), 3600)) AS time"
+    )
+    stays = materialize(spark.range(1000).selectExpr("id AS stay", f"{start} AS intime"))
+    windows = anchored_windows(stays, "intime", DAY)
+    with session_settings(spark, SPLIT_SMALL_SKEW):
+        counts = window_join(events, windows, ["stay"], "time").groupBy("stay").count()
+        assert sum(row[1] for row in counts.collect()) == 90_000
+    assert "skew=true" in physical_plan(counts)
+
+
 def test_a_lookup_table_over_its_limit_is_kept_whole_and_not_broadcast(spark, as_if_large):
     fits, too_large = (lookup_table(spark.range(10), max_rows) for max_rows in (10, 9))
     assert fits.count() == too_large.count() == 10

@@ -18,12 +18,12 @@ from tests.support import assert_same_rows, assert_same_table, expected, physica
 
 
 def test_upserts_and_deletes_behave_like_a_dictionary_across_compactions(spark, tmp_path):
-    draw, wanted = random.Random(1), {}
+    draw, wanted, actions = random.Random(1), {}, ["update", "update", "delete"]
     table = KeyedTable(spark, str(tmp_path), "id int, x int", ["id"], compact_after=3)
     for number in range(6):
-        batch = [(key, draw.choice([None, number]), draw.random() < 0.3) for key in draw.sample(range(12), 5)]
-        table.upsert(f"batch-{number}", small_table(spark, batch, "id int, x int, gone boolean"), deleted="gone")
-        wanted |= {key: (key, x) if not gone else None for key, x, gone in batch}
+        batch = [(key, draw.choice([None, number]), draw.choice(actions)) for key in draw.sample(range(12), 5)]
+        table.apply_changes(f"batch-{number}", small_table(spark, batch, "id int, x int, action string"))
+        wanted |= {key: (key, x) if action == "update" else None for key, x, action in batch}
         assert_same_rows(table.read(), filter(None, wanted.values()))
     assert len(table.log.live()) == 3
 
@@ -45,7 +45,7 @@ def test_a_stopped_merge_changes_nothing_and_can_be_repeated(spark, tmp_path):
     for _ in range(2):
         merge("second", spark.range(1, 3))
     assert_same_rows(table.read(), [(0, 1), (1, 2), (2, 1)])
-    assert spark.read.parquet(table.log.find("second").path).count() == 2
+    assert spark.read.parquet(table.log.find("second").path + "/added").count() == 2
 
 
 def test_a_lookup_reads_only_the_range_of_its_batch(spark, tmp_path):
