@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,11 @@ def nullify_missing(frame: DataFrame, columns: list[str] | None = None) -> DataF
     return frame.selectExpr(*expressions)
 
 
+def in_any_case(phrase: str) -> str:
+    """A regular expression for a phrase in upper or lower case. An ASCII phrase matches only ASCII letters."""
+    return f"(?{'i' if phrase.isascii() else 'iu'}:{re.escape(phrase)})"
+
+
 def normalise_code(name: str) -> Column:
     """A code's ASCII letters and digits, upper-cased. A null code becomes empty."""
     return F.expr(f"upper(regexp_replace(coalesce({quoted(name)}, ''), '[^A-Za-z0-9]', ''))")

@@ -177,9 +177,9 @@ def _search(routed: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     """Each routed row's best matches in its `cells`. A crowded cell is cut into tiles on both sides."""
     visits = routed.selectExpr("id", "owner", "vector", "explode(cells) AS cell")
     cuts = f"int(ceil(count(*) / {TILE_ROWS}))"
-    tiling = lookup_table(
-        visits.groupBy("cell").agg(*named(strips=cuts)).join(candidates.groupBy("cell").agg(*named(shards=cuts)), "cell")
-    )
+    strips = visits.groupBy("cell").agg(*named(strips=cuts))
+    shards = candidates.groupBy("cell").agg(*named(shards=cuts))
+    tiling = lookup_table(strips.join(shards, "cell"))
     searching = visits.join(tiling, "cell").selectExpr(
         *visits.columns, "pmod(hash(id), strips) AS strip", "explode(sequence(0, shards - 1)) AS shard"
     )

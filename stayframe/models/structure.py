@@ -49,7 +49,7 @@ class Component(NamedTuple):
 
 
 def principal_components(vectors: DataFrame, dimensions: int, count: int) -> list[Component]:
-    """Up to `count` components of a standardised `vector`, by falling variance, each with its largest weight positive."""
+    """Up to `count` components of a standardised `vector`, by falling variance, with the largest weight positive."""
     if not dimensions:
         return []
     points = vectors.select(array_to_vector("vector").alias("features"))

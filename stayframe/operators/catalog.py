@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.functions.expressions import literal, named
+from stayframe.functions.text import in_any_case
 from stayframe.operators.rows import keep_first, union_all
 from stayframe.sources.schemas import LINE_NO
 from stayframe.workspace import small_table
@@ -67,7 +68,7 @@ def build_catalog(dictionaries: Mapping[str, DataFrame], rules: DataFrame) -> Da
 
 def items_labelled(dictionary: DataFrame, label: str) -> DataFrame:
     """The distinct `itemid` that some dictionary row gives exactly this label, in any case."""
-    return dictionary.where(F.lower("label") == label.lower()).select("itemid").distinct()
+    return dictionary.where(F.col("label").rlike(rf"^{in_any_case(label)}\z")).select("itemid").distinct()
 
 
 def source_entries(catalog: DataFrame, source: str) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayframe.functions.text import normalise_code
+from stayframe.functions.text import in_any_case, normalise_code
 from stayframe.operators.rows import join_many_to_one
 
 CODE_KEY = ["icd_code", "icd_version"]
@@ -29,12 +29,12 @@ class CodeRule:
     phrases: tuple[str, ...] = ()
 
     def matches_code(self, code: str) -> Column:
-        # Skipping the separators inside the pattern is ten times cheaper than normalising every code.
+        # Skipping the separators inside the pattern is much cheaper than normalising every code.
         spelled = [_SEPARATORS.join(map(re.escape, prefix)) for prefix in self.prefixes]
         return F.col(code).rlike(f"(?i)^{_SEPARATORS}{_any_of(spelled)}")
 
     def matches_title(self, title: str) -> Column:
-        return F.lower(title).rlike(_any_of([re.escape(phrase.lower()) for phrase in self.phrases]))
+        return F.col(title).rlike(_any_of([in_any_case(phrase) for phrase in self.phrases]))
 
 
 def _any_of(patterns: list[str]) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stayframe.functions.expressions import literal, named, quoted
 from stayframe.functions.text import MISSING_CATEGORY
 from stayframe.operators.quantiles import median, ranked_values
-from stayframe.operators.reshape import numeric_cells
+from stayframe.operators.reshape import mixed_cells, numeric_cells
 from stayframe.workspace import small_table, store
 
 # An estimated median is off by at most one part in this many in rank.
@@ -121,6 +121,13 @@ class Imputation:
         columns = [quoted(fill.column_name) if fill.column_name in complete else fill.sql() for fill in self.fills]
         return frame.selectExpr(*map(quoted, untouched), *columns)
 
+    def filled_cells(self, frame: DataFrame, ids: Sequence[str]) -> DataFrame:
+        """The result of `apply` with one row per cell, and `was_missing` on the cells that were filled."""
+        carried = [*ids, "_gaps"]
+        filled = self.apply(frame.withColumn("_gaps", missing_names(self.columns)), carried)
+        cells = mixed_cells(filled, carried, self.columns)
+        return cells.withColumn("was_missing", F.expr("array_contains(_gaps, column_name)")).drop("_gaps", "column_no")
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return small_table(spark, [(place, *fill) for place, fill in enumerate(self.fills, start=1)], _FILL_SCHEMA)
 

@@ -19,7 +19,7 @@ from stayframe.plans.study import Data, Settings, Study, open_study
 from stayframe.session import concurrently
 from stayframe.sources.extracts import Extracts, open_extracts
 from stayframe.sources.versions import FILTERED, PREPROCESSING, VersionFolder
-from stayframe.workspace import new_folder
+from stayframe.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -134,7 +134,7 @@ def sepsis_dataset(
     study = open_study(spark, data)
     if missing_threshold is not None:
         study = Study(study.extracts, replace(study.settings, missing_threshold=missing_threshold), study.rules)
-    build = publish(study, output_root or new_folder(spark, "dataset"), preprocessing_version, filtered_version)
+    build = publish(study, output_folder(spark, output_root, "dataset"), preprocessing_version, filtered_version)
     return mixed_cells(build.dataset, ID_COLUMNS, study.imputation.columns)
 
 
@@ -147,19 +147,20 @@ def run_summary(
     output_root: str | None = None,
 ) -> DataFrame:
     """Write the record of a build into the filtered version's folder, and return it as written."""
-    folder = VersionFolder(output_root or new_folder(spark, "dataset"), FILTERED, filtered_version)
+    folder = VersionFolder(output_folder(spark, output_root, "dataset"), FILTERED, filtered_version)
     folder.write_summary(summarise(open_study(spark, data), preprocessing_version, filtered_version))
     return folder.read_summary(spark)
 
 
 def describe_versions(spark: SparkSession, folders: Sequence[VersionFolder]) -> DataFrame:
-    """Read written datasets back: per column, its place, its rows, and its mean or its cells of the missing category."""
+    """Read written datasets back: each column's place and rows, and its mean or its number of filled text cells."""
 
     def cells(folder: VersionFolder) -> DataFrame:
         table = folder.read_dataset(spark)
         columns = [name for name in table.columns if name not in ID_COLUMNS]
         labels = named(stage=literal(folder.stage), version=literal(folder.version))
-        return mixed_cells(table, [], columns).select(*labels, "*", one_of("column_name", TEXT_COLUMNS).alias("is_text"))
+        is_text = one_of("column_name", TEXT_COLUMNS).alias("is_text")
+        return mixed_cells(table, [], columns).select(*labels, "*", is_text)
 
     return (
         union_all(map(cells, folders))
@@ -219,7 +220,7 @@ def dataset_version_diff(
 ) -> DataFrame:
     """Write the study as version v1 and the same delivery under `second` as v2, and compare the two."""
     study = open_study(spark, data)
-    root = output_root or new_folder(spark, "dataset")
+    root = output_folder(spark, output_root, "dataset")
     v1 = publish(study, root, "v1", "v1")
     v2 = publish(Study(study.extracts, second, study.rules), root, "v2", "v2")
     return compare_versions(v1.dataset, v2.dataset)

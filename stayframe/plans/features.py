@@ -17,7 +17,7 @@ from stayframe.operators.windows import anchored_windows, window_join
 from stayframe.plans.sepsis import FEATURE_NAMES
 from stayframe.plans.study import READING_COLUMNS, Data, open_study
 from stayframe.sources.schemas import CHART, EVENT_SOURCES, LAB, LINE_NO, OUTPUT, USER_EVENTS
-from stayframe.workspace import materialize, new_folder
+from stayframe.workspace import materialize, output_folder
 
 USER_EVENT_TYPES = ("click", "error", "purchase", "signup", "view")
 
@@ -82,7 +82,7 @@ def all_item_features(spark: SparkSession, data: Data, *, output_root: str | Non
         for source in EVENT_SOURCES
     )
     means = mean_values(events, key)
-    path = f"{output_root or new_folder(spark, 'store')}/item_features"
+    path = f"{output_folder(spark, output_root, 'store')}/item_features"
     means.write.mode("overwrite").parquet(path)
     return spark.read.schema(means.schema).parquet(path)
 

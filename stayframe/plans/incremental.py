@@ -27,7 +27,7 @@ class FeatureStore:
         self.table = KeyedTable(study.spark, root, _FEATURE_SCHEMA, ["window_start", *SERIES_KEY])
 
     def merge_delivery(self, number: int, events: Mapping[EventSource, DataFrame]) -> None:
-        """Add a delivery's raw events, however late they are. Earlier deliveries aren't read, and a repeat is ignored."""
+        """Add a delivery's raw events, however late. Earlier deliveries aren't read, and a repeat is ignored."""
         label, keys = f"delivery-{number}", self.table.keys
         if self.table.has_applied(label):
             return

@@ -11,11 +11,10 @@ from stayframe.functions.expressions import literal, named, quoted, text_array
 from stayframe.functions.temporal import before
 from stayframe.functions.text import category
 from stayframe.operators.missing import Imputation, fit_imputation, measure_completeness, missing_names, reaches_share
-from stayframe.operators.reshape import mixed_cells
 from stayframe.operators.statistics import group_profiles
 from stayframe.plans.sepsis import HOLDOUT_START
 from stayframe.plans.study import Data, open_study
-from stayframe.workspace import new_folder, small_table
+from stayframe.workspace import output_folder, small_table
 
 
 def missing_rates(spark: SparkSession, data: Data) -> DataFrame:
@@ -38,7 +37,7 @@ def missing_rates(spark: SparkSession, data: Data) -> DataFrame:
 
 def imputation_values(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Store the fill of every kept column at `output`, from where `Imputation.load` can apply it again."""
-    stored = open_study(spark, data).imputation.save(spark, output or new_folder(spark, "imputation"))
+    stored = open_study(spark, data).imputation.save(spark, output_folder(spark, output, "imputation"))
     return stored.where("present_count + filled_count > 0").drop("column_no")
 
 
@@ -62,12 +61,8 @@ def impute_later_stays(spark: SparkSession, data: Data, *, holdout_start: dateti
     earlier = stays.where("fitted")
     counts = measure_completeness(earlier, list(table.completeness.present))
     imputation = fit_imputation(earlier, counts, study.settings.missing_threshold) if counts.rows else Imputation(())
-
-    carried = ["stay_id", "fitted", "gaps"]
-    filled = imputation.apply(stays.withColumn("gaps", missing_names(imputation.columns)), carried)
-    return mixed_cells(filled, carried, imputation.columns).selectExpr(
-        "stay_id", "column_name", "fitted", "array_contains(gaps, column_name) AS was_missing", "num_value", "text_value"
-    )
+    cells = imputation.filled_cells(stays, ["stay_id", "fitted"])
+    return cells.select("stay_id", "column_name", "fitted", "was_missing", "num_value", "text_value")
 
 
 def threshold_sweep(spark: SparkSession, data: Data, *, percents: Sequence[int] = range(10, 101, 10)) -> DataFrame:

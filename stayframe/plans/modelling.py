@@ -24,7 +24,7 @@ from stayframe.operators.statistics import separation
 from stayframe.plans.sepsis import HOLDOUT_START
 from stayframe.plans.study import Data, Study, open_study
 from stayframe.session import concurrently
-from stayframe.workspace import materialize, new_folder, small_table, store
+from stayframe.workspace import materialize, output_folder, small_table, store
 
 logger = logging.getLogger(__name__)
 
@@ -42,8 +42,8 @@ def _stay_vectors(study: Study) -> tuple[DataFrame, Scaling]:
 def similar_stays(spark: SparkSession, data: Data, *, neighbours: int = 5, recall: float = 0.97) -> DataFrame:
     """For each cohort stay, the stays of other patients with the most similar first day."""
     study = open_study(spark, data)
-    vectors, _ = _stay_vectors(study)
-    found = nearest_neighbours(vectors.toDF("id", "owner", "vector"), study.stored_cohort.count, neighbours, recall=recall)
+    vectors = _stay_vectors(study)[0].toDF("id", "owner", "vector")
+    found = nearest_neighbours(vectors, study.stored_cohort.count, neighbours, recall=recall)
     return found.toDF("stay_id", "neighbour_rank", "neighbour_stay_id", "distance")
 
 
@@ -65,7 +65,7 @@ def sepsis_phenotypes(spark: SparkSession, data: Data, *, groups: int = 4, outpu
 
     profiles = [(no, row.stays, name, mean_of[row.cluster, name]) for no, row in ranked for name in study.kept_features]
     profile_schema = "phenotype int, stay_count bigint, feature_name string, mean_value double"
-    store(small_table(spark, profiles, profile_schema).coalesce(1), output or new_folder(spark, "phenotypes"))
+    store(small_table(spark, profiles, profile_schema).coalesce(1), output_folder(spark, output, "phenotypes"))
 
     centres = [
         (row.cluster, no, [(mean_of[row.cluster, name] - mean) / unit for name, mean, unit in scaling.axes] or [0.0])
@@ -84,7 +84,7 @@ def feature_components(spark: SparkSession, data: Data, *, count: int = 3, outpu
 
     weights = [(no, *axis, weight) for no, found in components for axis, weight in zip(scaling.axes, found.weights)]
     weight_schema = "component_no int, feature_name string, mean double, deviation double, weight double"
-    store(small_table(spark, weights, weight_schema).coalesce(1), output or new_folder(spark, "components"))
+    store(small_table(spark, weights, weight_schema).coalesce(1), output_folder(spark, output, "components"))
 
     scores = [
         f"named_struct('no', {no}, 'score', {dot_product('vector', found.weights)}, "
@@ -129,8 +129,9 @@ def mortality_model(
     ).withColumn("fitted", before("intime", holdout_start) & F.expr("died IS NOT NULL"))
     model = _fit(study, stays, "died", "logit")
     scored = materialize(model.predict(stays, "risk").select("stay_id", "fitted", "died", "risk"))
-    quality = separation(scored.where("NOT fitted"), ["fitted"], "risk", "died", max_group_rows=study.stored_cohort.count)
-    _store_model(model, quality.drop("fitted"), output or new_folder(spark, "mortality"))
+    later = scored.where("NOT fitted")
+    quality = separation(later, ["fitted"], "risk", "died", max_group_rows=study.stored_cohort.count)
+    _store_model(model, quality.drop("fitted"), output_folder(spark, output, "mortality"))
     return scored
 
 
@@ -156,5 +157,5 @@ def stay_length_model(
         """try_divide(covar_pop(predicted_days, actual_days), stddev_pop(predicted_days) * stddev_pop(actual_days))
            AS correlation""",
     )
-    _store_model(model, quality, output or new_folder(spark, "stay-length"))
+    _store_model(model, quality, output_folder(spark, output, "stay-length"))
     return scored

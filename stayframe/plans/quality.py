@@ -20,7 +20,7 @@ from stayframe.operators.profiling import (
     table_shapes,
 )
 from stayframe.operators.quantiles import discrete_quantile, ranked_values
-from stayframe.operators.rows import keep_first, union_all
+from stayframe.operators.rows import join_many_to_one, keep_first, union_all
 from stayframe.operators.timelines import mark_overlaps
 from stayframe.plans.study import EVENT_COLUMNS, Data, open_study
 from stayframe.session import concurrently
@@ -47,7 +47,9 @@ KEY_LINKS = (
 )
 
 # Every column takes part, so rows that tie are identical and the preview is the same on every run.
-PREVIEW_ORDER = ("storetime", "stay_id", "itemid", "charttime", "value", "valuenum", "valueuom", "hadm_id", "subject_id")
+PREVIEW_ORDER = (
+    "storetime", "stay_id", "itemid", "charttime", "value", "valuenum", "valueuom", "hadm_id", "subject_id",
+)
 
 # A recorded length may differ from the time between entry and exit by this many days.
 LOS_TOLERANCE = 0.01
@@ -116,8 +118,12 @@ def repeated_measurements(spark: SparkSession, data: Data) -> DataFrame:
 def stay_time_checks(spark: SparkSession, data: Data) -> DataFrame:
     """One row per ICU stay and reason why its times can't be trusted as an anchor or a length."""
     study = open_study(spark, data)
-    admissions = keep_first(study.admissions, ADMISSION_KEY, [LINE_NO]).select(*ADMISSION_KEY, "admittime", "dischtime")
-    stays = keep_first(study.stays, ["stay_id"], [LINE_NO]).select("stay_id", *ADMISSION_KEY, "intime", "outtime", "los")
+    stays = join_many_to_one(
+        keep_first(study.stays, ["stay_id"], [LINE_NO]),
+        keep_first(study.admissions, ADMISSION_KEY, [LINE_NO]),
+        ADMISSION_KEY,
+        "left",
+    ).select("stay_id", *ADMISSION_KEY, "intime", "outtime", "los", "admittime", "dischtime")
     problems = {
         "missing_time": "intime IS NULL OR outtime IS NULL",
         "backwards": "outtime < intime",
@@ -128,7 +134,7 @@ def stay_time_checks(spark: SparkSession, data: Data) -> DataFrame:
     }
     tests = ", ".join(f"{literal(name)}, {test}" for name, test in problems.items())
     return (
-        mark_overlaps(stays.join(admissions, ADMISSION_KEY, "left"), "subject_id", "stay_id", "intime", "outtime")
+        mark_overlaps(stays, "subject_id", "stay_id", "intime", "outtime")
         .withColumn("timed_los", elapsed("intime", "outtime", DAY))
         .selectExpr("stay_id", f"stack({len(problems)}, {tests}) AS (problem, found)", *ADMISSION_KEY)
         .where("found")

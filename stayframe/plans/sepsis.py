@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from stayframe.operators.coding import CodeRule
-from stayframe.sources.schemas import RECORD_TABLES
+from stayframe.sources.schemas import ENTITY_KEYS
 
 # The ICD-9 and ICD-10 code prefixes and the title phrases that mark sepsis.
 SEPSIS = CodeRule(
@@ -28,7 +28,7 @@ STATIC_COLUMNS = (
     "admission_type", "admission_location", "discharge_location", "first_careunit", "last_careunit",
     "icu_los_days", "hospital_los_days", "hospital_expire_flag", "sepsis_flag",
 )
-TEXT_COLUMNS = tuple(name for name in STATIC_COLUMNS if any(table.types.get(name) == "string" for table in RECORD_TABLES))
+TEXT_COLUMNS = tuple(name for name in STATIC_COLUMNS for table in ENTITY_KEYS if table.types.get(name) == "string")
 
 # Models and fills are learned from the stays that began before this time and tested on the others.
 HOLDOUT_START = datetime(2154, 1, 1)

@@ -61,8 +61,9 @@ def feature_correlations(spark: SparkSession, data: Data) -> DataFrame:
 def feature_outcome_screen(spark: SparkSession, data: Data) -> DataFrame:
     """How well each feature alone separates hospital deaths from survivors."""
     table = open_study(spark, data).feature_table
-    cells = numeric_cells(table.frame, ["hospital_expire_flag"], table.feature_names, "feature_name")
-    screen = separation(cells, ["feature_name"], "value", "hospital_expire_flag", max_group_rows=table.completeness.rows)
+    outcome = "hospital_expire_flag"
+    cells = numeric_cells(table.frame, [outcome], table.feature_names, "feature_name")
+    screen = separation(cells, ["feature_name"], "value", outcome, max_group_rows=table.completeness.rows)
     return screen.toDF("feature_name", "died_count", "survived_count", "died_mean", "survived_mean", "auc")
 
 

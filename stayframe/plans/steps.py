@@ -11,7 +11,7 @@ from stayframe.operators.catalog import match_labels, numeric_entries
 from stayframe.operators.coding import CODE_KEY, matching_diagnoses, of_admissions
 from stayframe.operators.cohort import ADMISSION_KEY, select_cohort
 from stayframe.operators.events import parse_events, usable_events
-from stayframe.operators.missing import exact_medians, missing_names
+from stayframe.operators.missing import exact_medians
 from stayframe.operators.reshape import mixed_cells
 from stayframe.operators.rows import join_many_to_one, join_suffixed, keep_first, union_all
 from stayframe.operators.windows import anchored_windows
@@ -85,7 +85,8 @@ def eligible_stays(spark: SparkSession, data: Data) -> DataFrame:
 
 def stay_lengths(spark: SparkSession, data: Data) -> DataFrame:
     """Each cohort stay's days in hospital, the times that they follow from, and its days in the ICU."""
-    return open_study(spark, data).cohort.select("stay_id", "admittime", "dischtime", "hospital_los_days", "icu_los_days")
+    cohort = open_study(spark, data).cohort
+    return cohort.select("stay_id", "admittime", "dischtime", "hospital_los_days", "icu_los_days")
 
 
 def static_table(spark: SparkSession, data: Data) -> DataFrame:
@@ -124,7 +125,8 @@ def pattern_hits(spark: SparkSession, data: Data) -> DataFrame:
 
 def parsed_times(spark: SparkSession, data: Data) -> DataFrame:
     """Each text that occurs as an event's time, the time that it is read as, and how often it occurs."""
-    texts = open_study(spark, data).raw_events().groupBy(*named(time_text="charttime")).agg(*named(row_count="count(*)"))
+    events = open_study(spark, data).raw_events()
+    texts = events.groupBy(*named(time_text="charttime")).agg(*named(row_count="count(*)"))
     return texts.select("time_text", parse_event_time("time_text").alias("charttime"), "row_count")
 
 
@@ -204,7 +206,5 @@ def column_medians(spark: SparkSession, data: Data) -> DataFrame:
 def imputed_cells(spark: SparkSession, data: Data) -> DataFrame:
     """The dataset's cells that were gaps, with what fills them."""
     study = open_study(spark, data)
-    imputation, carried = study.imputation, ["stay_id", "gaps"]
-    filled = imputation.apply(study.feature_table.frame.withColumn("gaps", missing_names(imputation.columns)), carried)
-    cells = mixed_cells(filled, carried, imputation.columns)
-    return cells.where("array_contains(gaps, column_name)").drop("gaps", "column_no")
+    cells = study.imputation.filled_cells(study.feature_table.frame, ["stay_id"])
+    return cells.where("was_missing").drop("was_missing")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,12 +163,13 @@ class Study:
         The raw `events` may be a later delivery or a stream.
         """
         self.prepare()
-        return union_all(
-            self.stored_cohort.events_within(
-                self.labelled(raw, source, features), source, window or self.settings.window
-            ).selectExpr(*READING_COLUMNS, "window_start", "window_end")
-            for source, raw in events.items()
-        )
+
+        def readings(source: EventSource) -> DataFrame:
+            labelled = self.labelled(events[source], source, features)
+            within = self.stored_cohort.events_within(labelled, source, window or self.settings.window)
+            return within.selectExpr(*READING_COLUMNS, "window_start", "window_end")
+
+        return union_all(concurrently(self.spark, *[partial(readings, source) for source in events]))
 
     def readings(
         self,

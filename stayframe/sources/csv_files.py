@@ -14,8 +14,14 @@ from stayframe.functions.parsing import parse_integer, parse_number, parse_times
 from stayframe.functions.text import nullify_missing
 from stayframe.sources.schemas import LINE_NO, TableSpec
 
-# The common dialect: quotes are doubled, backslashes are plain text and outer spaces are data.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# The common dialect: quotes are doubled, no other character escapes anything, and outer spaces are data.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # Quoted fields may hold line breaks, all parts must have the same header, and a damaged file is an error.
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "ignoreCorruptFiles": False}

@@ -79,7 +79,10 @@ class KeyedTable:
         self._commit(label, rows, lambda written: written)
 
     def merge(self, label: str, batch: DataFrame, combine: Transform, on: Sequence[str] | None = None) -> None:
-        """Fold in a batch that `combine` has reduced. The rows that it matches `on` are replaced by `combine` of both."""
+        """Fold in a batch that `combine` has already reduced.
+
+        The stored rows that match it in the keys `on` are replaced by `combine` of them and the batch.
+        """
         if not self.log.live():
             self.append(label, batch)
         elif not self.has_applied(label):

@@ -38,7 +38,7 @@ class ShockRule:
 
 
 def find_alerts(lactates: DataFrame, pressures: DataFrame, reach: timedelta) -> DataFrame:
-    """Each lactate that has a pressure of its admission within `reach`, with the first time and lowest value of those."""
+    """Each lactate with pressures of its admission within `reach`, and the first time and lowest value of those."""
     met = window_extremes(
         lactates.select(
             "labevent_id",

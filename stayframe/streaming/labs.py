@@ -13,6 +13,7 @@ from stayframe.sources.schemas import LAB
 from stayframe.streaming.feeds import Feeds, StreamJob
 
 _RESULT_SCHEMA = "labevent_id bigint, hadm_id bigint, itemid bigint, charttime timestamp_ntz, value double"
+_QUARANTINE_SCHEMA = f"{LAB.table.ddl}, status string"
 _TYPED = ("hadm_id", "itemid", "parsed_time AS charttime", "parsed_value AS value")
 
 
@@ -31,7 +32,7 @@ class LabIngest(StreamJob):
     def __init__(self, study: Study, root: str) -> None:
         super().__init__(study, root)
         self.results = KeyedTable(self.spark, f"{root}/results", _RESULT_SCHEMA, ["labevent_id"])
-        self.quarantine = KeyedTable(self.spark, f"{root}/quarantine", f"{LAB.table.ddl}, status string", ["labevent_id"])
+        self.quarantine = KeyedTable(self.spark, f"{root}/quarantine", _QUARANTINE_SCHEMA, ["labevent_id"])
 
     def select(self, feeds: Feeds) -> DataFrame:
         return _with_parsed_fields(feeds[LAB]).selectExpr(
@@ -54,4 +55,5 @@ class LabIngest(StreamJob):
     def read(self) -> DataFrame:
         """One row per `labevent_id` received, with its `status` and whatever of it could be typed."""
         stored = self.results.read().selectExpr("labevent_id", "'stored' AS status", "* EXCEPT (labevent_id)")
-        return stored.unionByName(_with_parsed_fields(self.quarantine.read()).selectExpr("labevent_id", "status", *_TYPED))
+        rejected = _with_parsed_fields(self.quarantine.read()).selectExpr("labevent_id", "status", *_TYPED)
+        return stored.unionByName(rejected)

@@ -16,7 +16,8 @@ from stayframe.sources.keyed_table import KeyedTable
 from stayframe.sources.schemas import CHART
 from stayframe.streaming.feeds import Feeds, StreamJob
 
-_SCHEMA = "stay_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, row_count bigint, numeric_count bigint"
+_SCHEMA = """stay_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,
+             row_count bigint, numeric_count bigint"""
 
 
 def _united(pieces: GroupedData) -> DataFrame:
@@ -34,8 +35,8 @@ def unite_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
     """Unite each stay's pieces of sessions wherever they overlap or are at most `gap` apart."""
     in_order = Window.partitionBy("stay_id").orderBy("session_start")
     reach = F.max(shifted("session_end", gap)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = pieces.withColumn("opens", F.col("session_start") > reach).withColumn("run", F.count_if("opens").over(in_order))
-    return _united(runs.groupBy("stay_id", "run"))
+    marked = pieces.withColumn("opens", F.col("session_start") > reach)
+    return _united(marked.withColumn("run", F.count_if("opens").over(in_order)).groupBy("stay_id", "run"))
 
 
 class MonitoringSessions(StreamJob):

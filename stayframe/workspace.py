@@ -7,6 +7,7 @@ only while it is below `spark.sql.autoBroadcastJoinThreshold`.
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 
 from stayframe.files import Location
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_LOOKUP_ROWS = 100_000
 
@@ -38,14 +41,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
+    """The folder that the caller has `chosen`, or else a new path in the shared folder, which is kept and logged."""
+    if chosen is not None:
+        return chosen
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    logger.info("No output folder was given for the %s, so it goes to %s", purpose, path)
+    return path
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in the shared folder, which is removed when the application ends."""
-    path = new_folder(spark, "scratch")
+    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
     Location(spark, path).create_temporary_folder()
     return path
 

@@ -50,21 +50,29 @@ def write_delivery(folder: Path, tables: Mapping[str, Rows]) -> str:
 _ICU_ITEMS = [
     (1, "Heart Rate", "Numeric"), (2, "hr", "NUMERIC with tag"), (3, "MAP", "Numeric"), (3, "map", "Numeric"),
     (4, "ABP", "Numeric"), (5, "Temperature °F", "Numeric"), (6, "Temperature Site", "Text"), (7, "Glucose", "Numeric"),
-    (8, "SOFA Score", "Numeric"), (9, "Heart Rate ", "Numeric"), (10, "Foley (urine)", "Numeric"), (11, "N/A", "Numeric"),
-    (11, "Void", "Numeric"), (12, "Urine temperature", "Numeric"), (13, "RR", None), (None, "SpO2", "Numeric"),
+    (8, "SOFA Score", "Numeric"), (9, "Heart Rate ", "Numeric"), (10, "Foley (urine)", "Numeric"),
+    (11, "N/A", "Numeric"), (11, "Void", "Numeric"), (12, "Urine temperature", "Numeric"), (13, "RR", None),
+    (None, "SpO2", "Numeric"),
 ]
 _LAB_ITEMS = [
-    (1, "Lactate"), (2, "Lactate Dehydrogenase"), (3, "CREATININE"), (3, "Creatinine"), (4, "Creatinine "), (5, "Glucose"),
-    (6, "PaCO2"), (7, "Platelets"), (8, "Bilirubin, Total"), (9, None), (None, "Sodium"), (None, "lactate"),
+    (1, "Lactate"), (2, "Lactate Dehydrogenase"), (3, "CREATININE"), (3, "Creatinine"), (4, "Creatinine "),
+    (5, "Glucose"), (6, "PaCO2"), (7, "Platelets"), (8, "Bilirubin, Total"), (9, None), (None, "Sodium"),
+    (None, "lactate"),
 ]
 _TITLES = [
     ("A419", "10", "Sepsis"), ("A419", "10", "Sepsis"), ("O85", "10", "Puerperal SEPSIS"), ("O85", "10", "Fever"),
     ("O85", "9", "Heart failure and kidney failure"), ("I10", "10", None), ("I1.0", "10", "Liver failure"),
     ("NA", "10", "Septic shock"), ("Z1", None, "Septicemia"), (None, "9", "Asepsis"),
 ]
-_CODES = ["A419", "a41.9", " 038", "R65.2-1", "O85", "O85", "o85", "I10", "i10", "N17.9", "J96", "428", "NA", "Z1", "38", None]
+_CODES = [
+    "A419", "a41.9", " 038", "R65.2-1", "O85", "O85", "o85", "I10", "i10", "N17.9", "J96", "428",
+    "NA", "Z1", "38", None,
+]
 _BAD_TIMES = [None, "", "N/A", "2152-02-30 10:00:00", "2152-06-03T10:00:00", "2152-06-03 24:00:00", "2152-06-03 10:00"]
-_VOLUMES = ["100", "100", "40.0", "+55.5", ".5", "70e0", " 12 ", "0", "-0", "-5", "98.6F", "1d", "1,200", "inf", "1e999", None]
+_VOLUMES = [
+    "100", "100", "40.0", "+55.5", ".5", "70e0", " 12 ", "0", "-0", "-5", "98.6F", "1d", "1,200", "inf", "1e999", None,
+]
+_DEATH_DATES = [None, None, "2152-06-03", "2152-06-10", "2152-9-01", "2154-02-30", "2154-03-31", "N/A"]
 _UNITS = ["mmHg", "MMHG ", "°F", "µG", " ", "N/A", "Null", None]
 
 # The first days of the stays: around a change to summer time, the cut between two deliveries, and two New Years.
@@ -90,7 +98,7 @@ class _Awkward(random.Random):
             "anchor_age": self.mostly(self.choice([18, 19, 65, 69, 70]), [None, 16, 17]),
             "anchor_year": self.mostly(self.choice([2150, 2151])),
             "anchor_year_group": self.mostly(self.choice(["2010 - 2012", "2013 - 2015"])),
-            "dod": self.choice([None, None, "2152-06-03", "2152-06-10", "2152-9-01", "2154-02-30", "2154-03-31", "N/A"]),
+            "dod": self.choice(_DEATH_DATES),
         }
 
     def admission(self, subject_id: int, hadm_id: int, began: datetime) -> dict[str, Any]:
@@ -136,6 +144,30 @@ class _Awkward(random.Random):
     def number(self, usual: Sequence[float]) -> float | None:
         return self.mostly(self.choice(usual), [None, math.nan, math.inf, 0.0, -0.0, -3.0, 1000 * self.random()])
 
+    def diagnosis(self, hadm_id: int, code: str | None) -> dict[str, Any]:
+        return {
+            "hadm_id": self.mostly(hadm_id),
+            "icd_code": code,
+            "icd_version": self.mostly("10", ["9", "9", "", None]),
+        }
+
+    def chart_event(self, *visit: Any) -> dict[str, Any]:
+        event = self.event(*visit, [1, 2, 3, 3, 3, 3, 4, 5, 6, 7, 8, 9, 12, 13])
+        return event | {"valuenum": self.number([37.0, 50.0, 60.5, 64.0, 65.0, 70.0, 98.6])}
+
+    def lab_event(self, *visit: Any) -> dict[str, Any]:
+        event = self.event(*visit, [1, 1, 2, 3, 3, 3, 4, 5, 6, 7, 8, 9])
+        result = self.number([0.9, 1.1, 1.2, 1.4, 2.0, 3.5, 100.0])
+        return event | {"valuenum": result, "labevent_id": self.getrandbits(48)}
+
+    def user_event(self, user_id: int) -> dict[str, Any]:
+        return {
+            "user_id": self.mostly(user_id),
+            "ts": self.mostly(_SEASONS[0] + timedelta(hours=12 * self.randint(0, 4), microseconds=self.randint(0, 1))),
+            "event_type": self.choice(["signup", "click", "click", "view", "Signup", "error", None]),
+            "value": self.number([1.0, 2.5]),
+        }
+
 
 def awkward_tables(seed: int, patients: int = 24) -> dict[str, Rows]:
     """A small hospital in which everything that may go wrong with a record often does."""
@@ -146,35 +178,21 @@ def awkward_tables(seed: int, patients: int = 24) -> dict[str, Rows]:
         for hadm_id in (10 * subject_id + number for number in range(draw.randint(1, 3))):
             began = draw.choice(_SEASONS)
             tables["admissions"] += [draw.admission(subject_id, hadm_id, began) for _ in draw.copies()]
-            tables["diagnoses_icd"] += [
-                {"hadm_id": draw.mostly(hadm_id), "icd_code": code, "icd_version": draw.mostly("10", ["9", "9", "", None])}
-                for code in draw.choices(_CODES, k=5)
-            ]
+            tables["diagnoses_icd"] += [draw.diagnosis(hadm_id, code) for code in draw.choices(_CODES, k=5)]
             for stay_id in (10 * hadm_id + number for number in draw.copies()):
                 visit = (subject_id, hadm_id, stay_id, began + timedelta(hours=12 * draw.randint(0, 5)))
                 tables["icustays"] += [draw.stay(*visit) for _ in draw.copies()]
                 for _ in range(draw.choice([0, 10, 40, 40])):
-                    chart = draw.event(*visit, [1, 2, 3, 3, 3, 3, 4, 5, 6, 7, 8, 9, 12, 13])
-                    chart["valuenum"] = draw.number([37.0, 50.0, 60.5, 64.0, 65.0, 70.0, 98.6])
-                    lab = draw.event(*visit, [1, 1, 2, 3, 3, 3, 4, 5, 6, 7, 8, 9])
-                    lab |= {"valuenum": draw.number([0.9, 1.1, 1.2, 1.4, 2.0, 3.5, 100.0]), "labevent_id": draw.getrandbits(48)}
+                    chart, lab = draw.chart_event(*visit), draw.lab_event(*visit)
                     tables["chartevents"] += [chart for _ in draw.copies()]
                     tables["labevents"] += [lab for _ in draw.copies()]
                     tables["outputevents"].append(draw.event(*visit, [10, 10, 11, 12, 1]))
-        tables["events"] += [
-            {
-                "user_id": draw.mostly(subject_id),
-                "ts": draw.mostly(_SEASONS[0] + timedelta(hours=12 * draw.randint(0, 4), microseconds=draw.randint(0, 1))),
-                "event_type": draw.choice(["signup", "click", "click", "view", "Signup", "error", None]),
-                "value": draw.number([1.0, 2.5]),
-            }
-            for _ in range(12)
-        ]
+        tables["events"] += [draw.user_event(subject_id) for _ in range(12)]
     for rows in tables.values():
         draw.shuffle(rows)
     return tables | {
         "d_items": [{"itemid": item, "label": label, "param_type": kind} for item, label, kind in _ICU_ITEMS],
         "d_labitems": [{"itemid": item, "label": label} for item, label in _LAB_ITEMS],
-        "d_icd_diagnoses": [{"icd_code": code, "icd_version": ver, "long_title": title} for code, ver, title in _TITLES],
+        "d_icd_diagnoses": [dict(zip(schemas.DIAGNOSIS_TITLES.types, title, strict=True)) for title in _TITLES],
         "feature_rules": [*RULE_ROWS, RULE_ROWS[8], {"source": "notes", "feature_name": "anything", "pattern": "."}],
     }

@@ -38,7 +38,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 @contextmanager
 def stop_before_commit(pattern: str) -> Iterator[None]:
-    """Expect the enclosed job to stop after it has written the data of a commit whose path matches, but not the commit."""
+    """Stop the enclosed job between writing a commit's data and publishing it, if the commit's path matches."""
     create_empty = Location.create_empty
 
     def stop_or_create(location: Location) -> None:

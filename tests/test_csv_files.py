@@ -32,7 +32,7 @@ def write(path: Path, content: str) -> str:
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_any_text_survives_a_write_and_a_read(spark, tmp_path, compression):
     draw = random.Random(1)
-    pieces = ['"', '""', ",", "\\", '\\"', "\n", "\r\n", "\r", " ", "\t", "#", "'", "007", "é", "🩺", "a"]
+    pieces = ['"', '""', ",", "\\", '\\"', "\n", "\r\n", "\r", " ", "\t", "#", "'", "007", "é", "🩺", "\0", " "]
     rows = [tuple("".join(draw.choices(pieces, k=draw.randint(1, 5))) for _ in range(3)) for _ in range(3000)]
     rows += [("x" * 50_000, None, "null"), (None, None, None)]
     write_csv(small_table(spark, rows, "a string, b string, c string"), str(tmp_path / "t"), compression=compression)

@@ -158,7 +158,8 @@ def test_the_command_line_audits_and_runs_jobs(spark, tmp_path):
 
 def test_two_versions_are_compared_cell_by_cell(spark, awkward_study, tmp_path):
     tables = duckdb_over(awkward_study.extracts.root)
-    (tmp_path / "study_settings.sql").write_text("SELECT 2 AS min_los_days, 48 AS window_hours, 30 AS threshold_percent")
+    second_settings = "SELECT 2 AS min_los_days, 48 AS window_hours, 30 AS threshold_percent"
+    (tmp_path / "study_settings.sql").write_text(second_settings)
     v1, v2 = (
         {(row[0], row[3]): row[5] if row[6] is None else row[6] for row in tables.sql(statement).fetchall()}
         for statement in (sql.statement("sepsis_dataset"), sql.statement("sepsis_dataset", tmp_path))

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stayframe.functions.temporal import HOUR, TICK
 from stayframe.operators.cohort import Eligibility, select_cohort
 from stayframe.operators.itemsets import frequent_sets
 from stayframe.operators.missing import Completeness, Imputation, fit_imputation, measure_completeness
@@ -40,7 +41,8 @@ def test_running_aggregates(spark, any_size):
     )
 
     def brute_force(key, place, x):
-        before, after = ([x for k, _, x in part if k == key and x is not None] for part in (rows[:place], rows[place + 1 :]))
+        parts = rows[:place], rows[place + 1 :]
+        before, after = ([value for k, _, value in part if k == key and value is not None] for part in parts)
         total = sum(before) + (x or 0) + sum(after)
         return key, place, x, sum(before), max(before, default=None), min(after, default=None), total
 
@@ -74,7 +76,7 @@ def test_rows_and_windows(spark, hours):
     draw, length = random.Random(hours), timedelta(hours=hours)
 
     def keyed_time():
-        time = at("2152-03-10") + timedelta(hours=draw.randrange(10 + 3 * hours), microseconds=draw.choice([0, 0, 1, -1]))
+        time = at("2152-03-10") + draw.randrange(10 + 3 * hours) * HOUR + draw.choice([0, 0, 1, -1]) * TICK
         return draw.choice([1, 1, 2, 3, None]), draw.choice([time] * 9 + [None])
 
     starts = [(*keyed_time(), number) for number in range(25)]
@@ -101,7 +103,7 @@ def test_frequent_sets_stop_at_their_size_limit(spark):
     draw = random.Random(3)
     baskets = [draw.choices("abcdefgh", k=draw.randint(1, 7)) for _ in range(40)] + [list("ABCDEFGHIJKLMNOPQRST")] * 4
     memberships = [(number, item) for number, items in enumerate(baskets) for item in [*items, None]]
-    held = Counter(chosen for items in baskets for size in (1, 2, 3) for chosen in combinations(sorted(set(items)), size))
+    held = Counter(some for items in baskets for size in (1, 2, 3) for some in combinations(sorted(set(items)), size))
     assert_same_rows(
         frequent_sets(small_table(spark, memberships, "basket int, item string"), "basket", "item", 4, 3),
         [(",".join(chosen), count, len(chosen)) for chosen, count in held.items() if count >= 4],
@@ -114,7 +116,12 @@ def test_comparing_rows(spark):
     new = small_table(spark, [(1, None, None), (2, None, 2), (4, None, None)], schema)
     assert_same_rows(
         compare_rows(old, new, ["id"]),
-        [(1, None, None, "keep", []), (2, None, 2, "update", ["a", "b"]), (3, "x", 1, "delete", []), (4, None, None, "insert", [])],
+        [
+            (1, None, None, "keep", []),
+            (2, None, 2, "update", ["a", "b"]),
+            (3, "x", 1, "delete", []),
+            (4, None, None, "insert", []),
+        ],
     )
 
 
@@ -125,7 +132,9 @@ def test_clashing_columns_get_endings(awkward_study):
     assert_same_rows(cohort.select("insurance", "gender").distinct(), [("own", "own")])
 
 
-@pytest.mark.parametrize(("present", "threshold", "sparse"), [(3, 0.7, True), (4, 0.7, False), (9, 0.1, True), (10, 0, True)])
+@pytest.mark.parametrize(
+    ("present", "threshold", "sparse"), [(3, 0.7, True), (4, 0.7, False), (9, 0.1, True), (10, 0, True)]
+)
 def test_a_rate_equal_to_the_threshold_is_sparse(present, threshold, sparse):
     assert Completeness(10, {"x": present}).is_sparse("x", threshold) == sparse
 

@@ -98,7 +98,9 @@ def test_a_lookup_table_over_its_limit_is_kept_whole_and_not_broadcast(spark, as
     assert "BroadcastExchange" not in operators(spark.range(5).join(too_large, "id"))
 
 
-@pytest.mark.parametrize(("threshold", "fits"), [("2048", True), ("2KB", True), ("2047b", False), ("1m", True), ("-1", False)])
+@pytest.mark.parametrize(
+    ("threshold", "fits"), [("2048", True), ("2KB", True), ("2047b", False), ("1m", True), ("-1", False)]
+)
 def test_the_broadcast_threshold_is_the_session_s(spark, threshold, fits):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         assert fits_broadcast(spark, 2048) == fits

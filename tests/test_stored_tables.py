@@ -84,7 +84,12 @@ def test_a_cohort_is_the_old_or_the_new_one(spark, tmp_path):
         store.refresh("june", new)
     assert_same_rows(store.table.read(), old)
 
-    changes = [(1, "MICU", "delete", []), (2, None, "update", ["unit"]), (3, None, "keep", []), (4, "CCU", "insert", [])]
+    changes = [
+        (1, "MICU", "delete", []),
+        (2, None, "update", ["unit"]),
+        (3, None, "keep", []),
+        (4, "CCU", "insert", []),
+    ]
     for _ in range(2):
         assert_same_rows(store.refresh("june", new), changes)
     assert {row.action for row in store.refresh("june-again", new).collect()} == {"keep"}

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stayframe import streaming
+from stayframe.functions.temporal import HOUR
 from stayframe.sources.schemas import CHART
 from tests.deliveries import arrow_table
 from tests.support import assert_same_rows, at, expected, stop_before_commit
@@ -69,9 +70,9 @@ def bedside(awkward_study, events):
 
 def test_lab_ingest(replay, events):
     def outcome(event):
-        fields = {"no_admission": event.hadm_id, "no_item": event.itemid, "bad_time": event.charttime, "bad_value": event.value}
-        status = next((reason for reason, field in fields.items() if field is None), "stored")
-        return event.labevent_id, status, *fields.values()
+        fields = (event.hadm_id, event.itemid, event.charttime, event.value)
+        status = ["no_admission", "no_item", "bad_time", "bad_value", "stored"][(*fields, None).index(None)]
+        return event.labevent_id, status, *fields
 
     job = replay(streaming.LabIngest, stop_at="quarantine/.*batch-1")
     assert_same_rows(job.read(), {outcome(event) for event in events if event.source == "lab"})
@@ -133,10 +134,10 @@ def test_a_late_row_unites_two_sessions_once(spark, awkward_study, tmp_path):
 
 def test_shock_alerts(replay, events, bedside):
     pressures = [event for name, event in bedside if name == "mean_arterial_pressure" and event.value < 65]
-    lactates = [e for e in events if (e.source, e.itemid) == ("lab", 1) and e.hadm_id and e.charttime and (e.value or 0) > 2]
+    lactates = [e for e in events if (e.source, e.itemid) == ("lab", 1) and e.hadm_id and e.charttime and e.value]
     wanted = set()
-    for high in lactates:
-        met = [p for p in pressures if p.hadm_id == high.hadm_id and abs(p.charttime - high.charttime) <= timedelta(hours=1)]
+    for high in (lactate for lactate in lactates if lactate.value > 2):
+        met = [p for p in pressures if p.hadm_id == high.hadm_id and abs(p.charttime - high.charttime) <= HOUR]
         if met:
             lowest = min(p.charttime for p in met), min(p.value for p in met)
             wanted.add((high.labevent_id, high.hadm_id, high.charttime, high.value, *lowest))
