@@ -20,9 +20,10 @@ from stayframe.sources.extracts import CsvExtracts, Extracts, open_extracts
 
 def _open(options: argparse.Namespace) -> Extracts:
     spark = build_session(options.master)
-    if options.event_store is None:
+    if options.event_store is None and options.time_format is None:
         return open_extracts(spark, options.data_root)
-    return EventStore(spark, options.event_store).load(CsvExtracts(spark, options.data_root))
+    extracts = CsvExtracts(spark, options.data_root, options.time_format)
+    return EventStore(spark, options.event_store).load(extracts) if options.event_store else extracts
 
 
 def _config(options: argparse.Namespace) -> BuildConfig:
@@ -75,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--preprocessing-version", default="v1")
     study.add_argument("--filtered-version", default="v1")
     study.add_argument("--config-root", help="a local folder with <stage>/<version>.yaml")
+    study.add_argument("--time-format", help="the Spark pattern of the CSV times, if not yyyy-MM-dd HH:mm:ss")
     study.add_argument("--event-store", help="where to keep the CSV events as Parquet, so that they are parsed once")
 
     parser = argparse.ArgumentParser(prog="stayframe", description=__doc__)

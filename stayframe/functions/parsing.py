@@ -41,6 +41,14 @@ def parse_timestamp(name: str) -> Column:
     return F.expr(f"try_cast({quoted(name)} AS timestamp_ntz)")
 
 
+def restate_time(name: str, pattern: str) -> Column:
+    """Text in the Spark datetime `pattern` rewritten as yyyy-MM-dd HH:mm:ss. Any other text stays as it is."""
+    # Reading it as UTC keeps the session's zone, and the hours that it skips, out of the result.
+    seconds = f"unix_seconds(try_to_timestamp(concat({quoted(name)}, ' Z'), {literal(f'{pattern} X')}))"
+    time = f"TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, {seconds})"
+    return F.expr(f"coalesce(string({time}), {quoted(name)})")
+
+
 def parse_event_time(name: str) -> Column:
     """A real date and time written exactly as yyyy-MM-dd HH:mm:ss.
 

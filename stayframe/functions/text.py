@@ -22,19 +22,24 @@ MISSING_CATEGORY = "null"
 _MARKER_LIST = ", ".join(map(literal, MISSING_MARKERS))
 
 
-def nullify_missing(frame: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Turn missing markers and NaN into null, in `columns` or else in all columns."""
-    expressions = []
-    for name, kind in frame.dtypes:
-        column = quoted(name)
-        chosen = columns is None or name in columns
-        if chosen and kind == "string":
-            expressions.append(f"CASE WHEN {column} NOT IN ({_MARKER_LIST}) THEN {column} END AS {column}")
-        elif chosen and kind in ("double", "float"):
-            expressions.append(f"nanvl({column}, NULL) AS {column}")
-        else:
-            expressions.append(column)
-    return frame.selectExpr(*expressions)
+def _unless_marker(name: str) -> str:
+    return f"CASE WHEN {quoted(name)} NOT IN ({_MARKER_LIST}) THEN {quoted(name)} END"
+
+
+def unless_marker(name: str) -> Column:
+    """A text column with null in place of the missing markers."""
+    return F.expr(_unless_marker(name))
+
+
+def nullify_missing(frame: DataFrame) -> DataFrame:
+    """Turn the missing markers and NaN in all columns into null."""
+
+    def cleaned(name: str, kind: str) -> str:
+        if kind == "string":
+            return _unless_marker(name)
+        return f"nanvl({quoted(name)}, NULL)" if kind in ("double", "float") else quoted(name)
+
+    return frame.selectExpr(*[f"{cleaned(name, kind)} AS {quoted(name)}" for name, kind in frame.dtypes])
 
 
 def in_any_case(phrase: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stayframe.functions.expressions import evaluated_once, literal, named, quoted
 from stayframe.functions.parsing import finite, parse_event_time, parse_number
-from stayframe.functions.text import nullify_missing
+from stayframe.functions.text import unless_marker
 from stayframe.sources.schemas import EventSource
 
 
@@ -20,11 +20,11 @@ def parse_events(raw: DataFrame, source: EventSource) -> DataFrame:
     time = parse_event_time("charttime") if types["charttime"] == "string" else F.col("charttime")
     number = parse_number(source.number) if types[source.number] == "string" else F.col(source.number)
     passed_on = {name: quoted(name) for name in types if name not in ("stay_id", "charttime", "value", source.number)}
-    parsed = nullify_missing(raw, ["valueuom"]).select(
+    parsed = raw.select(
         *named(source=literal(source.name), link_id=source.link, **passed_on),
         evaluated_once(charttime=time, value=number),
     )
-    return parsed.withColumn("value", finite("value"))
+    return parsed.withColumns({"value": finite("value"), "valueuom": unless_marker("valueuom")})
 
 
 def usable_events(raw: DataFrame, source: EventSource, key: str = "link_id") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stayframe.functions.expressions import named
 from stayframe.functions.temporal import DAY, HOUR, SECOND, elapsed, whole_units
 from stayframe.operators.quantiles import discrete_quantile, median, ranked_values
-from stayframe.workspace import lookup_table, materialize_counted
+from stayframe.workspace import lookup_table, materialize, materialize_counted, materialize_measured
 
 
 def nested_window_means(readings: DataFrame, keys: Sequence[str], hours: Sequence[int]) -> DataFrame:
@@ -40,9 +40,7 @@ def describe_series(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The first and last value are the means of the readings at the earliest and at the latest time.
     """
-    timed, row_count = materialize_counted(
-        readings.select(*keys, "value", elapsed("window_start", "charttime", SECOND).alias("second"))
-    )
+    timed = materialize(readings.select(*keys, "value", elapsed("window_start", "charttime", SECOND).alias("second")))
     moments = timed.groupBy(*keys).agg(
         *named(
             reading_count="count(*)",
@@ -52,13 +50,14 @@ def describe_series(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
             slope_per_hour="if(min(second) < max(second), regr_slope(value, second) * 3600, NULL)",
         )
     )
+    moments, longest = materialize_measured(moments, *named(readings="coalesce(max(reading_count), 0)"))
     ends = (
         timed.groupBy(*keys, "second")
         .agg(*named(value="avg(value)"))
         .groupBy(*keys)
         .agg(*named(first_value="min_by(value, second)", last_value="max_by(value, second)"))
     )
-    ranked = ranked_values(timed, keys, "value", max_group_rows=row_count)
+    ranked = ranked_values(timed, keys, "value", max_group_rows=longest["readings"])
     medians = ranked.groupBy(*keys).agg(median().alias("median_value"))
     return (
         moments.join(medians, list(keys))

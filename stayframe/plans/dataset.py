@@ -221,6 +221,6 @@ def dataset_version_diff(
     """Write the study as version v1 and the same delivery under `second` as v2, and compare the two."""
     study = open_study(spark, data)
     root = output_folder(spark, output_root, "dataset")
-    v1 = publish(study, root, "v1", "v1")
-    v2 = publish(Study(study.extracts, second, study.rules), root, "v2", "v2")
+    other = Study(study.extracts, second, study.rules)
+    v1, v2 = concurrently(spark, lambda: publish(study, root, "v1", "v1"), lambda: publish(other, root, "v2", "v2"))
     return compare_versions(v1.dataset, v2.dataset)

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting the events, whenever each task's share of the stays proves this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Don't spread a small cached batch over every shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Keep one sketch per dictionary item in memory instead of sorting the events.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Reports share most of their generated code, but more of it than the default cache holds.

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.files import Location
-from stayframe.functions.expressions import quoted
-from stayframe.functions.parsing import parse_integer, parse_number, parse_timestamp
-from stayframe.functions.text import nullify_missing
+from stayframe.functions.parsing import parse_integer, parse_number, parse_timestamp, restate_time
+from stayframe.functions.text import unless_marker
 from stayframe.sources.schemas import LINE_NO, TableSpec
 
 # The common dialect: quotes are doubled, no other character escapes anything, and outer spaces are data.
@@ -63,38 +62,44 @@ def read_fields(spark: SparkSession, path: str, required: Collection[str] = ())
     return fields
 
 
-def read_table(spark: SparkSession, path: str, table: TableSpec, *, times_as_text: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, table: TableSpec, *, time_format: str | None = None, times_as_text: bool = False
+) -> DataFrame:
     """Read the columns of `table` by name, with their types and with missing markers as null.
 
     Other columns are ignored, and optional ones that the file lacks are left out. A table that is
     ordered by `line_no` gets it from the rows' positions if the file has no such column.
     """
-    fields = read_fields(spark, path, [name for name in table.types if name not in table.optional])
+    fields = read_fields(spark, path, table.required)
     if LINE_NO in table.types and LINE_NO not in fields.columns:
         fields = fields.withColumn(LINE_NO, _position(fields).cast("string"))
-    fields = spread_large_files(fields, path)
+    fields = restate_times(spread_large_files(fields, path), table, time_format)
     types = {
-        name: "string" if times_as_text and kind == "timestamp_ntz" else kind
+        name: "string" if times_as_text and name in table.times else kind
         for name, kind in table.types.items()
         if name in fields.columns
     }
-    return nullify_missing(cast_fields(fields, types), [name for name, kind in types.items() if kind == "string"])
+    return fields.select(*[typed_field(name, kind).alias(name) for name, kind in types.items()])
 
 
-def cast_fields(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Select text columns as the given SQL types. A field that isn't of its type becomes null."""
-    return fields.select(*[typed_field(name, kind).alias(name) for name, kind in types.items()])
+def restate_times(fields: DataFrame, table: TableSpec, time_format: str | None) -> DataFrame:
+    """Rewrite the table's times from `time_format`, if there is one, to the standard form."""
+    if time_format is None:
+        return fields
+    return fields.withColumns({name: restate_time(name, time_format) for name in table.times if name in fields.columns})
 
 
 def typed_field(name: str, kind: str) -> Column:
-    """A text column as an SQL type."""
+    """A text column as an SQL type. A missing marker, or text that isn't of that type, becomes null."""
+    if kind == "string":
+        return unless_marker(name)
     if kind in ("int", "bigint"):
         return parse_integer(name, kind)
     if kind == "double":
         return parse_number(name)
     if kind == "timestamp_ntz":
         return parse_timestamp(name)
-    return F.expr(f"try_cast({quoted(name)} AS {kind})")
+    raise ValueError(f"Column {name} has the type {kind}, which can't be read from CSV")
 
 
 def _position(fields: DataFrame) -> Column:

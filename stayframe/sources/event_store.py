@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from functools import partial
 
@@ -14,7 +15,7 @@ from stayframe.functions.parsing import finite, parse_event_time, parse_integer,
 from stayframe.operators.rows import union_all
 from stayframe.session import concurrently
 from stayframe.sources.commits import CommitLog
-from stayframe.sources.csv_files import read_fields, spread_large_files, typed_field
+from stayframe.sources.csv_files import read_fields, restate_times, spread_large_files, typed_field
 from stayframe.sources.extracts import CsvExtracts
 from stayframe.sources.schemas import EVENT_SOURCES, EventSource, TableSpec
 
@@ -38,7 +39,7 @@ class EventStore:
         An extract that is already stored, and unchanged, is skipped, so a stopped load resumes with
         the sources that it hadn't finished.
         """
-        concurrently(self.spark, *[partial(self._load, extracts.path(source.table), source) for source in sources])
+        concurrently(self.spark, *[partial(self._load, extracts, source) for source in sources])
         return StagedExtracts(extracts, self, sources)
 
     def events(self, sources: Sequence[EventSource] = EVENT_SOURCES) -> DataFrame:
@@ -66,12 +67,14 @@ class EventStore:
     def _log(self, source: EventSource) -> CommitLog:
         return CommitLog(self.spark, f"{self.root}/{source.name}")
 
-    def _load(self, path: str, source: EventSource) -> None:
-        log, label = self._log(source), "-".join(map(str, Location(self.spark, path).footprint()))
+    def _load(self, extracts: CsvExtracts, source: EventSource) -> None:
+        path = extracts.path(source.table)
+        identity = (path, *Location(self.spark, path).footprint(), extracts.time_format)
+        log, label = self._log(source), hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
         if [commit.label for commit in log.live()] == [label]:
             return
-        fields = read_fields(self.spark, path, required=(source.link, "charttime", "itemid", source.number))
-        rows = _sort_out(spread_large_files(fields, path), source)
+        fields = spread_large_files(read_fields(self.spark, path, source.table.required), path)
+        rows = _sort_out(restate_times(fields, source.table, extracts.time_format), source)
         log.append(label, lambda commit: rows.write.partitionBy("part").parquet(commit.path), snapshot=True)
 
     def _read(self, sources: Sequence[EventSource], part: str) -> DataFrame:
@@ -88,7 +91,7 @@ class StagedExtracts(CsvExtracts):
     """A CSV delivery whose events come from an `EventStore`, and so without their rejected rows."""
 
     def __init__(self, extracts: CsvExtracts, store: EventStore, sources: Sequence[EventSource]) -> None:
-        super().__init__(extracts.spark, extracts.root)
+        super().__init__(extracts.spark, extracts.root, extracts.time_format)
         self._store = store
         self._sources = {source.table: source for source in sources}
 

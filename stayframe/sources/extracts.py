@@ -71,13 +71,20 @@ class ParquetExtracts(Extracts):
 
 
 class CsvExtracts(Extracts):
-    """`hosp/<table>.csv[.gz]` and `icu/<table>.csv[.gz]`, with an optional `feature_rules.csv` above them."""
+    """`hosp/<table>.csv[.gz]` and `icu/<table>.csv[.gz]`, with an optional `feature_rules.csv` above them.
+
+    `time_format` is a Spark datetime pattern, for deliveries whose times aren't yyyy-MM-dd HH:mm:ss.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, time_format: str | None = None) -> None:
+        super().__init__(spark, root)
+        self.time_format = time_format
 
     def path(self, table: TableSpec) -> str:
         return first_existing(self.spark, extract_candidates(self.root, table))
 
     def raw(self, table: TableSpec) -> DataFrame:
-        rows = read_table(self.spark, self.path(table), table)
+        rows = read_table(self.spark, self.path(table), table, time_format=self.time_format)
         if table not in EVENT_TABLES:
             return rows
         absent = {name: F.lit(None).cast(kind) for name, kind in table.types.items() if name not in rows.columns}
@@ -87,7 +94,7 @@ class CsvExtracts(Extracts):
         return self.raw(table)
 
     def with_delivered_times(self, table: TableSpec) -> DataFrame:
-        return read_table(self.spark, self.path(table), table, times_as_text=True)
+        return read_table(self.spark, self.path(table), table, time_format=self.time_format, times_as_text=True)
 
     def as_delivered(self, table: TableSpec) -> DataFrame:
         return read_fields(self.spark, self.path(table))

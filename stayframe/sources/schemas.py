@@ -22,6 +22,15 @@ class TableSpec:
         """Column name to SQL type, in the table's order."""
         return dict(column.split() for column in self.ddl.split(","))
 
+    @property
+    def required(self) -> list[str]:
+        return [name for name in self.types if name not in self.optional]
+
+    @property
+    def times(self) -> list[str]:
+        """The columns that hold a time, whether typed or as raw text."""
+        return [name for name, kind in self.types.items() if kind == "timestamp_ntz" or name == "charttime"]
+
 
 PATIENTS = TableSpec(
     "patients",

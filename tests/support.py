@@ -63,6 +63,8 @@ def at(text: str) -> datetime:
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each Parquet table in `folder`."""
     connection = duckdb.connect()
+    # Parquet statistics leave out NaN, from which this optimizer concludes that a column has none.
+    connection.execute("SET disabled_optimizers = 'statistics_propagation'")
     for path in Path(folder).glob("*.parquet"):
         connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection

@@ -12,7 +12,7 @@ from stayframe import Settings, Version, build_versions, cli
 from stayframe.config import load_config
 from stayframe.operators.catalog import CatalogConflictError, CatalogConflictWarning
 from stayframe.plans import sql
-from stayframe.plans.dataset import dataset_version_diff
+from stayframe.plans.dataset import dataset_version_diff, describe_versions
 from stayframe.plans.sepsis import ID_COLUMNS, STATIC_COLUMNS
 from stayframe.sources.csv_files import MissingExtractError
 from stayframe.sources.versions import VersionFolder
@@ -117,6 +117,15 @@ def test_a_bad_time_in_an_eligible_row_fails_before_anything_is_written(build, t
     assert not (tmp_path / "out").exists()
 
 
+def test_a_written_version_is_described_from_its_files(spark, tmp_path):
+    folder = VersionFolder(str(tmp_path), "filtered", "v3")
+    folder.write_dataset(spark.sql("SELECT * FROM VALUES (1, 'null', 1), (2, '7', 4) AS t(stay_id, race, lactate)"))
+    assert_same_rows(
+        describe_versions(spark, [folder]),
+        [("filtered", "v3", "race", 2, 2, None, 1), ("filtered", "v3", "lactate", 3, 2, 2.5, None)],
+    )
+
+
 def test_a_missing_extract_fails_clearly(spark, tmp_path):
     with pytest.raises(MissingExtractError, match=r"\.csv\.gz or "):
         build_versions(spark, str(tmp_path / "nowhere"), str(tmp_path / "out"))
@@ -156,6 +165,15 @@ def test_the_command_line_audits_and_runs_jobs(spark, tmp_path):
     assert_same_rows(written, [(100, "urine_output", 2, 200.0), (300, "urine_output", 1, 50.0)])
 
 
+@pytest.mark.parametrize("staged", [False, True])
+def test_times_may_have_another_format(spark, tmp_path, staged):
+    day_first = [(name, r"(\d{4})-(\d\d)-(\d\d) ", r"\3/\2/\1 ") for name in ("events", "icustays", "admissions")]
+    options = ["--data-root", write_extracts(tmp_path / "in", *day_first), "--output-root", str(tmp_path)]
+    options += ["--event-store", str(tmp_path / "store")] if staged else []
+    assert cli.main(["build", *options, "--time-format", "dd/MM/yyyy HH:mm:ss"]) == 0
+    assert read_dataset(tmp_path / "filtered/v1")["heart_rate"] == ["100.0", "60.0", "70.0", "70.0"]
+
+
 def test_two_versions_are_compared_cell_by_cell(spark, awkward_study, tmp_path):
     tables = duckdb_over(awkward_study.extracts.root)
     second_settings = "SELECT 2 AS min_los_days, 48 AS window_hours, 30 AS threshold_percent"

@@ -44,6 +44,12 @@ def test_event_times_parse_exactly_as_a_strict_parser_does(spark):
     assert_maps(spark, parsing.parse_event_time("x"), {value: strict_time(value) for value in values})
 
 
+def test_other_time_formats_are_restated(spark):
+    cases = {"12/03/2152 02:30": "2152-03-12 02:30:00", "30/02/2152 02:30": "30/02/2152 02:30", "": "", None: None}
+    cases |= {"12/03/2152 02:30 or so": "12/03/2152 02:30 or so", "1/3/52 2:30": "1/3/52 2:30"}
+    assert_maps(spark, parsing.restate_time("x", "dd/MM/yyyy HH:mm"), cases)
+
+
 def test_numbers(spark):
     numbers = {"40.0": 40.0, "+55.5": 55.5, ".5": 0.5, "5.": 5.0, "70e0": 70.0, "  -3 ": -3.0, "1E-2": 0.01}
     others = ["98.6F", "1d", "1,200", "<0.1", "0x1p3", "1\n", "\t1", "½", "٣", ".", "", "NaN", None]

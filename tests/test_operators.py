@@ -16,6 +16,7 @@ from stayframe.operators.cohort import Eligibility, select_cohort
 from stayframe.operators.itemsets import frequent_sets
 from stayframe.operators.missing import Completeness, Imputation, fit_imputation, measure_completeness
 from stayframe.operators.ordered import Running, ordered_groups
+from stayframe.operators.profiling import column_profiles
 from stayframe.operators.quantiles import discrete_quantile, interpolated_quantile, ranked_values
 from stayframe.operators.rows import compare_rows
 from stayframe.operators.windows import anchored_windows, mark_covered, window_extremes, window_join
@@ -125,6 +126,19 @@ def test_comparing_rows(spark):
     )
 
 
+def test_column_profiles(spark):
+    rows = small_table(spark, [("é🩺", 0.0), ("é🩺", -0.0), ("", None), (None, 2.5)], "word string, number double")
+    assert_same_rows(
+        column_profiles({"some": rows, "none": rows.limit(0)}),
+        [
+            ("some", "word", 4, 1, 2, 4),
+            ("some", "number", 4, 1, 2, None),
+            ("none", "word", 0, 0, 0, 0),
+            ("none", "number", 0, 0, 0, None),
+        ],
+    )
+
+
 def test_clashing_columns_get_endings(awkward_study):
     stays = awkward_study.stays.selectExpr("*", "'own' AS insurance", "'own' AS gender")
     cohort = select_cohort(stays, awkward_study.admissions, awkward_study.patients, Eligibility())
