@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stayframe.functions.text import in_any_case, normalise_code
 from stayframe.operators.rows import join_many_to_one
+from stayframe.workspace import lookup_table
 
 CODE_KEY = ["icd_code", "icd_version"]
 
@@ -55,7 +56,7 @@ def match_diagnoses(diagnoses: DataFrame, titles: DataFrame, rules: Mapping[str,
     )
     by_code = {f"{name}_by_code": rule.matches_code("icd_code") for name, rule in rules.items()}
     return (
-        join_many_to_one(diagnoses, titled, CODE_KEY, "left")
+        diagnoses.join(lookup_table(titled), CODE_KEY, "left")
         .withColumns({"code": normalise_code("icd_code"), **by_code})
         .fillna(False, [*by_code, *by_title])
     )

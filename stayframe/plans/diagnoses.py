@@ -16,7 +16,7 @@ from stayframe.operators.itemsets import frequent_sets
 from stayframe.operators.rows import join_many_to_one
 from stayframe.plans.sepsis import ORGAN_FAILURES
 from stayframe.plans.study import Data, open_study
-from stayframe.workspace import materialize_counted
+from stayframe.workspace import lookup_table, materialize_counted
 
 
 def sepsis_code_evidence(spark: SparkSession, data: Data) -> DataFrame:
@@ -45,12 +45,13 @@ def sepsis_code_evidence(spark: SparkSession, data: Data) -> DataFrame:
 def untitled_codes(spark: SparkSession, data: Data) -> DataFrame:
     """The codes that the dictionary doesn't know, so that no title can flag them, and the code probably meant."""
     study = open_study(spark, data)
-    known = study.titles.select(*CODE_KEY).dropna().distinct()
+    known = lookup_table(study.titles.select(*CODE_KEY).dropna().distinct())
     suggestions = known.groupBy("icd_version", normalise_code("icd_code").alias("normalised_code")).agg(
         *named(suggested_code="min(icd_code)")
     )
     return (
-        join_many_to_one(study.diagnoses.dropna(subset=CODE_KEY), known, CODE_KEY, "left_anti")
+        study.diagnoses.dropna(subset=CODE_KEY)
+        .join(known, CODE_KEY, "left_anti")
         .groupBy(*CODE_KEY)
         .agg(*named(row_count="count(*)", admission_count="count(DISTINCT hadm_id)"))
         .withColumn("normalised_code", normalise_code("icd_code"))

@@ -13,12 +13,12 @@ from stayframe.operators.cohort import ADMISSION_KEY, select_cohort
 from stayframe.operators.events import parse_events, usable_events
 from stayframe.operators.missing import exact_medians
 from stayframe.operators.reshape import mixed_cells
-from stayframe.operators.rows import join_many_to_one, join_suffixed, keep_first, union_all
+from stayframe.operators.rows import join_suffixed, keep_first, union_all
 from stayframe.operators.windows import anchored_windows
 from stayframe.plans.sepsis import ID_COLUMNS
 from stayframe.plans.study import Data, Study, open_study
 from stayframe.sources.schemas import CHART, EVENT_SOURCES, LAB, LINE_NO, OUTPUT, EventSource
-from stayframe.workspace import small_table
+from stayframe.workspace import lookup_table, small_table
 
 _DIAGNOSIS = ("hadm_id", "seq_num", *CODE_KEY)
 _ITEM = ["source", "itemid"]
@@ -34,7 +34,7 @@ def titled_diagnoses(spark: SparkSession, data: Data) -> DataFrame:
     """Each diagnosis with the titles that the dictionary gives its raw code and version: none, one or several."""
     study = open_study(spark, data)
     titles = study.titles.groupBy(*CODE_KEY).agg(*named(titles="sort_array(collect_set(long_title))"))
-    titled = join_many_to_one(study.diagnoses, titles, CODE_KEY, "left")
+    titled = study.diagnoses.join(lookup_table(titles), CODE_KEY, "left")
     return titled.selectExpr(*_DIAGNOSIS, "coalesce(titles, array()) AS titles")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,23 @@ COMPACT_AFTER = 32
 Transform = Callable[[DataFrame], DataFrame]
 
 
+class Span(NamedTuple):
+    """The range of values that a batch touches, as SQL constants, so that Parquet skips what lies outside it."""
+
+    first: str
+    last: str
+
+    @classmethod
+    def of(cls, batch: DataFrame, low: str, high: str | None = None) -> Span:
+        """From the least value of column `low` to the greatest of `high`, by default the same column."""
+        kind = dict(batch.dtypes)[low]
+        ends = batch.selectExpr(f"string(min({quoted(low)}))", f"string(max({quoted(high or low)}))").first()
+        return cls(*[f"cast({literal(end)} AS {kind})" for end in ends])
+
+    def holds(self, name: str) -> Column:
+        return F.expr(f"{quoted(name)} >= {self.first} AND {quoted(name)} <= {self.last}")
+
+
 class KeyedTable:
     """A table with one row per non-null key.
 
@@ -59,20 +77,18 @@ class KeyedTable:
     def read_matching(self, batch: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The present rows that agree with a row of `batch` in the leading keys `on`, by default in all."""
         on = list(on or self.keys)
-        if not self.log.live():
-            return self.read()
-        return self.read(within_span(batch, on[0])).join(batch, on, "left_semi")
+        return self.read(Span.of(batch, on[0]).holds(on[0])).join(batch, on, "left_semi")
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Insert rows whose keys are known to be new."""
         self._commit(label, None, lambda _: rows)
 
-    def insert_new(self, label: str, batch: DataFrame, span: Column) -> None:
+    def insert_new(self, label: str, batch: DataFrame, span: Span) -> None:
         """Insert, once each, the rows that the table doesn't have yet. Rows with equal keys must be copies.
 
-        `span` is a filter that all keys of the batch meet, such as `within_span` makes.
+        `span` must hold the first key of every row of the batch.
         """
-        self.append(label, batch.distinct().join(self.read(span), self.keys, "left_anti"))
+        self.append(label, batch.distinct().join(self.read(span.holds(self.keys[0])), self.keys, "left_anti"))
 
     def upsert(self, label: str, rows: DataFrame) -> None:
         """Insert or replace `rows`, which have distinct keys."""
@@ -120,15 +136,3 @@ class KeyedTable:
         schema = StructType([*self.schema, StructField("_commit", LongType())])
         paths = [path for commit in commits if Location(self.spark, path := f"{commit.path}/{part}").exists()]
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
-
-
-def within_span(batch: DataFrame, name: str, low: str | None = None, high: str | None = None) -> Column:
-    """A filter for column `name` to lie from the batch's least `low` to its greatest `high`.
-
-    Both default to `name`. The ends are constants, so Parquet skips the row groups outside them.
-    """
-    low, high = low or name, high or name
-    kind = dict(batch.dtypes)[low]
-    ends = batch.selectExpr(f"string(min({quoted(low)}))", f"string(max({quoted(high)}))").first()
-    first, last = (f"cast({literal(end)} AS {kind})" for end in ends)
-    return F.expr(f"{quoted(name)} >= {first} AND {quoted(name)} <= {last}")

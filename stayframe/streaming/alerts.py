@@ -12,11 +12,10 @@ from stayframe.functions.expressions import named
 from stayframe.functions.temporal import shifted
 from stayframe.operators.catalog import items_labelled
 from stayframe.operators.events import usable_events
-from stayframe.operators.rows import join_many_to_one
-from stayframe.operators.windows import window_extremes
+from stayframe.operators.windows import mark_covered, window_extremes
 from stayframe.plans.series import LOW_PRESSURE
 from stayframe.plans.study import Study
-from stayframe.sources.keyed_table import KeyedTable, within_span
+from stayframe.sources.keyed_table import KeyedTable, Span
 from stayframe.sources.schemas import CHART, LAB
 from stayframe.streaming.feeds import Feeds, StreamJob
 from stayframe.workspace import cached, lookup_table
@@ -83,24 +82,25 @@ class ShockAlerts(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         if self.alerts.has_applied(label):
             return
+        reach = self.rule.reach
         with cached(batch) as arrived:
-            self.signals.insert_new(label, arrived, within_span(arrived, "charttime"))
-            with cached(self._alerts_near(arrived)) as alerts:
-                unchanged = self.alerts.read_matching(alerts)
-                self.alerts.upsert(label, alerts.join(unchanged, alerts.columns, "left_anti"))
+            margins = {"low": shifted("charttime", -2 * reach), "high": shifted("charttime", 2 * reach)}
+            span = Span.of(arrived.withColumns(margins), "low", "high")
+            self.signals.insert_new(label, arrived, span)
+            alerts = self._alerts_near(arrived, self.signals.read(span.holds("charttime")))
+            known = self.alerts.read(span.holds("lactate_time"))
+            self.alerts.upsert(label, alerts.join(known, alerts.columns, "left_anti"))
+
+    def _alerts_near(self, arrived: DataFrame, signals: DataFrame) -> DataFrame:
+        """The alerts of the lactates within reach of a new signal. Their pressures are within twice that."""
+
+        def near(rows: DataFrame, distance: timedelta) -> DataFrame:
+            anchors = arrived.withColumn("start", shifted("charttime", -distance))
+            return mark_covered(rows, anchors, ["hadm_id"], "charttime", "start", 2 * distance).where("covered")
 
-    def _alerts_near(self, arrived: DataFrame) -> DataFrame:
-        """The alerts of the stored lactates that are within reach of their admission's new signals."""
         reach = self.rule.reach
-        spans = (
-            arrived.groupBy("hadm_id")
-            .agg(*named(first="min(charttime)", last="max(charttime)"))
-            .withColumns({"read_from": shifted("first", -2 * reach), "read_to": shifted("last", 2 * reach)})
-        )
-        stored = self.signals.read(within_span(spans, "charttime", "read_from", "read_to"))
-        nearby = join_many_to_one(stored, spans, ["hadm_id"]).where("charttime BETWEEN read_from AND read_to")
-        affected = F.col("charttime").between(shifted("first", -reach), shifted("last", reach))
-        return find_alerts(nearby.where("is_lactate").where(affected), nearby.where("NOT is_lactate"), reach)
+        lactates, pressures = signals.where("is_lactate"), signals.where("NOT is_lactate")
+        return find_alerts(near(lactates, reach), near(pressures, 2 * reach), reach)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

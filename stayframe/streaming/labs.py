@@ -8,7 +8,7 @@ from stayframe.functions.expressions import evaluated_once
 from stayframe.functions.parsing import finite, parse_event_time
 from stayframe.plans.study import Study
 from stayframe.session import concurrently
-from stayframe.sources.keyed_table import KeyedTable, within_span
+from stayframe.sources.keyed_table import KeyedTable, Span
 from stayframe.sources.schemas import LAB
 from stayframe.streaming.feeds import Feeds, StreamJob
 
@@ -45,7 +45,7 @@ class LabIngest(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         good = batch.where("status = 'stored'").selectExpr("labevent_id", *_TYPED)
         bad = batch.where("status != 'stored'").drop("parsed_time", "parsed_value")
-        ids = within_span(batch, "labevent_id")
+        ids = Span.of(batch, "labevent_id")
         concurrently(
             self.spark,
             lambda: self.results.insert_new(label, good, ids),
