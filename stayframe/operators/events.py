@@ -11,15 +11,22 @@ from stayframe.functions.text import unless_marker
 from stayframe.sources.schemas import EventSource
 
 
+def event_keys(raw: DataFrame, source: EventSource) -> DataFrame:
+    """Each row's `source`, `link_id`, `itemid` and unparsed `charttime`."""
+    return raw.selectExpr(f"{literal(source.name)} AS source", f"{source.link} AS link_id", "itemid", "charttime")
+
+
 def parse_events(raw: DataFrame, source: EventSource) -> DataFrame:
     """Every row with its `source`, its `link_id`, and a typed `charttime` and finite `value`, or null for them.
 
     Other columns are passed on, except for `stay_id`, which only a join with stays can vouch for.
+    `valueuom` and `storetime` are null if the table has none.
     """
     types = dict(raw.dtypes)
     time = parse_event_time("charttime") if types["charttime"] == "string" else F.col("charttime")
     number = parse_number(source.number) if types[source.number] == "string" else F.col(source.number)
     passed_on = {name: quoted(name) for name in types if name not in ("stay_id", "charttime", "value", source.number)}
+    passed_on = {"valueuom": "string(NULL)", "storetime": "cast(NULL AS timestamp_ntz)"} | passed_on
     parsed = raw.select(
         *named(source=literal(source.name), link_id=source.link, **passed_on),
         evaluated_once(charttime=time, value=number),

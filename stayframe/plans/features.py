@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +12,12 @@ from stayframe.functions.expressions import literal, named, one_of, quoted
 from stayframe.functions.parsing import finite
 from stayframe.operators.catalog import build_catalog
 from stayframe.operators.features import SERIES_KEY, StoredStays, mean_values
-from stayframe.operators.rows import keep_first, union_all
+from stayframe.operators.rows import keep_first
 from stayframe.operators.series import nested_window_means
 from stayframe.operators.windows import anchored_windows, window_join
 from stayframe.plans.sepsis import FEATURE_NAMES
 from stayframe.plans.study import READING_COLUMNS, Data, open_study
-from stayframe.sources.schemas import CHART, EVENT_SOURCES, LAB, LINE_NO, OUTPUT, USER_EVENTS
+from stayframe.sources.schemas import CHART, LAB, LINE_NO, OUTPUT, USER_EVENTS
 from stayframe.workspace import materialize, output_folder
 
 USER_EVENT_TYPES = ("click", "error", "purchase", "signup", "view")
@@ -76,12 +77,8 @@ def all_item_features(spark: SparkSession, data: Data, *, output_root: str | Non
     """
     study = open_study(spark, data)
     stays = StoredStays.of(keep_first(study.stays, ["stay_id"], [LINE_NO]).select("stay_id", "hadm_id", "intime"))
-    key = ["stay_id", "source", "itemid"]
-    events = union_all(
-        stays.events_within(study.extracts.raw(source.table), source, study.settings.window).selectExpr(*key, "value")
-        for source in EVENT_SOURCES
-    )
-    means = mean_values(events, key)
+    events = study.over_events(partial(stays.events_within, length=study.settings.window))
+    means = mean_values(events, ["stay_id", "source", "itemid"])
     path = f"{output_folder(spark, output_root, 'store')}/item_features"
     means.write.mode("overwrite").parquet(path)
     return spark.read.schema(means.schema).parquet(path)

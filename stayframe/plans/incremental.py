@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from stayframe.functions.expressions import literal, named
 from stayframe.operators.features import POOLED_MEAN, SERIES_KEY, mean_values
-from stayframe.operators.rows import compare_rows
+from stayframe.operators.rows import compare_rows, union_all
 from stayframe.plans.study import Study
 from stayframe.sources.commits import CommitLog
 from stayframe.sources.keyed_table import KeyedTable
@@ -31,7 +31,8 @@ class FeatureStore:
         label, keys = f"delivery-{number}", self.table.keys
         if self.table.has_applied(label):
             return
-        means = mean_values(self.study.readings_of(events), keys)
+        self.study.prepare()
+        means = mean_values(union_all(self.study.readings_in(raw, source) for source, raw in events.items()), keys)
         batch = means.select("*", *named(first_delivery=literal(number), last_delivery=literal(number)))
         pooled = named(**POOLED_MEAN, first_delivery="min(first_delivery)", last_delivery="max(last_delivery)")
         self.table.merge(label, batch, lambda rows: rows.groupBy(*keys).agg(*pooled))

@@ -22,17 +22,9 @@ from stayframe.operators.profiling import (
 from stayframe.operators.quantiles import discrete_quantile, ranked_values
 from stayframe.operators.rows import join_many_to_one, keep_first, union_all
 from stayframe.operators.timelines import mark_overlaps
-from stayframe.plans.study import EVENT_COLUMNS, Data, open_study
+from stayframe.plans.study import Data, open_study
 from stayframe.session import concurrently
-from stayframe.sources.schemas import (
-    CHART_EVENTS,
-    ENTITY_KEYS,
-    EVENT_SOURCES,
-    LINE_NO,
-    SOURCE_TABLES,
-    EventSource,
-    TableSpec,
-)
+from stayframe.sources.schemas import CHART_EVENTS, ENTITY_KEYS, LINE_NO, SOURCE_TABLES, EventSource, TableSpec
 
 KEY_LINKS = (
     Link("admissions", "subject_id", "patients"),
@@ -61,20 +53,21 @@ QUANTILE_ACCURACY = 1000
 
 def source_preview(spark: SparkSession, data: Data, *, rows: int = 5) -> DataFrame:
     """The chart events that were stored first, exactly as delivered."""
-    return preview(open_study(spark, data).extracts.raw(CHART_EVENTS), PREVIEW_ORDER, rows)
+    events = open_study(spark, data).extracts.raw(CHART_EVENTS)
+    return preview(events, [name for name in PREVIEW_ORDER if name in events.columns], rows)
 
 
 def table_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Rows, columns and exact numbers of patients, admissions and stays in each source table."""
     extracts = open_study(spark, data).extracts
     ids = {"patient_count": "subject_id", "admission_count": "hadm_id", "stay_count": "stay_id"}
-    return table_shapes({table.name: extracts.as_delivered(table) for table in SOURCE_TABLES}, ids)
+    return table_shapes(extracts.load(SOURCE_TABLES, extracts.as_delivered), ids)
 
 
 def orphan_keys(spark: SparkSession, data: Data) -> DataFrame:
     """For each link between two extracts, how many ids are missing or point to no parent row."""
     extracts = open_study(spark, data).extracts
-    return orphan_counts({table.name: extracts.raw(table) for table in SOURCE_TABLES}, KEY_LINKS)
+    return orphan_counts(extracts.load(SOURCE_TABLES, extracts.raw), KEY_LINKS)
 
 
 def repeated_keys(spark: SparkSession, data: Data) -> DataFrame:
@@ -89,16 +82,15 @@ def repeated_keys(spark: SparkSession, data: Data) -> DataFrame:
 
 def repeated_measurements(spark: SparkSession, data: Data) -> DataFrame:
     """Measurements that were delivered twice or corrected, and the value that was entered last."""
-    extracts = open_study(spark, data).extracts
 
-    def suspects(source: EventSource) -> DataFrame:
+    def suspects(raw: DataFrame, source: EventSource) -> DataFrame:
         # A valid time has only one spelling, so repeats can be found before anything is parsed.
-        raw = possibly_repeated(extracts.raw(source.table), [source.link, "itemid", "charttime"])
-        return usable_events(raw, source).selectExpr(*EVENT_COLUMNS)
+        return usable_events(possibly_repeated(raw, [source.link, "itemid", "charttime"]), source)
 
     measurement = ["source", "link_id", "itemid", "charttime"]
     return (
-        union_all(concurrently(spark, *[partial(suspects, source) for source in EVENT_SOURCES]))
+        open_study(spark, data)
+        .over_events(suspects)
         .groupBy(*measurement, "value")
         .agg(*named(copies="count(*)", entered="max(storetime)"))
         .groupBy(*measurement)

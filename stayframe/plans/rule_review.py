@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from stayframe.operators.ordered import Running, ordered_groups
 from stayframe.operators.rows import join_many_to_one, keep_first, union_all
 from stayframe.operators.windows import mark_covered
 from stayframe.plans.study import Data, Study, open_study
-from stayframe.sources.schemas import EVENT_SOURCES, LINE_NO, SOURCE_NAMES, EventSource
+from stayframe.sources.schemas import LINE_NO, SOURCE_NAMES, EventSource
 from stayframe.workspace import lookup_table, materialize
 
 _ITEM = ["source", "itemid"]
@@ -70,12 +71,12 @@ def uncatalogued_items(spark: SparkSession, data: Data) -> DataFrame:
     study.prepare()
     cohort = study.stored_cohort
 
-    def overlooked(source: EventSource) -> DataFrame:
-        raw = study.extracts.raw(source.table).join(source_entries(study.catalog, source.name), "itemid", "left_anti")
-        return cohort.events_within(raw, source, study.settings.window).selectExpr(*_ITEM, "stay_id")
+    def overlooked(raw: DataFrame, source: EventSource) -> DataFrame:
+        uncatalogued = raw.join(source_entries(study.catalog, source.name), "itemid", "left_anti")
+        return cohort.events_within(uncatalogued, source, study.settings.window)
 
     items = (
-        union_all(map(overlooked, EVENT_SOURCES))
+        study.over_events(overlooked)
         .groupBy(*_ITEM)
         .agg(*named(reading_count="count(*)", stay_count="count(DISTINCT stay_id)"))
         .withColumn("stays_without", F.expr(f"{cohort.count} - stay_count"))
@@ -147,12 +148,12 @@ def shadowed_features(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def _event_fates(study: Study, source: EventSource) -> DataFrame:
+def _event_fates(study: Study, raw: DataFrame, source: EventSource) -> DataFrame:
     """Counts of raw events with the first reason why no feature uses them, or "used"."""
     cohort = study.stored_cohort
     items = source_entries(study.catalog, source.name).selectExpr("itemid", "true AS catalogued").distinct()
     events = (
-        parse_events(study.extracts.raw(source.table), source)
+        parse_events(raw, source)
         .join(items, "itemid", "left")
         .selectExpr("source", "link_id", "charttime", "catalogued", "value IS NOT NULL AS has_value", "1L AS events")
     )
@@ -176,7 +177,7 @@ def event_attrition(spark: SparkSession, data: Data) -> DataFrame:
     study = open_study(spark, data)
     study.prepare()
     return (
-        union_all(_event_fates(study, source) for source in EVENT_SOURCES)
+        study.over_events(partial(_event_fates, study))
         .groupBy("source", "fate")
         .agg(*named(row_count="sum(events)"))
         .withColumn("row_share", F.expr("row_count / sum(row_count) OVER (PARTITION BY source)"))

@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from stayframe.functions.expressions import named
 from stayframe.functions.parsing import finite, parse_event_time, parse_number
 from stayframe.functions.text import normalise_code
-from stayframe.operators.catalog import match_labels, numeric_entries
+from stayframe.operators.catalog import label_events, match_labels, numeric_entries
 from stayframe.operators.coding import CODE_KEY, matching_diagnoses, of_admissions
 from stayframe.operators.cohort import ADMISSION_KEY, select_cohort
 from stayframe.operators.events import parse_events, usable_events
 from stayframe.operators.missing import exact_medians
 from stayframe.operators.reshape import mixed_cells
-from stayframe.operators.rows import join_suffixed, keep_first, union_all
+from stayframe.operators.rows import join_suffixed, keep_first
 from stayframe.operators.windows import anchored_windows
 from stayframe.plans.sepsis import ID_COLUMNS
 from stayframe.plans.study import Data, Study, open_study
-from stayframe.sources.schemas import CHART, EVENT_SOURCES, LAB, LINE_NO, OUTPUT, EventSource
+from stayframe.sources.schemas import CHART, LAB, LINE_NO, OUTPUT, EventSource
 from stayframe.workspace import lookup_table, small_table
 
 _DIAGNOSIS = ("hadm_id", "seq_num", *CODE_KEY)
@@ -140,21 +140,15 @@ def parsed_volumes(spark: SparkSession, data: Data) -> DataFrame:
 
 def stacked_events(spark: SparkSession, data: Data) -> DataFrame:
     """Every row of the three event tables, with null for a time or a value that is unusable."""
-    extracts = open_study(spark, data).extracts
-    return union_all(
-        parse_events(extracts.raw(source.table), source).selectExpr("source", "link_id", "itemid", "charttime", "value")
-        for source in EVENT_SOURCES
-    )
+    return open_study(spark, data).over_events(parse_events).select("source", "link_id", "itemid", "charttime", "value")
 
 
 def catalogued_events(spark: SparkSession, data: Data) -> DataFrame:
     """The usable events that feed a feature, once per feature, before any is matched with a stay."""
     study = open_study(spark, data)
-    columns = ("source", "link_id", "itemid", "feature_name", "charttime", "value")
-    return union_all(
-        usable_events(study.labelled(study.extracts.raw(source.table), source), source).selectExpr(*columns)
-        for source in EVENT_SOURCES
-    )
+    catalog = study.catalog
+    events = study.over_events(lambda raw, source: usable_events(label_events(raw, catalog, source.name), source))
+    return events.select("source", "link_id", "itemid", "feature_name", "charttime", "value")
 
 
 def _in_window(study: Study, source: EventSource) -> DataFrame:

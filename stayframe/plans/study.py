@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property, partial
@@ -10,11 +10,11 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayframe.functions.expressions import literal, one_of
+from stayframe.functions.expressions import one_of
 from stayframe.operators.catalog import build_catalog, label_events, rules_table
 from stayframe.operators.coding import CodeRule, flag_admissions, of_admissions
 from stayframe.operators.cohort import Eligibility, select_cohort
-from stayframe.operators.events import usable_events
+from stayframe.operators.events import event_keys, usable_events
 from stayframe.operators.features import (
     SERIES_KEY,
     Feature,
@@ -101,8 +101,8 @@ class Study:
     @cached_property
     def dictionaries(self) -> dict[str, DataFrame]:
         """The item dictionary of each event source."""
-        tables = {table: self.extracts.clean(table) for table in {source.dictionary for source in EVENT_SOURCES}}
-        return {source.name: tables[source.dictionary] for source in EVENT_SOURCES}
+        tables = self.extracts.load([schemas.ICU_ITEMS, schemas.LAB_ITEMS], self.extracts.clean)
+        return {source.name: tables[source.dictionary.name] for source in EVENT_SOURCES}
 
     @cached_property
     def flagged_admissions(self) -> DataFrame:
@@ -112,9 +112,14 @@ class Study:
     @cached_property
     def cohort(self) -> DataFrame:
         """The eligible stays as a lazy plan, for jobs that read them once."""
-        stays = of_admissions(self.extracts.with_delivered_times(schemas.STAYS), self.flagged_admissions)
-        admissions = self.extracts.with_delivered_times(schemas.ADMISSIONS)
-        selected = select_cohort(stays, admissions, self.patients, self.settings.eligibility)
+        flagged, stays, admissions, patients = concurrently(
+            self.spark,
+            lambda: self.flagged_admissions,
+            lambda: self.extracts.with_delivered_times(schemas.STAYS),
+            lambda: self.extracts.with_delivered_times(schemas.ADMISSIONS),
+            lambda: self.patients,
+        )
+        selected = select_cohort(of_admissions(stays, flagged), admissions, patients, self.settings.eligibility)
         return selected.withColumn("sepsis_flag", F.lit(1))
 
     @cached_property
@@ -131,45 +136,43 @@ class Study:
         """Compute the stored cohort and the catalog side by side, ahead of a pass over the events."""
         concurrently(self.spark, lambda: self.stored_cohort, lambda: self.catalog)
 
+    def over_events(
+        self, step: Callable[[DataFrame, EventSource], DataFrame], sources: Iterable[EventSource] = EVENT_SOURCES
+    ) -> DataFrame:
+        """Apply `step` to the raw events of each source, side by side, and stack the results."""
+
+        def run(source: EventSource) -> DataFrame:
+            return step(self.extracts.raw(source.table), source)
+
+        return union_all(concurrently(self.spark, *[partial(run, source) for source in sources]))
+
     def raw_events(self) -> DataFrame:
         """The `source`, `link_id`, `itemid` and unparsed `charttime` of every event row."""
-        return union_all(
-            self.extracts.raw(source.table).selectExpr(
-                f"{literal(source.name)} AS source", f"{source.link} AS link_id", "itemid", "charttime"
-            )
-            for source in EVENT_SOURCES
-        )
+        return self.over_events(event_keys)
 
     def typed_events(self) -> DataFrame:
         """The usable events of all sources, in a cohort or not."""
-        return union_all(
-            usable_events(self.extracts.raw(source.table), source).selectExpr(*EVENT_COLUMNS)
-            for source in EVENT_SOURCES
-        )
+        return self.over_events(lambda raw, source: usable_events(raw, source).selectExpr(*EVENT_COLUMNS))
 
     def labelled(self, raw: DataFrame, source: EventSource, features: Sequence[str] | None = None) -> DataFrame:
         """A source's raw rows with the `feature_name` of their item, for all features or only `features`."""
         catalog = self.catalog if features is None else self.catalog.where(one_of("feature_name", features))
         return label_events(raw, catalog, source.name)
 
-    def readings_of(
+    def readings_in(
         self,
-        events: Mapping[EventSource, DataFrame],
+        raw: DataFrame,
+        source: EventSource,
         features: Sequence[str] | None = None,
         window: timedelta | None = None,
     ) -> DataFrame:
         """One row per usable event, feature and cohort stay whose window holds it, with that window's ends.
 
-        The raw `events` may be a later delivery or a stream.
+        The `raw` events may be a later delivery or a stream.
         """
-        self.prepare()
-
-        def readings(source: EventSource) -> DataFrame:
-            labelled = self.labelled(events[source], source, features)
-            within = self.stored_cohort.events_within(labelled, source, window or self.settings.window)
-            return within.selectExpr(*READING_COLUMNS, "window_start", "window_end")
-
-        return union_all(concurrently(self.spark, *[partial(readings, source) for source in events]))
+        labelled = self.labelled(raw, source, features)
+        within = self.stored_cohort.events_within(labelled, source, window or self.settings.window)
+        return within.selectExpr(*READING_COLUMNS, "window_start", "window_end")
 
     def readings(
         self,
@@ -178,7 +181,8 @@ class Study:
         window: timedelta | None = None,
     ) -> DataFrame:
         """The readings among the study's own events."""
-        return self.readings_of({source: self.extracts.raw(source.table) for source in sources}, features, window)
+        self.prepare()
+        return self.over_events(partial(self.readings_in, features=features, window=window), sources)
 
     def means(
         self, sources: Sequence[EventSource] = EVENT_SOURCES, features: Sequence[str] | None = None

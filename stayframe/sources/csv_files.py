@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from stayframe.files import Location
 from stayframe.functions.parsing import parse_integer, parse_number, parse_timestamp, restate_time
 from stayframe.functions.text import unless_marker
-from stayframe.sources.schemas import LINE_NO, TableSpec
+from stayframe.sources.positions import with_line_numbers
+from stayframe.sources.schemas import TableSpec, require_columns
 
 # The common dialect: quotes are doubled, no other character escapes anything, and outer spaces are data.
 _DIALECT = {
@@ -28,18 +29,11 @@ _WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 TASK_BYTES = 128 * 1024**2
 
-# `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
-_ROW_BITS = 33
-
 
 class MissingExtractError(FileNotFoundError):
     """An extract is in none of the places where it may be."""
 
 
-class MissingColumnError(ValueError):
-    """An extract's header lacks a required column."""
-
-
 def first_existing(spark: SparkSession, candidates: Sequence[str]) -> str:
     """The first of `candidates` that exists. A glob would read two copies of a table as one."""
     for candidate in candidates:
@@ -56,9 +50,7 @@ def extract_candidates(data_root: str, table: TableSpec) -> list[str]:
 def read_fields(spark: SparkSession, path: str, required: Collection[str] = ()) -> DataFrame:
     """Every column as text, named by the header. A declared schema would bind by position instead."""
     fields = spark.read.options(**_READ_OPTIONS).csv(path)
-    absent = [name for name in required if name not in fields.columns]
-    if absent:
-        raise MissingColumnError(f"{path} lacks the required columns: {', '.join(absent)}")
+    require_columns(path, fields.columns, required)
     return fields
 
 
@@ -70,16 +62,15 @@ def read_table(
     Other columns are ignored, and optional ones that the file lacks are left out. A table that is
     ordered by `line_no` gets it from the rows' positions if the file has no such column.
     """
-    fields = read_fields(spark, path, table.required)
-    if LINE_NO in table.types and LINE_NO not in fields.columns:
-        fields = fields.withColumn(LINE_NO, _position(fields).cast("string"))
+    fields = with_line_numbers(read_fields(spark, path, table.required), table, F.monotonically_increasing_id())
     fields = restate_times(spread_large_files(fields, path), table, time_format)
     types = {
         name: "string" if times_as_text and name in table.times else kind
         for name, kind in table.types.items()
         if name in fields.columns
     }
-    return fields.select(*[typed_field(name, kind).alias(name) for name, kind in types.items()])
+    text = [name for name, kind in fields.dtypes if kind == "string" and name in types]
+    return fields.selectExpr(*types).withColumns({name: typed_field(name, types[name]) for name in text})
 
 
 def restate_times(fields: DataFrame, table: TableSpec, time_format: str | None) -> DataFrame:
@@ -102,13 +93,6 @@ def typed_field(name: str, kind: str) -> Column:
     raise ValueError(f"Column {name} has the type {kind}, which can't be read from CSV")
 
 
-def _position(fields: DataFrame) -> Column:
-    """A number that grows through each file, and from file to file in the order of their paths."""
-    files = sorted(path.rsplit("/", 1)[-1] for path in fields.inputFiles())
-    file_rank = F.array_position(F.lit(files), F.col("_metadata.file_name")) - 1
-    return F.shiftleft(file_rank, _ROW_BITS) + F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1) + 1
-
-
 def spread_large_files(rows: DataFrame, path: str, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Share out the rows of large files, so that only decoding them is left to one task per file.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,27 +13,28 @@ from stayframe.files import Location
 from stayframe.functions.text import nullify_missing
 from stayframe.session import concurrently
 from stayframe.sources.csv_files import extract_candidates, first_existing, read_fields, read_table
-from stayframe.sources.schemas import EVENT_TABLES, FEATURE_RULES, ICU_ITEMS, STAYS, TableSpec
-
-# Jobs adapt to which columns these tables have, so their schemas are taken from the files.
-_VARIABLE_TABLES = (STAYS, ICU_ITEMS)
+from stayframe.sources.positions import with_line_numbers
+from stayframe.sources.schemas import FEATURE_RULES, TableSpec, require_columns
 
 
 class Extracts(ABC):
-    """The source tables under one root. Subclass it to read them from somewhere else."""
+    """The source tables under one root. Subclass it to read them from somewhere else.
+
+    Opening a table reads only its header or footer, and fails if it or a required column is missing.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
 
-    @abstractmethod
-    def raw(self, table: TableSpec) -> DataFrame:
-        """A table with its declared types and no further cleaning."""
-
     @abstractmethod
     def as_delivered(self, table: TableSpec) -> DataFrame:
         """A table with the columns and types that its files have, declared or not."""
 
+    @abstractmethod
+    def raw(self, table: TableSpec) -> DataFrame:
+        """A table with its declared types and no further cleaning."""
+
     @abstractmethod
     def feature_rules(self) -> DataFrame | None:
         """The rules that came with the delivery, if any."""
@@ -46,9 +47,9 @@ class Extracts(ABC):
         """Like `clean`, but times that arrive as text stay text, so that a bad one isn't taken for a gap."""
         return self.clean(table)
 
-    def load(self, tables: Sequence[TableSpec]) -> dict[str, DataFrame]:
-        """Several clean tables by name. This fails at once if a file or a required CSV column is missing."""
-        frames = concurrently(self.spark, *[partial(self.clean, table) for table in tables])
+    def load(self, tables: Sequence[TableSpec], form: Callable[[TableSpec], DataFrame]) -> dict[str, DataFrame]:
+        """Open several tables at once, by name, in a `form` such as `raw` or `clean`."""
+        frames = concurrently(self.spark, *[partial(form, table) for table in tables])
         return {table.name: frame for table, frame in zip(tables, frames, strict=True)}
 
 
@@ -58,14 +59,17 @@ class ParquetExtracts(Extracts):
     def _path(self, table: TableSpec) -> str:
         return f"{self.root}/{table.name}.parquet"
 
-    def raw(self, table: TableSpec) -> DataFrame:
-        if table in _VARIABLE_TABLES:
-            return self.as_delivered(table)
-        return self.spark.read.schema(table.ddl).parquet(self._path(table))
-
     def as_delivered(self, table: TableSpec) -> DataFrame:
         return self.spark.read.parquet(self._path(table))
 
+    def raw(self, table: TableSpec) -> DataFrame:
+        rows = self.as_delivered(table)
+        require_columns(self._path(table), rows.columns, table.required)
+        rows = with_line_numbers(rows, table, F.expr("_metadata.row_index"))
+        found = dict(rows.dtypes)
+        casts = {name: F.col(name).cast(kind) for name, kind in table.types.items() if found.get(name, kind) != kind}
+        return rows.withColumns(casts) if casts else rows
+
     def feature_rules(self) -> DataFrame | None:
         return self.raw(FEATURE_RULES) if Location(self.spark, self._path(FEATURE_RULES)).exists() else None
 
@@ -83,27 +87,22 @@ class CsvExtracts(Extracts):
     def path(self, table: TableSpec) -> str:
         return first_existing(self.spark, extract_candidates(self.root, table))
 
+    def as_delivered(self, table: TableSpec) -> DataFrame:
+        return read_fields(self.spark, self.path(table))
+
     def raw(self, table: TableSpec) -> DataFrame:
-        rows = read_table(self.spark, self.path(table), table, time_format=self.time_format)
-        if table not in EVENT_TABLES:
-            return rows
-        absent = {name: F.lit(None).cast(kind) for name, kind in table.types.items() if name not in rows.columns}
-        return rows.withColumns(absent)
+        return read_table(self.spark, self.path(table), table, time_format=self.time_format)
 
     def clean(self, table: TableSpec) -> DataFrame:
+        # CSV has no null of its own, so even its raw tables have had their markers replaced.
         return self.raw(table)
 
     def with_delivered_times(self, table: TableSpec) -> DataFrame:
         return read_table(self.spark, self.path(table), table, time_format=self.time_format, times_as_text=True)
 
-    def as_delivered(self, table: TableSpec) -> DataFrame:
-        return read_fields(self.spark, self.path(table))
-
     def feature_rules(self) -> DataFrame | None:
         path = f"{self.root}/{FEATURE_RULES.name}.csv"
-        if not Location(self.spark, path).exists():
-            return None
-        return read_fields(self.spark, path, required=("source", "feature_name", "pattern"))
+        return read_fields(self.spark, path, FEATURE_RULES.required) if Location(self.spark, path).exists() else None
 
 
 def open_extracts(spark: SparkSession, root: str | Extracts) -> Extracts:

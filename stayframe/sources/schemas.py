@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 # A row's position in its source file. Among repeats, "first" means the lowest.
 LINE_NO = "line_no"
 
 
+class MissingColumnError(ValueError):
+    """A delivered table lacks a required column."""
+
+
+def require_columns(path: str, found: Collection[str], required: Collection[str]) -> None:
+    absent = [name for name in required if name not in found]
+    if absent:
+        raise MissingColumnError(f"{path} lacks the required columns: {', '.join(absent)}")
+
+
 @dataclass(frozen=True)
 class TableSpec:
-    """A source table. `folder` is its place in a CSV delivery; `optional` columns may be absent there."""
+    """A source table and its `folder` in a CSV delivery. A dataset can be built without its `optional` columns."""
 
     name: str
     folder: str

@@ -12,7 +12,7 @@ from stayframe.functions.expressions import named
 from stayframe.functions.temporal import hour_start, shifted
 from stayframe.operators.events import usable_events
 from stayframe.operators.features import POOLED_MEAN, SERIES_KEY
-from stayframe.operators.rows import keep_first, top_rows
+from stayframe.operators.rows import keep_first, top_rows, union_all
 from stayframe.plans.study import Study
 from stayframe.sources.keyed_table import KeyedTable
 from stayframe.sources.schemas import CHART, EVENT_SOURCES
@@ -54,7 +54,8 @@ class WindowFeatures(SummaryJob):
                 reading_count bigint, mean_value double, last_charttime timestamp_ntz"""
 
     def select(self, feeds: Feeds) -> DataFrame:
-        return self.study.readings_of(feeds).selectExpr(
+        self.study.prepare()
+        return union_all(self.study.readings_in(raw, source) for source, raw in feeds.items()).selectExpr(
             *self.keys, "1L AS reading_count", "value AS mean_value", "charttime AS last_charttime"
         )
 

@@ -10,14 +10,7 @@ import pytest
 
 from stayframe.sources import schemas
 from stayframe.sources.audit import audit_extracts
-from stayframe.sources.csv_files import (
-    MissingColumnError,
-    MissingExtractError,
-    read_fields,
-    read_table,
-    spread_large_files,
-    write_csv,
-)
+from stayframe.sources.csv_files import MissingExtractError, read_fields, read_table, spread_large_files, write_csv
 from stayframe.sources.extracts import CsvExtracts
 from stayframe.workspace import small_table
 from tests.support import assert_same_rows, at
@@ -53,7 +46,7 @@ def test_columns_are_read_by_name_and_codes_stay_text(spark, tmp_path):
 
 
 def test_a_missing_column_is_named(spark, tmp_path):
-    with pytest.raises(MissingColumnError, match="icd_version, long_title"):
+    with pytest.raises(schemas.MissingColumnError, match="icd_version, long_title"):
         read_table(spark, write(tmp_path / "d.csv", "icd_code\nA41\n"), schemas.DIAGNOSIS_TITLES)
 
 
