@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +16,19 @@ class Footprint(NamedTuple):
     modified: int
 
 
+class _Names(Sequence[str]):
+    """The names in a listing. Each is fetched from the JVM only when it is asked for, as a listing may be long."""
+
+    def __init__(self, statuses: Sequence[Any]) -> None:
+        self._statuses = statuses
+
+    def __len__(self) -> int:
+        return len(self._statuses)
+
+    def __getitem__(self, index: int) -> str:
+        return self._statuses[index].getPath().getName()
+
+
 class Location:
     """A file, folder or glob pattern, resolved with the session's Hadoop configuration."""
 
@@ -34,11 +47,9 @@ class Location:
         modified = self._store.getFileStatus(self._path).getModificationTime()
         return Footprint(content.getFileCount(), content.getLength(), modified)
 
-    def names_descending(self) -> Iterator[str]:
-        """The names that match this pattern, last first, fetched only as far as they are consumed."""
-        matches = self._store.globStatus(self._path) or []
-        for index in reversed(range(len(matches))):
-            yield matches[index].getPath().getName()
+    def matching_names(self) -> Sequence[str]:
+        """The sorted names of the files that match this pattern."""
+        return _Names(self._store.globStatus(self._path) or [])
 
     def create_empty(self) -> None:
         """Create an empty file, and fail if there already is one."""

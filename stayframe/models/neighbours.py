@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stayframe.functions.expressions import named
-from stayframe.operators.rows import top_rows, union_all
+from stayframe.operators.rows import top_rows
 from stayframe.workspace import lookup_table, materialize
 
 MIN_CELL_ROWS = 512
@@ -41,27 +41,22 @@ def nearest_neighbours(vectors: DataFrame, row_count: int, count: int, *, recall
     """
     vectors = vectors.select("id", "owner", "vector")
     cells = min(math.ceil(row_count / max(MIN_CELL_ROWS, 4 * math.sqrt(row_count))), MAX_CELLS)
-    if cells > 1:
-        centres = _train_centres(vectors, cells, row_count)
-        candidates = materialize(_in_home_cell(_without_surplus_copies(vectors, count), centres))
-        reach = _calibrate(vectors, candidates, centres, count, recall)
-    else:
-        centres, reach = np.zeros((1, 1)), 1
-        candidates = materialize(_in_home_cell(_without_surplus_copies(vectors, count), centres))
-
-    # A row whose cells hold too few rows of other owners searches again, more widely, until it has enough.
-    found, searching = [], vectors
-    while True:
-        matches = _search(materialize(_with_nearest_cells(searching, centres, reach)), candidates, count)
+    centres = _train_centres(vectors, cells, row_count) if cells > 1 else np.zeros((1, 1))
+    candidates = materialize(_in_home_cell(_without_surplus_copies(vectors, count), centres))
+
+    def search(rows: DataFrame, reach: int) -> DataFrame:
+        matches = _search(materialize(_with_nearest_cells(rows, centres, reach)), candidates, count)
         if reach >= len(centres):
-            return union_all([*found, matches])
+            return matches
+        # A row whose cells hold too few rows of other owners searches again, more widely.
         matches = materialize(matches)
         served = matches.where(f"rank = {count}")
-        searching = searching.join(served, "id", "left_anti")
-        if searching.isEmpty():
-            return union_all([*found, matches])
-        found.append(matches.join(served, "id", "left_semi"))
-        reach = min(4 * reach, len(centres))
+        short = rows.join(served, "id", "left_anti")
+        if short.isEmpty():
+            return matches
+        return matches.join(served, "id", "left_semi").unionByName(search(short, 4 * reach))
+
+    return search(vectors, _calibrate(vectors, candidates, centres, count, recall) if cells > 1 else 1)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayframe.functions.expressions import literal, named
+from stayframe.models.scaling import dot_product
 from stayframe.operators.statistics import MIN_SPREAD
+from stayframe.workspace import materialize, small_table
 
 _ROWS_PER_TASK = 20_000
 _MAX_TASKS = 20_000
@@ -41,9 +45,31 @@ def assign_clusters(vectors: DataFrame, row_id: str, row_count: int, clusters: i
     return model.transform(points).drop("features")
 
 
+def cluster_rows(vectors: DataFrame, row_id: str, row_count: int, clusters: int) -> DataFrame:
+    """Each row's `cluster` and its `distance` from that cluster's mean.
+
+    Clusters are numbered from 1 by falling size, and then by their lowest id.
+    """
+    assigned = materialize(assign_clusters(vectors, row_id, row_count, clusters))
+    axes = range(len(assigned.first().vector) if row_count else 1)
+    centre = f"array({', '.join(f'avg(vector[{axis}])' for axis in axes)})"
+    found = assigned.groupBy("cluster").agg(*named(size="count(*)", first=f"min({row_id})", centre=centre)).collect()
+    ranked = enumerate(sorted(found, key=lambda row: (-row.size, row.first)), start=1)
+    centres = small_table(
+        vectors.sparkSession,
+        [(row.cluster, number, row.centre) for number, row in ranked],
+        "cluster int, number int, centre array<double>",
+    )
+    squares = " + ".join(f"pow(vector[{axis}] - centre[{axis}], 2)" for axis in axes)
+    return assigned.join(F.broadcast(centres), "cluster").selectExpr(
+        row_id, "number AS cluster", f"sqrt({squares}) AS distance"
+    )
+
+
 class Component(NamedTuple):
     """A direction of length 1, and the share of the total variance that lies along it."""
 
+    number: int
     weights: list[float]
     variance_share: float
 
@@ -54,8 +80,19 @@ def principal_components(vectors: DataFrame, dimensions: int, count: int) -> lis
         return []
     points = vectors.select(array_to_vector("vector").alias("features"))
     model = PCA(k=min(count, dimensions), inputCol="features").fit(points)
+    directions = zip(model.pc.toArray().T, model.explainedVariance.toArray(), strict=True)
     return [
-        Component((weights * np.sign(weights[np.abs(weights).argmax()])).tolist(), float(share))
-        for weights, share in zip(model.pc.toArray().T, model.explainedVariance.toArray(), strict=True)
+        Component(number, (weights * np.sign(max(weights, key=abs))).tolist(), float(share))
+        for number, (weights, share) in enumerate(directions, start=1)
         if share * dimensions >= MIN_SPREAD
     ]
+
+
+def component_scores(vectors: DataFrame, row_id: str, components: Sequence[Component]) -> DataFrame:
+    """One row per row and `component_no`: the `score` of its vector, and the component's `variance_share`."""
+    scores = [
+        f"struct({number} AS number, {dot_product('vector', weights)} AS score, {literal(share)} AS share)"
+        for number, weights, share in components
+    ]
+    fields = "component_no int, score double, variance_share double"
+    return vectors.selectExpr(row_id, f"inline(cast(array({', '.join(scores)}) AS array<struct<{fields}>>))")

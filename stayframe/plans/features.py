@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayframe.functions.expressions import literal, named, one_of, quoted
 from stayframe.functions.parsing import finite
+from stayframe.functions.temporal import shifted
 from stayframe.operators.catalog import build_catalog
 from stayframe.operators.features import SERIES_KEY, StoredStays, mean_values
 from stayframe.operators.rows import keep_first
@@ -69,6 +70,28 @@ def window_sweep_features(spark: SparkSession, data: Data, *, hours: Sequence[in
     return nested_window_means(readings, SERIES_KEY, hours)
 
 
+def point_in_time_features(spark: SparkSession, data: Data, *, grace: timedelta = timedelta(0)) -> DataFrame:
+    """The feature means as they stood when each stay's window closed, beside the final ones.
+
+    The dataset counts readings however late they were entered, but a model that is used at the end
+    of the first day can't. Readings entered more than `grace` after it, or at an unknown time, aren't known.
+    """
+    return (
+        open_study(spark, data)
+        .readings()
+        .withColumn("deadline", shifted("window_end", grace))
+        .groupBy(*SERIES_KEY)
+        .agg(
+            *named(
+                known_count="count_if(storetime <= deadline)",
+                known_mean="avg(value) FILTER (WHERE storetime <= deadline)",
+                reading_count="count(*)",
+                mean_value="avg(value)",
+            )
+        )
+    )
+
+
 def all_item_features(spark: SparkSession, data: Data, *, output_root: str | None = None) -> DataFrame:
     """Store the first-day mean of every item for every ICU stay, replacing `<output_root>/item_features`.
 

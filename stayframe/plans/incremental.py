@@ -11,7 +11,7 @@ from stayframe.functions.expressions import literal, named
 from stayframe.operators.features import POOLED_MEAN, SERIES_KEY, mean_values
 from stayframe.operators.rows import compare_rows, union_all
 from stayframe.plans.study import Study
-from stayframe.sources.commits import CommitLog
+from stayframe.sources.commits import NOTHING, CommitLog
 from stayframe.sources.keyed_table import KeyedTable
 from stayframe.sources.schemas import EventSource
 
@@ -57,7 +57,7 @@ class CohortStore:
         """
         if not self.table.has_applied(label):
             changes = compare_rows(self.table.read(), cohort, self.table.keys)
-            self._changes.append(label, lambda commit: changes.write.parquet(commit.path), snapshot=True)
+            self._changes.append(label, lambda commit: changes.write.parquet(commit.path), base=NOTHING)
         log = self.change_log(label)
         self.table.apply_changes(label, log)
         return log

@@ -65,6 +65,25 @@ def impute_later_stays(spark: SparkSession, data: Data, *, holdout_start: dateti
     return cells.select("stay_id", "column_name", "fitted", "was_missing", "num_value", "text_value")
 
 
+def imputation_effect(spark: SparkSession, data: Data) -> DataFrame:
+    """How filling with the median moves each numeric column's mean and narrows its standard deviation."""
+    study = open_study(spark, data)
+    return (
+        study.imputation.filled_cells(study.feature_table.frame, [])
+        .where("num_value IS NOT NULL")
+        .groupBy("column_name")
+        .agg(
+            *named(
+                filled_share="avg(int(was_missing))",
+                observed_mean="avg(num_value) FILTER (WHERE NOT was_missing)",
+                imputed_mean="avg(num_value)",
+                observed_deviation="stddev_pop(num_value) FILTER (WHERE NOT was_missing)",
+                imputed_deviation="stddev_pop(num_value)",
+            )
+        )
+    )
+
+
 def threshold_sweep(spark: SparkSession, data: Data, *, percents: Sequence[int] = range(10, 101, 10)) -> DataFrame:
     """What each missing-rate threshold would keep, drop and impute, to help choose one."""
     table = open_study(spark, data).feature_table

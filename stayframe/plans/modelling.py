@@ -11,14 +11,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayframe.functions.expressions import literal, named
+from stayframe.functions.expressions import named
 from stayframe.functions.parsing import finite
 from stayframe.functions.temporal import before
 from stayframe.models.linear import Link, OutcomeModel, fit_outcome_model
 from stayframe.models.neighbours import nearest_neighbours
 from stayframe.models.regression_fill import predict_cells
-from stayframe.models.scaling import Scaling, dot_product, fit_scaling
-from stayframe.models.structure import assign_clusters, principal_components
+from stayframe.models.scaling import Scaling, fit_scaling
+from stayframe.models.structure import cluster_rows, component_scores, principal_components
 from stayframe.operators.reshape import numeric_cells
 from stayframe.operators.statistics import separation
 from stayframe.plans.sepsis import HOLDOUT_START
@@ -50,49 +50,30 @@ def similar_stays(spark: SparkSession, data: Data, *, neighbours: int = 5, recal
 def sepsis_phenotypes(spark: SparkSession, data: Data, *, groups: int = 4, output: str | None = None) -> DataFrame:
     """Cluster the stays by their first day, largest group first, and store each group's size and mean features."""
     study = open_study(spark, data)
-    vectors, scaling = _stay_vectors(study)
-    clustered = materialize(assign_clusters(vectors, "stay_id", study.stored_cohort.count, groups))
-
-    members = study.dataset.join(clustered.select("stay_id", "cluster"), "stay_id")
-    cells = numeric_cells(members, ["cluster"], study.kept_features, "feature_name")
-    sizes, means = concurrently(
-        spark,
-        clustered.groupBy("cluster").agg(*named(stays="count(*)", first_stay="min(stay_id)")).collect,
-        cells.groupBy("cluster", "feature_name").avg("value").collect,
+    vectors, _ = _stay_vectors(study)
+    stays = materialize(cluster_rows(vectors, "stay_id", study.stored_cohort.count, groups))
+    stays = stays.withColumnRenamed("cluster", "phenotype")
+    profiles = (
+        numeric_cells(study.dataset.join(stays, "stay_id"), ["phenotype"], study.kept_features, "feature_name")
+        .groupBy("phenotype", "feature_name")
+        .agg(*named(stay_count="count(*)", mean_value="avg(value)"))
     )
-    mean_of = {(cluster, name): mean for cluster, name, mean in means}
-    ranked = list(enumerate(sorted(sizes, key=lambda row: (-row.stays, row.first_stay)), start=1))
-
-    profiles = [(no, row.stays, name, mean_of[row.cluster, name]) for no, row in ranked for name in study.kept_features]
-    profile_schema = "phenotype int, stay_count bigint, feature_name string, mean_value double"
-    store(small_table(spark, profiles, profile_schema).coalesce(1), output_folder(spark, output, "phenotypes"))
-
-    centres = [
-        (row.cluster, no, [(mean_of[row.cluster, name] - mean) / unit for name, mean, unit in scaling.axes] or [0.0])
-        for no, row in ranked
-    ]
-    squares = " + ".join(f"pow(vector[{axis}] - centre[{axis}], 2)" for axis in range(max(len(scaling.axes), 1)))
-    return clustered.join(
-        F.broadcast(small_table(spark, centres, "cluster int, phenotype int, centre array<double>")), "cluster"
-    ).selectExpr("stay_id", "phenotype", f"sqrt({squares}) AS distance")
+    store(profiles, output_folder(spark, output, "phenotypes"))
+    return stays
 
 
 def feature_components(spark: SparkSession, data: Data, *, count: int = 3, output: str | None = None) -> DataFrame:
     """Each stay's score on the main directions of variation. The scaling and the weights are stored."""
     vectors, scaling = _stay_vectors(open_study(spark, data))
-    components = list(enumerate(principal_components(vectors, len(scaling.axes), count), start=1))
-
-    weights = [(no, *axis, weight) for no, found in components for axis, weight in zip(scaling.axes, found.weights)]
+    components = principal_components(vectors, len(scaling.axes), count)
+    weights = [
+        (component.number, *axis, weight)
+        for component in components
+        for axis, weight in zip(scaling.axes, component.weights, strict=True)
+    ]
     weight_schema = "component_no int, feature_name string, mean double, deviation double, weight double"
     store(small_table(spark, weights, weight_schema).coalesce(1), output_folder(spark, output, "components"))
-
-    scores = [
-        f"named_struct('no', {no}, 'score', {dot_product('vector', found.weights)}, "
-        f"'share', {literal(found.variance_share)})"
-        for no, found in components
-    ]
-    fields = "component_no int, score double, variance_share double"
-    return vectors.selectExpr("stay_id", f"inline(cast(array({', '.join(scores)}) AS array<struct<{fields}>>))")
+    return component_scores(vectors, "stay_id", components)
 
 
 def model_imputation(spark: SparkSession, data: Data) -> DataFrame:

@@ -172,7 +172,7 @@ class Study:
         """
         labelled = self.labelled(raw, source, features)
         within = self.stored_cohort.events_within(labelled, source, window or self.settings.window)
-        return within.selectExpr(*READING_COLUMNS, "window_start", "window_end")
+        return within.selectExpr(*READING_COLUMNS, "storetime", "window_start", "window_end")
 
     def readings(
         self,

@@ -1,7 +1,7 @@
 """Publishing folders of output all at once, so that a job can stop anywhere and be run again.
 
     <root>/data/<token>/                              written by Spark, never changed afterwards
-    <root>/commits/<number>.<kind>.<label>.<token>    an empty file, created when the folder is complete
+    <root>/commits/<number>.<base>.<label>.<token>    an empty file, created when the folder is complete
 
 Readers follow the commit files, so they never see what a stopped write left behind. Nothing is
 renamed or removed, which also holds up on object stores. A root has one writer at a time.
@@ -11,21 +11,24 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from stayframe.files import Location
 
+# The base of a commit that stands alone.
+NOTHING = 0
+
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
 
 
 class Commit(NamedTuple):
-    """A complete folder. A snapshot stands alone; any other commit adds to those before it."""
+    """A complete folder, which adds to the state as of the commit numbered `base`."""
 
     number: int
-    snapshot: bool
+    base: int
     label: str
     path: str
 
@@ -37,32 +40,37 @@ class CommitLog:
         self.spark = spark
         self.root = root
 
-    def _newest_first(self, label: str = "*") -> Iterator[Commit]:
-        for name in Location(self.spark, f"{self.root}/commits/[0-9]*.*.{label}.*").names_descending():
-            number, kind, found_label, token = name.split(".")
-            yield Commit(int(number), kind == "snapshot", found_label, f"{self.root}/data/{token}")
-
     def find(self, label: str) -> Commit | None:
         """The latest commit with this label."""
-        return next(self._newest_first(_checked(label)), None)
+        names = self._names(_checked(label))
+        return self._commit(names[-1]) if names else None
 
     def live(self) -> list[Commit]:
-        """The commits that make up the present state, newest first and back to the latest snapshot."""
-        commits = []
-        for commit in self._newest_first():
-            commits.append(commit)
-            if commit.snapshot:
-                break
+        """The commits that make up the present state: the newest, its base, and so on."""
+        names, commits = self._names(), []
+        number = len(names)
+        while number != NOTHING:
+            commits.append(self._commit(names[number - 1]))
+            if commits[-1].number != number:
+                raise RuntimeError(f"The commits in {self.root} aren't numbered one by one. Did it have two writers?")
+            number = commits[-1].base
         return commits
 
-    def append(self, label: str, write: Callable[[Commit], None], *, snapshot: bool = False) -> Commit:
-        """Have `write` fill the folder of the next commit, then publish it."""
-        latest, token = next(self._newest_first(), None), uuid.uuid4().hex
-        commit = Commit(latest.number + 1 if latest else 1, snapshot, _checked(label), f"{self.root}/data/{token}")
+    def append(self, label: str, write: Callable[[Commit], object], *, base: int | None = None) -> None:
+        """Have `write` fill the folder of a new commit, by default on top of the latest, then publish it."""
+        latest, token = len(self._names()), uuid.uuid4().hex
+        commit = Commit(latest + 1, latest if base is None else base, _checked(label), f"{self.root}/data/{token}")
         write(commit)
-        name = f"{commit.number:012d}.{'snapshot' if snapshot else 'changes'}.{label}.{token}"
-        Location(self.spark, f"{self.root}/commits/{name}").create_empty()
-        return commit
+        if len(self._names()) != latest:
+            raise RuntimeError(f"Another writer has committed to {self.root} in the meantime.")
+        Location(self.spark, f"{self.root}/commits/{commit.number:012d}.{commit.base}.{label}.{token}").create_empty()
+
+    def _names(self, label: str = "*") -> Sequence[str]:
+        return Location(self.spark, f"{self.root}/commits/[0-9]*.*.{label}.*").matching_names()
+
+    def _commit(self, name: str) -> Commit:
+        number, base, label, token = name.split(".")
+        return Commit(int(number), int(base), label, f"{self.root}/data/{token}")
 
 
 def _checked(label: str) -> str:

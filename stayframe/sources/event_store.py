@@ -14,7 +14,7 @@ from stayframe.functions.expressions import evaluated_once, literal, named, quot
 from stayframe.functions.parsing import finite, parse_event_time, parse_integer, parse_number
 from stayframe.operators.rows import union_all
 from stayframe.session import concurrently
-from stayframe.sources.commits import CommitLog
+from stayframe.sources.commits import NOTHING, CommitLog
 from stayframe.sources.csv_files import read_fields, restate_times, spread_large_files, typed_field
 from stayframe.sources.extracts import CsvExtracts
 from stayframe.sources.schemas import EVENT_SOURCES, EventSource, TableSpec
@@ -75,7 +75,7 @@ class EventStore:
             return
         fields = spread_large_files(read_fields(self.spark, path, source.table.required), path)
         rows = _sort_out(restate_times(fields, source.table, extracts.time_format), source)
-        log.append(label, lambda commit: rows.write.partitionBy("part").parquet(commit.path), snapshot=True)
+        log.append(label, lambda commit: rows.write.partitionBy("part").parquet(commit.path), base=NOTHING)
 
     def _read(self, sources: Sequence[EventSource], part: str) -> DataFrame:
         def stored(source: EventSource) -> DataFrame:

@@ -109,5 +109,5 @@ def open_extracts(spark: SparkSession, root: str | Extracts) -> Extracts:
     """The delivery under `root`: Parquet tables if it holds any, else CSV extracts."""
     if isinstance(root, Extracts):
         return root
-    layout = ParquetExtracts if any(Location(spark, f"{root}/*.parquet").names_descending()) else CsvExtracts
+    layout = ParquetExtracts if Location(spark, f"{root}/*.parquet").matching_names() else CsvExtracts
     return layout(spark, root)

@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from stayframe.files import Location
 from stayframe.functions.expressions import literal, quoted
-from stayframe.sources.commits import Commit, CommitLog
+from stayframe.sources.commits import NOTHING, Commit, CommitLog
 from stayframe.workspace import cached, small_table, store
 
 COMPACT_AFTER = 32
@@ -40,8 +40,8 @@ class KeyedTable:
     """A table with one row per non-null key.
 
     A batch writes only the rows that it adds and those that it removes; an update is both. Reading
-    is an anti join of the two. Every `compact_after` batches the table is written anew, sorted by its
-    first key. Lookups read only the range of that key which their batch touches, so it should be
+    is an anti join of the two. Beyond `compact_after` commits, the newest are merged and sorted by
+    the first key. Lookups read only the range of that key which their batch touches, so it should be
     one in which a batch's rows lie close together, such as a time.
 
     Each batch has a label, and a label that has been applied is ignored from then on.
@@ -66,13 +66,7 @@ class KeyedTable:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The present rows, or only those whose keys meet `where`."""
-        commits = self.log.live()
-        added, removed = (self._read_part(commits, part) for part in ("added", "removed"))
-        if where is not None:
-            added, removed = added.where(where), removed.where(where)
-        same_key = " AND ".join(f"added.{quoted(key)} = removed.{quoted(key)}" for key in self.keys)
-        superseded = F.expr(f"{same_key} AND added._commit < removed._commit")
-        return added.alias("added").join(removed.alias("removed"), superseded, "left_anti").drop("_commit")
+        return self._resolve(self.log.live(), where)
 
     def read_matching(self, batch: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The present rows that agree with a row of `batch` in the leading keys `on`, by default in all."""
@@ -111,9 +105,36 @@ class KeyedTable:
         self._commit(label, changes.where("action IN ('update', 'delete')"), lambda _: added)
 
     def compact(self) -> None:
-        """Write the present rows as one snapshot. Earlier folders are no longer read after that."""
-        rows = self.read().repartitionByRange(*self.keys).sortWithinPartitions(self.keys[0])
-        self.log.append("compaction", lambda commit: self._write_part(commit, "added", rows), snapshot=True)
+        """Rewrite the newer half of the commits as one.
+
+        An older commit is taken along only if it is no larger than all newer ones together, so the
+        bulk of a large table isn't written again each time.
+        """
+        commits = self.log.live()
+        sizes = [Location(self.spark, commit.path).footprint().size_bytes for commit in commits]
+        taken = (len(commits) + 1) // 2
+        while taken < len(commits) and sizes[taken] <= sum(sizes[:taken]):
+            taken += 1
+        merged = commits[:taken]
+
+        def write(commit: Commit) -> None:
+            parts = {"added": self._resolve(merged)}
+            if commit.base != NOTHING:
+                parts["removed"] = self._read_part(merged, "removed").dropDuplicates(self.keys)
+            for part, rows in parts.items():
+                self._write_part(commit, part, rows.repartitionByRange(*self.keys).sortWithinPartitions(self.keys[0]))
+
+        if len(merged) > 1:
+            self.log.append("compaction", write, base=merged[-1].base)
+
+    def _resolve(self, commits: Sequence[Commit], where: Column | None = None) -> DataFrame:
+        """The rows that `commits` add and that no later one of them removes."""
+        added, removed = (self._read_part(commits, part) for part in ("added", "removed"))
+        if where is not None:
+            added, removed = added.where(where), removed.where(where)
+        same_key = " AND ".join(f"added.{quoted(key)} = removed.{quoted(key)}" for key in self.keys)
+        superseded = F.expr(f"{same_key} AND added._commit < removed._commit")
+        return added.alias("added").join(removed.alias("removed"), superseded, "left_anti").drop("_commit")
 
     def _commit(self, label: str, removed: DataFrame | None, added: Transform) -> None:
         """Remove the keys of `removed`, and add the rows that `added` makes from them once they are written."""

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from stayframe import Study
 from stayframe.functions.expressions import named
 from stayframe.plans.incremental import CohortStore, FeatureStore
+from stayframe.sources.commits import CommitLog
 from stayframe.sources.csv_files import write_csv
 from stayframe.sources.event_store import EventStore
 from stayframe.sources.extracts import CsvExtracts
@@ -20,17 +23,34 @@ from tests.support import assert_same_rows, assert_same_table, expected, physica
 def test_upserts_and_deletes_behave_like_a_dictionary_across_compactions(spark, tmp_path):
     draw, wanted, actions = random.Random(1), {}, ["update", "update", "delete"]
     table = KeyedTable(spark, str(tmp_path), "id int, x int", ["id"], compact_after=3)
-    for number in range(6):
+    for number in range(8):
         batch = [(key, draw.choice([None, number]), draw.choice(actions)) for key in draw.sample(range(12), 5)]
         table.apply_changes(f"batch-{number}", small_table(spark, batch, "id int, x int, action string"))
         wanted |= {key: (key, x) if action == "update" else None for key, x, action in batch}
         assert_same_rows(table.read(), filter(None, wanted.values()))
-    assert len(table.log.live()) == 3
+        assert len(table.log.live()) <= 3
 
     table.upsert("batch-0", small_table(spark, [(99, 99)], "id int, x int"))
     assert_same_rows(table.read(), filter(None, wanted.values()))
 
 
+def test_compaction_leaves_a_large_old_commit_alone_but_keeps_its_rows_removed(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, x bigint", ["id"], compact_after=3)
+    table.append("history", spark.range(50_000).selectExpr("id", "xxhash64(id) AS x"))
+    for number in range(3):
+        table.upsert(f"batch-{number}", spark.range(number, number + 2).selectExpr("id", f"{number} AS x"))
+    assert [commit.label for commit in table.log.live()] == ["compaction", "history"]
+    assert_same_rows(table.read().where("id < 4"), [(0, 0), (1, 1), (2, 2), (3, 2)])
+    assert table.read().count() == 50_000
+
+
+def test_a_second_writer_is_noticed(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    with pytest.raises(RuntimeError, match="Another writer"):
+        log.append("slow", lambda _: log.append("fast", lambda _: None))
+    assert [commit.label for commit in log.live()] == ["fast"]
+
+
 def test_a_stopped_merge_changes_nothing_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, total bigint", ["id"])
 
@@ -80,7 +100,7 @@ def test_a_cohort_is_the_old_or_the_new_one(spark, tmp_path):
     new = small_table(spark, [(2, None), (3, None), (4, "CCU")], "stay_id bigint, unit string")
     store = CohortStore(spark, str(tmp_path), old.schema)
     store.refresh("may", old)
-    with stop_before_commit("changes.june"):
+    with stop_before_commit("cohort/commits/.*june"):
         store.refresh("june", new)
     assert_same_rows(store.table.read(), old)
 
