@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Sequence
 
 from stayframe.config import BuildConfig, load_config
@@ -16,6 +17,7 @@ from stayframe.session import build_session
 from stayframe.sources.audit import audit_delivery
 from stayframe.sources.event_store import EventStore
 from stayframe.sources.extracts import CsvExtracts, Extracts, open_extracts
+from stayframe.sources.schemas import MissingColumnError
 
 
 def _open(options: argparse.Namespace) -> Extracts:
@@ -61,8 +63,7 @@ def run(options: argparse.Namespace) -> int:
 
 def jobs(options: argparse.Namespace) -> int:
     """List the jobs that `run` offers."""
-    for name, job in JOBS.items():
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
     return 0
 
 
@@ -91,4 +92,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("stayframe").setLevel(logging.INFO)
-    return options.action(options)
+    try:
+        return options.action(options)
+    except (FileNotFoundError, MissingColumnError) as error:
+        print(f"stayframe: {error}", file=sys.stderr)
+        return 1

@@ -42,6 +42,9 @@ class Location:
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._store.isDirectory(self._path)
+
     def footprint(self) -> Footprint:
         content = self._store.getContentSummary(self._path)
         modified = self._store.getFileStatus(self._path).getModificationTime()

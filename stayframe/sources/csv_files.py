@@ -23,8 +23,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Quoted fields may hold line breaks, all parts must have the same header, and a damaged file is an error.
-_READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "ignoreCorruptFiles": False}
+# Quoted fields may hold line breaks, and a damaged file is an error whatever the session says.
+_READ_OPTIONS = {**_DIALECT, "multiLine": True, "ignoreCorruptFiles": False}
 _WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 TASK_BYTES = 128 * 1024**2
@@ -49,7 +49,8 @@ def extract_candidates(data_root: str, table: TableSpec) -> list[str]:
 
 def read_fields(spark: SparkSession, path: str, required: Collection[str] = ()) -> DataFrame:
     """Every column as text, named by the header. A declared schema would bind by position instead."""
-    fields = spark.read.options(**_READ_OPTIONS).csv(path)
+    # Spark names the columns after one file, so it has to check the header of each part of a folder.
+    fields = spark.read.options(**_READ_OPTIONS, enforceSchema=not Location(spark, path).is_folder()).csv(path)
     require_columns(path, fields.columns, required)
     return fields
 

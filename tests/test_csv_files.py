@@ -45,6 +45,11 @@ def test_columns_are_read_by_name_and_codes_stay_text(spark, tmp_path):
     assert_same_rows(table, [(None, 20, 1, "0389", "9"), (2, 21, None, None, "10")])
 
 
+def test_extra_columns_may_be_unnamed_or_repeated(spark, tmp_path):
+    path = write(tmp_path / "d.csv", ",itemid,note,label,note\n0,7,a,Lactate,b\n")
+    assert_same_rows(read_table(spark, path, schemas.LAB_ITEMS), [(1, 7, "Lactate")])
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     with pytest.raises(schemas.MissingColumnError, match="icd_version, long_title"):
         read_table(spark, write(tmp_path / "d.csv", "icd_code\nA41\n"), schemas.DIAGNOSIS_TITLES)

@@ -155,6 +155,11 @@ def test_the_command_line_builds_from_configuration_files(spark, tmp_path, capsy
     assert (summary["sepsis_stays"], summary["missing_threshold"], summary["retained_columns"]) == (3, 0.0, 3)
 
 
+def test_the_command_line_reports_a_missing_extract_in_one_line(spark, tmp_path, capsys):
+    assert cli.main(["build", "--data-root", str(tmp_path), "--output-root", str(tmp_path)]) == 1
+    assert capsys.readouterr().err.startswith("stayframe: No extract at ")
+
+
 def test_the_command_line_audits_and_runs_jobs(spark, tmp_path):
     data = ["--data-root", write_extracts(tmp_path / "in")]
     assert cli.main(["audit", *data]) == 0
