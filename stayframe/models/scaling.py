@@ -41,12 +41,12 @@ class Scaling:
 
 
 def fit_scaling(frame: DataFrame, columns: Sequence[str]) -> Scaling:
-    """Measure `columns`, and leave out those that are constant."""
+    """Measure `columns`, and leave out those that are constant or so large that they overflow."""
     moments = (
         numeric_cells(frame, [], columns, "feature_name")
         .groupBy("feature_name")
         .agg(*named(mean="avg(value)", deviation="stddev_pop(value)"))
-        .where(f"deviation >= {literal(MIN_SPREAD)}")
+        .where(f"deviation >= {literal(MIN_SPREAD)} AND deviation < double('inf')")
     )
     return Scaling(tuple(sorted(Axis(*row) for row in moments.collect())))
 
