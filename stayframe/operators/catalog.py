@@ -12,12 +12,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayframe.functions.expressions import literal, named
+from stayframe.functions.expressions import literal, named, one_of
 from stayframe.functions.text import in_any_case
 from stayframe.operators.rows import keep_first, union_all
 from stayframe.sources.schemas import LINE_NO
 from stayframe.workspace import small_table
 
+_MAX_LISTED_ITEMS = 1000
 _NAMED_CONFLICTS = 50
 
 
@@ -77,8 +78,15 @@ def source_entries(catalog: DataFrame, source: str) -> DataFrame:
 
 
 def label_events(events: DataFrame, catalog: DataFrame, source: str) -> DataFrame:
-    """One row per event and feature that its item feeds. Uncatalogued events drop out."""
-    return events.join(source_entries(catalog, source), "itemid")
+    """One row per event and feature that its item feeds. Uncatalogued events drop out.
+
+    A short list of items also goes to the scan as a filter, so that it can skip what holds none of them.
+    """
+    entries = source_entries(catalog, source)
+    items = [entry.itemid for entry in entries.take(_MAX_LISTED_ITEMS + 1)]
+    if 0 < len(items) <= _MAX_LISTED_ITEMS:
+        events = events.where(one_of("itemid", sorted(set(items))))
+    return events.join(entries, "itemid")
 
 
 def conflicting_items(catalog: DataFrame) -> DataFrame:

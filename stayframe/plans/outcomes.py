@@ -22,7 +22,7 @@ from stayframe.operators.windows import window_extremes
 from stayframe.plans.study import Data, open_study
 from stayframe.session import concurrently
 from stayframe.sources.schemas import CHART, LAB, LINE_NO
-from stayframe.workspace import lookup_table, materialize
+from stayframe.workspace import lookup_table, materialize, materialize_counted
 
 
 class OrganScale(NamedTuple):
@@ -71,7 +71,7 @@ def organ_dysfunction_scores(spark: SparkSession, data: Data) -> DataFrame:
         )
     )
     total = " + ".join(f"coalesce({organ}, 0)" for organ in ORGAN_SCALES)
-    return study.stored_cohort.frame.join(scores, "stay_id", "left").selectExpr(
+    return study.timed_stays.frame.join(scores, "stay_id", "left").selectExpr(
         "stay_id",
         *ORGAN_SCALES,
         f"if(coalesce({', '.join(ORGAN_SCALES)}) IS NULL, NULL, {total}) AS total_score",
@@ -87,7 +87,7 @@ def kidney_injury_onset(spark: SparkSession, data: Data, *, follow_up: timedelta
     study = open_study(spark, data)
     cohort, items = concurrently(
         spark,
-        lambda: study.stored_cohort,
+        lambda: study.timed_stays,
         lambda: lookup_table(items_labelled(study.extracts.clean(LAB.dictionary), "creatinine")),
     )
     raw = cohort.prefilter(study.extracts.raw(LAB.table).join(items, "itemid", "left_semi"), "hadm_id")
@@ -164,8 +164,9 @@ def outcome_cube(spark: SparkSession, data: Data) -> DataFrame:
 
     `level` has a bit for each dimension that is summed over, which is null in that row.
     """
-    cohort = open_study(spark, data).stored_cohort
-    stays = cohort.frame.withColumns({name: category(name) for name in CUBE_DIMENSIONS})
+    dimensions = [category(name).alias(name) for name in CUBE_DIMENSIONS]
+    measures = ("subject_id", "hospital_expire_flag", "icu_los_days", "hospital_los_days")
+    stays, stay_count = materialize_counted(open_study(spark, data).cohort.select(*dimensions, *measures))
     keys = ["level", *CUBE_DIMENSIONS]
     figures = stays.cube(*CUBE_DIMENSIONS).agg(
         *named(
@@ -183,7 +184,7 @@ def outcome_cube(spark: SparkSession, data: Data) -> DataFrame:
         "icu_los_days",
         *[f"if(bit_get(level, {bit}) = 0, {name}, NULL) AS {name}" for bit, name in enumerate(CUBE_DIMENSIONS[::-1])],
     )
-    ranked = ranked_values(lengths, keys, "icu_los_days", max_group_rows=cohort.count)
+    ranked = ranked_values(lengths, keys, "icu_los_days", max_group_rows=stay_count)
     medians = ranked.groupBy(*keys).agg(median().alias("median_icu_days"))
     return join_null_safe(figures, medians, keys).selectExpr(
         *keys,

@@ -45,7 +45,7 @@ def rule_coverage(spark: SparkSession, data: Data) -> DataFrame:
     study = open_study(spark, data)
     readings = study.means().groupBy(*_FEATURE).agg(*named(reading_count="sum(reading_count)", stay_count="count(*)"))
     items = study.catalog.groupBy(*_FEATURE).agg(*named(item_count="count(*)"))
-    stays = study.stored_cohort.count
+    stays = study.timed_stays.count
     supplier = F.min(F.expr(f"if(reading_count > 0, {_PRECEDENCE}, NULL)")).over(Window.partitionBy("feature_name"))
     status = (
         F.when(F.expr("item_count = 0"), "no_item")
@@ -69,7 +69,7 @@ def uncatalogued_items(spark: SparkSession, data: Data) -> DataFrame:
     """The measured items that no rule takes, ranked per source by how many cohort stays they would cover."""
     study = open_study(spark, data)
     study.prepare()
-    cohort = study.stored_cohort
+    cohort = study.timed_stays
 
     def overlooked(raw: DataFrame, source: EventSource) -> DataFrame:
         uncatalogued = raw.join(source_entries(study.catalog, source.name), "itemid", "left_anti")
@@ -150,7 +150,7 @@ def shadowed_features(spark: SparkSession, data: Data) -> DataFrame:
 
 def _event_fates(study: Study, raw: DataFrame, source: EventSource) -> DataFrame:
     """Counts of raw events with the first reason why no feature uses them, or "used"."""
-    cohort = study.stored_cohort
+    cohort = study.timed_stays
     items = source_entries(study.catalog, source.name).selectExpr("itemid", "true AS catalogued").distinct()
     events = (
         parse_events(raw, source)

@@ -57,7 +57,7 @@ def daily_urine_totals(spark: SparkSession, data: Data) -> DataFrame:
     study = open_study(spark, data)
     study.prepare()
     urine = study.labelled(study.extracts.raw(OUTPUT.table), OUTPUT, ["urine_output"])
-    recordings = study.stored_cohort.events_within(urine, OUTPUT, None)
+    recordings = study.timed_stays.events_within(urine, OUTPUT, None)
     distinct = recordings.select("stay_id", "window_start", "itemid", "charttime", "value").distinct()
     return series.daily_totals(distinct, ["stay_id"])
 
@@ -69,7 +69,7 @@ def baseline_labs(spark: SparkSession, data: Data, *, lookback: timedelta = time
     """
     study = open_study(spark, data)
     first_day = study.means([LAB]).selectExpr("stay_id", "feature_name", "mean_value AS first_day_mean")
-    cohort = study.stored_cohort
+    cohort = study.timed_stays
     stays = cohort.frame.where("intime IS NOT NULL").select(
         "stay_id", "subject_id", "intime", shifted("intime", -lookback).alias("earliest")
     )

@@ -152,7 +152,7 @@ def catalogued_events(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _in_window(study: Study, source: EventSource) -> DataFrame:
-    return study.stored_cohort.events_within(study.extracts.raw(source.table), source, study.settings.window)
+    return study.timed_stays.events_within(study.extracts.raw(source.table), source, study.settings.window)
 
 
 def chart_events_in_window(spark: SparkSession, data: Data) -> DataFrame:

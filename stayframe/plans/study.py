@@ -127,14 +127,21 @@ class Study:
         """The eligible stays as a stored table, for jobs that read them repeatedly."""
         return StoredStays.of(self.cohort)
 
+    @cached_property
+    def timed_stays(self) -> StoredStays:
+        """The cohort's ids and times, which are all that matching events needs. It reuses a `stored_cohort`."""
+        if "stored_cohort" in vars(self):
+            return self.stored_cohort
+        return StoredStays.of(self.cohort.select(*sepsis.ID_COLUMNS, "intime", "outtime"))
+
     @cached_property
     def catalog(self) -> DataFrame:
         """`source`, `itemid` and `feature_name`, ready to be joined with events."""
         return lookup_table(build_catalog(self.dictionaries, self.rules).drop("label"))
 
     def prepare(self) -> None:
-        """Compute the stored cohort and the catalog side by side, ahead of a pass over the events."""
-        concurrently(self.spark, lambda: self.stored_cohort, lambda: self.catalog)
+        """Compute the cohort's stays and the catalog side by side, ahead of a pass over the events."""
+        concurrently(self.spark, lambda: self.timed_stays, lambda: self.catalog)
 
     def over_events(
         self, step: Callable[[DataFrame, EventSource], DataFrame], sources: Iterable[EventSource] = EVENT_SOURCES
@@ -171,7 +178,7 @@ class Study:
         The `raw` events may be a later delivery or a stream.
         """
         labelled = self.labelled(raw, source, features)
-        within = self.stored_cohort.events_within(labelled, source, window or self.settings.window)
+        within = self.timed_stays.events_within(labelled, source, window or self.settings.window)
         return within.selectExpr(*READING_COLUMNS, "storetime", "window_start", "window_end")
 
     def readings(

@@ -27,7 +27,7 @@ def operators(frame) -> list[str]:
 def test_event_scans_read_four_columns_and_push_their_filters_down(spark, sample_study):
     plan = physical_plan(chart_features(spark, sample_study))
     assert "ReadSchema: struct<stay_id:bigint,charttime:string,itemid:bigint,valuenum:double>" in plan
-    assert re.search(r"PushedFilters: (?=.*IsNotNull\(stay_id\))(?=.*IsNotNull\(itemid\))", plan)
+    assert re.search(r"PushedFilters: (?=.*IsNotNull\(stay_id\))(?=.*In\(itemid, )", plan)
 
 
 def test_events_are_not_shuffled_while_the_cohort_is_small(spark, sample_study):
