@@ -3,7 +3,8 @@
 SELECT column_name,
        coalesce(any_value(source), 'static') AS source,
        list_position([
-           'gender', 'anchor_age', 'anchor_year', 'anchor_year_group', 'race', 'marital_status', 'insurance', 'language',
+           'gender', 'anchor_age', 'anchor_year', 'anchor_year_group', 'race', 'marital_status', 'insurance',
+               'language',
            'admission_type', 'admission_location', 'discharge_location', 'first_careunit', 'last_careunit',
            'icu_los_days', 'hospital_los_days', 'hospital_expire_flag', 'sepsis_flag', 'chart', 'output', 'lab'
        ], coalesce(any_value(source), column_name)) AS section,

@@ -1,7 +1,8 @@
 -- uses: typed_events
 WITH ranked AS (
     SELECT *, count(delay) OVER (item ORDER BY delay) AS reached, count(delay) OVER item AS total
-    FROM (SELECT source, itemid, floor((epoch_us(storetime) - epoch_us(charttime)) / 1e6)::BIGINT AS delay FROM typed_events)
+    FROM (SELECT source, itemid, floor((epoch_us(storetime) - epoch_us(charttime)) / 1e6)::BIGINT AS delay
+        FROM typed_events)
     WINDOW item AS (PARTITION BY source, itemid)
 )
 SELECT source, itemid, count(*) AS event_count, count(*) - count(delay) AS unstored_count,

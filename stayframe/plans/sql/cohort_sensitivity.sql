@@ -6,7 +6,8 @@ WITH variants AS (
 members AS (
     FROM variants
     LEFT JOIN stay_combinations
-        ON admitted AND septic AND anchor_age >= min_age AND los > min_los_days AND (discharged OR NOT require_discharge)
+        ON admitted AND septic AND anchor_age >= min_age AND los > min_los_days
+            AND (discharged OR NOT require_discharge)
     QUALIFY row_number() OVER (PARTITION BY min_age, min_los_days, require_discharge, stay_id ORDER BY lines) = 1
 )
 SELECT min_age, min_los_days, require_discharge, count(stay_id) AS stay_count,

@@ -5,7 +5,8 @@ WITH links AS (
 ),
 fates AS (
     SELECT source,
-           CASE WHEN NOT EXISTS (FROM feature_catalog c WHERE c.source = e.source AND c.itemid = e.itemid) THEN 'uncatalogued'
+           CASE WHEN NOT EXISTS (FROM feature_catalog c
+               WHERE c.source = e.source AND c.itemid = e.itemid) THEN 'uncatalogued'
                 WHEN NOT EXISTS (FROM links l WHERE l.source = e.source AND l.link_id = e.link_id) THEN 'not_in_cohort'
                 WHEN charttime IS NULL THEN 'bad_time'
                 WHEN NOT EXISTS (

@@ -1,6 +1,7 @@
 -- uses: feature_cells, sepsis_cohort
 WITH cells AS (
-    SELECT coalesce(anchor_year_group, 'null') AS era, feature_name, value FROM feature_cells JOIN sepsis_cohort USING (stay_id)
+    SELECT coalesce(anchor_year_group, 'null') AS era, feature_name, value
+        FROM feature_cells JOIN sepsis_cohort USING (stay_id)
 ),
 compared AS (
     SELECT g.era AS anchor_year_group, feature_name,

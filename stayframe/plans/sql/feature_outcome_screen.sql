@@ -1,5 +1,6 @@
 -- uses: feature_cells, sepsis_cohort
-WITH cells AS (SELECT feature_name, value, hospital_expire_flag AS died FROM feature_cells JOIN sepsis_cohort USING (stay_id)),
+WITH cells AS (SELECT feature_name, value, hospital_expire_flag AS died
+    FROM feature_cells JOIN sepsis_cohort USING (stay_id)),
 contests AS (
     SELECT feature_name, avg((sign(round(d.value, 8) - round(s.value, 8)) + 1) / 2) AS auc
     FROM cells d JOIN cells s USING (feature_name)

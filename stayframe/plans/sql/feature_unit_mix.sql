@@ -1,7 +1,8 @@
 -- uses: window_readings
 WITH units AS (
     SELECT source, feature_name, itemid,
-           coalesce(nullif(translate(trim(valueuom, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ''), 'null')
+           coalesce(nullif(translate(trim(valueuom, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               ''), 'null')
                AS unit,
            count(*) AS reading_count, count(DISTINCT stay_id) AS stay_count,
            min(value) AS min_value, avg(value) AS mean_value, max(value) AS max_value

@@ -5,7 +5,8 @@ WITH held AS (
     WHERE icd_version IN ('9', '10') AND length(code) >= 3
 ),
 twos AS (SELECT hadm_id, [a.item, b.item] AS items FROM held a JOIN held b USING (hadm_id) WHERE a.item < b.item),
-threes AS (SELECT hadm_id, list_append(items, item) AS items FROM twos JOIN held USING (hadm_id) WHERE twos.items[2] < item),
+threes AS (SELECT hadm_id, list_append(items, item) AS items FROM twos JOIN held USING (hadm_id)
+    WHERE twos.items[2] < item),
 fours AS (SELECT hadm_id, list_append(items, item) FROM threes JOIN held USING (hadm_id) WHERE threes.items[3] < item)
 SELECT array_to_string(items, ',') AS code_set, len(items)::INTEGER AS set_size, count(*) AS admission_count,
        count(*) / (SELECT count(*) FROM sepsis_admissions) AS support

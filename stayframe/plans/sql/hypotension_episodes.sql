@@ -7,7 +7,8 @@ WITH points AS (
 ),
 lows AS (
     SELECT *,
-           (SELECT min(n.charttime) FROM points n WHERE n.stay_id = p.stay_id AND n.charttime > p.charttime AND n.level >= 65)
+           (SELECT min(n.charttime) FROM points n
+               WHERE n.stay_id = p.stay_id AND n.charttime > p.charttime AND n.level >= 65)
                AS recovery_time
     FROM points p
     WHERE level < 65

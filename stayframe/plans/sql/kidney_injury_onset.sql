@@ -9,7 +9,8 @@ followed AS (
     SELECT stay_id, r.charttime, r.value,
            (
                SELECT min(b.value) FROM results b
-               WHERE b.hadm_id = r.hadm_id AND b.charttime < r.charttime AND b.charttime >= r.charttime - INTERVAL 48 HOURS
+               WHERE b.hadm_id = r.hadm_id AND b.charttime < r.charttime
+                   AND b.charttime >= r.charttime - INTERVAL 48 HOURS
            ) AS baseline
     FROM sepsis_cohort c
     JOIN results r ON r.hadm_id = c.hadm_id AND r.charttime BETWEEN intime AND intime + INTERVAL 168 HOURS

@@ -10,5 +10,6 @@ FROM (
     SELECT stay_id, gender, anchor_age, true AS is_case FROM sepsis_cohort
     UNION ALL
     SELECT stay_id, gender, anchor_age, false FROM controls
-    WHERE subject_id NOT IN (SELECT subject_id FROM sepsis_cohort) AND stay_id NOT IN (SELECT stay_id FROM sepsis_cohort)
+    WHERE subject_id NOT IN (SELECT subject_id FROM sepsis_cohort) AND stay_id NOT IN (SELECT stay_id
+        FROM sepsis_cohort)
 )

@@ -2,7 +2,8 @@ WITH links(child_table, column_name, parent_table) AS (
     VALUES ('admissions', 'subject_id', 'patients'), ('icustays', 'hadm_id', 'admissions'),
            ('diagnoses_icd', 'hadm_id', 'admissions'), ('labevents', 'hadm_id', 'admissions'),
            ('chartevents', 'stay_id', 'icustays'), ('outputevents', 'stay_id', 'icustays'),
-           ('chartevents', 'itemid', 'd_items'), ('outputevents', 'itemid', 'd_items'), ('labevents', 'itemid', 'd_labitems')
+           ('chartevents', 'itemid', 'd_items'), ('outputevents', 'itemid', 'd_items'), ('labevents', 'itemid',
+               'd_labitems')
 ),
 children(child, id_column, id, known) AS (
     SELECT 'admissions', 'subject_id', subject_id, subject_id IN (SELECT subject_id FROM patients) FROM admissions

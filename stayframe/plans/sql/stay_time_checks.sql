@@ -15,5 +15,6 @@ tests AS (
     FROM first_stay_rows s LEFT JOIN first_admissions a ON a.subject_id = s.subject_id AND a.hadm_id = s.hadm_id
 )
 SELECT stay_id, problem, subject_id, hadm_id
-FROM tests UNPIVOT (applies FOR problem IN (missing_time, backwards, missing_los, los_mismatch, outside_admission, overlap))
+FROM tests UNPIVOT (applies FOR problem IN (missing_time, backwards, missing_los, los_mismatch, outside_admission,
+    overlap))
 WHERE applies

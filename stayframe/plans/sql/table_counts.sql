@@ -2,7 +2,8 @@ SELECT 'patients' AS table_name, count(*) AS row_count, 7 AS column_count, count
        NULL::BIGINT AS admission_count, NULL::BIGINT AS stay_count
 FROM patients
 UNION ALL SELECT 'admissions', count(*), 14, count(DISTINCT subject_id), count(DISTINCT hadm_id), NULL FROM admissions
-UNION ALL SELECT 'diagnoses_icd', count(*), 5, count(DISTINCT subject_id), count(DISTINCT hadm_id), NULL FROM diagnoses_icd
+UNION ALL SELECT 'diagnoses_icd', count(*), 5, count(DISTINCT subject_id), count(DISTINCT hadm_id), NULL
+    FROM diagnoses_icd
 UNION ALL SELECT 'labevents', count(*), 10, count(DISTINCT subject_id), count(DISTINCT hadm_id), NULL FROM labevents
 UNION ALL SELECT 'd_icd_diagnoses', count(*), 3, NULL, NULL, NULL FROM d_icd_diagnoses
 UNION ALL SELECT 'd_items', count(*), 5, NULL, NULL, NULL FROM d_items

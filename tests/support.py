@@ -102,4 +102,4 @@ def assert_same_rows(found: DataFrame | Iterable[Sequence], wanted: DataFrame |
 def assert_same_table(found: pa.Table, wanted: pa.Table) -> None:
     """The same columns in the same order, and the same rows."""
     assert found.column_names == wanted.column_names
-    assert_same_rows(*([tuple(row.values()) for row in table.to_pylist()] for table in (found, wanted)))
+    assert_same_rows(*(zip(*table.to_pydict().values(), strict=True) for table in (found, wanted)))

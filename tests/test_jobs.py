@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from stayframe.jobs import JOBS
 from stayframe.plans import sql
@@ -45,14 +48,33 @@ SIZE_DEPENDENT = [
 ]
 
 
-def check(name: str, study: Study) -> int:
+def run(name: str, study: Study) -> tuple[DataFrame, pa.Table, pa.Table]:
     result = JOBS[name](study.spark, study)
+    return result, result.toArrow(), expected(study.extracts.root, name)
+
+
+def check(result: DataFrame, found: pa.Table, wanted: pa.Table) -> int:
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
-    found = result.toArrow()
-    assert_same_table(found, expected(study.extracts.root, name))
+    assert_same_table(found, wanted)
     return len(found)
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def delivery(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def runs(request, delivery):
+    """The selected jobs' results. Jobs this small leave most cores idle, so several run at a time."""
+    study = request.getfixturevalue(f"{delivery}_study")
+    study.dataset.count()
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {case["name"]: pool.submit(run, case["name"], study) for case in selected if case["delivery"] == delivery}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="module")
 def unopened_study(spark, tmp_path_factory):
     return open_study(spark, write_delivery(tmp_path_factory.mktemp("unopened"), awkward_tables(seed=2)))
@@ -63,25 +85,15 @@ def test_every_job_is_accounted_for():
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_sample(name, sample_study):
-    assert check(name, sample_study) > 0
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_records(name, awkward_study):
-    assert check(name, awkward_study) > 0
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_no_records(name, empty_study):
-    check(name, empty_study)
+def test_a_job_returns_what_its_statement_does(name, delivery, runs):
+    assert check(*runs[name].result()) > 0 or delivery == "empty"
 
 
-@pytest.mark.parametrize("name", UNSTATED[1:])
+@pytest.mark.parametrize("name", [name for name in UNSTATED if name != "dataset_version_diff"])
 def test_no_records_give_no_rows(name, spark, empty_study):
     assert JOBS[name](spark, empty_study).collect() == []
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_plans_for_large_data(name, unopened_study, as_if_large):
-    assert check(name, unopened_study) > 0
+    assert check(*run(name, unopened_study)) > 0
