@@ -28,6 +28,9 @@ POOLED_MEAN = {
 
 _BYTES_PER_ID = 16
 
+# Adaptive execution judges skew by compressed size, so it underrates a flood of near-identical rows.
+_SHUFFLE_SALTS = 8
+
 
 @dataclass(frozen=True)
 class StoredStays:
@@ -65,7 +68,7 @@ class StoredStays:
             windows = anchored_windows(self.frame, "intime", length)
         windows = windows.selectExpr(f"{source.link} AS link_id", "stay_id", "window_start", "window_end")
         events = usable_events(self.prefilter(raw, source.link), source)
-        return window_join(events, windows, ["link_id"], "charttime")
+        return window_join(events, windows, ["link_id"], "charttime", salts=1 if self.few else _SHUFFLE_SALTS)
 
 
 def mean_values(readings: DataFrame, keys: Sequence[str]) -> DataFrame:

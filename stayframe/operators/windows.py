@@ -26,22 +26,30 @@ def anchored_windows(anchors: DataFrame, anchor: str, length: timedelta) -> Data
     return anchors.withColumns({"window_start": F.col(anchor), "window_end": shifted(anchor, length)})
 
 
-def window_join(events: DataFrame, windows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+def window_join(events: DataFrame, windows: DataFrame, keys: Sequence[str], time: str, salts: int = 1) -> DataFrame:
     """One row per event and window with the same keys whose `window_start` and `window_end` enclose `time`.
 
     Both ends belong to the window. One with a null end, or that ends before it starts, holds nothing.
+    A key's events of one day are shared among `salts` tasks, at the price of that many copies of each
+    window. The salt is the input partition's number, so that even identical rows are spread.
     """
     first, last = "unix_date(date(window_start))", "unix_date(date(window_end))"
-    window_days = (
+
+    def bucket(day: str, salt: str) -> str:
+        return f"({day} & {_DAY_CYCLE - 1}) * {salts} + {salt} AS _bucket"
+
+    copies = (
         windows.where("window_start <= window_end")
         .selectExpr("*", f"explode(sequence({first}, least({last}, {first} + {_DAY_CYCLE - 1}))) AS _day")
-        .withColumn("_day", F.expr(f"_day & {_DAY_CYCLE - 1}"))
+        .selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+        .selectExpr(*map(quoted, windows.columns), bucket("_day", "_salt"))
     )
+    event_salt = f"spark_partition_id() % {salts}" if salts > 1 else "0"
     return (
-        events.selectExpr("*", f"unix_date(date({quoted(time)})) & {_DAY_CYCLE - 1} AS _day")
-        .join(window_days, [*keys, "_day"])
+        events.selectExpr("*", bucket(f"unix_date(date({quoted(time)}))", event_salt))
+        .join(copies, [*keys, "_bucket"])
         .where(f"{quoted(time)} >= window_start AND {quoted(time)} <= window_end")
-        .drop("_day")
+        .drop("_bucket")
     )
 
 

@@ -88,8 +88,9 @@ def test_rows_and_windows(spark, hours):
     def holds(anchor, point):
         return None not in anchor + point and anchor[0] == point[0] and anchor[1] <= point[1] <= anchor[1] + length
 
-    pairs = window_join(events, anchored_windows(anchors, "start", length), ["key"], "time")
-    assert_same_rows(pairs.select("number", "x"), [(a[2], p[2]) for a in starts for p in points if holds(a, p)])
+    for salts in (1, 3):
+        pairs = window_join(events, anchored_windows(anchors, "start", length), ["key"], "time", salts)
+        assert_same_rows(pairs.select("number", "x"), [(a[2], p[2]) for a in starts for p in points if holds(a, p)])
 
     covered = mark_covered(events, anchors, ["key"], "time", "start", length)
     assert_same_rows(covered, [(*point, any(holds(anchor, point) for anchor in starts)) for point in points])

@@ -19,6 +19,8 @@ from stayframe.session import concurrently
 from stayframe.workspace import fits_broadcast, lookup_table, materialize, materialize_counted, shared_folder
 from tests.support import physical_plan, session_settings
 
+FOUR_COLUMNS = "ReadSchema: struct<stay_id:bigint,charttime:string,itemid:bigint,valuenum:double>"
+
 
 def operators(frame) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", physical_plan(frame), re.MULTILINE)
@@ -26,7 +28,7 @@ def operators(frame) -> list[str]:
 
 def test_event_scans_read_four_columns_and_push_their_filters_down(spark, sample_study):
     plan = physical_plan(chart_features(spark, sample_study))
-    assert "ReadSchema: struct<stay_id:bigint,charttime:string,itemid:bigint,valuenum:double>" in plan
+    assert FOUR_COLUMNS in plan
     assert re.search(r"PushedFilters: (?=.*IsNotNull\(stay_id\))(?=.*In\(itemid, )", plan)
 
 
@@ -35,7 +37,9 @@ def test_events_are_not_shuffled_while_the_cohort_is_small(spark, sample_study):
 
 
 def test_a_large_cohort_is_not_broadcast(spark, sample_study, as_if_large):
-    steps = operators(chart_features(spark, sample_study))
+    features = chart_features(spark, sample_study)
+    assert FOUR_COLUMNS in physical_plan(features)
+    steps = operators(features)
     assert (steps.count("BroadcastExchange"), steps.count("SortMergeJoin")) == (1, 1)
 
 
@@ -91,6 +95,17 @@ def test_a_stay_with_a_third_of_the_events_in_one_hour_is_split(spark, as_if_lar
     assert "skew=true" in physical_plan(counts)
 
 
+def test_salting_spreads_identical_events_without_adaptive_execution(spark, as_if_large):
+    noon = "TIMESTAMP_NTZ '2150-01-01 12:00:00'"
+    events = materialize(spark.range(0, 8000, numPartitions=8).selectExpr("1 AS stay", f"{noon} AS time"))
+    windows = anchored_windows(materialize(spark.sql(f"SELECT 1 AS stay, {noon} AS intime")), "intime", DAY)
+    layout = {"spark.sql.shuffle.partitions": "64", "spark.sql.files.minPartitionNum": "8"}
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", **layout}):
+        tasks = window_join(events, windows, ["stay"], "time", salts=8).selectExpr("spark_partition_id() AS task")
+        shares = [row[1] for row in tasks.groupBy("task").count().collect()]
+    assert sum(shares) == 8000 and max(shares) <= 2000
+
+
 def test_a_lookup_table_over_its_limit_is_kept_whole_and_not_broadcast(spark, as_if_large):
     fits, too_large = (lookup_table(spark.range(10), max_rows) for max_rows in (10, 9))
     assert fits.count() == too_large.count() == 10
