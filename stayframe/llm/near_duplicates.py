@@ -57,7 +57,8 @@ def near_duplicate_groups(
     For a lower threshold than the default, give the `hasher` more or shorter bands.
 
     A null text, or one without words, is linked with nothing. So is a row with a null id, which is kept
-    and has a null component. Rows that share an id are one document, linked through any of its texts.
+    and has a null component. Each row of a repeated id is grouped by its own text, but two texts count as
+    linked if the smallest id with the one is also the smallest with the other.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -91,9 +92,13 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows of `docs`, with all their columns, that `near_duplicate_groups` keeps. An id stays or goes as a whole."""
+    """The rows of `docs`, with all their columns, that `near_duplicate_groups` keeps.
+
+    All rows of a repeated id stay if any of them is kept, so no group ever loses its last document.
+    """
     groups = near_duplicate_groups(docs, threshold=threshold, hasher=hasher, id_col=id_col, text_col=text_col)
-    return without_keys(docs, column(id_col).cast("long"), groups.where("NOT kept").select(column(id_col)))
+    ids = groups.groupBy(column(id_col).alias("id")).agg(F.bool_or("kept").alias("kept"))
+    return without_keys(docs, column(id_col).cast("long"), ids.where("NOT kept").select("id"))
 
 
 @dataclass

@@ -24,8 +24,8 @@ class SubsequenceKernel:
     normalised to 1 between equal words, and subsequences are hashed into 2**`bits` features.
     """
 
-    lengths: tuple[int, ...] = (3, 4)
-    decay: float = 0.7
+    lengths: tuple[int, ...] = (3, 5)
+    decay: float = 0.8
     max_gaps: int = 2
     bits: int = 21
 

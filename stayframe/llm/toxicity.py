@@ -47,7 +47,7 @@ class Training:
     landmarks: int = 1000
     toxic_words: int = 500
     clean_words: int = 1500
-    passes: int = 3
+    passes: int = 2
     cost: float = 2.0
 
 
