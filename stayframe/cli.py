@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from stayframe.config import BuildConfig, load_config
 from stayframe.jobs import JOBS
-from stayframe.plans.dataset import Version, build_versions
+from stayframe.plans.dataset import Version, build_versions, settings_of
 from stayframe.plans.study import Settings, Study
 from stayframe.session import build_session
 from stayframe.sources.audit import audit_delivery
@@ -22,10 +22,9 @@ from stayframe.sources.schemas import MissingColumnError
 
 def _open(options: argparse.Namespace) -> Extracts:
     spark = build_session(options.master)
-    if options.event_store is None and options.time_format is None:
-        return open_extracts(spark, options.data_root)
-    extracts = CsvExtracts(spark, options.data_root, options.time_format)
-    return EventStore(spark, options.event_store).load(extracts) if options.event_store else extracts
+    if options.event_store is None:
+        return open_extracts(spark, options.data_root, options.time_format)
+    return EventStore(spark, options.event_store).load(CsvExtracts(spark, options.data_root, options.time_format))
 
 
 def _config(options: argparse.Namespace) -> BuildConfig:
@@ -55,12 +54,26 @@ def build(options: argparse.Namespace) -> int:
 
 def run(options: argparse.Namespace) -> int:
     """Run jobs on one shared study, and write each result as Parquet to a new folder <output-root>/<job>."""
-    study = Study(_open(options), _config(options).settings)
-    for name in options.jobs:
-        JOBS[name](study.spark, study).write.parquet(f"{options.output_root}/{name}")
+    with Study(_open(options), settings_of(*_config(options))).releasing() as study:
+        for name in options.jobs:
+            result = JOBS[name](study.spark, study, **_job_arguments(name, options))
+            result.write.parquet(f"{options.output_root}/{name}")
     return 0
 
 
+def _job_arguments(name: str, options: argparse.Namespace) -> dict[str, str]:
+    """A job that takes version labels writes where `build` does. Others store under <output-root>/stored/<job>."""
+    accepted = inspect.signature(JOBS[name]).parameters
+    own_folder = f"{options.output_root}/stored/{name}"
+    offered = {
+        "preprocessing_version": options.preprocessing_version,
+        "filtered_version": options.filtered_version,
+        "output_root": options.output_root if "filtered_version" in accepted else own_folder,
+        "output": own_folder,
+    }
+    return {parameter: value for parameter, value in offered.items() if parameter in accepted}
+
+
 def jobs(options: argparse.Namespace) -> int:
     """List the jobs that `run` offers."""
     print("\n".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
@@ -77,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--preprocessing-version", default="v1")
     study.add_argument("--filtered-version", default="v1")
     study.add_argument("--config-root", help="a local folder with <stage>/<version>.yaml")
-    study.add_argument("--time-format", help="the Spark pattern of the CSV times, if not yyyy-MM-dd HH:mm:ss")
+    study.add_argument("--time-format", help="the Spark pattern of times in text, if not yyyy-MM-dd HH:mm:ss")
     study.add_argument("--event-store", help="where to keep the CSV events as Parquet, so that they are parsed once")
 
     parser = argparse.ArgumentParser(prog="stayframe", description=__doc__)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import closing
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -58,9 +59,18 @@ class Location:
         """Create an empty file, and fail if there already is one."""
         self._store.create(self._path, False).close()
 
-    def create_temporary_folder(self) -> None:
-        """Create a folder that is removed when the application ends, and fail if the path is taken."""
+    def write_text(self, text: str) -> None:
+        """Write a small file, in place of any earlier one."""
+        with closing(self._store.create(self._path, True)) as stream:
+            stream.write(text.encode())
+
+    def create_temporary_folder(self) -> Callable[[], object]:
+        """Create a folder that is removed when the application ends, and fail if the path is taken.
+
+        The function that is returned removes it sooner.
+        """
         if self.exists():
             raise FileExistsError(str(self))
         self._store.mkdirs(self._path)
         self._store.deleteOnExit(self._path)
+        return lambda: self._store.delete(self._path, True)

@@ -21,6 +21,21 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def field_name(name: str) -> str:
+    """The column in which wide tables hold the dataset column `name`.
+
+    Spark ignores case in column names, and working columns begin with an underscore. A name that could
+    collide in either way is spelled in hex, so features may be called anything.
+    """
+    plain = name.isascii() and name == name.lower() and name[:1] not in ("", "_")
+    return name if plain else f"_x{name.encode().hex()}"
+
+
+def field(name: str) -> str:
+    """`field_name` as an SQL identifier."""
+    return quoted(field_name(name))
+
+
 def literal(value: str | float | int | bool | None) -> str:
     """A Python value as an SQL literal of the matching type."""
     if value is None:

@@ -12,7 +12,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayframe.functions.expressions import literal, named
+from stayframe.functions.expressions import field_name, literal, named
 from stayframe.models.preparation import Term, level_terms, numeric_terms, term_array
 from stayframe.models.scaling import dot_product
 from stayframe.operators.missing import Completeness
@@ -76,10 +76,11 @@ def fit_outcome_model(
 
     counts = Completeness.from_metrics(predictors, measured.asDict())
     kept, types = counts.kept(missing_threshold), dict(training.dtypes)
+    text = [name for name in kept if types[field_name(name)] == "string"]
     numbers, levels = concurrently(
         training.sparkSession,
-        lambda: numeric_terms(training, [name for name in kept if types[name] != "string"], counts.rows),
-        lambda: level_terms(training, [name for name in kept if types[name] == "string"], counts.rows),
+        lambda: numeric_terms(training, [name for name in kept if name not in text], counts.rows),
+        lambda: level_terms(training, text, counts.rows),
     )
     terms = (*numbers, *levels)
     if not terms:

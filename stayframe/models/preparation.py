@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayframe.functions.expressions import literal, named, quoted
+from stayframe.functions.expressions import field, literal, named
 from stayframe.functions.text import MISSING_CATEGORY, category
 from stayframe.operators.missing import reaches_share
 from stayframe.operators.quantiles import discrete_quantile, median, ranked_values
@@ -39,7 +39,7 @@ class Term(NamedTuple):
         return self.high - self.low or 1.0
 
     def sql(self) -> str:
-        column = quoted(self.column_name)
+        column = field(self.column_name)
         if self.level is not None:
             return f"double(coalesce({column}, {literal(MISSING_CATEGORY)}) = {literal(self.level)})"
         low, centre, high = map(literal, (self.low, self.centre, self.high))

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stayframe.functions.expressions import named, quoted, text_array
+from stayframe.functions.expressions import field, named, text_array
 from stayframe.models.preparation import Term, numeric_terms, term_array
 from stayframe.operators.reshape import numeric_cells
 
@@ -72,7 +72,7 @@ def predict_cells(frame: DataFrame, row_id: str, columns: Sequence[str], row_cou
         return nothing.selectExpr(row_id, "feature_name", "value AS observed", "value AS predicted")
 
     names = [term.column_name for term in terms]
-    cells = f"cast(array({', '.join(map(quoted, names))}) AS array<double>)"
+    cells = f"cast(array({', '.join(map(field, names))}) AS array<double>)"
     rows = frame.select(*named(id=row_id, cells=cells), term_array(terms).alias("terms"))
     weights = _solve(_normal_equations(rows, len(terms)))
     return (

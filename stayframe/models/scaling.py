@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayframe.functions.expressions import literal, named, quoted
+from stayframe.functions.expressions import field, literal, named, quoted
 from stayframe.operators.reshape import numeric_cells
 from stayframe.operators.statistics import MIN_SPREAD
 
@@ -34,7 +34,7 @@ class Scaling:
     def vector(self) -> Column:
         """A row's scaled features as an array. Without any, every row is the same point on one axis."""
         scaled = [
-            f"rint(({quoted(name)} - {literal(mean)}) * {literal(_GRID / deviation)}) * {literal(1 / _GRID)}"
+            f"rint(({field(name)} - {literal(mean)}) * {literal(_GRID / deviation)}) * {literal(1 / _GRID)}"
             for name, mean, deviation in self.axes
         ]
         return F.expr(f"array({', '.join(scaled) or '0D'})")

@@ -26,7 +26,7 @@ _ATTEMPTS = 10
 def assign_clusters(vectors: DataFrame, row_id: str, row_count: int, clusters: int) -> DataFrame:
     """Add a k-means `cluster` to each row of a table with a `vector`.
 
-    There are fewer clusters only if there are fewer different vectors.
+    There are fewer clusters only if there are fewer different vectors. An empty cluster is an error.
     """
     wanted = min(clusters, len(vectors.select("vector").distinct().take(clusters)))
     if wanted < 2:
@@ -41,8 +41,8 @@ def assign_clusters(vectors: DataFrame, row_id: str, row_count: int, clusters: i
         means = KMeans(k=wanted, seed=attempt, initSteps=2 * attempt, maxIter=200, tol=0.01, predictionCol="cluster")
         model = means.fit(laid_out)
         if all(model.summary.clusterSizes):
-            break
-    return model.transform(points).drop("features")
+            return model.transform(points).drop("features")
+    raise RuntimeError(f"k-means left one of {wanted} clusters empty in each of {_ATTEMPTS} attempts.")
 
 
 def cluster_rows(vectors: DataFrame, row_id: str, row_count: int, clusters: int) -> DataFrame:

@@ -7,19 +7,22 @@ that events are only ever matched by item id.
 from __future__ import annotations
 
 import warnings
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayframe.functions.expressions import literal, named, one_of
+from stayframe.functions.expressions import literal, one_of
 from stayframe.functions.text import in_any_case
 from stayframe.operators.rows import keep_first, union_all
 from stayframe.sources.schemas import LINE_NO
-from stayframe.workspace import small_table
+from stayframe.workspace import MAX_LOOKUP_BYTES, materialize, small_table
 
 _MAX_LISTED_ITEMS = 1000
-_NAMED_CONFLICTS = 50
+
+# What an entry takes in a broadcast table besides its feature's name.
+_BYTES_PER_ENTRY = 64
 
 
 class CatalogConflictWarning(UserWarning):
@@ -72,41 +75,47 @@ def items_labelled(dictionary: DataFrame, label: str) -> DataFrame:
     return dictionary.where(F.col("label").rlike(rf"^{in_any_case(label)}\z")).select("itemid").distinct()
 
 
-def source_entries(catalog: DataFrame, source: str) -> DataFrame:
-    """The pairs of `itemid` and `feature_name` of one source."""
-    return catalog.where(f"source = {literal(source)}").selectExpr("itemid", "feature_name")
-
+class Catalog:
+    """A resolved catalog. It is no larger than the dictionaries, so it is collected once and answers from memory.
 
-def label_events(events: DataFrame, catalog: DataFrame, source: str) -> DataFrame:
-    """One row per event and feature that its item feeds. Uncatalogued events drop out.
-
-    A short list of items also goes to the scan as a filter, so that it can skip what holds none of them.
+    `frame` has its `source`, `itemid` and `feature_name` for joins, and is broadcast if it is small enough.
     """
-    entries = source_entries(catalog, source)
-    items = [entry.itemid for entry in entries.take(_MAX_LISTED_ITEMS + 1)]
-    if 0 < len(items) <= _MAX_LISTED_ITEMS:
-        events = events.where(one_of("itemid", sorted(set(items))))
-    return events.join(entries, "itemid")
-
-
-def conflicting_items(catalog: DataFrame) -> DataFrame:
-    """The items that feed several features of one source, with their sorted `feature_names`."""
-    return (
-        catalog.groupBy("source", "itemid")
-        .agg(*named(feature_names="array_sort(collect_set(feature_name))"))
-        .where("size(feature_names) > 1")
-    )
-
-
-def report_conflicts(catalog: DataFrame, *, strict: bool = False) -> None:
-    """Warn of items that feed several features, or fail on them if `strict`."""
-    conflicts = conflicting_items(catalog).orderBy("source", "itemid").take(_NAMED_CONFLICTS + 1)
-    if not conflicts:
-        return
-    names = [f"{row.source} item {row.itemid} ({', '.join(row.feature_names)})" for row in conflicts]
-    if len(names) > _NAMED_CONFLICTS:
-        names[-1] = "and more"
-    message = "Items that feed several features: " + "; ".join(names)
-    if strict:
-        raise CatalogConflictError(message)
-    warnings.warn(message, CatalogConflictWarning, stacklevel=2)
+
+    def __init__(self, entries: DataFrame) -> None:
+        entries = entries.select("source", "itemid", "feature_name")
+        self.entries = sorted(entries.collect())
+        table = small_table(entries.sparkSession, self.entries, entries.schema)
+        size_bytes = sum(_BYTES_PER_ENTRY + len(entry.feature_name.encode()) for entry in self.entries)
+        self.frame = F.broadcast(table) if size_bytes <= MAX_LOOKUP_BYTES else materialize(table)
+
+    def of_source(self, source: str) -> DataFrame:
+        """The pairs of `itemid` and `feature_name` of one source."""
+        return self.frame.where(f"source = {literal(source)}").selectExpr("itemid", "feature_name")
+
+    def label_events(self, events: DataFrame, source: str, features: Sequence[str] | None = None) -> DataFrame:
+        """One row per event and feature that its item feeds, of all features or only of `features`.
+
+        A short list of items also goes to the scan as a filter, so that it can skip what holds none of them.
+        """
+        items = {item for own, item, name in self.entries if own == source and (features is None or name in features)}
+        if 0 < len(items) <= _MAX_LISTED_ITEMS:
+            events = events.where(one_of("itemid", sorted(items)))
+        entries = self.of_source(source)
+        return events.join(entries if features is None else entries.where(one_of("feature_name", features)), "itemid")
+
+    def conflicts(self) -> list[tuple[str, int, list[str]]]:
+        """The source, id and sorted features of each item that feeds several."""
+        features = defaultdict(list)
+        for source, item, name in self.entries:
+            features[source, item].append(name)
+        return [(*item, names) for item, names in features.items() if len(names) > 1]
+
+    def report_conflicts(self, *, strict: bool = False) -> None:
+        """Warn of the items that feed several features, naming them all, or fail on them if `strict`."""
+        named_items = [f"{source} item {item} ({', '.join(names)})" for source, item, names in self.conflicts()]
+        if not named_items:
+            return
+        message = "Items that feed several features: " + "; ".join(named_items)
+        if strict:
+            raise CatalogConflictError(message)
+        warnings.warn(message, CatalogConflictWarning, stacklevel=2)

@@ -6,24 +6,27 @@ reduced to one row per key before they are joined, so repeated rows never multip
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayframe.functions.expressions import literal, named
+from stayframe.functions.expressions import literal, named, quoted
 from stayframe.functions.parsing import parse_timestamp
 from stayframe.functions.temporal import DAY, elapsed
 from stayframe.operators.coding import mark_admissions
 from stayframe.operators.rows import join_many_to_one, join_suffixed, keep_first
-from stayframe.sources.schemas import LINE_NO
+from stayframe.sources.schemas import LINE_NO, SITE, STAYS
 from stayframe.workspace import small_table
 
 ADMISSION_KEY = ["subject_id", "hadm_id"]
 STAY_TIMES = ("intime", "outtime")
 ADMISSION_TIMES = ("admittime", "dischtime", "deathtime")
 
+# The column in which a study marks its cohort.
+CONDITION_FLAG = "sepsis_flag"
+
 _DISCHARGE_KNOWN = "dischtime IS NOT NULL AND discharge_location IS NOT NULL"
 
 
@@ -58,7 +61,14 @@ def select_cohort(
     first eligible admission and patient rows. Admission and patient columns whose names clash get
     the endings `_adm` and `_pat`. Times given as text are parsed, and one that doesn't parse fails
     the job, but only in an eligible row.
+
+    The stays' undeclared columns come last, whatever their names. One that is named like a column
+    that is derived here gets the ending `_stay`.
     """
+    extras = [name for name in stays.columns if name not in STAYS.types and name not in per]
+    aside = {name: f"_extra_{place}" for place, name in enumerate(extras)}
+    endings = dict.fromkeys(patients.columns, "_pat") | dict.fromkeys(admissions.columns, "_adm")
+    stays = stays.toDF(*[aside.get(name, name) for name in stays.columns])
     stays = _parse_times(stays.where(eligibility.stay_test()), STAY_TIMES)
     admissions = _parse_times(admissions.where(eligibility.admission_test()), ADMISSION_TIMES)
     patients = patients.where(eligibility.patient_test())
@@ -68,11 +78,26 @@ def select_cohort(
     eligible = join_suffixed(stays, first_admissions, ADMISSION_KEY, "_adm")
     eligible = join_suffixed(eligible, keep_first(patients, ["subject_id"], [LINE_NO]), ["subject_id"], "_pat")
     fault = "coalesce(_bad_time, _bad_time_adm)"
-    chosen = keep_first(eligible, per, [f"{fault} DESC", LINE_NO])
+    # Only pooled extracts can repeat a line number.
+    chosen = keep_first(eligible, per, [f"{fault} DESC", LINE_NO, *([aside[SITE]] if SITE in aside else [])])
 
     # Catalyst can't push this check below the window, so it never sees a row that isn't eligible.
     checked = chosen.where(f"assert_true({fault} IS NULL, concat('Stay ', stay_id, ' has a bad ', {fault})) IS NULL")
-    return with_stay_lengths(checked.drop("_bad_time", "_bad_time_adm"))
+    return _with_extras_named(with_stay_lengths(checked.drop("_bad_time", "_bad_time_adm")), aside, endings)
+
+
+def _with_extras_named(cohort: DataFrame, aside: Mapping[str, str], endings: Mapping[str, str]) -> DataFrame:
+    """Give the columns that were set `aside` their names back, and their `endings` to those in the way."""
+    if not aside:
+        return cohort
+    own = [name for name in cohort.columns if name not in aside.values()]
+    wanted = {name.lower() for name in aside}
+    names = [name + endings.get(name, "") if name.lower() in wanted else name for name in own]
+    for name in aside:
+        while name.lower() in {*map(str.lower, names), CONDITION_FLAG}:
+            name += "_stay"
+        names.append(name)
+    return cohort.selectExpr(*map(quoted, own), *aside.values()).toDF(*names)
 
 
 def with_stay_lengths(stays: DataFrame) -> DataFrame:

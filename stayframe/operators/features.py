@@ -5,18 +5,21 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayframe.functions.expressions import named, quoted
+from stayframe.functions.expressions import field, named, quoted
 from stayframe.operators.events import usable_events
+from stayframe.operators.membership import likely_members
 from stayframe.operators.missing import Completeness
 from stayframe.operators.reshape import pivot_values
-from stayframe.operators.windows import anchored_windows, window_join
+from stayframe.operators.rows import join_many_to_one, union_all
+from stayframe.operators.windows import anchored_windows, days_touched, window_extremes, window_join
 from stayframe.sources.schemas import EventSource
-from stayframe.workspace import fits_broadcast, materialize_counted, materialize_measured
+from stayframe.workspace import fits_broadcast, lookup_table, materialize, materialize_measured
 
 SERIES_KEY = ["stay_id", "source", "feature_name"]
 
@@ -28,47 +31,88 @@ POOLED_MEAN = {
 
 _BYTES_PER_ID = 16
 
-# Adaptive execution judges skew by compressed size, so it underrates a flood of near-identical rows.
-_SHUFFLE_SALTS = 8
+# An admission in which more stays than this begin on one day has its results summed without pairing them with stays.
+_PAIRED_STAYS = 8
 
 
 @dataclass(frozen=True)
 class StoredStays:
-    """A stored table with one row per stay, and its size."""
+    """A stored table with one row per stay, its size, and the calendar days that the stays touch from entry to exit."""
 
     frame: DataFrame
     count: int
+    days: int
 
     @classmethod
     def of(cls, stays: DataFrame) -> StoredStays:
-        return cls(*materialize_counted(stays))
+        days = "coalesce(sum(greatest(datediff(outtime, intime) + 1, 0)), 0)"
+        stored, size = materialize_measured(stays, *named(count="count(*)", days=days))
+        return cls(stored, size["count"], size["days"])
 
     @property
     def few(self) -> bool:
         """Whether the stays' ids are within the session's broadcast threshold."""
         return fits_broadcast(self.frame.sparkSession, self.count * _BYTES_PER_ID)
 
-    def prefilter(self, events: DataFrame, key: str) -> DataFrame:
-        """Skip other stays' events before their text is parsed, if the ids are few enough to broadcast.
+    @cached_property
+    def crowded_admissions(self) -> DataFrame | None:
+        """The `hadm_id` with so many overlapping stays that pairs of result and stay are avoided, if there are any."""
+        days = self.frame.dropna(subset=["hadm_id", "intime"]).groupBy("hadm_id", F.to_date("intime")).count()
+        crowded = days.where(f"count > {_PAIRED_STAYS}").select("hadm_id")
+        return None if crowded.isEmpty() else lookup_table(crowded.distinct())
 
-        Beyond that size this would cost a shuffle, so all events go on to the join that follows.
-        """
-        if not self.few:
-            return events
-        return events.join(F.broadcast(self.frame.selectExpr(key)), key, "left_semi")
+    def prefilter(self, events: DataFrame, key: str) -> DataFrame:
+        """Skip other stays' events before their text is parsed: all if the ids can be broadcast, else nearly all."""
+        if self.few:
+            return events.join(F.broadcast(self.frame.selectExpr(key)), key, "left_semi")
+        return likely_members(events, self.frame, [key], self.count)
 
     def events_within(self, raw: DataFrame, source: EventSource, length: timedelta | None) -> DataFrame:
         """One row per usable event and stay, from `intime` to `length` later, or to `outtime` without one.
 
         An event that is linked by admission goes to each stay of that admission whose window holds it.
         """
+        return self._pair(usable_events(self.prefilter(raw, source.link), source), self.frame, source, length)
+
+    def sums_within(self, raw: DataFrame, source: EventSource, length: timedelta, per: str) -> DataFrame:
+        """Rows whose `readings` and `total` add up to the number and sum of the values that `events_within` gives.
+
+        They are keyed by `stay_id`, `window_start`, `source` and the events' column `per`. However many
+        stays overlap, the rows are at most a fixed multiple of the events plus the keys.
+        """
+        events, stays = usable_events(self.prefilter(raw, source.link), source), self.frame
+        key = ["stay_id", "window_start", "source", per]
+        parts = []
+        if source.link == "hadm_id" and (crowded := self.crowded_admissions) is not None:
+            own_events, own_stays = (rows.join(crowded, "hadm_id", "left_semi") for rows in (events, stays))
+            parts.append(_swept_sums(own_events, own_stays, length, per).select(*key, "readings", "total"))
+            stays = stays.join(crowded, "hadm_id", "left_anti")
+        parts.append(self._pair(events, stays, source, length).selectExpr(*key, "1L AS readings", "value AS total"))
+        return union_all(parts)
+
+    def _pair(self, events: DataFrame, stays: DataFrame, source: EventSource, length: timedelta | None) -> DataFrame:
         if length is None:
-            windows = self.frame.selectExpr("*", "intime AS window_start", "outtime AS window_end")
+            windows, days = stays.selectExpr("*", "intime AS window_start", "outtime AS window_end"), self.days
         else:
-            windows = anchored_windows(self.frame, "intime", length)
+            windows, days = anchored_windows(stays, "intime", length), self.count * days_touched(length)
         windows = windows.selectExpr(f"{source.link} AS link_id", "stay_id", "window_start", "window_end")
-        events = usable_events(self.prefilter(raw, source.link), source)
-        return window_join(events, windows, ["link_id"], "charttime", salts=1 if self.few else _SHUFFLE_SALTS)
+        return window_join(events, windows, ["link_id"], "charttime", days)
+
+
+def _swept_sums(events: DataFrame, stays: DataFrame, length: timedelta, per: str) -> DataFrame:
+    """Each stay's `readings` and `total` from running sums over its admission's results, summed per time beforehand."""
+    series = ["hadm_id", "source", per]
+    points = materialize(events.groupBy(*series, "charttime").agg(*named(count="count(*)", sum="sum(value)")))
+    starts = stays.selectExpr("stay_id", "hadm_id", "intime AS window_start")
+    probes = join_many_to_one(starts, points.select(*series).distinct(), ["hadm_id"])
+    totals = {"readings": F.col("count"), "total": F.col("sum")}
+    swept = window_extremes(probes, points, series, start="window_start", length=length, time="charttime", totals=totals)
+    return swept.where("readings IS NOT NULL")
+
+
+def means_of_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`mean_values` from the rows of `StoredStays.sums_within`."""
+    return sums.groupBy(*keys).agg(*named(reading_count="sum(readings)", mean_value="sum(total) / sum(readings)"))
 
 
 def mean_values(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,7 +145,7 @@ def supplying_features(observed: Iterable[Feature], precedence: Sequence[str], t
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """A stored table with one row per stay: its static columns, then a column per observed feature."""
+    """A stored table with one row per stay: its static columns, then the `field` of each observed feature."""
 
     frame: DataFrame
     features: Sequence[Feature]
@@ -118,7 +162,7 @@ class FeatureTable:
 def source_columns(means: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """One row per stay with a reading, and a column per source and feature, named `source:feature`."""
     slots = means.selectExpr("stay_id", "concat(source, ':', feature_name) AS slot", "mean_value")
-    return pivot_values(slots, "stay_id", "slot", "mean_value", [feature.qualified_name for feature in features])
+    return pivot_values(slots, ["stay_id"], "slot", "mean_value", [feature.qualified_name for feature in features])
 
 
 def build_feature_table(
@@ -137,10 +181,10 @@ def build_feature_table(
     counts = Completeness.from_metrics(counted, metrics)
 
     observed = [feature for feature in catalogued if counts.present[feature.qualified_name]]
-    features = supplying_features(observed, precedence, taken=stays.columns)
+    features = supplying_features(observed, precedence, taken=[name for name in stays.columns if name[0] != "_"])
     frame = stored.selectExpr(
         *map(quoted, stays.columns),
-        *[f"{quoted(feature.qualified_name)} AS {quoted(feature.name)}" for feature in features],
+        *[f"{field(feature.qualified_name)} AS {field(feature.name)}" for feature in features],
     )
     present = {name: counts.present[name] for name in static}
     present |= {feature.name: counts.present[feature.qualified_name] for feature in features}

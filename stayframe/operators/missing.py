@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayframe.functions.expressions import literal, named, quoted
+from stayframe.functions.expressions import field, field_name, literal, named, quoted
 from stayframe.functions.text import MISSING_CATEGORY
 from stayframe.operators.quantiles import median, ranked_values
 from stayframe.operators.reshape import mixed_cells, numeric_cells
@@ -43,7 +43,7 @@ class Completeness:
     @staticmethod
     def metrics(columns: Sequence[str]) -> list[Column]:
         """The aggregates that `from_metrics` reads."""
-        counts = ", ".join(["count(*)", *[f"count({quoted(column)})" for column in columns]])
+        counts = ", ".join(["count(*)", *[f"count({field(column)})" for column in columns]])
         return named(counts=f"array({counts})")
 
     @classmethod
@@ -65,7 +65,7 @@ def reaches_share(part: str, whole: str, share: float) -> Column:
 
 def missing_names(columns: Sequence[str]) -> Column:
     """The names of those `columns` that are null in a row, in the given order."""
-    names = ["string(NULL)", *[f"if({quoted(column)} IS NULL, {literal(column)}, NULL)" for column in columns]]
+    names = ["string(NULL)", *[f"if({field(column)} IS NULL, {literal(column)}, NULL)" for column in columns]]
     return F.expr(f"array_compact(array({', '.join(names)}))")
 
 
@@ -93,7 +93,7 @@ class Fill(NamedTuple):
     filled_count: int
 
     def sql(self) -> str:
-        column = quoted(self.column_name)
+        column = field(self.column_name)
         if self.kind == "categorical":
             return f"coalesce(string({column}), {literal(self.fill_text)}) AS {column}"
         return f"coalesce(double({column}), {literal(self.fill_number)}) AS {column}"
@@ -118,7 +118,7 @@ class Imputation:
 
         A filled numeric column becomes a double. Those known to be `complete` keep their type.
         """
-        columns = [quoted(fill.column_name) if fill.column_name in complete else fill.sql() for fill in self.fills]
+        columns = [field(fill.column_name) if fill.column_name in complete else fill.sql() for fill in self.fills]
         return frame.selectExpr(*map(quoted, untouched), *columns)
 
     def filled_cells(self, frame: DataFrame, ids: Sequence[str]) -> DataFrame:
@@ -155,7 +155,7 @@ def fit_imputation(
     """
     kept = completeness.kept(threshold)
     types = dict(frame.dtypes)
-    numeric = [name for name in kept if types[name] != "string" and name not in categorical]
+    numeric = [name for name in kept if types[field_name(name)] != "string" and name not in categorical]
     found = exact_medians(frame, numeric, completeness.rows) if exact else estimated_medians(frame, numeric)
     medians = dict(found.collect())
 

@@ -1,4 +1,7 @@
-"""Between long tables, with a row per value, and wide ones, with a column per feature."""
+"""Between long tables, with a row per value, and wide ones, with a column per feature.
+
+Wide tables hold each column under its `field_name`, and long ones give its real name.
+"""
 
 from __future__ import annotations
 
@@ -6,27 +9,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from stayframe.functions.expressions import literal, named, quoted, text_array
+from stayframe.functions.expressions import field, field_name, literal, named, text_array
+
+
+def as_fields(table: DataFrame) -> DataFrame:
+    """A table whose columns have their real names, as a wide table."""
+    return table.toDF(*map(field_name, table.columns))
 
 
-def pivot_values(long: DataFrame, key: str, name: str, value: str, names: Sequence[str]) -> DataFrame:
+def pivot_values(long: DataFrame, keys: Sequence[str], name: str, value: str, names: Sequence[str]) -> DataFrame:
     """One row per key and a column for each of `names`, from a table with one row per key and name.
 
     Filtered aggregates are compiled, which those of `pivot` are not. The shuffle comes first, since a
     task would otherwise send a whole wide row for each key of which it has a single value.
     """
     if not names:
-        return long.select(key).distinct()
-    placed = long.selectExpr(key, f"array_position({text_array(names)}, {name}) AS _place", f"{value} AS _value")
-    columns = {column: f"max(_value) FILTER (WHERE _place = {place})" for place, column in enumerate(names, start=1)}
-    return placed.repartition(key).groupBy(key).agg(*named(**columns))
+        return long.select(*keys).distinct()
+    placed = long.selectExpr(*keys, f"array_position({text_array(names)}, {name}) AS _place", f"{value} AS _value")
+    columns = {
+        field_name(column): f"max(_value) FILTER (WHERE _place = {place})" for place, column in enumerate(names, start=1)
+    }
+    return placed.repartition(*keys).groupBy(*keys).agg(*named(**columns))
 
 
 def numeric_cells(wide: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
     """One row per row of `wide` and column: `ids`, the column's name in `name`, and its `value`, null or not."""
     if not columns:
         return wide.limit(0).selectExpr(*ids, f"string(NULL) AS {name}", "double(NULL) AS value")
-    pairs = ", ".join(f"{literal(column)}, double({quoted(column)})" for column in columns)
+    pairs = ", ".join(f"{literal(column)}, double({field(column)})" for column in columns)
     return wide.selectExpr(*ids, f"stack({len(columns)}, {pairs}) AS ({name}, value)")
 
 
@@ -39,11 +49,12 @@ def mixed_cells(wide: DataFrame, ids: Sequence[str], columns: Sequence[str]) ->
     cell_columns = "column_name, column_no, num_value, text_value"
     if not columns:
         return wide.limit(0).selectExpr(*ids, f"stack(1, '', 0, 0D, '') AS ({cell_columns})")
-    types = dict(wide.dtypes)
-    places = {name: place for place, name in enumerate(types, start=1)}
-    cells = [
-        f"{literal(name)}, {places[name]}, "
-        + (f"double(NULL), {quoted(name)}" if types[name] == "string" else f"double({quoted(name)}), string(NULL)")
-        for name in columns
-    ]
+    types, order = dict(wide.dtypes), wide.columns
+
+    def cell(name: str) -> str:
+        is_text = types[field_name(name)] == "string"
+        values = f"double(NULL), {field(name)}" if is_text else f"double({field(name)}), string(NULL)"
+        return f"{literal(name)}, {order.index(field_name(name)) + 1}, {values}"
+
+    cells = list(map(cell, columns))
     return wide.selectExpr(*ids, f"stack({len(cells)}, {', '.join(cells)}) AS ({cell_columns})")

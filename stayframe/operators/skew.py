@@ -33,25 +33,24 @@ class KeyCounts:
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> KeyCounts:
         return cls.store(rows.groupBy(*keys).count(), keys)
 
-    def join(self, rows: DataFrame, lookup: DataFrame, spread: Column, how: str = "inner") -> DataFrame:
-        """Join the counted `rows` with `lookup`, so that no key gives a task more than half its fair share."""
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, spread: Column, how: str = "inner", *, also_on: Sequence[str] = ()
+    ) -> DataFrame:
+        """An inner, left, semi or anti join of the counted `rows` with `lookup`, on the keys and `also_on`.
+
+        A key with more than half of a task's fair share of the rows is cut into pieces of that size, and
+        each piece gets a copy of the key's rows in `lookup`. The hash of `spread` picks a row's piece; it
+        must be the same when a lost task is run again.
+        """
+        keys = list(self.keys)
         piece = max(self.total // (2 * shuffle_partitions(rows.sparkSession)), _SMALLEST_PIECE)
         if self.largest <= piece:
-            return rows.join(lookup, list(self.keys), how)
-        # At most two keys per shuffle partition can be larger than a piece, which bounds this table.
-        hot = self.frame.where(F.col("count") > piece).select(*self.keys, F.ceil(F.col("count") / piece).alias("salts"))
-        return salted_join(rows, lookup, hot, spread, how)
-
-
-def salted_join(rows: DataFrame, lookup: DataFrame, hot: DataFrame, spread: Column, how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join in which each key of `hot` is cut into `salts` pieces.
-
-    `hot` has the key columns and `salts`. It is broadcast, so the caller must bound its size. The
-    hash of `spread` picks a row's piece, and must be the same when a lost task is run again.
-    """
-    keys = [name for name in hot.columns if name != "salts"]
-    hot = F.broadcast(hot.withColumnRenamed("salts", "_salts"))
-    salts = F.coalesce("_salts", F.lit(1)).cast("int")
-    pieces = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(spread), salts))
-    copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return pieces.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+            return rows.join(lookup, [*keys, *also_on], how)
+
+        # At most two keys per shuffle partition can be larger than a piece, which bounds this broadcast.
+        count = F.col("count")
+        hot = F.broadcast(self.frame.where(count > piece).select(*keys, F.ceil(count / piece).alias("_salts")))
+        salts = F.coalesce("_salts", F.lit(1)).cast("int")
+        pieces = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(spread), salts))
+        copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return pieces.drop("_salts").join(copies.drop("_salts"), [*keys, *also_on, "_salt"], how).drop("_salt")

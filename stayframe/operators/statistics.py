@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayframe.functions.expressions import literal, named, quoted
+from stayframe.functions.expressions import field, literal, named
 from stayframe.operators.ordered import Running, ordered_groups
 from stayframe.operators.reshape import numeric_cells
 from stayframe.operators.rows import union_all
@@ -28,7 +28,7 @@ def pairwise_correlations(wide: DataFrame, columns: Sequence[str]) -> DataFrame:
     into the task's partial aggregate, so a task shuffles one row per pair of columns.
     """
     names = sorted(columns)
-    cells = f"cast(array({', '.join(map(quoted, names))}) AS array<double>)"
+    cells = f"cast(array({', '.join(map(field, names))}) AS array<double>)"
     varied = f"least(max(x) - min(x), max(y) - min(y)) >= {literal(MIN_SPREAD)}"
     moments = (
         wide.selectExpr(f"{cells} AS cells")
@@ -89,7 +89,7 @@ def group_profiles(wide: DataFrame, group: str, columns: Sequence[str]) -> DataF
     """One row per group and `feature_name`, with figures for the group and for all groups together.
 
     For the group: `stay_count`, `present_count` and `mean_value`. For all: `all_stays`, `all_present`,
-    `all_mean` and the population standard deviation `all_deviation`.
+    `all_mean` and the population standard deviation `all_deviation`. For the other groups: `rest_mean`.
     """
     groups = (
         numeric_cells(wide, [group], columns, "feature_name")
@@ -98,11 +98,15 @@ def group_profiles(wide: DataFrame, group: str, columns: Sequence[str]) -> DataF
     )
     feature = Window.partitionBy("feature_name")
     all_present = F.sum("present_count").over(feature)
+    # Taking a group's sum from the total would cancel the others' beside one huge value, so they are added up.
+    sides = [feature.orderBy(way(group)).rowsBetween(Window.unboundedPreceding, -1) for way in (F.asc, F.desc)]
+    earlier, later = (F.coalesce(F.sum(F.expr("mean_value * present_count")).over(side), F.lit(0.0)) for side in sides)
     totals = groups.withColumns(
         {
             "all_stays": F.sum("stay_count").over(feature),
             "all_present": all_present,
             "all_mean": F.try_divide(F.sum(F.expr("mean_value * present_count")).over(feature), all_present),
+            "rest_mean": F.try_divide(earlier + later, all_present - F.col("present_count")),
         }
     )
     squares = F.sum(F.expr("present_count * (var + pow(mean_value - all_mean, 2))")).over(feature)

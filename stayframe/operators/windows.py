@@ -7,50 +7,70 @@ and a row meets only the windows near it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayframe.functions.expressions import named, quoted
-from stayframe.functions.temporal import TICK, period_number, shifted
+from stayframe.functions.temporal import DAY, TICK, period_number, shifted
+from stayframe.operators.membership import likely_members
 from stayframe.operators.rows import join_many_to_one, union_all
+from stayframe.operators.skew import KeyCounts
+from stayframe.workspace import fits_broadcast
 
 # Day numbers wrap around, so that a window left open until the year 9999 has a bounded number of copies.
 _DAY_CYCLE = 2048
 
+# Two ids, two times and a day number, with the overhead of a row.
+_BYTES_PER_WINDOW_DAY = 48
+
 
 def anchored_windows(anchors: DataFrame, anchor: str, length: timedelta) -> DataFrame:
     """Add `window_start`, the anchor, and `window_end`, `length` later."""
     return anchors.withColumns({"window_start": F.col(anchor), "window_end": shifted(anchor, length)})
 
 
-def window_join(events: DataFrame, windows: DataFrame, keys: Sequence[str], time: str, salts: int = 1) -> DataFrame:
+def window_join(events: DataFrame, windows: DataFrame, keys: Sequence[str], time: str, window_days: int) -> DataFrame:
     """One row per event and window with the same keys whose `window_start` and `window_end` enclose `time`.
 
     Both ends belong to the window. One with a null end, or that ends before it starts, holds nothing.
-    A key's events of one day are shared among `salts` tasks, at the price of that many copies of each
-    window. The salt is the input partition's number, so that even identical rows are spread.
+    `window_days` is an upper bound on the calendar days that the windows touch, summed over all of them.
+
+    The windows are broadcast if that many fit. Otherwise a membership filter on key and day drops most
+    events that no window holds before they are shuffled, and the rest are counted by key, so that each
+    hot key is salted in proportion. A stream can't be counted ahead, but its batches are bounded.
     """
     first, last = "unix_date(date(window_start))", "unix_date(date(window_end))"
-
-    def bucket(day: str, salt: str) -> str:
-        return f"({day} & {_DAY_CYCLE - 1}) * {salts} + {salt} AS _bucket"
-
     copies = (
         windows.where("window_start <= window_end")
         .selectExpr("*", f"explode(sequence({first}, least({last}, {first} + {_DAY_CYCLE - 1}))) AS _day")
-        .selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-        .selectExpr(*map(quoted, windows.columns), bucket("_day", "_salt"))
-    )
-    event_salt = f"spark_partition_id() % {salts}" if salts > 1 else "0"
-    return (
-        events.selectExpr("*", bucket(f"unix_date(date({quoted(time)}))", event_salt))
-        .join(copies, [*keys, "_bucket"])
-        .where(f"{quoted(time)} >= window_start AND {quoted(time)} <= window_end")
-        .drop("_bucket")
+        .selectExpr(*map(quoted, windows.columns), f"_day & {_DAY_CYCLE - 1} AS _day")
     )
+    dated = events.selectExpr("*", f"unix_date(date({quoted(time)})) & {_DAY_CYCLE - 1} AS _day")
+    on = [*keys, "_day"]
+    if windows_fit_broadcast(events.sparkSession, window_days):
+        pairs = dated.join(F.broadcast(copies), on)
+    else:
+        likely = likely_members(dated, copies, on, window_days)
+        if events.isStreaming:
+            pairs = likely.join(copies, on)
+        else:
+            # The input partition's number spreads even identical rows.
+            spread = F.struct(F.spark_partition_id(), quoted(time))
+            pairs = KeyCounts.of(likely, keys).join(likely, copies, spread, also_on=["_day"])
+    return pairs.where(f"{quoted(time)} >= window_start AND {quoted(time)} <= window_end").drop("_day")
+
+
+def days_touched(length: timedelta) -> int:
+    """The most calendar days that a window of this length touches, as `window_join` counts them."""
+    return min(math.ceil(length / DAY) + 1, _DAY_CYCLE)
+
+
+def windows_fit_broadcast(spark: SparkSession, window_days: int) -> bool:
+    return fits_broadcast(spark, window_days * _BYTES_PER_WINDOW_DAY)
 
 
 def mark_covered(
@@ -87,18 +107,21 @@ def window_extremes(
     time: str,
     lowest: Mapping[str, Column] | None = None,
     highest: Mapping[str, Column] | None = None,
+    totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Give each probe extremes over the points of its key from `start` to `length` later, both included.
+    """Give each probe extremes and sums over the points of its key from `start` to `length` later, both included.
 
-    `lowest` and `highest` map new column names to expressions over the points; a struct that begins
-    with the time picks the first or last point. A probe without points gets nulls.
+    `lowest`, `highest` and `totals` map new column names to expressions over the points; a struct that
+    begins with the time picks the first or last point. A probe without points gets nulls.
 
     No pair of probe and point is ever formed. With time cut into periods as long as the window, a
     window is the tail of one period and the head of the next. Each point is laid out in its own
-    period and in the one before, and two running extremes, one in each direction, serve all probes.
+    period and in the one before, and two running aggregates, one in each direction, serve all probes.
+    Nothing is subtracted, so a huge value outside a window can't disturb its sum.
     """
     measures = [(name, value, F.min, F.least) for name, value in (lowest or {}).items()]
     measures += [(name, value, F.max, F.greatest) for name, value in (highest or {}).items()]
+    measures += [(name, value, F.sum, _added) for name, value in (totals or {}).items()]
     width = (length + TICK) // TICK
 
     placed_probes = probes.withColumn("_tick", period_number(start, TICK))
@@ -121,3 +144,7 @@ def window_extremes(
         for name, _, extreme, combine in measures
     }
     return laid_out.withColumns(extremes).where("_periods_back IS NULL").select(*probes.columns, *extremes)
+
+
+def _added(tail: Column, head: Column) -> Column:
+    return F.coalesce(tail + head, tail, head)

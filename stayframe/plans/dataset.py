@@ -8,11 +8,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayframe.functions.expressions import literal, named, one_of, quoted, text_array
+from stayframe.functions.expressions import field, literal, named, one_of, text_array
 from stayframe.functions.text import MISSING_CATEGORY
-from stayframe.operators.catalog import report_conflicts
 from stayframe.operators.cohort import Eligibility
-from stayframe.operators.reshape import mixed_cells
+from stayframe.operators.reshape import as_fields, mixed_cells
 from stayframe.operators.rows import union_all
 from stayframe.plans.sepsis import ID_COLUMNS, TEXT_COLUMNS
 from stayframe.plans.study import Data, Settings, Study, open_study
@@ -38,6 +37,12 @@ class Version:
     missing_threshold: float | None = None
 
 
+def settings_of(preprocessing: Version, filtered: Version, settings: Settings) -> Settings:
+    """`settings` with the threshold of the first of the two versions that sets one."""
+    thresholds = (preprocessing.missing_threshold, filtered.missing_threshold, settings.missing_threshold)
+    return replace(settings, missing_threshold=next(value for value in thresholds if value is not None))
+
+
 @dataclass(frozen=True)
 class DatasetBuild:
     """What a build produced: the cohort, the wide table that it wrote, and its one-row summary."""
@@ -78,7 +83,7 @@ def publish(
     concurrently(
         study.spark,
         lambda: study.stored_cohort,
-        lambda: report_conflicts(study.catalog, strict=study.settings.strict_catalog),
+        lambda: study.catalog.report_conflicts(strict=study.settings.strict_catalog),
     )
     dataset = study.dataset
     concurrently(
@@ -105,9 +110,7 @@ def build_versions(
     The threshold is the preprocessing version's, else the filtered version's, else that of `settings`.
     A rerun, also after a stop, replaces these two versions and leaves all others alone.
     """
-    thresholds = (preprocessing.missing_threshold, filtered.missing_threshold, settings.missing_threshold)
-    settings = replace(settings, missing_threshold=next(value for value in thresholds if value is not None))
-    study = Study(open_extracts(spark, data_root), settings, rules)
+    study = Study(open_extracts(spark, data_root), settings_of(preprocessing, filtered, settings), rules)
     build = publish(study, output_root, preprocessing.label, filtered.label)
     logger.info(
         "Saved %(retained_rows)d rows and %(retained_columns)d columns "
@@ -135,7 +138,7 @@ def sepsis_dataset(
     if missing_threshold is not None:
         study = Study(study.extracts, replace(study.settings, missing_threshold=missing_threshold), study.rules)
     build = publish(study, output_folder(spark, output_root, "dataset"), preprocessing_version, filtered_version)
-    return mixed_cells(build.dataset, ID_COLUMNS, study.imputation.columns)
+    return mixed_cells(as_fields(build.dataset), ID_COLUMNS, study.imputation.columns)
 
 
 def run_summary(
@@ -160,7 +163,7 @@ def describe_versions(spark: SparkSession, folders: Sequence[VersionFolder]) ->
         columns = [name for name in table.columns if name not in ID_COLUMNS]
         labels = named(stage=literal(folder.stage), version=literal(folder.version))
         is_text = one_of("column_name", TEXT_COLUMNS).alias("is_text")
-        return mixed_cells(table, [], columns).select(*labels, "*", is_text)
+        return mixed_cells(as_fields(table), [], columns).select(*labels, "*", is_text)
 
     return (
         union_all(map(cells, folders))
@@ -181,7 +184,7 @@ def compare_versions(first: DataFrame, second: DataFrame) -> DataFrame:
     shared = "v1.stay_id = v2.stay_id"
 
     def comparison(name: str) -> str:
-        old, new = f"v1.{quoted(name)}", f"v2.{quoted(name)}"
+        old, new = f"v1.{field(name)}", f"v2.{field(name)}"
         status, changed, mean_change = "both", "bigint(NULL)", "double(NULL)"
         if name not in second.columns:
             status = "v1_only"
@@ -199,8 +202,9 @@ def compare_versions(first: DataFrame, second: DataFrame) -> DataFrame:
     columns = [f"struct({comparison(name)})" for name in types if name not in ID_COLUMNS]
     fields = "column_name string, status string, changed_stays bigint, mean_abs_change double"
     totals = (
-        first.alias("v1")
-        .join(second.alias("v2"), "stay_id", "full")
+        as_fields(first)
+        .alias("v1")
+        .join(as_fields(second).alias("v2"), "stay_id", "full")
         .agg(
             *named(
                 v1_stays="count(v1.stay_id)",

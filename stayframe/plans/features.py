@@ -8,18 +8,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayframe.functions.expressions import literal, named, one_of, quoted
+from stayframe.functions.expressions import field, literal, named, one_of, quoted
 from stayframe.functions.parsing import finite
 from stayframe.functions.temporal import shifted
 from stayframe.operators.catalog import build_catalog
-from stayframe.operators.features import SERIES_KEY, StoredStays, mean_values
+from stayframe.operators.features import SERIES_KEY, StoredStays, means_of_sums
 from stayframe.operators.rows import keep_first
 from stayframe.operators.series import nested_window_means
-from stayframe.operators.windows import anchored_windows, window_join
+from stayframe.operators.windows import anchored_windows, days_touched, window_join
 from stayframe.plans.sepsis import FEATURE_NAMES
 from stayframe.plans.study import READING_COLUMNS, Data, open_study
 from stayframe.sources.schemas import CHART, LAB, LINE_NO, OUTPUT, USER_EVENTS
-from stayframe.workspace import materialize, output_folder
+from stayframe.workspace import materialize_counted, output_folder
 
 USER_EVENT_TYPES = ("click", "error", "purchase", "signup", "view")
 
@@ -60,7 +60,7 @@ def feature_matrix(spark: SparkSession, data: Data, *, features: Sequence[str] =
     table = open_study(spark, data).feature_table
     observed = table.feature_names
     return table.frame.selectExpr(
-        "stay_id", *[quoted(name) if name in observed else f"double(NULL) AS {quoted(name)}" for name in features]
+        "stay_id", *[f"{field(name) if name in observed else 'double(NULL)'} AS {quoted(name)}" for name in features]
     )
 
 
@@ -99,9 +99,9 @@ def all_item_features(spark: SparkSession, data: Data, *, output_root: str | Non
     served from this table without reading the events again.
     """
     study = open_study(spark, data)
-    stays = StoredStays.of(keep_first(study.stays, ["stay_id"], [LINE_NO]).select("stay_id", "hadm_id", "intime"))
-    events = study.over_events(partial(stays.events_within, length=study.settings.window))
-    means = mean_values(events, ["stay_id", "source", "itemid"])
+    first_rows = keep_first(study.stays.select("stay_id", "hadm_id", "intime", "outtime", LINE_NO), ["stay_id"], [LINE_NO])
+    sums = study.over_events(partial(StoredStays.of(first_rows).sums_within, length=study.settings.window, per="itemid"))
+    means = means_of_sums(sums, ["stay_id", "source", "itemid"])
     path = f"{output_folder(spark, output_root, 'store')}/item_features"
     means.write.mode("overwrite").parquet(path)
     return spark.read.schema(means.schema).parquet(path)
@@ -114,8 +114,10 @@ def signup_window_features(
     study = open_study(spark, data)
     events = study.extracts.raw(USER_EVENTS).where("user_id IS NOT NULL AND ts IS NOT NULL")
     anchors = events.where(one_of("event_type", [anchor_type])).groupBy("user_id").agg(*named(anchor="min(ts)"))
-    windows = anchored_windows(materialize(anchors), "anchor", study.settings.window)
+    anchors, users = materialize_counted(anchors)
+    windows = anchored_windows(anchors, "anchor", study.settings.window)
     # Every window holds its own anchor event, so the inner join loses no user.
     relevant = events.where(one_of("event_type", [anchor_type, *event_types])).withColumn("value", finite("value"))
     means = {f"mean_{name}": f"avg(value) FILTER (WHERE event_type = {literal(name)})" for name in event_types}
-    return window_join(relevant, windows, ["user_id"], "ts").groupBy("user_id", "anchor").agg(*named(**means))
+    within = window_join(relevant, windows, ["user_id"], "ts", users * days_touched(study.settings.window))
+    return within.groupBy("user_id", "anchor").agg(*named(**means))

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayframe.functions.expressions import literal, named, quoted, text_array
+from stayframe.functions.expressions import field, literal, named, text_array
 from stayframe.functions.temporal import before
 from stayframe.functions.text import category
 from stayframe.operators.missing import Imputation, fit_imputation, measure_completeness, missing_names, reaches_share
@@ -57,12 +57,12 @@ def impute_later_stays(spark: SparkSession, data: Data, *, holdout_start: dateti
     """Learn pruning and fills from the stays before `holdout_start` and apply them to all, so nothing leaks back."""
     study = open_study(spark, data)
     table = study.feature_table
-    stays = table.frame.withColumn("fitted", before("intime", holdout_start))
-    earlier = stays.where("fitted")
+    stays = table.frame.withColumn("_fitted", before("_intime", holdout_start))
+    earlier = stays.where("_fitted")
     counts = measure_completeness(earlier, list(table.completeness.present))
     imputation = fit_imputation(earlier, counts, study.settings.missing_threshold) if counts.rows else Imputation(())
-    cells = imputation.filled_cells(stays, ["stay_id", "fitted"])
-    return cells.select("stay_id", "column_name", "fitted", "was_missing", "num_value", "text_value")
+    cells = imputation.filled_cells(stays, ["stay_id", "_fitted"])
+    return cells.selectExpr("stay_id", "column_name", "_fitted AS fitted", "was_missing", "num_value", "text_value")
 
 
 def imputation_effect(spark: SparkSession, data: Data) -> DataFrame:
@@ -90,7 +90,7 @@ def threshold_sweep(spark: SparkSession, data: Data, *, percents: Sequence[int]
     counts = table.completeness
     # A threshold keeps the columns with the fewest gaps, so a stay is complete if its first gap in that order is later.
     fullest_first = sorted(counts.present, key=counts.missing)
-    gaps = ", ".join(f"{quoted(name)} IS NULL" for name in fullest_first)
+    gaps = ", ".join(f"{field(name)} IS NULL" for name in fullest_first)
 
     def outcome(percent: int) -> str:
         kept = counts.kept(percent / 100)

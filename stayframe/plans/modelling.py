@@ -34,7 +34,7 @@ ENTRY_COLUMNS = ("anchor_age", "gender", "admission_type", "first_careunit")
 
 def _stay_vectors(study: Study) -> tuple[DataFrame, Scaling]:
     """The stored ids and `vector` of each stay: its imputed features, standardised over the cohort."""
-    dataset = study.dataset
+    dataset = study.imputed
     scaling = fit_scaling(dataset, study.kept_features)
     return materialize(dataset.select("stay_id", "subject_id", scaling.vector().alias("vector"))), scaling
 
@@ -53,9 +53,10 @@ def sepsis_phenotypes(spark: SparkSession, data: Data, *, groups: int = 4, outpu
     vectors, _ = _stay_vectors(study)
     stays = materialize(cluster_rows(vectors, "stay_id", study.stored_cohort.count, groups))
     stays = stays.withColumnRenamed("cluster", "phenotype")
+    members = study.imputed.join(stays.selectExpr("stay_id", "phenotype AS _phenotype"), "stay_id")
     profiles = (
-        numeric_cells(study.dataset.join(stays, "stay_id"), ["phenotype"], study.kept_features, "feature_name")
-        .groupBy("phenotype", "feature_name")
+        numeric_cells(members, ["_phenotype"], study.kept_features, "feature_name")
+        .groupBy(*named(phenotype="_phenotype"), "feature_name")
         .agg(*named(stay_count="count(*)", mean_value="avg(value)"))
     )
     store(profiles, output_folder(spark, output, "phenotypes"))
@@ -85,8 +86,8 @@ def model_imputation(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _fit(study: Study, stays: DataFrame, outcome: str, link: Link) -> OutcomeModel:
-    predictors = [name for name in ENTRY_COLUMNS if name in stays.columns] + study.feature_table.feature_names
-    return fit_outcome_model(stays.where("fitted"), predictors, outcome, link, study.settings.missing_threshold)
+    predictors = [name for name in ENTRY_COLUMNS if name in study.static_columns] + study.feature_table.feature_names
+    return fit_outcome_model(stays.where("_fitted"), predictors, outcome, link, study.settings.missing_threshold)
 
 
 def _store_model(model: OutcomeModel, quality: DataFrame, folder: str) -> None:
@@ -106,10 +107,12 @@ def mortality_model(
     """
     study = open_study(spark, data)
     stays = study.feature_table.frame.selectExpr(
-        "*", "if(hospital_expire_flag IN (0, 1), hospital_expire_flag, NULL) AS died"
-    ).withColumn("fitted", before("intime", holdout_start) & F.expr("died IS NOT NULL"))
-    model = _fit(study, stays, "died", "logit")
-    scored = materialize(model.predict(stays, "risk").select("stay_id", "fitted", "died", "risk"))
+        "*", "if(hospital_expire_flag IN (0, 1), hospital_expire_flag, NULL) AS _died"
+    ).withColumn("_fitted", before("_intime", holdout_start) & F.expr("_died IS NOT NULL"))
+    model = _fit(study, stays, "_died", "logit")
+    scored = materialize(
+        model.predict(stays, "_risk").selectExpr("stay_id", "_fitted AS fitted", "_died AS died", "_risk AS risk")
+    )
     later = scored.where("NOT fitted")
     quality = separation(later, ["fitted"], "risk", "died", max_group_rows=study.stored_cohort.count)
     _store_model(model, quality.drop("fitted"), output_folder(spark, output, "mortality"))
@@ -125,11 +128,11 @@ def stay_length_model(
     """
     study = open_study(spark, data)
     known = finite("icu_los_days").isNotNull()
-    stays = study.feature_table.frame.withColumn("fitted", before("intime", holdout_start) & known)
+    stays = study.feature_table.frame.withColumn("_fitted", before("_intime", holdout_start) & known)
     model = _fit(study, stays, "icu_los_days", "log")
     scored = materialize(
-        model.predict(stays, "predicted_days").selectExpr(
-            "stay_id", "fitted", "icu_los_days AS actual_days", "predicted_days"
+        model.predict(stays, "_days").selectExpr(
+            "stay_id", "_fitted AS fitted", "icu_los_days AS actual_days", "_days AS predicted_days"
         )
     )
     quality = scored.where("NOT fitted").where(finite("actual_days").isNotNull()).selectExpr(

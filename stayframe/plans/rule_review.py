@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from stayframe.functions.expressions import literal, named, one_of, text_array
 from stayframe.functions.text import MISSING_CATEGORY, unit_label
-from stayframe.operators.catalog import conflicting_items, report_conflicts, source_entries
 from stayframe.operators.events import parse_events
 from stayframe.operators.missing import reaches_share
 from stayframe.operators.ordered import Running, ordered_groups
@@ -18,7 +17,7 @@ from stayframe.operators.rows import join_many_to_one, keep_first, union_all
 from stayframe.operators.windows import mark_covered
 from stayframe.plans.study import Data, Study, open_study
 from stayframe.sources.schemas import LINE_NO, SOURCE_NAMES, EventSource
-from stayframe.workspace import lookup_table, materialize
+from stayframe.workspace import lookup_table, materialize, small_table
 
 _ITEM = ["source", "itemid"]
 _FEATURE = ["source", "feature_name"]
@@ -29,8 +28,8 @@ def catalog_conflicts(spark: SparkSession, data: Data, *, strict: bool = False)
     """The items that feed several features, and how many events that touches. If `strict`, any such item fails."""
     study = open_study(spark, data)
     if strict:
-        report_conflicts(study.catalog, strict=True)
-    conflicts = lookup_table(conflicting_items(study.catalog))
+        study.catalog.report_conflicts(strict=True)
+    conflicts = small_table(spark, study.catalog.conflicts(), "source string, itemid long, feature_names array<string>")
     touched = (
         study.raw_events()
         .join(conflicts, _ITEM, "left_semi")
@@ -44,7 +43,7 @@ def rule_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """For each feature in the rules, whether it reaches the dataset and, if not, where it is lost."""
     study = open_study(spark, data)
     readings = study.means().groupBy(*_FEATURE).agg(*named(reading_count="sum(reading_count)", stay_count="count(*)"))
-    items = study.catalog.groupBy(*_FEATURE).agg(*named(item_count="count(*)"))
+    items = study.catalog.frame.groupBy(*_FEATURE).agg(*named(item_count="count(*)"))
     stays = study.timed_stays.count
     supplier = F.min(F.expr(f"if(reading_count > 0, {_PRECEDENCE}, NULL)")).over(Window.partitionBy("feature_name"))
     status = (
@@ -72,7 +71,7 @@ def uncatalogued_items(spark: SparkSession, data: Data) -> DataFrame:
     cohort = study.timed_stays
 
     def overlooked(raw: DataFrame, source: EventSource) -> DataFrame:
-        uncatalogued = raw.join(source_entries(study.catalog, source.name), "itemid", "left_anti")
+        uncatalogued = raw.join(study.catalog.of_source(source.name), "itemid", "left_anti")
         return cohort.events_within(uncatalogued, source, study.settings.window)
 
     items = (
@@ -151,7 +150,7 @@ def shadowed_features(spark: SparkSession, data: Data) -> DataFrame:
 def _event_fates(study: Study, raw: DataFrame, source: EventSource) -> DataFrame:
     """Counts of raw events with the first reason why no feature uses them, or "used"."""
     cohort = study.timed_stays
-    items = source_entries(study.catalog, source.name).selectExpr("itemid", "true AS catalogued").distinct()
+    items = study.catalog.of_source(source.name).selectExpr("itemid", "true AS catalogued").distinct()
     events = (
         parse_events(raw, source)
         .join(items, "itemid", "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayframe.functions.expressions import literal, named
+from stayframe.functions.expressions import field_name, literal, named
 from stayframe.functions.text import category
 from stayframe.operators.quantiles import interpolated_quantile, median, ranked_values
 from stayframe.operators.reshape import mixed_cells, numeric_cells
@@ -22,12 +22,12 @@ def cohort_characteristics(spark: SparkSession, data: Data) -> DataFrame:
     table = open_study(spark, data).feature_table
     types = dict(table.frame.dtypes)
     columns = [name for name in table.completeness.present if name not in ("hospital_expire_flag", "sepsis_flag")]
-    stays = table.frame.selectExpr(
-        "*", "explode(array('all', CASE hospital_expire_flag WHEN 1 THEN 'died' WHEN 0 THEN 'survived' END)) AS outcome"
-    ).where("outcome IS NOT NULL")
-    keys = ["outcome", "column_name"]
+    text = [name for name in columns if types[field_name(name)] == "string"]
+    outcomes = "array('all', CASE hospital_expire_flag WHEN 1 THEN 'died' WHEN 0 THEN 'survived' END)"
+    stays = table.frame.selectExpr("*", f"explode({outcomes}) AS _outcome").where("_outcome IS NOT NULL")
+    keys = ["_outcome", "column_name"]
 
-    numbers = numeric_cells(stays, ["outcome"], [name for name in columns if types[name] != "string"], "column_name")
+    numbers = numeric_cells(stays, ["_outcome"], [name for name in columns if name not in text], "column_name")
     distributions = (
         ranked_values(numbers, keys, "value", max_group_rows=table.completeness.rows)
         .groupBy(*keys)
@@ -44,12 +44,12 @@ def cohort_characteristics(spark: SparkSession, data: Data) -> DataFrame:
         )
     )
     levels = (
-        mixed_cells(stays, ["outcome"], [name for name in columns if types[name] == "string"])
+        mixed_cells(stays, ["_outcome"], text)
         .groupBy(*keys, category("text_value").alias("level"))
         .agg(*named(stay_count="count(*)"))
-        .withColumn("stay_share", F.expr("stay_count / sum(stay_count) OVER (PARTITION BY outcome, column_name)"))
+        .withColumn("stay_share", F.expr("stay_count / sum(stay_count) OVER (PARTITION BY _outcome, column_name)"))
     )
-    return union_all([distributions, levels])
+    return union_all([distributions, levels]).withColumnRenamed("_outcome", "outcome")
 
 
 def feature_correlations(spark: SparkSession, data: Data) -> DataFrame:
@@ -80,8 +80,7 @@ def feature_drift(spark: SparkSession, data: Data) -> DataFrame:
         "(stay_count - present_count) / stay_count AS missing_rate",
         "try_divide(all_stays - all_present - stay_count + present_count, all_stays - stay_count) AS rest_missing_rate",
         "mean_value",
-        """try_divide(all_mean * all_present - coalesce(mean_value * present_count, 0), all_present - present_count)
-           AS rest_mean""",
+        "rest_mean",
         "all_deviation",
     )
     shift = f"if(all_deviation >= {literal(MIN_SPREAD)}, (mean_value - rest_mean) / all_deviation, NULL)"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayframe.functions.expressions import named
 from stayframe.functions.parsing import finite, parse_event_time, parse_number
 from stayframe.functions.text import normalise_code
-from stayframe.operators.catalog import label_events, match_labels, numeric_entries
+from stayframe.operators.catalog import match_labels, numeric_entries
 from stayframe.operators.coding import CODE_KEY, matching_diagnoses, of_admissions
 from stayframe.operators.cohort import ADMISSION_KEY, select_cohort
 from stayframe.operators.events import parse_events, usable_events
@@ -113,13 +113,16 @@ def numeric_item_usage(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def pattern_hits(spark: SparkSession, data: Data) -> DataFrame:
-    """How many items and events each single pattern of the rules takes. A pattern that takes none has no row."""
+    """How many items and events each single pattern of the rules takes. A dead pattern has zeros."""
     study = open_study(spark, data)
-    hits = match_labels(study.dictionaries, study.rules).select(*_ITEM, "feature_name", "pattern").distinct()
+    rule = ["source", "feature_name", "pattern"]
+    hits = match_labels(study.dictionaries, study.rules).select("itemid", *rule).distinct()
     return (
-        hits.join(_item_usage(study), _ITEM, "left")
-        .groupBy("source", "feature_name", "pattern")
-        .agg(*named(item_count="count(*)", event_count="coalesce(sum(event_count), 0)"))
+        study.rules.select(*rule)
+        .distinct()
+        .join(hits.join(_item_usage(study), _ITEM, "left"), rule, "left")
+        .groupBy(*rule)
+        .agg(*named(item_count="count(itemid)", event_count="coalesce(sum(event_count), 0)"))
     )
 
 
@@ -147,7 +150,7 @@ def catalogued_events(spark: SparkSession, data: Data) -> DataFrame:
     """The usable events that feed a feature, once per feature, before any is matched with a stay."""
     study = open_study(spark, data)
     catalog = study.catalog
-    events = study.over_events(lambda raw, source: usable_events(label_events(raw, catalog, source.name), source))
+    events = study.over_events(lambda raw, source: usable_events(catalog.label_events(raw, source.name), source))
     return events.select("source", "link_id", "itemid", "feature_name", "charttime", "value")
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property, partial
@@ -10,10 +11,9 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayframe.functions.expressions import one_of
-from stayframe.operators.catalog import build_catalog, label_events, rules_table
+from stayframe.operators.catalog import Catalog, build_catalog, rules_table
 from stayframe.operators.coding import CodeRule, flag_admissions, of_admissions
-from stayframe.operators.cohort import Eligibility, select_cohort
+from stayframe.operators.cohort import CONDITION_FLAG, Eligibility, select_cohort
 from stayframe.operators.events import event_keys, usable_events
 from stayframe.operators.features import (
     SERIES_KEY,
@@ -21,7 +21,7 @@ from stayframe.operators.features import (
     FeatureTable,
     StoredStays,
     build_feature_table,
-    mean_values,
+    means_of_sums,
 )
 from stayframe.operators.missing import Imputation, fit_imputation
 from stayframe.operators.rows import union_all
@@ -30,7 +30,7 @@ from stayframe.session import concurrently
 from stayframe.sources import schemas
 from stayframe.sources.extracts import Extracts, open_extracts
 from stayframe.sources.schemas import EVENT_SOURCES, SOURCE_NAMES, EventSource
-from stayframe.workspace import lookup_table
+from stayframe.workspace import scratch_scope
 
 DEFAULT_MISSING_THRESHOLD = 0.70
 
@@ -73,6 +73,20 @@ class Study:
         self.settings = settings
         self._rules = rules
 
+    @contextmanager
+    def releasing(self) -> Iterator[Study]:
+        """On leaving, remove the scratch tables that were made inside, and forget the study's own among them.
+
+        Results must be written or collected before then.
+        """
+        kept = set(vars(self))
+        try:
+            with scratch_scope(self.spark):
+                yield self
+        finally:
+            for name in set(vars(self)) - kept:
+                delattr(self, name)
+
     @cached_property
     def rules(self) -> DataFrame:
         given = self._rules if self._rules is not None else self.extracts.feature_rules()
@@ -120,7 +134,7 @@ class Study:
             lambda: self.patients,
         )
         selected = select_cohort(of_admissions(stays, flagged), admissions, patients, self.settings.eligibility)
-        return selected.withColumn("sepsis_flag", F.lit(1))
+        return selected.withColumn(CONDITION_FLAG, F.lit(1))
 
     @cached_property
     def stored_cohort(self) -> StoredStays:
@@ -135,9 +149,8 @@ class Study:
         return StoredStays.of(self.cohort.select(*sepsis.ID_COLUMNS, "intime", "outtime"))
 
     @cached_property
-    def catalog(self) -> DataFrame:
-        """`source`, `itemid` and `feature_name`, ready to be joined with events."""
-        return lookup_table(build_catalog(self.dictionaries, self.rules).drop("label"))
+    def catalog(self) -> Catalog:
+        return Catalog(build_catalog(self.dictionaries, self.rules))
 
     def prepare(self) -> None:
         """Compute the cohort's stays and the catalog side by side, ahead of a pass over the events."""
@@ -163,8 +176,7 @@ class Study:
 
     def labelled(self, raw: DataFrame, source: EventSource, features: Sequence[str] | None = None) -> DataFrame:
         """A source's raw rows with the `feature_name` of their item, for all features or only `features`."""
-        catalog = self.catalog if features is None else self.catalog.where(one_of("feature_name", features))
-        return label_events(raw, catalog, source.name)
+        return self.catalog.label_events(raw, source.name, features)
 
     def readings_in(
         self,
@@ -195,12 +207,23 @@ class Study:
         self, sources: Sequence[EventSource] = EVENT_SOURCES, features: Sequence[str] | None = None
     ) -> DataFrame:
         """`reading_count` and `mean_value` per stay, source and feature."""
-        return mean_values(self.readings(sources, features), SERIES_KEY)
+        self.prepare()
+        return means_of_sums(self.sums(self.timed_stays, self.settings.window, sources, features), SERIES_KEY)
+
+    def sums(
+        self, stays: StoredStays, window: timedelta, sources: Sequence[EventSource], features: Sequence[str] | None
+    ) -> DataFrame:
+        """`StoredStays.sums_within` per feature, over the study's events."""
+
+        def of_source(raw: DataFrame, source: EventSource) -> DataFrame:
+            return stays.sums_within(self.labelled(raw, source, features), source, window, "feature_name")
+
+        return self.over_events(of_source, sources)
 
     @cached_property
     def catalogued_features(self) -> list[Feature]:
         """The features that have an item; there are at most as many as there are rules."""
-        return sorted(Feature(*row) for row in self.catalog.select("source", "feature_name").distinct().collect())
+        return sorted({Feature(source, name) for source, _, name in self.catalog.entries})
 
     @property
     def static_columns(self) -> list[str]:
@@ -209,9 +232,9 @@ class Study:
 
     @cached_property
     def feature_table(self) -> FeatureTable:
-        """The dataset before pruning and imputation. It also carries `intime`, which is no dataset column."""
+        """The dataset before pruning and imputation. It also carries `_intime`, which is no dataset column."""
         cohort, catalogued = concurrently(self.spark, lambda: self.stored_cohort, lambda: self.catalogued_features)
-        stays = cohort.frame.selectExpr(*sepsis.ID_COLUMNS, "intime", *self.static_columns)
+        stays = cohort.frame.selectExpr(*sepsis.ID_COLUMNS, "intime AS _intime", *self.static_columns)
         return build_feature_table(stays, self.static_columns, self.means(), catalogued, SOURCE_NAMES)
 
     @property
@@ -227,7 +250,12 @@ class Study:
 
     @property
     def dataset(self) -> DataFrame:
-        """One row per cohort stay: the ids, then the kept columns without gaps."""
+        """One row per cohort stay: the ids, then the kept columns without gaps, under their real names."""
+        return self.imputed.toDF(*sepsis.ID_COLUMNS, *self.imputation.columns)
+
+    @property
+    def imputed(self) -> DataFrame:
+        """The `dataset` with each column under its `field` name, for further computation."""
         complete = [fill.column_name for fill in self.imputation.fills if not fill.filled_count]
         return self.imputation.apply(self.feature_table.frame, sepsis.ID_COLUMNS, complete=complete)
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.files import Location
+from stayframe.functions.expressions import quoted
 from stayframe.functions.parsing import parse_integer, parse_number, parse_timestamp, restate_time
 from stayframe.functions.text import unless_marker
 from stayframe.sources.positions import with_line_numbers
@@ -55,13 +56,21 @@ def read_fields(spark: SparkSession, path: str, required: Collection[str] = ())
     return fields
 
 
+def read_verbatim(spark: SparkSession, path: str) -> DataFrame:
+    """Every column as text, named exactly as in the header. `read_fields` renames those that differ only in case."""
+    header = spark.read.options(**_READ_OPTIONS | {"header": False}).csv(path).first()
+    by_place = ", ".join(f"field_{place} string" for place in range(len(header)))
+    return spark.read.options(**_READ_OPTIONS).schema(by_place).csv(path).toDF(*[name or "" for name in header])
+
+
 def read_table(
     spark: SparkSession, path: str, table: TableSpec, *, time_format: str | None = None, times_as_text: bool = False
 ) -> DataFrame:
     """Read the columns of `table` by name, with their types and with missing markers as null.
 
-    Other columns are ignored, and optional ones that the file lacks are left out. A table that is
-    ordered by `line_no` gets it from the rows' positions if the file has no such column.
+    Other columns are ignored, unless the table `keeps_extras`: then they follow as text. Optional columns
+    that the file lacks are left out. A table that is ordered by `line_no` gets it from the rows'
+    positions if the file has no such column.
     """
     fields = with_line_numbers(read_fields(spark, path, table.required), table, F.monotonically_increasing_id())
     fields = restate_times(spread_large_files(fields, path), table, time_format)
@@ -70,15 +79,18 @@ def read_table(
         for name, kind in table.types.items()
         if name in fields.columns
     }
+    if table.keeps_extras:
+        types |= {name: "string" for name in fields.columns if name not in types}
     text = [name for name, kind in fields.dtypes if kind == "string" and name in types]
-    return fields.selectExpr(*types).withColumns({name: typed_field(name, types[name]) for name in text})
+    return fields.selectExpr(*map(quoted, types)).withColumns({name: typed_field(name, types[name]) for name in text})
 
 
 def restate_times(fields: DataFrame, table: TableSpec, time_format: str | None) -> DataFrame:
-    """Rewrite the table's times from `time_format`, if there is one, to the standard form."""
+    """Rewrite those of the table's times that are text from `time_format`, if there is one, to the standard form."""
     if time_format is None:
         return fields
-    return fields.withColumns({name: restate_time(name, time_format) for name in table.times if name in fields.columns})
+    written = [name for name, kind in fields.dtypes if name in table.times and kind == "string"]
+    return fields.withColumns({name: restate_time(name, time_format) for name in written})
 
 
 def typed_field(name: str, kind: str) -> Column:

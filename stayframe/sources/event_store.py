@@ -19,11 +19,12 @@ from stayframe.sources.csv_files import read_fields, restate_times, spread_large
 from stayframe.sources.extracts import CsvExtracts
 from stayframe.sources.schemas import EVENT_SOURCES, EventSource, TableSpec
 
-# What an event is stored with besides its link, item, time and value, as far as its extract has it.
-_DETAILS = {"subject_id": "bigint", "hadm_id": "bigint", "storetime": "timestamp_ntz", "valueuom": "string"}
+# Each row is stored as the CSV reader types it, in `delivered`, beside the four values that make it an event.
+_EVENT_SCHEMA = "source string, link_id bigint, itemid bigint, charttime timestamp_ntz, value double"
 
-_STORED_SCHEMA = f"""source string, link_id bigint, itemid bigint, charttime timestamp_ntz, value double,
-    {", ".join(map(" ".join, _DETAILS.items()))}, reason string, raw_fields map<string, string>, part string"""
+
+def _stored_schema(source: EventSource) -> str:
+    return f"{_EVENT_SCHEMA}, delivered struct<{source.table.ddl}>, reason string, raw_fields map<string, string>"
 
 
 class EventStore:
@@ -44,11 +45,15 @@ class EventStore:
 
     def events(self, sources: Sequence[EventSource] = EVENT_SOURCES) -> DataFrame:
         """The rows with a usable id, item, time and number."""
-        return self._read(sources, "events").drop("reason", "raw_fields", "part")
+        return self._read(sources, "events", ["source", "link_id", "itemid", "charttime", "value"])
 
     def quarantine(self, sources: Sequence[EventSource] = EVENT_SOURCES) -> DataFrame:
         """The other rows, with the first `reason` that applies and all their fields as they were written."""
-        return self._read(sources, "quarantine").select("source", "reason", "raw_fields")
+        return self._read(sources, "quarantine", ["source", "reason", "raw_fields"])
+
+    def delivered(self, source: EventSource) -> DataFrame:
+        """All of a source's rows, the quarantined ones too, in the declared columns of its table."""
+        return self._stored(source).select("delivered.*")
 
     def monthly_totals(self) -> DataFrame:
         """Rows, distinct links and the sum of values per source and month, to reconcile with the sender.
@@ -69,7 +74,7 @@ class EventStore:
 
     def _load(self, extracts: CsvExtracts, source: EventSource) -> None:
         path = extracts.path(source.table)
-        identity = (path, *Location(self.spark, path).footprint(), extracts.time_format)
+        identity = (path, *Location(self.spark, path).footprint(), extracts.time_format, _stored_schema(source))
         log, label = self._log(source), hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
         if [commit.label for commit in log.live()] == [label]:
             return
@@ -77,18 +82,18 @@ class EventStore:
         rows = _sort_out(restate_times(fields, source.table, extracts.time_format), source)
         log.append(label, lambda commit: rows.write.partitionBy("part").parquet(commit.path), base=NOTHING)
 
-    def _read(self, sources: Sequence[EventSource], part: str) -> DataFrame:
-        def stored(source: EventSource) -> DataFrame:
-            commits = self._log(source).live()
-            if not commits:
-                raise FileNotFoundError(f"No {source.name} events have been loaded into {self.root}")
-            return self.spark.read.schema(_STORED_SCHEMA).parquet(commits[0].path)
+    def _stored(self, source: EventSource) -> DataFrame:
+        commits = self._log(source).live()
+        if not commits:
+            raise FileNotFoundError(f"No {source.name} events have been loaded into {self.root}")
+        return self.spark.read.schema(f"{_stored_schema(source)}, part string").parquet(commits[0].path)
 
-        return union_all(map(stored, sources)).where(f"part = {literal(part)}")
+    def _read(self, sources: Sequence[EventSource], part: str, columns: Sequence[str]) -> DataFrame:
+        return union_all(self._stored(source).where(f"part = {literal(part)}").select(*columns) for source in sources)
 
 
 class StagedExtracts(CsvExtracts):
-    """A CSV delivery whose events come from an `EventStore`, and so without their rejected rows."""
+    """A CSV delivery whose events come from an `EventStore`. Jobs see the same rows as in the CSV files."""
 
     def __init__(self, extracts: CsvExtracts, store: EventStore, sources: Sequence[EventSource]) -> None:
         super().__init__(extracts.spark, extracts.root, extracts.time_format)
@@ -99,8 +104,8 @@ class StagedExtracts(CsvExtracts):
         source = self._sources.get(table)
         if source is None:
             return super().raw(table)
-        events = self._store.events([source]).drop("source", source.link)
-        return events.withColumnsRenamed({"link_id": source.link, "value": source.number})
+        header = self.as_delivered(table).columns
+        return self._store.delivered(source).select(*[name for name in table.types if name in header])
 
 
 def _sort_out(fields: DataFrame, source: EventSource) -> DataFrame:
@@ -111,16 +116,16 @@ def _sort_out(fields: DataFrame, source: EventSource) -> DataFrame:
         _time=parse_event_time("charttime"),
         _value=parse_number(source.number),
     )
-    details = [
+    delivered = [
         (typed_field(name, kind) if name in fields.columns else F.lit(None).cast(kind)).alias(name)
-        for name, kind in _DETAILS.items()
+        for name, kind in source.table.types.items()
     ]
     reason = """CASE WHEN _link IS NULL THEN 'no_link' WHEN _item IS NULL THEN 'no_item'
                      WHEN _time IS NULL THEN 'bad_time' WHEN _value IS NULL THEN 'bad_value' END"""
     raw_fields = ", ".join(f"{literal(name)}, {quoted(name)}" for name in fields.columns)
     return fields.select("*", typed).withColumn("_value", finite("_value")).select(
         *named(source=literal(source.name), link_id="_link", itemid="_item", charttime="_time", value="_value"),
-        *details,
+        F.struct(*delivered).alias("delivered"),
         *named(
             reason=reason,
             raw_fields=f"if({reason} IS NULL, NULL, map({raw_fields}))",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stayframe.files import Location
 from stayframe.functions.text import nullify_missing
 from stayframe.session import concurrently
-from stayframe.sources.csv_files import extract_candidates, first_existing, read_fields, read_table
+from stayframe.sources.csv_files import extract_candidates, first_existing, read_fields, read_table, restate_times
 from stayframe.sources.positions import with_line_numbers
 from stayframe.sources.schemas import FEATURE_RULES, TableSpec, require_columns
 
@@ -21,11 +21,13 @@ class Extracts(ABC):
     """The source tables under one root. Subclass it to read them from somewhere else.
 
     Opening a table reads only its header or footer, and fails if it or a required column is missing.
+    `time_format` is a Spark datetime pattern, for deliveries whose times aren't written yyyy-MM-dd HH:mm:ss.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, time_format: str | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.time_format = time_format
 
     @abstractmethod
     def as_delivered(self, table: TableSpec) -> DataFrame:
@@ -66,6 +68,7 @@ class ParquetExtracts(Extracts):
         rows = self.as_delivered(table)
         require_columns(self._path(table), rows.columns, table.required)
         rows = with_line_numbers(rows, table, F.expr("_metadata.row_index"))
+        rows = restate_times(rows, table, self.time_format)
         found = dict(rows.dtypes)
         casts = {name: F.col(name).cast(kind) for name, kind in table.types.items() if found.get(name, kind) != kind}
         return rows.withColumns(casts) if casts else rows
@@ -75,14 +78,7 @@ class ParquetExtracts(Extracts):
 
 
 class CsvExtracts(Extracts):
-    """`hosp/<table>.csv[.gz]` and `icu/<table>.csv[.gz]`, with an optional `feature_rules.csv` above them.
-
-    `time_format` is a Spark datetime pattern, for deliveries whose times aren't yyyy-MM-dd HH:mm:ss.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, time_format: str | None = None) -> None:
-        super().__init__(spark, root)
-        self.time_format = time_format
+    """`hosp/<table>.csv[.gz]` and `icu/<table>.csv[.gz]`, with an optional `feature_rules.csv` above them."""
 
     def path(self, table: TableSpec) -> str:
         return first_existing(self.spark, extract_candidates(self.root, table))
@@ -105,9 +101,9 @@ class CsvExtracts(Extracts):
         return read_fields(self.spark, path, FEATURE_RULES.required) if Location(self.spark, path).exists() else None
 
 
-def open_extracts(spark: SparkSession, root: str | Extracts) -> Extracts:
+def open_extracts(spark: SparkSession, root: str | Extracts, time_format: str | None = None) -> Extracts:
     """The delivery under `root`: Parquet tables if it holds any, else CSV extracts."""
     if isinstance(root, Extracts):
         return root
     layout = ParquetExtracts if Location(spark, f"{root}/*.parquet").matching_names() else CsvExtracts
-    return layout(spark, root)
+    return layout(spark, root, time_format)

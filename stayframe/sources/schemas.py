@@ -8,6 +8,9 @@ from dataclasses import dataclass
 # A row's position in its source file. Among repeats, "first" means the lowest.
 LINE_NO = "line_no"
 
+# Where a stay comes from, if the extracts of several sites are pooled.
+SITE = "site"
+
 
 class MissingColumnError(ValueError):
     """A delivered table lacks a required column."""
@@ -27,6 +30,7 @@ class TableSpec:
     folder: str
     ddl: str
     optional: tuple[str, ...] = ()
+    keeps_extras: bool = False
 
     @property
     def types(self) -> dict[str, str]:
@@ -64,6 +68,7 @@ STAYS = TableSpec(
     """line_no bigint, subject_id bigint, hadm_id bigint, stay_id bigint, first_careunit string,
        last_careunit string, intime timestamp_ntz, outtime timestamp_ntz, los double""",
     optional=(LINE_NO, "first_careunit", "last_careunit"),
+    keeps_extras=True,
 )
 DIAGNOSES = TableSpec(
     "diagnoses_icd", "hosp", "subject_id bigint, hadm_id bigint, seq_num int, icd_code string, icd_version string"

@@ -2,20 +2,24 @@
 
     <root>/preprocessing/<version>/dataset/   header CSV
     <root>/filtered/<version>/dataset/        the same table
-    <root>/filtered/<version>/summary/        one JSON record
+    <root>/filtered/<version>/summary.json    one JSON object
 """
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayframe.sources.csv_files import read_fields, write_csv
+from stayframe.files import Location
+from stayframe.sources.csv_files import read_verbatim, write_csv
 
 PREPROCESSING = "preprocessing"
 FILTERED = "filtered"
+DATASET_FOLDER = "dataset"
+SUMMARY_FILE = "summary.json"
 
 SUMMARY_SCHEMA = """preprocessing_version string, filtered_version string, sepsis_patients bigint,
     sepsis_stays bigint, retained_rows bigint, retained_columns bigint,
@@ -41,15 +45,23 @@ class VersionFolder:
     def path(self) -> str:
         return f"{self.root}/{self.stage}/{self.version}"
 
+    @property
+    def summary_path(self) -> str:
+        return f"{self.path}/{SUMMARY_FILE}"
+
     def write_dataset(self, table: DataFrame) -> None:
-        write_csv(table, f"{self.path}/dataset", replace=True)
+        write_csv(table, f"{self.path}/{DATASET_FOLDER}", replace=True)
 
     def read_dataset(self, spark: SparkSession) -> DataFrame:
         """The written table as text. The category "null" is read as a word, not as a gap."""
-        return read_fields(spark, f"{self.path}/dataset")
+        return read_verbatim(spark, f"{self.path}/{DATASET_FOLDER}")
 
     def write_summary(self, summary: DataFrame) -> None:
-        summary.write.mode("overwrite").json(f"{self.path}/summary")
+        Location(summary.sparkSession, self.summary_path).write_text(json.dumps(summary.first().asDict(), indent=2))
 
     def read_summary(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(SUMMARY_SCHEMA).json(f"{self.path}/summary")
+        return read_summary(spark, self.summary_path)
+
+
+def read_summary(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SUMMARY_SCHEMA).json(path, multiLine=True, mode="FAILFAST")

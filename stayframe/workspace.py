@@ -27,6 +27,9 @@ logger = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_LOOKUP_ROWS = 100_000
+MAX_LOOKUP_BYTES = 32 * 2**20
+
+_SCOPE_PROPERTY = "spark.stayframe.scratchScope"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,12 +54,29 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder, which is removed when the application ends."""
-    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    """A new, empty folder in the shared folder, which is removed when the application or the `scratch_scope` ends."""
+    path = _scratch_path(spark)
     Location(spark, path).create_temporary_folder()
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch tables that this thread, and the jobs that it ran `concurrently`, made inside."""
+    context, path = spark.sparkContext, _scratch_path(spark)
+    outer, remove = context.getLocalProperty(_SCOPE_PROPERTY), Location(spark, path).create_temporary_folder()
+    context.setLocalProperty(_SCOPE_PROPERTY, path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        remove()
+
+
+def _scratch_path(spark: SparkSession) -> str:
+    return f"{spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+
+
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Write `frame` as Parquet to `path`, which must not exist yet, and return the stored table."""
     frame.write.parquet(path)
@@ -64,7 +84,7 @@ def store(frame: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once, into a scratch table that lasts as long as the application."""
+    """Compute `frame` once, into a table in a `scratch_folder`."""
     return store(frame, f"{scratch_folder(frame.sparkSession)}/table")
 
 
@@ -84,6 +104,9 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` in the executors for a few actions. If an executor is lost, its share is computed again."""
+    if frame.is_cached:
+        yield frame
+        return
     try:
         yield frame.persist()
     finally:
@@ -101,15 +124,15 @@ def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     return size_bytes <= int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def lookup_table(frame: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
+def lookup_table(frame: DataFrame, max_rows: int = MAX_LOOKUP_ROWS, max_bytes: int = MAX_LOOKUP_BYTES) -> DataFrame:
     """Compute a dictionary-sized table once, for joins against events.
 
-    Up to `max_rows` it is broadcast. A larger one is stored whole and joined like any other table.
+    It is measured while it is stored. Within both limits it is broadcast, and beyond them it is joined
+    like any other table.
     """
-    head = frame.limit(max_rows + 1).collect()
-    if len(head) > max_rows:
-        return materialize(frame)
-    return F.broadcast(small_table(frame.sparkSession, head, frame.schema))
+    sizes = F.expr("count(*) AS rows"), F.expr("coalesce(sum(octet_length(string(struct(*)))), 0) AS bytes")
+    stored, size = materialize_measured(frame, *sizes)
+    return F.broadcast(stored) if size["rows"] <= max_rows and size["bytes"] <= max_bytes else stored
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:

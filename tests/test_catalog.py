@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from stayframe import CodeRule, Study
-from stayframe.operators.catalog import build_catalog, rules_table
+import pytest
+
+from stayframe import CodeRule, Settings, Study
+from stayframe.jobs import JOBS
+from stayframe.operators.catalog import Catalog, CatalogConflictError, build_catalog, rules_table
 from stayframe.plans.sepsis import FEATURE_RULES
+from stayframe.session import concurrently
+from stayframe.sources.versions import VersionFolder
 from stayframe.workspace import small_table
 from tests.support import assert_same_rows
 
@@ -88,6 +93,31 @@ def test_features_may_have_any_name_but_that_of_a_static_column(spark, awkward_s
     assert {row.gender for row in study.dataset.collect()} <= {"F", "M", "f", "null"}
 
 
+def test_features_may_be_named_like_working_columns_or_differ_only_in_case(spark, awkward_study, tmp_path):
+    names = ["Gender", "Heart_Rate", "_fitted", "died", "distance", "fitted", "heart_rate", "intime", "outcome", "risk"]
+    patterns = [["^map$"], ["^hr$"], ["^abp$"], ["^heart rate$"]] * 3
+
+    def results(own_names, folder):
+        rules = rules_table(spark, {"chart": dict(zip(own_names, patterns, strict=False))})
+        study = Study(awkward_study.extracts, Settings(missing_threshold=1), rules)
+        written = JOBS["sepsis_dataset"](spark, study, output_root=str(folder))
+        jobs = ["impute_later_stays", "mortality_model", "stay_length_model", "cohort_characteristics", "sepsis_phenotypes"]
+        return concurrently(spark, written.collect, *[lambda job=job: JOBS[job](spark, study).collect() for job in jobs])
+
+    plain = {f"z{place}": name for place, name in enumerate(names)}
+    found, wanted = concurrently(spark, lambda: results(names, tmp_path), lambda: results(plain, tmp_path / "plain"))
+    for found_rows, wanted_rows in zip(found, wanted, strict=True):
+        assert_same_rows(found_rows, [[plain.get(cell, cell) for cell in row] for row in wanted_rows])
+    assert VersionFolder(str(tmp_path), "filtered", "v1").read_dataset(spark).columns[-len(names) :] == names
+
+
+def test_every_conflict_is_named(spark):
+    rules = rules_table(spark, {"lab": {"one": ["x"], "other": ["x"]}})
+    with pytest.raises(CatalogConflictError) as failure:
+        Catalog(build_catalog({"lab": dictionary(spark, ["x"] * 60)}, rules)).report_conflicts(strict=True)
+    assert all(f"lab item {item} (one, other)" in str(failure.value) for item in range(60))
+
+
 def test_a_code_rule_skips_separators_and_may_be_empty(spark):
     codes = small_table(spark, [(" a-4.1",), ("A4",), ("XA41",), ("é A41",)], "code string")
     tests = codes.select(CodeRule(prefixes=("A41",)).matches_code("code"), CodeRule().matches_code("code"))

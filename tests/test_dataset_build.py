@@ -28,8 +28,7 @@ def read_dataset(folder: Path) -> dict[str, list[str]]:
 
 
 def read_summary(folder: Path) -> dict:
-    (path,) = (folder / "summary").glob("*.json")
-    return json.loads(path.read_text())
+    return json.loads((folder / "summary.json").read_text())
 
 
 @pytest.fixture
@@ -155,6 +154,22 @@ def test_the_command_line_builds_from_configuration_files(spark, tmp_path, capsy
     assert (summary["sepsis_stays"], summary["missing_threshold"], summary["retained_columns"]) == (3, 0.0, 3)
 
 
+def test_running_a_job_honours_the_configuration_and_the_output_root(spark, tmp_path):
+    for stage, content in {"preprocessing": "{}", "filtered": "criteria: {missing_rate_threshold: 0.10}"}.items():
+        (tmp_path / stage).mkdir()
+        (tmp_path / stage / "v7.yaml").write_text(content)
+    options = ["--data-root", write_extracts(tmp_path / "in"), "--config-root", str(tmp_path)]
+    options += ["--preprocessing-version", "v7", "--filtered-version", "v7", "--output-root"]
+    assert cli.main(["build", *options, str(tmp_path / "built")]) == 0
+    assert cli.main(["run", "run_summary", "mortality_model", *options, str(tmp_path / "run")]) == 0
+
+    built = read_summary(tmp_path / "built/filtered/v7")
+    assert (built["filtered_version"], built["missing_threshold"]) == ("v7", 0.1)
+    assert spark.read.parquet(str(tmp_path / "run/run_summary")).first().asDict() == built
+    assert read_summary(tmp_path / "run/filtered/v7") == built
+    assert (tmp_path / "run/stored/mortality_model/model").is_dir()
+
+
 def test_the_command_line_reports_a_missing_extract_in_one_line(spark, tmp_path, capsys):
     assert cli.main(["build", "--data-root", str(tmp_path), "--output-root", str(tmp_path)]) == 1
     assert capsys.readouterr().err.startswith("stayframe: No extract at ")

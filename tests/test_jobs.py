@@ -34,6 +34,8 @@ UNSTATED = [
 # The jobs whose plans change when nothing can be broadcast and a group is too large for one task.
 SIZE_DEPENDENT = [
     "sepsis_dataset",
+    "signup_window_features",
+    "daily_urine_totals",
     "window_feature_stats",
     "cleaned_features",
     "baseline_labs",

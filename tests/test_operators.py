@@ -88,17 +88,18 @@ def test_rows_and_windows(spark, hours):
     def holds(anchor, point):
         return None not in anchor + point and anchor[0] == point[0] and anchor[1] <= point[1] <= anchor[1] + length
 
-    for salts in (1, 3):
-        pairs = window_join(events, anchored_windows(anchors, "start", length), ["key"], "time", salts)
+    # The larger bound is beyond the broadcast threshold.
+    for window_days in (100, 1_000_000):
+        pairs = window_join(events, anchored_windows(anchors, "start", length), ["key"], "time", window_days)
         assert_same_rows(pairs.select("number", "x"), [(a[2], p[2]) for a in starts for p in points if holds(a, p)])
 
     covered = mark_covered(events, anchors, ["key"], "time", "start", length)
     assert_same_rows(covered, [(*point, any(holds(anchor, point) for anchor in starts)) for point in points])
 
-    measures = {"lowest": {"low": F.col("x")}, "highest": {"high": F.col("x")}}
+    measures = {"lowest": {"low": F.col("x")}, "highest": {"high": F.col("x")}, "totals": {"sum": F.col("x")}}
     extremes = window_extremes(anchors, events, ["key"], start="start", length=length, time="time", **measures)
     inside = {anchor: [point[2] for point in points if holds(anchor, point)] for anchor in starts}
-    assert_same_rows(extremes, [(*a, min(xs, default=None), max(xs, default=None)) for a, xs in inside.items()])
+    assert_same_rows(extremes, [(*a, *(of(xs) if xs else None for of in (min, max, sum))) for a, xs in inside.items()])
 
 
 def test_frequent_sets_stop_at_their_size_limit(spark):

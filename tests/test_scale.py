@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from stayframe import Study
+from stayframe.files import Location
 from stayframe.functions.temporal import DAY
 from stayframe.operators.cohort import Eligibility, select_cohort
+from stayframe.operators.features import StoredStays, means_of_sums
 from stayframe.operators.rows import join_many_to_one
 from stayframe.operators.windows import anchored_windows, window_join
 from stayframe.plans.cohort import sepsis_cohort
 from stayframe.plans.features import chart_features, typed_events
 from stayframe.plans.quality import source_preview
 from stayframe.session import concurrently
+from stayframe.sources.schemas import CHART, LAB
 from stayframe.workspace import fits_broadcast, lookup_table, materialize, materialize_counted, shared_folder
-from tests.support import physical_plan, session_settings
+from tests.support import assert_same_rows, physical_plan, session_settings
 
 FOUR_COLUMNS = "ReadSchema: struct<stay_id:bigint,charttime:string,itemid:bigint,valuenum:double>"
 
@@ -26,6 +31,18 @@ def operators(frame) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", physical_plan(frame), re.MULTILINE)
 
 
+def rows_shuffled(frame) -> int:
+    """The rows that a collected plan has written to all its shuffles, without adaptive execution."""
+
+    def below(node) -> int:
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        children = node.children()
+        inputs = () if node.nodeName() == "BroadcastExchange" else map(children.apply, range(children.size()))
+        return own + sum(map(below, inputs))
+
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def test_event_scans_read_four_columns_and_push_their_filters_down(spark, sample_study):
     plan = physical_plan(chart_features(spark, sample_study))
     assert FOUR_COLUMNS in plan
@@ -39,8 +56,44 @@ def test_events_are_not_shuffled_while_the_cohort_is_small(spark, sample_study):
 def test_a_large_cohort_is_not_broadcast(spark, sample_study, as_if_large):
     features = chart_features(spark, sample_study)
     assert FOUR_COLUMNS in physical_plan(features)
-    steps = operators(features)
-    assert (steps.count("BroadcastExchange"), steps.count("SortMergeJoin")) == (1, 1)
+    assert operators(features).count("SortMergeJoin") == 1
+    assert not re.search(r"\) BroadcastExchange\nInput .*(stay_id|window_start)", physical_plan(features))
+
+
+@pytest.mark.parametrize("stays", [600_000, 2_000_000])
+def test_a_large_cohort_s_events_are_filtered_and_salted_before_the_shuffle(spark, stays):
+    entry = "TIMESTAMP_NTZ '2150-01-01 06:00:00'"
+    cohort = StoredStays.of(spark.range(stays).selectExpr("id AS stay_id", f"{entry} AS intime", f"{entry} AS outtime"))
+    # Of every nine events, one is of the hot stay, two are of others, three are of no stay, and three are too late.
+    events = spark.range(0, 90_000, numPartitions=8).selectExpr(
+        "CASE WHEN id % 9 = 0 THEN 0 WHEN id % 9 BETWEEN 3 AND 5 THEN -id ELSE id END AS stay_id",
+        f"string({entry} + make_dt_interval(if(id % 9 > 5, 5, 0), 0, 0, id % 3600)) AS charttime",
+        "1L AS itemid",
+        "1D AS valuenum",
+    )
+    within = cohort.events_within(events, CHART, DAY).selectExpr("spark_partition_id() AS task")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        shares = Counter(task for (task,) in within.collect())
+    assert shares.total() == 30_000 and max(shares.values()) < 10_000
+    assert rows_shuffled(within) - 2 * stays < 31_000
+    assert "_salt" in physical_plan(within)
+
+
+def test_overlapping_stays_get_exact_means_without_pairs(spark):
+    start = "TIMESTAMP_NTZ '2150-01-01 00:00:00'"
+    entry = f"{start} + make_dt_interval(0, 0, int(id))"
+    cohort = StoredStays.of(spark.range(1000).selectExpr("id AS stay_id", "1L AS hadm_id", f"{entry} AS intime", "intime AS outtime"))
+    results = spark.range(20_000).selectExpr(
+        "1L AS hadm_id",
+        f"string({start} + make_dt_interval(0, 0, 0, 6 * id)) AS charttime",
+        "7L AS itemid",
+        "if(id = 0, 1e18, double(id)) AS valuenum",
+    )
+    sums = cohort.sums_within(results, LAB, DAY, "itemid")
+    assert sums.count() == 1000
+    held = {stay: range(10 * stay, min(10 * stay + 14_401, 20_000)) for stay in range(1000)}
+    wanted = [(stay, len(own), (sum(own) + 1e18 * (stay == 0)) / len(own)) for stay, own in held.items()]
+    assert_same_rows(means_of_sums(sums, ["stay_id"]), wanted)
 
 
 @pytest.mark.parametrize("job", [typed_events, source_preview])
@@ -89,10 +142,10 @@ def test_a_stay_with_a_third_of_the_events_in_one_hour_is_split(spark, as_if_lar
     )
     stays = materialize(spark.range(1000).selectExpr("id AS stay", f"{start} AS intime"))
     windows = anchored_windows(stays, "intime", DAY)
-    with session_settings(spark, SPLIT_SMALL_SKEW):
-        counts = window_join(events, windows, ["stay"], "time").groupBy("stay").count()
-        assert sum(row[1] for row in counts.collect()) == 90_000
-    assert "skew=true" in physical_plan(counts)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}):
+        tasks = window_join(events, windows, ["stay"], "time", 2000).selectExpr("spark_partition_id() AS task")
+        shares = [row[1] for row in tasks.groupBy("task").count().collect()]
+    assert sum(shares) == 90_000 and max(shares) <= 4 * 90_000 / 64
 
 
 def test_salting_spreads_identical_events_without_adaptive_execution(spark, as_if_large):
@@ -101,7 +154,7 @@ def test_salting_spreads_identical_events_without_adaptive_execution(spark, as_i
     windows = anchored_windows(materialize(spark.sql(f"SELECT 1 AS stay, {noon} AS intime")), "intime", DAY)
     layout = {"spark.sql.shuffle.partitions": "64", "spark.sql.files.minPartitionNum": "8"}
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false", **layout}):
-        tasks = window_join(events, windows, ["stay"], "time", salts=8).selectExpr("spark_partition_id() AS task")
+        tasks = window_join(events, windows, ["stay"], "time", 2).selectExpr("spark_partition_id() AS task")
         shares = [row[1] for row in tasks.groupBy("task").count().collect()]
     assert sum(shares) == 8000 and max(shares) <= 2000
 
@@ -111,6 +164,8 @@ def test_a_lookup_table_over_its_limit_is_kept_whole_and_not_broadcast(spark, as
     assert fits.count() == too_large.count() == 10
     assert "BroadcastExchange" in operators(spark.range(5).join(fits, "id"))
     assert "BroadcastExchange" not in operators(spark.range(5).join(too_large, "id"))
+    too_wide = lookup_table(spark.range(10).selectExpr("id", "repeat('x', 200) AS text"), max_bytes=2000)
+    assert "BroadcastExchange" not in operators(spark.range(5).join(too_wide, "id"))
 
 
 @pytest.mark.parametrize(
@@ -127,6 +182,15 @@ def test_scratch_tables_are_files_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_study_releases_only_the_scratch_tables_of_its_block(spark, awkward_study):
+    study, earlier = Study(awkward_study.extracts), materialize(spark.range(3))
+    with study.releasing():
+        study.prepare()
+        stays, files = study.timed_stays.count, study.timed_stays.frame.inputFiles()
+    assert files and not any(Location(spark, path).exists() for path in files)
+    assert (earlier.count(), study.timed_stays.frame.count()) == (3, stays)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
