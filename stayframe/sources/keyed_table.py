@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,9 @@ from stayframe.workspace import cached, small_table, store
 
 COMPACT_AFTER = 32
 
+# Enough for a feed of one hospital. A batch reads about one bucket per stay that it touches.
+STAY_BUCKETS = 16
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -42,7 +45,8 @@ class KeyedTable:
     A batch writes only the rows that it adds and those that it removes; an update is both. Reading
     is an anti join of the two. Beyond `compact_after` commits, the newest are merged and sorted by
     the first key. Lookups read only the range of that key which their batch touches, so it should be
-    one in which a batch's rows lie close together, such as a time.
+    one in which a batch's rows lie close together, such as a time. If they don't, give the table `buckets`:
+    it then has a folder per hash bucket of the first key, and lookups read only the buckets touched.
 
     Each batch has a label, and a label that has been applied is ignored from then on.
     """
@@ -54,12 +58,15 @@ class KeyedTable:
         schema: str | StructType,
         keys: Sequence[str],
         compact_after: int = COMPACT_AFTER,
+        buckets: int | None = None,
     ) -> None:
         self.spark = spark
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.keys = list(keys)
         self.log = CommitLog(spark, root)
         self._compact_after = compact_after
+        self._bucket = f"pmod(xxhash64({quoted(self.keys[0])}), {buckets})" if buckets else None
+        self._bucket_column = f"bucket_of_{buckets}"
 
     def has_applied(self, label: str) -> bool:
         return self.log.find(label) is not None
@@ -71,7 +78,11 @@ class KeyedTable:
     def read_matching(self, batch: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The present rows that agree with a row of `batch` in the leading keys `on`, by default in all."""
         on = list(on or self.keys)
-        return self.read(Span.of(batch, on[0]).holds(on[0])).join(batch, on, "left_semi")
+        if self._bucket is None:
+            return self.read(Span.of(batch, on[0]).holds(on[0])).join(batch, on, "left_semi")
+        first_keys = batch.to(StructType([self.schema[on[0]]]))
+        touched = {bucket for (bucket,) in first_keys.selectExpr(self._bucket).distinct().collect()}
+        return self._resolve(self.log.live(), buckets=touched).join(batch, on, "left_semi")
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Insert rows whose keys are known to be new."""
@@ -122,14 +133,17 @@ class KeyedTable:
             if commit.base != NOTHING:
                 parts["removed"] = self._read_part(merged, "removed").dropDuplicates(self.keys)
             for part, rows in parts.items():
-                self._write_part(commit, part, rows.repartitionByRange(*self.keys).sortWithinPartitions(self.keys[0]))
+                in_order = rows.repartitionByRange(*self.keys).sortWithinPartitions(self.keys[0])
+                self._write_part(commit, part, in_order if self._bucket is None else rows)
 
         if len(merged) > 1:
             self.log.append("compaction", write, base=merged[-1].base)
 
-    def _resolve(self, commits: Sequence[Commit], where: Column | None = None) -> DataFrame:
+    def _resolve(
+        self, commits: Sequence[Commit], where: Column | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
         """The rows that `commits` add and that no later one of them removes."""
-        added, removed = (self._read_part(commits, part) for part in ("added", "removed"))
+        added, removed = (self._read_part(commits, part, buckets) for part in ("added", "removed"))
         if where is not None:
             added, removed = added.where(where), removed.where(where)
         same_key = " AND ".join(f"added.{quoted(key)} = removed.{quoted(key)}" for key in self.keys)
@@ -151,9 +165,24 @@ class KeyedTable:
 
     def _write_part(self, commit: Commit, part: str, rows: DataFrame) -> DataFrame:
         numbered = rows.to(self.schema).selectExpr("*", f"{commit.number}L AS _commit")
-        return store(numbered, f"{commit.path}/{part}").drop("_commit")
-
-    def _read_part(self, commits: Sequence[Commit], part: str) -> DataFrame:
+        path = f"{commit.path}/{part}"
+        if self._bucket is None:
+            return store(numbered, path).drop("_commit")
+        bucketed = numbered.withColumn(self._bucket_column, F.expr(self._bucket)).hint("rebalance", self._bucket_column)
+        bucketed.write.partitionBy(self._bucket_column).parquet(path)
+        return self._read_part([commit], part).drop("_commit")
+
+    def _read_part(self, commits: Sequence[Commit], part: str, buckets: Collection[int] | None = None) -> DataFrame:
         schema = StructType([*self.schema, StructField("_commit", LongType())])
         paths = [path for commit in commits if Location(self.spark, path := f"{commit.path}/{part}").exists()]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+        if buckets is not None:
+            paths = [folder for path in paths for folder in self._folders(path, buckets)]
+        if not paths:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _folders(self, path: str, buckets: Collection[int]) -> list[str]:
+        """What to read of a part for these buckets. One that was written with other buckets, or none, is read whole."""
+        present = set(Location(self.spark, f"{path}/{self._bucket_column}=*").matching_names())
+        wanted = present & {f"{self._bucket_column}={bucket}" for bucket in buckets}
+        return [path] if wanted == present else [f"{path}/{name}" for name in sorted(wanted)]

@@ -20,9 +20,9 @@ from stayframe.sources.schemas import CHART, LAB
 from stayframe.streaming.feeds import Feeds, StreamJob
 from stayframe.workspace import cached, lookup_table
 
-# A signal is a high lactate or a low pressure. A pressure has no id of its own and is stored with id 0.
+# A signal is a high lactate or a low pressure. Pressures have the id 0, so an admission has one per time.
 _SIGNAL_SCHEMA = "charttime timestamp_ntz, hadm_id bigint, is_lactate boolean, labevent_id bigint, value double"
-_SIGNAL_KEY = ["charttime", "hadm_id", "is_lactate", "labevent_id", "value"]
+_SIGNAL_KEY = ["charttime", "hadm_id", "is_lactate", "labevent_id"]
 _ALERT_SCHEMA = """labevent_id bigint, hadm_id bigint, lactate_time timestamp_ntz, lactate double,
                    first_low_time timestamp_ntz, lowest_pressure double"""
 
@@ -55,6 +55,10 @@ def find_alerts(lactates: DataFrame, pressures: DataFrame, reach: timedelta) ->
     return met.where("first_low_time IS NOT NULL").drop("earliest")
 
 
+def _lowest_per_key(signals: DataFrame) -> DataFrame:
+    return signals.groupBy(*_SIGNAL_KEY).agg(*named(value="min(value)"))
+
+
 class ShockAlerts(StreamJob):
     """One alert per high lactate that meets a low pressure, whichever arrives first and however late.
 
@@ -77,16 +81,16 @@ class ShockAlerts(StreamJob):
         low = measured.where(F.col("valuenum") < self.rule.low_pressure)
         lactates = usable_events(high, LAB).withColumn("is_lactate", F.lit(True))
         pressures = usable_events(low, CHART, key="hadm_id").selectExpr("*", "false AS is_lactate", "0L AS labevent_id")
-        return lactates.selectExpr(*_SIGNAL_KEY).unionByName(pressures.selectExpr(*_SIGNAL_KEY))
+        return lactates.selectExpr(*_SIGNAL_KEY, "value").unionByName(pressures.selectExpr(*_SIGNAL_KEY, "value"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         if self.alerts.has_applied(label):
             return
         reach = self.rule.reach
-        with cached(batch) as arrived:
+        with cached(_lowest_per_key(batch)) as arrived:
             margins = {"low": shifted("charttime", -2 * reach), "high": shifted("charttime", 2 * reach)}
             span = Span.of(arrived.withColumns(margins), "low", "high")
-            self.signals.insert_new(label, arrived, span)
+            self.signals.merge(label, arrived, _lowest_per_key)
             alerts = self._alerts_near(arrived, self.signals.read(span.holds("charttime")))
             known = self.alerts.read(span.holds("lactate_time"))
             self.alerts.upsert(label, alerts.join(known, alerts.columns, "left_anti"))

@@ -12,7 +12,7 @@ from stayframe.functions.expressions import named
 from stayframe.functions.temporal import period_number, shifted
 from stayframe.operators.events import parse_events
 from stayframe.plans.study import Study
-from stayframe.sources.keyed_table import KeyedTable
+from stayframe.sources.keyed_table import STAY_BUCKETS, KeyedTable
 from stayframe.sources.schemas import CHART
 from stayframe.streaming.feeds import Feeds, StreamJob
 
@@ -47,10 +47,10 @@ class MonitoringSessions(StreamJob):
 
     sources = (CHART,)
 
-    def __init__(self, study: Study, root: str, gap: timedelta = timedelta(hours=4)) -> None:
+    def __init__(self, study: Study, root: str, gap: timedelta = timedelta(hours=4), buckets: int = STAY_BUCKETS) -> None:
         super().__init__(study, root)
         self.gap = gap
-        self.table = KeyedTable(self.spark, f"{root}/table", _SCHEMA, ["stay_id", "session_start"])
+        self.table = KeyedTable(self.spark, f"{root}/table", _SCHEMA, ["stay_id", "session_start"], buckets=buckets)
 
     def select(self, feeds: Feeds) -> DataFrame:
         rows = parse_events(feeds[CHART], CHART).where("link_id IS NOT NULL AND charttime IS NOT NULL")

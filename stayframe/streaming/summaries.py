@@ -14,7 +14,7 @@ from stayframe.operators.events import usable_events
 from stayframe.operators.features import POOLED_MEAN, SERIES_KEY
 from stayframe.operators.rows import keep_first, top_rows, union_all
 from stayframe.plans.study import Study
-from stayframe.sources.keyed_table import KeyedTable
+from stayframe.sources.keyed_table import STAY_BUCKETS, KeyedTable
 from stayframe.sources.schemas import CHART, EVENT_SOURCES
 from stayframe.streaming.feeds import Feeds, StreamJob
 
@@ -28,9 +28,9 @@ class SummaryJob(StreamJob):
     schema: str
     keys: tuple[str, ...]
 
-    def __init__(self, study: Study, root: str) -> None:
+    def __init__(self, study: Study, root: str, buckets: int | None = None) -> None:
         super().__init__(study, root)
-        self.table = KeyedTable(self.spark, f"{root}/table", self.schema, self.keys)
+        self.table = KeyedTable(self.spark, f"{root}/table", self.schema, self.keys, buckets=buckets)
 
     @abstractmethod
     def combine(self, summaries: DataFrame) -> DataFrame:
@@ -107,6 +107,9 @@ class LatestValues(SummaryJob):
     schema = """stay_id bigint, feature_name string,
                 newest array<struct<charttime timestamp_ntz, storetime timestamp_ntz, value double>>"""
 
+    def __init__(self, study: Study, root: str, buckets: int = STAY_BUCKETS) -> None:
+        super().__init__(study, root, buckets)
+
     def select(self, feeds: Feeds) -> DataFrame:
         readings = _bedside_readings(self.study, feeds)
         return readings.selectExpr(*self.keys, "array(struct(charttime, storetime, value)) AS newest")

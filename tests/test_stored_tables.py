@@ -76,6 +76,18 @@ def test_a_lookup_reads_only_the_range_of_its_batch(spark, tmp_path):
     assert_same_rows(matching, [(40,), (43,), (46,), (49,)])
 
 
+def test_a_lookup_of_scattered_keys_reads_only_their_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], buckets=16)
+    table.upsert("all", spark.range(1000))
+    scattered = spark.range(0, 1000, 999).selectExpr("int(id) AS id")
+    matching = table.read_matching(scattered)
+    assert len({path.split("/")[-2] for path in matching.inputFiles()}) <= 2
+    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 16
+    assert_same_rows(matching, [(0,), (999,)])
+    rebucketed = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], buckets=5)
+    assert_same_rows(rebucketed.read_matching(scattered), matching)
+
+
 def test_deliveries_add_up_to_one_run(awkward_study, tmp_path):
     def delivery(number):
         tables = {source: awkward_study.extracts.raw(source.table) for source in EVENT_SOURCES}
@@ -116,7 +128,7 @@ def test_a_cohort_is_the_old_or_the_new_one(spark, tmp_path):
     assert_same_rows(store.table.read(), new)
 
 
-def test_stored_events_are_the_typed_events(spark, awkward_study, tmp_path):
+def test_the_store_types_the_events_and_hands_jobs_every_row(spark, awkward_study, tmp_path):
     for table in EVENT_TABLES:
         path = tmp_path / table.folder / f"{table.name}.csv.gz"
         write_csv(awkward_study.extracts.raw(table), str(path), compression="gzip")
@@ -124,6 +136,8 @@ def test_stored_events_are_the_typed_events(spark, awkward_study, tmp_path):
     staged = Study(store.load(CsvExtracts(spark, str(tmp_path))))
     assert_same_table(staged.typed_events().toArrow(), expected(awkward_study.extracts.root, "typed_events"))
     assert sum(row.row_count for row in store.monthly_totals().collect()) == awkward_study.raw_events().count()
+    for table in EVENT_TABLES:
+        assert_same_table(staged.extracts.raw(table).toArrow(), CsvExtracts(spark, str(tmp_path)).raw(table).toArrow())
 
 
 def test_an_event_load_resumes_and_notices_a_new_extract(spark, tmp_path):

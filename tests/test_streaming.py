@@ -142,4 +142,8 @@ def test_shock_alerts(replay, events, bedside):
             lowest = min(p.charttime for p in met), min(p.value for p in met)
             wanted.add((high.labevent_id, high.hadm_id, high.charttime, high.value, *lowest))
     assert len(wanted) > 5
-    assert_same_rows(replay(streaming.ShockAlerts, stop_at="alerts/commits/.*batch-1").read(), wanted)
+    job = replay(streaming.ShockAlerts, stop_at="alerts/commits/.*batch-1")
+    assert_same_rows(job.read(), wanted)
+    by_second = grouped(((p.hadm_id, p.charttime), p.value) for p in pressures if p.hadm_id is not None)
+    stored = job.signals.read().where("NOT is_lactate").select("hadm_id", "charttime", "value")
+    assert_same_rows(stored, [(*key, min(values)) for key, values in by_second])
