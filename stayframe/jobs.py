@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayframe.plans import (
     cohort,
+    daily,
     dataset,
     diagnoses,
     features,
@@ -25,7 +26,7 @@ from stayframe.plans.study import Data
 
 _MODULES = (
     dataset, cohort, diagnoses, features, series, missingness, rule_review, quality, outcomes, statistics, modelling,
-    steps,
+    daily, steps,
 )
 
 # A job is a function of these modules whose first parameters are `spark` and `data`.

@@ -136,7 +136,7 @@ def sepsis_dataset(
     """
     study = open_study(spark, data)
     if missing_threshold is not None:
-        study = Study(study.extracts, replace(study.settings, missing_threshold=missing_threshold), study.rules)
+        study = study.with_threshold(missing_threshold)
     build = publish(study, output_folder(spark, output_root, "dataset"), preprocessing_version, filtered_version)
     return mixed_cells(as_fields(build.dataset), ID_COLUMNS, study.imputation.columns)
 

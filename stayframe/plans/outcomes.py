@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 from stayframe.functions.expressions import literal, named
 from stayframe.functions.parsing import parse_date
 from stayframe.functions.temporal import DAY, HOUR, TICK, elapsed, shifted
-from stayframe.functions.text import category
+from stayframe.functions.text import MISSING_CATEGORY, category
+from stayframe.models.hazards import fit_hazards
+from stayframe.models.scaling import fit_scaling
 from stayframe.operators.catalog import items_labelled
 from stayframe.operators.events import usable_events
 from stayframe.operators.features import Feature
+from stayframe.operators.occupancy import occupancy
 from stayframe.operators.quantiles import median, ranked_values
 from stayframe.operators.rows import join_null_safe, keep_first, union_all
 from stayframe.operators.timelines import next_other, survival_table
@@ -22,7 +26,7 @@ from stayframe.operators.windows import window_extremes
 from stayframe.plans.study import Data, open_study
 from stayframe.session import concurrently
 from stayframe.sources.schemas import CHART, LAB, LINE_NO
-from stayframe.workspace import lookup_table, materialize, materialize_counted
+from stayframe.workspace import lookup_table, materialize, materialize_counted, materialize_measured, small_table
 
 
 class OrganScale(NamedTuple):
@@ -52,6 +56,9 @@ CREATININE_LOOKBACK = timedelta(hours=48)
 
 CUBE_DIMENSIONS = ("first_careunit", "admission_type", "anchor_year_group")
 
+_HAZARD_SCHEMA = """column_name string, coefficient double, hazard_ratio double, std_error double,
+                    patient_count bigint, death_count bigint"""
+
 
 def _extreme(function: str, feature: Feature) -> str:
     chosen = f"source = {literal(feature.source)} AND feature_name = {literal(feature.name)}"
@@ -149,14 +156,51 @@ def readmissions(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def _followed_patients(cohort: DataFrame) -> DataFrame:
+    """Each patient's first `stay_id`, its unit, and the `death_day` from its entry. Death before entry is left out."""
+    unit = category("first_careunit") if "first_careunit" in cohort.columns else F.lit(MISSING_CATEGORY)
+    patients = keep_first(cohort.where("intime IS NOT NULL"), ["subject_id"], ["intime", "stay_id"]).select(
+        "stay_id", unit.alias("first_careunit"), F.datediff(parse_date("dod"), F.expr("date(intime)")).alias("death_day")
+    )
+    return patients.where("death_day IS NULL OR death_day >= 0")
+
+
 def survival_curve(spark: SparkSession, data: Data, *, days: int = 90) -> DataFrame:
     """Survival by care unit in the days after each patient's first cohort stay."""
-    stays = open_study(spark, data).cohort.where("intime IS NOT NULL")
-    patients = keep_first(stays, ["subject_id"], ["intime", "stay_id"]).select(
-        category("first_careunit").alias("first_careunit"),
-        F.datediff(parse_date("dod"), F.expr("date(intime)")).alias("death_day"),
+    return survival_table(_followed_patients(open_study(spark, data).cohort), "first_careunit", "death_day", days)
+
+
+def survival_hazard_ratios(spark: SparkSession, data: Data, *, days: int = 90) -> DataFrame:
+    """How one standard deviation of age, or of a first-day feature, changes the hazard of death, given all the others.
+
+    The patients are those of `survival_curve`. Predictors that don't vary among them are left out.
+    """
+    study = open_study(spark, data)
+    imputed = study.imputed
+    outcomes = _followed_patients(study.stored_cohort.frame).selectExpr("stay_id", "death_day AS _death_day")
+    died = f"(_death_day <= {days}) IS TRUE"
+    patients, counts = materialize_measured(
+        imputed.join(outcomes, "stay_id"), *named(patients="count(*)", deaths=f"count_if({died})")
     )
-    return survival_table(patients.where("death_day IS NULL OR death_day >= 0"), "first_careunit", "death_day", days)
+    predictors = [name for name in ("anchor_age", *study.kept_features) if name in study.imputation.columns]
+    scaling, rows = fit_scaling(patients, predictors), []
+    if scaling.axes:
+        subjects = patients.select(scaling.vector().alias("vector"), *named(day=f"least(_death_day, {days})", died=died))
+        fit = fit_hazards(materialize(subjects), len(scaling.axes), days)
+        rows = [
+            (axis.feature_name, coefficient, math.exp(coefficient), error, counts["patients"], counts["deaths"])
+            for axis, coefficient, error in zip(scaling.axes, *fit, strict=True)
+        ]
+    return small_table(spark, rows, _HAZARD_SCHEMA)
+
+
+def unit_occupancy(spark: SparkSession, data: Data) -> DataFrame:
+    """How many other ICU stays, in the cohort or not, were in each cohort stay's unit at entry and through its window."""
+    study = open_study(spark, data)
+    stays = keep_first(study.stays.select("stay_id", "first_careunit", "intime", "outtime", LINE_NO), ["stay_id"], [LINE_NO])
+    visits = materialize(study.cohort.select("stay_id", "first_careunit", "intime").toDF("id", "place", "start"))
+    loads = occupancy(visits, stays.drop(LINE_NO).toDF("id", "place", "start", "end"), study.settings.window)
+    return loads.withColumnsRenamed({"id": "stay_id", "place": "first_careunit"})
 
 
 def outcome_cube(spark: SparkSession, data: Data) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from copy import copy
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import cached_property, partial
 
@@ -237,6 +238,13 @@ class Study:
         stays = cohort.frame.selectExpr(*sepsis.ID_COLUMNS, "intime AS _intime", *self.static_columns)
         return build_feature_table(stays, self.static_columns, self.means(), catalogued, SOURCE_NAMES)
 
+    def with_threshold(self, missing_threshold: float) -> Study:
+        """The same study under another missing-rate threshold. The two share one pass over the events."""
+        table, other = self.feature_table, copy(self)
+        other.settings, other.feature_table = replace(self.settings, missing_threshold=missing_threshold), table
+        vars(other).pop("imputation", None)
+        return other
+
     @property
     def kept_features(self) -> list[str]:
         """The observed features that aren't too sparse for the dataset."""

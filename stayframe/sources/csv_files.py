@@ -59,6 +59,8 @@ def read_fields(spark: SparkSession, path: str, required: Collection[str] = ())
 def read_verbatim(spark: SparkSession, path: str) -> DataFrame:
     """Every column as text, named exactly as in the header. `read_fields` renames those that differ only in case."""
     header = spark.read.options(**_READ_OPTIONS | {"header": False}).csv(path).first()
+    if header is None:
+        raise EOFError(f"{path} has no header")
     by_place = ", ".join(f"field_{place} string" for place in range(len(header)))
     return spark.read.options(**_READ_OPTIONS).schema(by_place).csv(path).toDF(*[name or "" for name in header])
 

@@ -55,6 +55,16 @@ class Extracts(ABC):
         return {table.name: frame for table, frame in zip(tables, frames, strict=True)}
 
 
+def read_parquet_table(spark: SparkSession, path: str, table: TableSpec, time_format: str | None = None) -> DataFrame:
+    """All columns of a Parquet file or folder, of which those that `table` declares get their declared types."""
+    rows = spark.read.parquet(path)
+    require_columns(path, rows.columns, table.required)
+    rows = restate_times(with_line_numbers(rows, table, F.expr("_metadata.row_index")), table, time_format)
+    found = dict(rows.dtypes)
+    casts = {name: F.col(name).cast(kind) for name, kind in table.types.items() if found.get(name, kind) != kind}
+    return rows.withColumns(casts) if casts else rows
+
+
 class ParquetExtracts(Extracts):
     """One `<table>.parquet` file or folder per table."""
 
@@ -65,13 +75,7 @@ class ParquetExtracts(Extracts):
         return self.spark.read.parquet(self._path(table))
 
     def raw(self, table: TableSpec) -> DataFrame:
-        rows = self.as_delivered(table)
-        require_columns(self._path(table), rows.columns, table.required)
-        rows = with_line_numbers(rows, table, F.expr("_metadata.row_index"))
-        rows = restate_times(rows, table, self.time_format)
-        found = dict(rows.dtypes)
-        casts = {name: F.col(name).cast(kind) for name, kind in table.types.items() if found.get(name, kind) != kind}
-        return rows.withColumns(casts) if casts else rows
+        return read_parquet_table(self.spark, self._path(table), table, self.time_format)
 
     def feature_rules(self) -> DataFrame | None:
         return self.raw(FEATURE_RULES) if Location(self.spark, self._path(FEATURE_RULES)).exists() else None

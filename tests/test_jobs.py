@@ -29,6 +29,7 @@ UNSTATED = [
     "model_imputation",
     "mortality_model",
     "stay_length_model",
+    "survival_hazard_ratios",
 ]
 
 # The jobs whose plans change when nothing can be broadcast and a group is too large for one task.
@@ -44,6 +45,8 @@ SIZE_DEPENDENT = [
     "stay_time_checks",
     "charting_delay",
     "readmissions",
+    "unit_occupancy",
+    "daily_prediction_dataset",
     "outcome_cube",
     "cohort_characteristics",
     "feature_outcome_screen",

@@ -10,7 +10,7 @@ from stayframe.models import neighbours
 from stayframe.models.linear import OutcomeModel, fit_outcome_model
 from stayframe.models.regression_fill import predict_cells
 from stayframe.models.structure import assign_clusters
-from stayframe.plans import modelling
+from stayframe.plans import modelling, outcomes
 from stayframe.plans.sepsis import HOLDOUT_START
 from stayframe.workspace import small_table
 from tests.deliveries import awkward_tables, write_delivery
@@ -194,3 +194,26 @@ def test_a_model_with_nothing_to_learn_predicts_the_rate(spark, rows, risk):
     schema = "x double, unit string, died int"
     model = fit_outcome_model(small_table(spark, rows, schema), ["x", "unit"], "died", "logit", 0.7)
     assert_same_rows(model.predict(small_table(spark, [(None, "new", None)], schema), "risk").select("risk"), [(risk,)])
+
+
+def test_hazard_ratios_maximise_the_penalised_likelihood(spark, study):
+    found = outcomes.survival_hazard_ratios(spark, study).toPandas().set_index("column_name")
+    cohort = study.cohort.toPandas().dropna(subset="intime").sort_values(["intime", "stay_id"])
+    firsts = cohort.drop_duplicates("subject_id").set_index("stay_id")
+    dates = pd.to_datetime(firsts.dod.where(firsts.dod.str.len() == 10), format="%Y-%m-%d", errors="coerce")
+    days = (dates - firsts.intime.dt.normalize()).dt.days.fillna(np.inf)
+    days = days[days >= 0]
+    table = study.dataset.toPandas().set_index("stay_id").loc[days.index, ["anchor_age", *study.kept_features]]
+    assert set(found.index) == set(table.columns[table.std(ddof=0) >= 1e-6])
+    points = ((table - table.mean()) / table.std(ddof=0))[found.index].to_numpy()
+
+    beta = found.coefficient.to_numpy()
+    slope, information = -beta, np.eye(len(beta))
+    for point, day in zip(points[days <= 90], days[days <= 90], strict=True):
+        at_risk = points[days >= day]
+        weights = np.exp(at_risk @ beta)
+        slope = slope + point - np.average(at_risk, axis=0, weights=weights)
+        information += np.cov(at_risk.T, aweights=weights, ddof=0)
+    assert slope == pytest.approx(0, abs=1e-5)
+    assert found.std_error.to_numpy() == pytest.approx(np.sqrt(np.diag(np.linalg.inv(information))), abs=1e-5)
+    assert {*zip(found.patient_count, found.death_count, strict=True)} == {(len(days), (days <= 90).sum())}
