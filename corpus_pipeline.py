@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.llm import bpe, decontamination, near_duplicates, queries, secret_scan, toxicity
-from stayframe.workspace import materialize, store
+from stayframe.workspace import scratch_folder, scratch_scope, store
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +59,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the folder's `documents`, and return the last one's result.
 
     Each result is written as Parquet and read again by the next stage: to `output`/<stage name>, which
-    must not exist yet, or else to a scratch table in the cluster's shared folder.
+    must not exist yet, or else to a scratch folder in the cluster's shared folder. A stage's working
+    tables are removed as soon as its result is written.
     """
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs, output = queries.read_table(spark, sf_dir, "documents"), output or scratch_folder(spark)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        docs = materialize(result) if output is None else store(result, f"{output}/{name}")
+        with scratch_scope(spark):
+            docs = store(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
