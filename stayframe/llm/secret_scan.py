@@ -24,11 +24,18 @@ from stayframe.llm.key_formats import from_base64, is_signed_token, key_kind
 
 PLAIN_KINDS = ("assign", "access", "hex")
 
-_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "value_start": pa.int32()}))
+
+
+class _Span(NamedTuple):
+    kind: str
+    start: int
+    end: int
+    value_start: int
 
 
 class _Detector(NamedTuple):
-    """Group 1 of `pattern` is a candidate, and `confirm` gives its kind if it is a secret."""
+    """Group 1 of `pattern` is a span. Its last group is the candidate, and `confirm` gives its kind if it is secret."""
 
     pattern: str
     confirm: Callable[[str], str | None]
@@ -58,12 +65,13 @@ def _encoded(candidate: str) -> str | None:
     if kind := key_kind(data):
         return kind
     inside = _scan(data.decode(errors="replace"), _DETECTORS)
-    return "encoded_secret" if any(kind != "hex" for kind, _, _ in inside) else None
+    return "encoded_secret" if any(span.kind != "hex" for span in inside) else None
 
 
 _DETECTORS = (
     _Detector(
-        r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", _at_least(6, "assign")
+        r"""((?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+))""",
+        _at_least(6, "assign"),
     ),
     _Detector(r"(AKIA[A-Z0-9]+)", _at_least(20, "access")),
     _Detector(r"([0-9a-f]{24,})", _at_least(24, "hex")),
@@ -77,19 +85,20 @@ _DETECTORS = (
 def secret_spans(text: Column) -> Column:
     """The secrets in a whole text, as an array of `kind`, `start` and `end` in code points, end exclusive.
 
-    The plain kinds are `assign`, the value of 6 or more characters that is given to a password,
-    secret, token or API key; `access`, a cloud access key id; and `hex`, 24 or more lower-case hex
-    digits. The confirmed kinds are `rsa_key`, `dsa_key`, `ec_key`, `pkcs8_key`, `encrypted_key`,
-    `key_store`, `openssh_key`, `signed_token`, `basic_auth` and `encoded_secret`.
+    The plain kinds are `assign`, which gives a password, secret, token or API key a value of 6 or more
+    characters; `access`, a cloud access key id; and `hex`, 24 or more lower-case hex digits. The
+    confirmed kinds are `rsa_key`, `dsa_key`, `ec_key`, `pkcs8_key`, `encrypted_key`, `key_store`,
+    `openssh_key`, `signed_token`, `basic_auth` and `encoded_secret`. An assignment's span includes its
+    keyword, so each span also has the `value_start` of the secret itself.
 
     Spans of different kinds may overlap. They are sorted by start, and at equal starts the plain
     kinds come first, in the order above. A null or empty text has none.
     """
-    return F.arrow_udf(_spans, "array<struct<kind: string, start: int, end: int>>")(whole_text(text))
+    return F.arrow_udf(_spans, "array<struct<kind: string, start: int, end: int, value_start: int>>")(whole_text(text))
 
 
 def redacted(text: Column, mark: str = "<redacted>") -> Column:
-    """The text with `mark` in place of each secret; overlapping secrets share one mark. Null stays null."""
+    """The text with `mark` in place of each secret's value; overlapping ones share one mark. Null stays null."""
 
     def redact(texts: pa.Array) -> pa.Array:
         found = _scan_batch(texts)
@@ -104,7 +113,7 @@ def _spans(texts: pa.Array) -> pa.Array:
     return pa.array([found.get(row, []) for row in range(len(texts))], _SPANS)
 
 
-def _scan_batch(texts: pa.Array) -> dict[int, list[tuple[str, int, int]]]:
+def _scan_batch(texts: pa.Array) -> dict[int, list[_Span]]:
     """The spans of the rows that have any. Arrow's automaton first picks the rows worth a look for each detector."""
     matching = np.column_stack([pc.match_substring_regex(texts, detector.pattern) for detector in _DETECTORS])
     found = {}
@@ -114,19 +123,19 @@ def _scan_batch(texts: pa.Array) -> dict[int, list[tuple[str, int, int]]]:
     return found
 
 
-def _scan(text: str, detectors: Iterable[_Detector]) -> list[tuple[str, int, int]]:
+def _scan(text: str, detectors: Iterable[_Detector]) -> list[_Span]:
     spans = [
-        (kind, *match.span(1))
+        _Span(kind, *match.span(1), match.start(match.re.groups))
         for detector in detectors
         for match in re.finditer(detector.pattern, text, re.ASCII)
-        if (kind := detector.confirm(match[1]))
+        if (kind := detector.confirm(match[match.re.groups]))
     ]
-    return sorted(spans, key=lambda span: span[1])
+    return sorted(spans, key=lambda span: span.start)
 
 
-def _replace(text: str, spans: list[tuple[str, int, int]], mark: str) -> str:
+def _replace(text: str, spans: list[_Span], mark: str) -> str:
     pieces, done = [], 0
-    for _, start, end in spans:
+    for start, end in sorted((span.value_start, span.end) for span in spans):
         if start >= done:
             pieces += [text[done:start], mark]
         done = max(done, end)

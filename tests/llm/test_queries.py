@@ -35,7 +35,7 @@ def library():
 
 
 def rows_of(folder, table, *columns):
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values(), strict=True))
+    return [tuple(map(row.get, columns)) for row in pq.read_table(f"{folder}/{table}.parquet").to_pylist()]
 
 
 def texts_of(folder):
@@ -48,7 +48,8 @@ def digest(data):
 
 def test_url_verdicts(spark, folder):
     statement = Path(queries.__file__).with_name("url_verdicts.sql").read_text()
-    assert_same_table(queries.url_verdicts(spark, folder).toArrow(), duckdb_over(folder).sql(statement).to_arrow_table())
+    wanted = duckdb_over(folder).sql(statement).to_arrow_table()
+    assert_same_table(queries.url_verdicts(spark, folder).toArrow(), wanted)
 
 
 def test_shard_assignment(spark, folder):
@@ -77,7 +78,7 @@ def test_secret_findings(spark, folder):
 
     def findings(text):
         spans = [
-            (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, pattern, shortest) in enumerate(patterns)
             for match in re.finditer(pattern, text)
             if len(match[1]) >= shortest
@@ -96,8 +97,9 @@ def test_benchmark_overlap(spark, folder):
 
 
 def test_language_predictions(spark, folder):
-    languages, rows = dict(rows_of(folder, "documents", "doc_id", "lang")), queries.language_predictions(spark, folder).collect()
-    assert {row.doc_id for row in rows if row.held_out} == {key for key in languages if zlib.crc32(b"%d" % key) % 3 == 1}
+    languages = dict(rows_of(folder, "documents", "doc_id", "lang"))
+    rows = queries.language_predictions(spark, folder).collect()
+    assert_same_rows([row[:2] for row in rows], [(key, zlib.crc32(b"%d" % key) % 3 == 1) for key in languages])
     right = [row.lang_pred == languages[row.doc_id] for row in rows if row.held_out]
     assert sum(right) >= 0.95 * len(right)
 
@@ -127,7 +129,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, library):
     item = " ".join(prose(chance, 20))
     # The insult and the password are made up.
     texts = [*clean[:40], *ODD_TEXTS, f"{clean[40]} password=made-up-value"]
-    unwanted = [f"{text} dimwit" for text in clean[41:59]] + [clean[0], f"{clean[1]} more", f"{clean[59]} {item.upper()}"]
+    unwanted = [f"{text} dimwit" for text in clean[41:59]]
+    unwanted += [clean[0], f"{clean[1]} more", f"{clean[59]} {item.upper()}"]
     folder = write_corpus(
         spark,
         tmp_path,

@@ -47,18 +47,18 @@ OPENSSH = b"openssh-key-v1\0" + ssh_strings(b"none", b"none", b"") + (1).to_byte
 
 def spans_of(spark, texts):
     rows = documents(spark, enumerate(texts)).select("doc_id", secret_spans(F.col("text"))).collect()
-    return [list(map(tuple, spans)) for _, spans in sorted(rows)]
+    return [[span[:3] for span in spans] for _, spans in sorted(rows)]
 
 
 def test_plain_patterns_and_their_limits(spark):
     cases = {
-        "🙂 PassWord = 'abc/12' x": [("assign", 14, 20)],
-        "token=abcde apikey:abcdef": [("assign", 19, 25)],
+        "🙂 PassWord = 'abc/12' x": [("assign", 2, 20)],
+        "token=abcde apikey:abcdef": [("assign", 12, 25)],
         "token=token: abcdefgh": [],
         "paſſword=abcdefgh": [],
         "AKIA" + "Z" * 15 + " AKIA" + "Z" * 16: [("access", 20, 40)],
         "f" * 23 + " g" + "f" * 24: [("hex", 25, 49)],
-        "secret=" + "0" * 24: [("assign", 7, 31), ("hex", 7, 31)],
+        "secret=" + "0" * 24: [("assign", 0, 31), ("hex", 7, 31)],
     }
     assert spans_of(spark, [*cases, *ODD_TEXTS]) == [*cases.values(), *[[]] * len(ODD_TEXTS)]
 
@@ -83,7 +83,8 @@ def test_structure_decides_what_is_reported(spark):
         (b64(b"an ordinary sentence of no consequence"), None),
     ]
     for (candidate, kind), spans in zip(cases, spans_of(spark, [f"é {text} z" for text, _ in cases]), strict=True):
-        assert [span for span in spans if span[0] not in PLAIN_KINDS] == ([(kind, 2, 2 + len(candidate))] if kind else [])
+        confirmed = [span for span in spans if span[0] not in PLAIN_KINDS]
+        assert confirmed == ([(kind, 2, 2 + len(candidate))] if kind else [])
     assert spans_of(spark, [f"Basic {b64(b'nobody:made-up')}", "Basic information"]) == [[("basic_auth", 6, 26)], []]
 
 
