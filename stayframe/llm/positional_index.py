@@ -29,6 +29,7 @@ from stayframe.llm.batches import nested, ranges, runs, text_runs, unnested
 from stayframe.llm.columns import column, whole_text
 from stayframe.operators.membership import likely_members
 from stayframe.operators.rows import join_many_to_one
+from stayframe.operators.skew import KeyCounts
 from stayframe.workspace import materialize, materialize_measured, store
 
 # Words are runs of anything but these: ASCII controls, blanks and signs.
@@ -107,15 +108,16 @@ class PositionalIndex:
         postings = likely_members(self.postings, wanted, ["term"], measured["terms"] + 1)
 
         # A phrase with a term that the corpus lacks loses that step in the join, and is left out.
-        frequencies = postings.groupBy("term").agg(F.sum("count").alias("frequency"))
+        usage = postings.groupBy("term").agg(F.sum("count").alias("frequency"), F.count("*").alias("count"))
+        terms = KeyCounts.store(usage, ["term"])
         plans = (
-            join_many_to_one(probes, frequencies, ["term"])
+            join_many_to_one(probes, terms.frame, ["term"])
             .groupBy("label", "phrase", "length")
             .agg(F.sort_array(F.collect_list(F.struct("frequency", "offset", "term"))).alias("steps"))
             .where(F.size("steps") == F.col("length"))
             .selectExpr("label", "steps[0].term AS term", "steps.term AS terms", "steps.offset AS offsets")
         )
-        anchored = plans.join(postings.selectExpr("term", "segment AS home"), "term").drop("term")
+        anchored = terms.join(postings.selectExpr("term", "segment AS home"), plans, F.col("home")).drop("term")
 
         def search_segment(own_plans: pa.Table, own_postings: pa.Table) -> pa.Table:
             return _search_segment(own_plans, own_postings, slop)
