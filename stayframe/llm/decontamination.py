@@ -51,7 +51,11 @@ def measure_overlap(index: PositionalIndex, windows: DataFrame, *, slop: int = 0
         .selectExpr("segment", "ordinal", f"{_COVERED_WORDS} AS n_hit", "sort_array(items) AS items")
     )
     return index.documents.join(hits, ["segment", "ordinal"], "left").selectExpr(
-        "id", "n_words", "coalesce(n_hit, 0) AS n_hit", "coalesce(items, array()) AS items", "n_hit IS NOT NULL AS contaminated"
+        "id",
+        "n_words",
+        "coalesce(n_hit, 0) AS n_hit",
+        "coalesce(items, array()) AS items",
+        "n_hit IS NOT NULL AS contaminated",
     )
 
 

@@ -93,7 +93,7 @@ def train_language_model(
     and repeated rows count each time. Without examples the model knows no language. More than
     `max_cells` of languages times buckets is an error, which bounds what is collected and broadcast.
     """
-    labelled = examples.select(whole_text(column(text_col)).alias("text"), column(label_col).cast("string").alias("label"))
+    labelled = examples.select(whole_text(column(text_col)), column(label_col).cast("string")).toDF("text", "label")
     labelled = labelled.where(F.col("label").isNotNull())
     most = max_cells // grams.buckets
     sizes = dict(labelled.groupBy("label").count().orderBy("label").limit(most + 1).collect())

@@ -62,7 +62,7 @@ def near_duplicate_groups(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    texts = docs.select(column(id_col).cast("long").alias("node"), whole_text(column(text_col)).cast("binary").alias("text"))
+    texts = docs.select(column(id_col).cast("long"), whole_text(column(text_col)).cast("binary")).toDF("node", "text")
     sketches = materialize(
         texts.mapInArrow(partial(_sketch, hasher), "id long, size long, digest binary, buckets array<long>")
     )
@@ -150,7 +150,9 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, hasher: MinHasher, threshold
     # The smallest set is the centre: where a bucket stems from a shared passage, it is the nearest to all others.
     centre = "min_by(node, shiftleft(size, 32) + (xxhash64(node) >>> 32))"
     buckets = KeyCounts.store(
-        members.groupBy("bucket").agg(*named(centre=centre, centre_size="min(size)", count="count(*)")).where("count > 1"),
+        members.groupBy("bucket")
+        .agg(*named(centre=centre, centre_size="min(size)", count="count(*)"))
+        .where("count > 1"),
         ["bucket"],
     )
     shared = likely_members(members, buckets.frame, ["bucket"], buckets.total // 2)
@@ -189,7 +191,10 @@ def _prefix_buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         sets.selectExpr(slices, "component", "node", "bigint(size(shingles)) AS size", "shingles")
         .selectExpr("* EXCEPT (shingles)", "explode(shingles) AS bucket")
         .groupBy("bucket", "slice")
-        .agg(*named(holders="collect_list(struct(node, size))", count="count(*)", low="min(component)", high="max(component)"))
+        .agg(
+            *named(holders="collect_list(struct(node, size))", count="count(*)"),
+            *named(low="min(component)", high="max(component)"),
+        )
     )
     shingle = Window.partitionBy("bucket")
     crossing = holders.select(
@@ -236,7 +241,8 @@ def _settle(members: DataFrame, components: _Components) -> None:
         members, left = materialize_measured(
             buckets.join(labelled, buckets.frame, F.col("node"))
             .where(components.could_link("reach", "size", "smallest"))
-            .selectExpr("bucket", "node", "size", "reach", "component", "component != crowd AS stranger", f"{drawn} AS drawn"),
+            .withColumns({"stranger": F.expr("component != crowd"), "drawn": F.expr(drawn)})
+            .select("bucket", "node", "size", "reach", "component", "stranger", "drawn"),
             *named(strangers="count_if(stranger AND NOT drawn)"),
         )
         hubs = members.where("stranger AND drawn").selectExpr(

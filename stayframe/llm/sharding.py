@@ -56,7 +56,8 @@ def assign_shards(
 
     # Which ranks exist follows from the counts alone. The result has at most `ranges` rows.
     blocks = (
-        _with_fractions(cells.selectExpr("*", "explode(sequence(first_rank, first_rank + count - 1)) AS rank"), seed, ranges)
+        cells.selectExpr("*", "explode(sequence(first_rank, first_rank + count - 1)) AS rank")
+        .transform(_with_fractions, seed, ranges)
         .groupBy("block")
         .count()
         .select("block", F.expr("sum(count) OVER (ORDER BY block) - count AS first_place"))
@@ -67,7 +68,8 @@ def assign_shards(
     placed = (
         _with_fractions(ranked, seed, ranges)
         .join(F.broadcast(blocks), "block")
-        .selectExpr("row", "first_place + row_number() OVER (PARTITION BY block ORDER BY fraction, stratum) - 1 AS place")
+        .withColumn("number", F.row_number().over(Window.partitionBy("block").orderBy("fraction", "stratum")))
+        .selectExpr("row", "first_place + number - 1 AS place")
         .selectExpr("*", f"place * {shards} div {total} AS shard")
     )
     return placed.select(
@@ -89,4 +91,5 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def _with_fractions(ranked: DataFrame, seed: int, ranges: int) -> DataFrame:
     """Add the fractional rank and its range. Each stratum has its own phase, so that tiny ones don't pile up."""
     phase = f"double(xxhash64({seed}, stratum) >>> 11) / {2**53}"
-    return ranked.selectExpr("*", f"(rank + {phase}) / stratum_size AS fraction", f"floor(fraction * {ranges}) AS block")
+    fraction = F.expr(f"(rank + {phase}) / stratum_size")
+    return ranked.withColumns({"fraction": fraction, "block": F.floor(fraction * ranges)})

@@ -67,7 +67,8 @@ class SubsequenceKernel:
         result = np.zeros((len(words), len(landmarks)))
         for column, own in enumerate(map(slice, bounds[:-1], bounds[1:])):
             shared = ranges(first[own], count[own])
-            result[:, column] = np.bincount(word[shared], value[shared] * np.repeat(weight[own], count[own]), len(words))
+            products = value[shared] * np.repeat(weight[own], count[own])
+            result[:, column] = np.bincount(word[shared], products, len(words))
         return result
 
 

@@ -152,7 +152,7 @@ def _witnesses(texts: DataFrame, counts: DataFrame, toxic_per_clean: float) -> D
     text = Window.partitionBy("text")
     return (
         texts.select(F.xxhash64("text").alias("key"), F.posexplode(F.split("text", r"[.!?]\s|\n")))
-        .select(F.col("key").alias("text"), F.col("pos").alias("sentence"), F.explode(_example_words(F.col("col"))).alias("word"))
+        .select(*named(text="key", sentence="pos"), F.explode(_example_words(F.col("col"))).alias("word"))
         .join(telling, "word")
         .groupBy("text", "sentence")
         .agg(F.max(F.struct("odds", "word")).alias("best"))

@@ -44,7 +44,8 @@ def test_overlap_equals_brute_force(spark, as_if_large, segment_bytes):
         return "".join(chance.choice("aAbc1É") + chance.choice([" ", ",\n", "|", "_"]) for _ in range(length))
 
     rows = [*enumerate([text(chance.randint(0, 40)) for _ in range(150)] + list(ODD_TEXTS)), (None, "one"), (3, "one")]
-    items = [*enumerate(text(chance.randint(3, 12)) for _ in range(15)), (1, "long " * 6), (None, "ONE"), (20, "?"), (21, None)]
+    items = list(enumerate(text(chance.randint(3, 12)) for _ in range(15)))
+    items += [(1, "long " * 6), (None, "ONE"), (20, "?"), (21, None)]
     items += [(22, "a b absent"), (23, items[0][1]), (23, items[0][1])]
     index = PositionalIndex.build(documents(spark, rows), segment_bytes=segment_bytes)
     assert_same_rows(measure_overlap(index, windows(spark, items, 4)), brute_force(rows, items, 4))

@@ -53,12 +53,13 @@ def test_posteriors_equal_naive_bayes_written_out(spark):
     counts = {"x": grams("ab ab") + grams("ab ab"), "y": grams("bc")}
     seen = set(counts["x"] + counts["y"])
     joint = {
-        lang: prior * math.prod(((own[gram] + 1) / (own.total() + len(seen))) ** n for gram, n in grams("bz").items() if gram in seen)
+        lang: prior * math.prod((own[gram] + 1) / (own.total() + len(seen)) for gram in seen & set(grams("bz")))
         for (lang, own), prior in zip(counts.items(), (2 / 3, 1 / 3), strict=True)
     }
     model = train_language_model(examples(spark, rows), grams=CharacterGrams(longest=2), smoothing=1)
     best = max(joint, key=joint.get)
-    assert guesses(spark, model, ["c", "bz", "a"])[1] == (best, pytest.approx(joint[best] / sum(joint.values()), rel=1e-5))
+    posterior = pytest.approx(joint[best] / sum(joint.values()), rel=1e-5)
+    assert guesses(spark, model, ["c", "bz", "a"])[1] == (best, posterior)
 
 
 def test_ties_no_examples_and_too_many_languages(spark):

@@ -29,7 +29,7 @@ def smallest_reachable(nodes, edges):
 def brute_force(rows):
     sets = {key: shingles(text) for key, text in rows}
     overlaps = ((one, other, len(sets[one] & sets[other])) for one, other in combinations(sets, 2))
-    links = [(one, other) for one, other, both in overlaps if both and 7 * both >= 3 * (len(sets[one]) + len(sets[other]))]
+    links = [(a, b) for a, b, both in overlaps if both and 100 * both >= 75 * (len(sets[a]) + len(sets[b]) - both)]
     return [(key, len(sets[key]), root, key == root) for key, root in smallest_reachable(sets, links).items()]
 
 

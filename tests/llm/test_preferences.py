@@ -31,10 +31,14 @@ def test_pairs_equal_brute_force_also_when_cut_into_parts(spark):
     chance = random.Random(11)
 
     def turns(most):
-        return [(chance.choice(["user", "assistant"]), chance.choice(["é🙂", "", "</>\n<user>"])) for _ in range(chance.randint(0, most))]
+        roles, texts = ["user", "assistant"], ["é🙂", "", "</>\n<user>"]
+        return [(chance.choice(roles), chance.choice(texts)) for _ in range(chance.randint(0, most))]
 
     pairs = {key: (start + turns(6), start + turns(6)) for key in range(80) if (start := turns(8))}
-    sides = [[(key, turn, *message) for key, pair in pairs.items() for turn, message in enumerate(pair[side])] for side in (0, 1)]
+    sides = [
+        [(key, turn, *message) for key, pair in pairs.items() for turn, message in enumerate(pair[side])]
+        for side in (0, 1)
+    ]
     chance.shuffle(sides[0])
     for turns_per_row in (1000, 3):
         rows = sorted(formatted(spark, *sides, turns_per_row=turns_per_row).collect())

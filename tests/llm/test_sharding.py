@@ -47,7 +47,8 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, "a")] * 9 + [(1, "b"), (None, "a"), (None, "a"), (None, None)]
     found = assign_shards(with_clashes(table(spark, rows)), 4).collect()
     assert_balanced(found, 4)
-    assert_same_rows([(row.doc_id, row.source, row["a.b"], row["rank"]) for row in found], [(*row, "extra", "extra") for row in rows])
+    carried = [(row.doc_id, row.source, row["a.b"], row["rank"]) for row in found]
+    assert_same_rows(carried, [(*row, "extra", "extra") for row in rows])
 
 
 def test_fewer_rows_than_shards(spark):

@@ -52,7 +52,8 @@ def test_the_kernel_equals_its_definition():
                     weights["".join(padded[place] for place in places)] += kernel.decay**gaps
         return {part: weight / math.hypot(*weights.values()) for part, weight in weights.items()}
 
-    wanted = [[sum(x * vector(other).get(part, 0) for part, x in vector(one).items()) for other in words] for one in words]
+    vectors = list(map(vector, words))
+    wanted = [[sum(x * other.get(part, 0) for part, x in one.items()) for other in vectors] for one in vectors]
     assert kernel.matrix(words, words) == pytest.approx(np.array(wanted))
 
 
@@ -67,7 +68,8 @@ def test_with_all_words_as_landmarks_the_machine_is_the_exact_optimum():
 def test_held_out_sentences_and_disguised_insults(spark, model):
     chance = random.Random(13)
     disguised = ["DIMWIT!", "d.i.m.w.i.t", "n i t w i t", "numbxskull", "numbskuull", "blockheads", "blokhead"]
-    toxic = [sentence(chance, insult) for insult in [*INSULTS, *disguised]] + [" ".join(prose(chance, 30_000)) + " nitwit"]
+    toxic = [sentence(chance, insult) for insult in [*INSULTS, *disguised]]
+    toxic.append(" ".join(prose(chance, 30_000)) + " nitwit")
     assert min(scores(spark, model, toxic)) >= REJECT_AT
     clean = scores(spark, model, [sentence(chance) for _ in range(200)] + ["a block with a number", *ODD_TEXTS])
     assert 0 <= min(clean) <= max(clean) < REJECT_AT
