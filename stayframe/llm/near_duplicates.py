@@ -215,48 +215,48 @@ def _prefix_buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _settle(members: DataFrame, components: _Components) -> None:
     """Compare the members of each bucket with ever more centres, until those left are in one component.
 
-    Centres come from outside a bucket's largest component, so a crowd with one stranger takes one star.
+    The first centre is the member with the most reach for its size, which is the original if the others
+    are its variants. Later passes also draw centres at random, as many from the bucket's largest component
+    as from the strangers to it. So a crowd with few strangers is settled by few stars.
     """
-    centres = _CENTRE_GROWTH
+    part, whole = components.threshold.as_integer_ratio()
+    promise = f"struct({part + whole} * reach - {part} * size AS slack, node)"
+    draws = 0
     while True:
         labelled = components.label(members)
         buckets = KeyCounts.store(
             labelled.groupBy("bucket", "component")
-            .agg(*named(members="count(*)", size="min(size)"))
+            .agg(*named(members="count(*)", size="min(size)", best=f"max({promise})"))
             .groupBy("bucket")
             .agg(
-                *named(
-                    count="sum(members)",
-                    crowd="max_by(component, members)",
-                    strangers="sum(members) - max(members)",
-                    smallest="min(size)",
-                )
+                *named(count="sum(members)", crowd="max_by(component, members)", smallest="min(size)"),
+                *named(strangers="sum(members) - max(members)", best="max(best).node"),
             )
             .where("strangers > 0"),
             ["bucket"],
         )
         if not buckets.total:
             return
-        drawn = f"pmod(xxhash64(node, {centres}), ceil(strangers / {centres})) = 0"
+        drawn = f"pmod(xxhash64(node, {draws}), if(component = crowd, count, strangers)) < {draws}"
         members, left = materialize_measured(
             buckets.join(labelled, buckets.frame, F.col("node"))
             .where(components.could_link("reach", "size", "smallest"))
-            .withColumns({"stranger": F.expr("component != crowd"), "drawn": F.expr(drawn)})
-            .select("bucket", "node", "size", "reach", "component", "stranger", "drawn"),
-            *named(strangers="count_if(stranger AND NOT drawn)"),
+            .withColumns({"stranger": F.expr("component != crowd"), "central": F.expr(f"node = best OR {drawn}")})
+            .select("bucket", "node", "size", "reach", "component", "stranger", "central"),
+            *named(strangers="count_if(stranger AND NOT central)"),
         )
-        hubs = members.where("stranger AND drawn").selectExpr(
+        centres = members.where("central").selectExpr(
             "bucket", "node AS centre", "size AS centre_size", "reach AS centre_reach", "component AS centre_component"
         )
         components.compare(
-            buckets.join(members, hubs, F.col("node"))
-            .where("component != centre_component AND NOT (stranger AND drawn AND node < centre)")
+            buckets.join(members, centres, F.col("node"))
+            .where("component != centre_component AND NOT (central AND node < centre)")
             .where(components.could_link("least(reach, centre_reach)", "size", "centre_size"))
         )
         if not left["strangers"]:
             return
-        members = members.where("NOT (stranger AND drawn)").select("bucket", "node", "size", "reach")
-        centres *= _CENTRE_GROWTH
+        members = members.where("NOT central").select("bucket", "node", "size", "reach")
+        draws = max(draws, 1) * _CENTRE_GROWTH
 
 
 def _sketch(hasher: MinHasher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

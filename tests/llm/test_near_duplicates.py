@@ -63,7 +63,8 @@ def test_a_crowd_and_a_shared_passage_take_few_comparisons(spark, as_if_large, m
     chance, states, compare = random.Random(5), [], _Components.compare
     monkeypatch.setattr(_Components, "compare", lambda self, pairs: (states.append(self), compare(self, pairs)))
     base = prose(chance, 100)
-    crowd = [mutated(chance, base, 1) for _ in range(1500)]
+    # Most of these variants are linked with their original, but not with each other.
+    crowd = [mutated(chance, base, 2) for _ in range(1499)] + [base]
     quoting = [base + prose(chance, 60) for _ in range(1500)]
     groups = near_duplicate_groups(documents(spark, enumerate(map(" ".join, crowd + quoting))))
     assert_same_rows(groups.where("kept").select("doc_id"), [(0,), *zip(range(1500, 3000))])
