@@ -29,19 +29,14 @@ def likely_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], mem
     hashed = f"xxhash64({', '.join(map(quoted, keys))}) AS _hash"
     mask = " | ".join(f"shiftleft(1L, int((_hash >>> {6 * bit}) & 63))" for bit in range(_BITS_PER_KEY))
     word = f"int((_hash >>> {6 * _BITS_PER_KEY}) % {_WORDS_PER_PAGE})"
-    page = f"(_hash >>> 32) % {pages} AS _page"
+    page = f"(_hash >>> 32) % {pages}"
 
     words = ", ".join(f"bit_or(if(_word = {number}, _mask, 0L))" for number in range(_WORDS_PER_PAGE))
     bloom = (
         members.selectExpr(hashed)
-        .selectExpr(page, f"{word} AS _word", f"{mask} AS _mask")
+        .selectExpr(f"{page} AS _page", f"{word} AS _word", f"{mask} AS _mask")
         .groupBy("_page")
         .agg(F.expr(f"array({words}) AS _words"))
     )
-    return (
-        rows.selectExpr("*", hashed)
-        .selectExpr("*", page)
-        .join(F.broadcast(bloom), "_page")
-        .where(f"(~_words[{word}] & ({mask})) = 0")
-        .drop("_page", "_hash", "_words")
-    )
+    found = F.expr(f"{page} = _page AND (~_words[{word}] & ({mask})) = 0")
+    return rows.selectExpr("*", hashed).join(F.broadcast(bloom), found, "left_semi").drop("_hash")
