@@ -1,191 +1,177 @@
-"""The nearest neighbours of every row, by an inverted-file search (Jégou, Douze and Schmid, 2011).
+"""The nearest neighbours of every row, by neighbour descent (Dong, Charikar and Li, 2011).
 
-The vectors are divided into cells around k-means centres, and each row searches the cells whose
-centres are nearest to it. How many cells that takes is measured, not guessed: a few rows are
-searched exactly, and the search is made wide enough to find the required share of their neighbours.
+Each row starts with the nearest rows of two random blocks. A neighbour's neighbour is likely to be a
+neighbour too, so each pass compares the rows around every hub with each other, and every row keeps the
+best that it has met. A pass costs the same per row at any size, and the passes grow only with the
+logarithm of the size. All rows take part in every step.
 
 The functions that run in tasks are closures over NumPy arrays, so executors needn't have this package.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayframe.functions.expressions import named
 from stayframe.operators.rows import top_rows
-from stayframe.workspace import lookup_table, materialize
+from stayframe.operators.skew import KeyCounts
+from stayframe.workspace import materialize, materialize_measured, shuffle_partitions
 
-MIN_CELL_ROWS = 512
-MAX_CELLS = 65_536
-TRAINING_ROWS_PER_CELL = 128
-TRAINING_PASSES = 2
-CALIBRATION_ROWS = 512
+logger = logging.getLogger(__name__)
 
-# One task compares at most about this many searching rows with this many candidates.
-TILE_ROWS = 16_384
+_MATCH_SCHEMA = "id bigint, neighbour bigint, distance double"
 
-_ROW_SCHEMA = "id bigint, owner bigint, vector array<double>"
-_MATCH_SCHEMA = "id bigint, neighbour_id bigint, distance double, cell int"
 
+@dataclass(frozen=True)
+class Search:
+    """What the search spends. Raising `degree` or lowering `tolerance` finds more of the true neighbours.
 
-def nearest_neighbours(vectors: DataFrame, row_count: int, count: int, *, recall: float = 0.97) -> DataFrame:
+    A row keeps `degree` neighbours while searching, the first of them from two blocks of about
+    `block_rows`. The search ends with the first pass that replaces at most the share `tolerance` of the
+    wanted neighbours. `tile_rows` bounds the vectors that a task holds at once, and changes no result.
+    """
+
+    degree: int = 32
+    block_rows: int = 1024
+    tolerance: float = 0.01
+    tile_rows: int = 250_000
+
+
+def nearest_neighbours(vectors: DataFrame, row_count: int, count: int, search: Search = Search()) -> DataFrame:
     """For each `id`, the `count` rows of another `owner` with the nearest `vector`, or all if there are fewer.
 
-    The result has `id`, `rank`, `neighbour_id` and the exact Euclidean `distance`. About `recall` of
-    the neighbours are the true ones; the others are a little farther away.
+    The result has `id`, `rank`, `neighbour_id` and the exact Euclidean `distance`. Nearly all neighbours
+    are the true ones, and the others are a little farther away. The same rows give the same result.
+    """
+    vectors, degree = vectors.select("id", "owner", "vector"), max(search.degree, count)
+    # With these few rows in every block, each row finds enough rows of other owners there.
+    few_per_owner = top_rows(vectors, ["owner"], ["id"], count, "place").drop("place")
+    reserve = few_per_owner.orderBy("id").limit(2 * count).toArrow()
+    cuts = max(math.ceil(row_count / search.block_rows), 1)
+    two_blocks = f"explode(array(pmod(xxhash64(id, -1), {cuts}), {cuts} + pmod(xxhash64(id, -2), {cuts}))) AS block"
+    blocks = _dealt(vectors.selectExpr("*", two_blocks), "block").groupBy("block")
+    matches = blocks.applyInArrow(_block_search(reserve, count, degree), _MATCH_SCHEMA)
+    nobody = F.expr("cast(array() AS array<struct<distance double, neighbour bigint>>)")
+    graph = materialize(_merged(vectors.withColumn("near", nobody), matches, count, degree))
+
+    comparisons, passes, replaced = row_count * min(row_count, search.block_rows), 0, math.inf
+    while replaced > search.tolerance * row_count * count:
+        passes += 1
+        matches, compared = _meet_neighbours(graph, degree, search.tile_rows, passes)
+        graph, progress = materialize_measured(_merged(graph, matches, count, degree), *named(new="sum(new)"))
+        comparisons, replaced = comparisons + compared, progress["new"] or 0
+    logger.info("Compared %d pairs per row in %d passes", comparisons // max(row_count, 1), passes)
+    listed = graph.selectExpr("id", f"posexplode(slice(near, 1, {count})) AS (place, match)")
+    return listed.selectExpr("id", "place + 1 AS rank", "match.neighbour AS neighbour_id", "match.distance")
+
+
+def _dealt(rows: DataFrame, key: str) -> DataFrame:
+    """The work per group is quadratic, so its size in bytes must not decide how many tasks there are."""
+    spark = rows.sparkSession
+    return rows.repartition(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), key)
+
+
+def _merged(graph: DataFrame, matches: DataFrame, count: int, degree: int) -> DataFrame:
+    """Each row's `near` list with its matches merged in, and how many of its first `count` entries are `new`.
+
+    No more than `count` rows at one distance are ever wanted, and more would let copies crowd out all others.
     """
-    vectors = vectors.select("id", "owner", "vector")
-    cells = min(math.ceil(row_count / max(MIN_CELL_ROWS, 4 * math.sqrt(row_count))), MAX_CELLS)
-    centres = _train_centres(vectors, cells, row_count) if cells > 1 else np.zeros((1, 1))
-    candidates = materialize(_in_home_cell(_without_surplus_copies(vectors, count), centres))
-
-    def search(rows: DataFrame, reach: int) -> DataFrame:
-        matches = _search(materialize(_with_nearest_cells(rows, centres, reach)), candidates, count)
-        if reach >= len(centres):
-            return matches
-        # A row whose cells hold too few rows of other owners searches again, more widely.
-        matches = materialize(matches)
-        served = matches.where(f"rank = {count}")
-        short = rows.join(served, "id", "left_anti")
-        if short.isEmpty():
-            return matches
-        return matches.join(served, "id", "left_semi").unionByName(search(short, 4 * reach))
-
-    return search(vectors, _calibrate(vectors, candidates, centres, count, recall) if cells > 1 else 1)
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-
-
-def _draw(vectors: DataFrame, rows: int, seed: int) -> pa.Table:
-    """A repeatable sample: the rows whose ids hash lowest."""
-    return vectors.selectExpr("*", f"xxhash64(id, {seed}) AS draw").orderBy("draw", "id").limit(rows).toArrow()
-
-
-def _without_surplus_copies(vectors: DataFrame, count: int) -> DataFrame:
-    """Of equal vectors, as many as can ever be needed: `2 * count`, of which at most `count` share an owner."""
-    hashed = vectors.selectExpr("*", "xxhash64(vector) AS digest")
-    per_owner = top_rows(hashed, ["digest", "vector", "owner"], ["id"], count, "place").drop("place")
-    return top_rows(per_owner, ["digest", "vector"], ["id"], 2 * count, "place").drop("place", "digest")
-
-
-def _with_nearest_cells(vectors: DataFrame, centres: np.ndarray, reach: int) -> DataFrame:
-    """Add `cells`: the numbers of the `reach` centres nearest to each vector."""
-    if reach >= len(centres):
-        return vectors.selectExpr("*", f"sequence(0, {len(centres) - 1}) AS cells")
-    step = max(1, 2**20 // len(centres))
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        half_norms = (centres**2).sum(axis=1) / 2
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                rows = batch.slice(start, step)
-                points = rows["vector"].flatten().to_numpy().reshape(len(rows), -1)
-                nearest = np.argpartition(half_norms - points @ centres.T, reach - 1, axis=1)[:, :reach]
-                lists = pa.FixedSizeListArray.from_arrays(nearest.astype(np.int32).ravel(), reach)
-                yield rows.append_column("cells", lists.cast(pa.list_(pa.int32())))
-
-    return vectors.mapInArrow(route, f"{_ROW_SCHEMA}, cells array<int>")
-
-
-def _in_home_cell(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
-    return _with_nearest_cells(vectors, centres, 1).selectExpr("id", "owner", "vector", "cells[0] AS cell")
-
-
-def _train_centres(vectors: DataFrame, cells: int, row_count: int) -> np.ndarray:
-    """Sampled vectors, moved by a few passes of Lloyd's algorithm. Only speed depends on their quality."""
-    centres = np.unique(_matrix(_draw(vectors, cells, seed=1)), axis=0)
-    training = vectors.where(f"pmod(xxhash64(id, 2), {row_count}) < {cells * TRAINING_ROWS_PER_CELL}")
-    for _ in range(TRAINING_PASSES):
-        means = (
-            _in_home_cell(training, centres)
-            .selectExpr("cell", "posexplode(vector) AS (axis, value)")
-            .groupBy("cell", "axis")
-            .agg(*named(value="round(avg(value), 6)"))
-            .toArrow()
+    found = matches.groupBy("id").agg(*named(found="collect_list(struct(distance, neighbour))"))
+    varied = f"filter(met, (match, place) -> place < {count} OR match.distance > met[place - {count}].distance)"
+    return (
+        graph.join(found, "id", "left")
+        .selectExpr("* EXCEPT (found)", "explode(array(sort_array(concat(near, coalesce(found, array()))))) AS both")
+        .selectExpr("*", "explode(array(filter(both, (match, place) -> place = 0 OR match != both[place - 1]))) AS met")
+        .selectExpr(
+            *("id", "owner", "vector"),
+            f"slice({varied}, 1, {degree}) AS near",
+            f"size(array_except(slice(met, 1, {count}).neighbour, near.neighbour)) AS new",
         )
-        centres[means["cell"].to_numpy(), means["axis"].to_numpy()] = means["value"].to_numpy()
-    return centres
+    )
 
 
-def _exact_search(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The function that finds, for each row of one tile, its `count` nearest rows of other owners in another."""
-    schema = pa.schema({"id": pa.int64(), "neighbour_id": pa.int64(), "distance": pa.float64(), "cell": pa.int32()})
+def _meet_neighbours(graph: DataFrame, degree: int, tile_rows: int, seed: int) -> tuple[DataFrame, int]:
+    """Each row's best new match in every circle that it is in, and the number of pairs compared.
 
-    def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    A circle is a hub, the rows that it lists, and about `degree` of the rows that list it. A hub that
+    many rows list has many circles.
+    """
+    incoming = graph.selectExpr("explode(near.neighbour) AS hub", "id")
+    popularity = KeyCounts.of(incoming, ["hub"])
+    circles, size = materialize_measured(
+        popularity.join(incoming, popularity.frame, F.col("id"))
+        .groupBy("hub", F.expr(f"pmod(xxhash64(id, {seed}), ceil(count / {degree})) AS strip"))
+        .agg(*named(listing="collect_list(id)"))
+        .join(graph.selectExpr("id AS hub", "array_append(near.neighbour, id) AS listed"), "hub", "right")
+        .select(*named(circle="xxhash64(hub, strip)", members="array_union(listed, coalesce(listing, array()))"))
+        .withColumn("members", F.sort_array("members")),
+        *named(rows="coalesce(sum(size(members)), 1)"),
+        *named(pairs="coalesce(sum(size(members) * (size(members) - 1) div 2), 0)"),
+    )
+    tiles = max(math.ceil(size["rows"] / tile_rows), graph.sparkSession.sparkContext.defaultParallelism)
+    needed = circles.selectExpr(f"pmod(circle, {tiles}) AS tile", "explode(members) AS id").distinct()
+    reach = f"if(size(near) < {degree}, double('inf'), near[{degree - 1}].distance) AS reach"
+    rows = needed.join(graph.selectExpr("id", "owner", "vector", "near.neighbour AS known", reach), "id")
+    groups = _dealt(circles.selectExpr(f"pmod(circle, {tiles}) AS home", "members AS ids"), "home").groupBy("home")
+    matches = groups.cogroup(_dealt(rows, "tile").groupBy("tile")).applyInArrow(_circle_search(), _MATCH_SCHEMA)
+    return matches, size["pairs"]
+
+
+def _block_search(reserve: pa.Table, count: int, degree: int) -> Callable[[pa.Table], pa.Table]:
+    def search(block: pa.Table) -> pa.Table:
+        extra = reserve.filter(~np.isin(reserve["id"], block["id"]))
+        rows = pa.concat_tables([block.sort_by("id"), extra], promote_options="permissive")
+        ids, owners = rows["id"].to_numpy(), rows["owner"].to_numpy()
         points = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        return rows["id"].to_numpy(), rows["owner"].to_numpy(), points
-
-    def search(searching: pa.Table, candidates: pa.Table) -> pa.Table:
-        if not len(searching) or not len(candidates):
-            return schema.empty_table()
-        candidates = candidates.sort_by("id")
-        ids, owners, points = unpack(searching.sort_by("id"))
-        their_ids, their_owners, their_points = unpack(candidates)
-        half_norms = (their_points**2).sum(axis=1) / 2
-
-        picks = np.empty((len(ids), count), dtype=np.int64)
-        step = max(1, 2**17 // len(their_ids))
-        for start in range(0, len(ids), step):
-            part = slice(start, start + step)
-            remoteness = half_norms - points[part] @ their_points.T
-            np.putmask(remoteness, owners[part, None] == their_owners, np.inf)
-            lines = np.arange(len(remoteness))
-            for place in range(count):
-                best = remoteness.argmin(axis=1)
-                picks[part, place] = np.where(np.isfinite(remoteness[lines, best]), best, -1)
-                remoteness[lines, best] = np.inf
-
-        mine, places = np.nonzero(picks >= 0)
-        theirs = picks[mine, places]
-        distances = np.linalg.norm(points[mine] - their_points[theirs], axis=1)
-        return pa.table([ids[mine], their_ids[theirs], distances, candidates["cell"].to_numpy()[theirs]], schema=schema)
+        found = []
+        for row in range(len(block)):
+            apart = np.linalg.norm(points - points[row], axis=1)
+            nearest = np.argsort(apart, kind="stable")
+            nearest = nearest[owners[nearest] != owners[row]]
+            crowded = count + np.flatnonzero(apart[nearest[count:]] == apart[nearest[:-count]])
+            nearest = np.delete(nearest, crowded)[:degree]
+            found.append((np.full(len(nearest), ids[row]), ids[nearest], apart[nearest]))
+        return pa.table([np.concatenate(part) for part in zip(*found, strict=True)], ["id", "neighbour", "distance"])
 
     return search
 
 
-def _calibrate(vectors: DataFrame, candidates: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
-    """How many cells a row must search for `recall` of a sample's true neighbours to lie in them."""
-    sample, search = _draw(vectors, CALIBRATION_ROWS, seed=3), _exact_search(count)
-
-    def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from search(sample, pa.Table.from_batches([batch])).to_batches()
-
-    matches = candidates.mapInArrow(search_batches, _MATCH_SCHEMA)
-    truth = top_rows(matches, ["id"], ["distance", "neighbour_id"], count, "rank")
-    true_cells = dict(truth.groupBy("id").agg(*named(cells="collect_list(cell)")).collect())
-    needed = []
-    for row_id, point in zip(sample["id"].to_pylist(), _matrix(sample), strict=True):
-        remoteness = np.linalg.norm(centres - point, axis=1)
-        needed += [np.count_nonzero(remoteness <= remoteness[cell]) for cell in true_cells.get(row_id, [])]
-    return int(np.quantile(needed, recall, method="higher")) if needed else 1
-
-
-def _search(routed: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
-    """Each routed row's best matches in its `cells`. A crowded cell is cut into tiles on both sides."""
-    visits = routed.selectExpr("id", "owner", "vector", "explode(cells) AS cell")
-    cuts = f"int(ceil(count(*) / {TILE_ROWS}))"
-    strips = visits.groupBy("cell").agg(*named(strips=cuts))
-    shards = candidates.groupBy("cell").agg(*named(shards=cuts))
-    tiling = lookup_table(strips.join(shards, "cell"))
-    searching = visits.join(tiling, "cell").selectExpr(
-        *visits.columns, "pmod(hash(id), strips) AS strip", "explode(sequence(0, shards - 1)) AS shard"
-    )
-    searched = candidates.join(tiling, "cell").selectExpr(
-        *candidates.columns, "explode(sequence(0, strips - 1)) AS strip", "pmod(hash(id), shards) AS shard"
-    )
-    tile = ["cell", "strip", "shard"]
-    # The work per tile is quadratic, so its size in bytes must not decide how many tasks there are.
-    spark = routed.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    tiles = [side.repartition(tasks, *tile).groupBy(*tile) for side in (searching, searched)]
-    matches = tiles[0].cogroup(tiles[1]).applyInArrow(_exact_search(count), _MATCH_SCHEMA)
-    best = top_rows(matches, ["id"], ["distance", "neighbour_id"], count, "rank")
-    return best.select("id", "rank", "neighbour_id", "distance")
+def _circle_search() -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def search(circles: pa.Table, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("id").combine_chunks()
+        ids, owners, reach = (rows[name].to_numpy() for name in ("id", "owner", "reach"))
+        points = rows["vector"].chunk(0).flatten().to_numpy().reshape(len(rows), -1)
+        half_norms = (points**2).sum(axis=1) / 2
+
+        # Each row's known neighbours by their place in this tile, padded with the place after the last.
+        lengths, listed = rows["known"].chunk(0).value_lengths().to_numpy(), rows["known"].chunk(0).flatten().to_numpy()
+        known, places = np.full((len(ids), lengths.max()), len(ids), np.int32), np.searchsorted(ids, listed)
+        present = ids.take(places, mode="clip") == listed
+        known[np.arange(lengths.max()) < lengths[:, None]] = np.where(present, places, len(ids))
+
+        members = circles["ids"].combine_chunks()
+        everyone = np.searchsorted(ids, members.flatten().to_numpy())
+        seat, pairs = np.full(len(ids) + 1, -1), []
+        for circle in np.split(everyone, np.cumsum(members.value_lengths().to_numpy())[:-1]):
+            seat[circle], own = np.arange(len(circle)), points[circle]
+            remoteness = np.full((len(circle), len(circle) + 1), np.inf)
+            strangers = owners[circle, None] != owners[circle]
+            np.copyto(remoteness[:, :-1], half_norms[circle] - own @ own.T, where=strangers)
+            remoteness[seat[circle, None], seat[known[circle]]] = np.inf
+            pairs.append(circle * len(ids) + circle[remoteness.argmin(axis=1)])
+            seat[circle] = -1
+
+        mine, theirs = np.divmod(np.unique(np.concatenate(pairs)), len(ids))
+        distances = np.linalg.norm(points[theirs] - points[mine], axis=1)
+        matches = pa.table({"id": ids[mine], "neighbour": ids[theirs], "distance": distances})
+        return matches.filter((distances < reach[mine]) & (owners[mine] != owners[theirs]))
+
+    return search

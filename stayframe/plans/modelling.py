@@ -15,7 +15,7 @@ from stayframe.functions.expressions import named
 from stayframe.functions.parsing import finite
 from stayframe.functions.temporal import before
 from stayframe.models.linear import Link, OutcomeModel, fit_outcome_model
-from stayframe.models.neighbours import nearest_neighbours
+from stayframe.models.neighbours import Search, nearest_neighbours
 from stayframe.models.regression_fill import predict_cells
 from stayframe.models.scaling import Scaling, fit_scaling
 from stayframe.models.structure import cluster_rows, component_scores, principal_components
@@ -39,11 +39,11 @@ def _stay_vectors(study: Study) -> tuple[DataFrame, Scaling]:
     return materialize(dataset.select("stay_id", "subject_id", scaling.vector().alias("vector"))), scaling
 
 
-def similar_stays(spark: SparkSession, data: Data, *, neighbours: int = 5, recall: float = 0.97) -> DataFrame:
+def similar_stays(spark: SparkSession, data: Data, *, neighbours: int = 5, search: Search = Search()) -> DataFrame:
     """For each cohort stay, the stays of other patients with the most similar first day."""
     study = open_study(spark, data)
     vectors = _stay_vectors(study)[0].toDF("id", "owner", "vector")
-    found = nearest_neighbours(vectors, study.stored_cohort.count, neighbours, recall=recall)
+    found = nearest_neighbours(vectors, study.stored_cohort.count, neighbours, search)
     return found.toDF("stay_id", "neighbour_rank", "neighbour_stay_id", "distance")
 
 

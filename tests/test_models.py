@@ -64,14 +64,13 @@ def test_similar_stays(spark, study):
     assert recall_of(modelling.similar_stays(spark, study), ids, owners, features.to_numpy()) >= 0.9
 
 
-def test_neighbours_with_a_third_of_the_rows_equal_and_a_third_of_one_owner(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "MIN_CELL_ROWS", 1)
-    monkeypatch.setattr(neighbours, "TILE_ROWS", 150)
+def test_neighbours_with_a_third_of_the_rows_equal_and_a_third_of_one_owner(spark):
     points, owners = np.random.default_rng(1).normal(size=(3000, 6)), np.arange(3000)
     points[:1000] = 0
     points[1000:2000] += 50
     owners[900:2000] = -1
-    found = neighbours.nearest_neighbours(vector_table(spark, owners, points), 3000, 5)
+    small_blocks = neighbours.Search(block_rows=150)
+    found = neighbours.nearest_neighbours(vector_table(spark, owners, points), 3000, 5, small_blocks)
     assert recall_of(found, np.arange(3000), owners, points) >= 0.9
 
 
