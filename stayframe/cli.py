@@ -1,4 +1,4 @@
-"""The command line: audit a delivery, build dataset versions from it, or run jobs on it."""
+"""The command line: audit a delivery, build dataset versions from it and check them, or run jobs on it."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from stayframe.sources.audit import audit_delivery
 from stayframe.sources.event_store import EventStore
 from stayframe.sources.extracts import CsvExtracts, Extracts, open_extracts
 from stayframe.sources.schemas import MissingColumnError
+from stayframe.sources.version_audit import audit_versions
 
 
 def _open(options: argparse.Namespace) -> Extracts:
@@ -74,6 +75,14 @@ def _job_arguments(name: str, options: argparse.Namespace) -> dict[str, str]:
     return {parameter: value for parameter, value in offered.items() if parameter in accepted}
 
 
+def versions(options: argparse.Namespace) -> int:
+    """Check every published version against its summary, and exit with 1 if one has a problem."""
+    findings = audit_versions(build_session(options.master), options.output_root).collect()
+    for finding in findings:
+        print(json.dumps(finding.asDict()))
+    return int(any(finding.problems for finding in findings))
+
+
 def jobs(options: argparse.Namespace) -> int:
     """List the jobs that `run` offers."""
     print("\n".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
@@ -81,12 +90,16 @@ def jobs(options: argparse.Namespace) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    delivery = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+
+    delivery = argparse.ArgumentParser(add_help=False, parents=[session])
     delivery.add_argument("--data-root", required=True, help="the folder of CSV extracts or Parquet tables")
-    delivery.add_argument("--master", help="the Spark master, unless spark-submit sets it")
 
-    study = argparse.ArgumentParser(add_help=False, parents=[delivery])
-    study.add_argument("--output-root", required=True)
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output-root", required=True)
+
+    study = argparse.ArgumentParser(add_help=False, parents=[delivery, output])
     study.add_argument("--preprocessing-version", default="v1")
     study.add_argument("--filtered-version", default="v1")
     study.add_argument("--config-root", help="a local folder with <stage>/<version>.yaml")
@@ -95,7 +108,8 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="stayframe", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    for action, parents in ((audit, [delivery]), (build, [study]), (run, [study]), (jobs, [])):
+    actions = {audit: [delivery], build: [study], run: [study], versions: [session, output], jobs: []}
+    for action, parents in actions.items():
         commands.add_parser(action.__name__, help=action.__doc__, parents=parents).set_defaults(action=action)
     commands.choices["run"].add_argument("jobs", nargs="+", choices=list(JOBS), metavar="job")
     return parser

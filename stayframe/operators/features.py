@@ -106,7 +106,9 @@ def _swept_sums(events: DataFrame, stays: DataFrame, length: timedelta, per: str
     starts = stays.selectExpr("stay_id", "hadm_id", "intime AS window_start")
     probes = join_many_to_one(starts, points.select(*series).distinct(), ["hadm_id"])
     totals = {"readings": F.col("count"), "total": F.col("sum")}
-    swept = window_extremes(probes, points, series, start="window_start", length=length, time="charttime", totals=totals)
+    swept = window_extremes(
+        probes, points, series, start="window_start", length=length, time="charttime", totals=totals
+    )
     return swept.where("readings IS NOT NULL")
 
 

@@ -57,7 +57,8 @@ def _period_figures(periods: DataFrame, present: DataFrame, length: timedelta) -
             periods.selectExpr("place", f"stack(2, start, 0, 0, true, end, 0, 0, false) AS {columns}"),
         ]
     )
-    points = changes.groupBy("place", "start").agg(*named(change="sum(change)", arrivals="sum(arrivals)", opens="any(opens)"))
+    net = named(change="sum(change)", arrivals="sum(arrivals)", opens="any(opens)")
+    points = changes.groupBy("place", "start").agg(*net)
     ordered = ordered_groups(points, ["place"], ["start"])
     running = ordered.add(earlier=Running("sum", "change", "before"), until=Running("min", "start", "after"))
     stretches = materialize(running.frame.withColumn("load", F.col("earlier") + F.col("change")))

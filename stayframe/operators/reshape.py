@@ -27,7 +27,7 @@ def pivot_values(long: DataFrame, keys: Sequence[str], name: str, value: str, na
         return long.select(*keys).distinct()
     placed = long.selectExpr(*keys, f"array_position({text_array(names)}, {name}) AS _place", f"{value} AS _value")
     columns = {
-        field_name(column): f"max(_value) FILTER (WHERE _place = {place})" for place, column in enumerate(names, start=1)
+        field_name(column): f"max(_value) FILTER (WHERE _place = {place})" for place, column in enumerate(names, 1)
     }
     return placed.repartition(*keys).groupBy(*keys).agg(*named(**columns))
 

@@ -13,12 +13,11 @@ from stayframe.functions.parsing import finite
 from stayframe.functions.temporal import shifted
 from stayframe.operators.catalog import build_catalog
 from stayframe.operators.features import SERIES_KEY, StoredStays, means_of_sums
-from stayframe.operators.rows import keep_first
 from stayframe.operators.series import nested_window_means
 from stayframe.operators.windows import anchored_windows, days_touched, window_join
 from stayframe.plans.sepsis import FEATURE_NAMES
 from stayframe.plans.study import READING_COLUMNS, Data, open_study
-from stayframe.sources.schemas import CHART, LAB, LINE_NO, OUTPUT, USER_EVENTS
+from stayframe.sources.schemas import CHART, LAB, OUTPUT, USER_EVENTS
 from stayframe.workspace import materialize_counted, output_folder
 
 USER_EVENT_TYPES = ("click", "error", "purchase", "signup", "view")
@@ -99,8 +98,8 @@ def all_item_features(spark: SparkSession, data: Data, *, output_root: str | Non
     served from this table without reading the events again.
     """
     study = open_study(spark, data)
-    first_rows = keep_first(study.stays.select("stay_id", "hadm_id", "intime", "outtime", LINE_NO), ["stay_id"], [LINE_NO])
-    sums = study.over_events(partial(StoredStays.of(first_rows).sums_within, length=study.settings.window, per="itemid"))
+    stays = StoredStays.of(study.first_stay_rows.select("stay_id", "hadm_id", "intime", "outtime"))
+    sums = study.over_events(partial(stays.sums_within, length=study.settings.window, per="itemid"))
     means = means_of_sums(sums, ["stay_id", "source", "itemid"])
     path = f"{output_folder(spark, output_root, 'store')}/item_features"
     means.write.mode("overwrite").parquet(path)

@@ -105,7 +105,8 @@ def _restated(spark: SparkSession, delivery: EventDelivery) -> DataFrame:
     events = read_parquet_table(spark, delivery.path, delivery.source.table)
     events = events.select(*[name for name in delivery.source.table.types if name in events.columns])
     chosen = delivery.time_format or detect_time_format(events)
-    stamps = {"charttime": F.col(chosen).cast("string"), "delivery": F.lit(delivery.number), "time_format": F.lit(chosen)}
+    stamps = {"delivery": F.lit(delivery.number), "time_format": F.lit(chosen)}
+    stamps["charttime"] = F.col(chosen).cast("string")
     return _read_as(events, [chosen]).withColumns(stamps).drop(chosen)
 
 

@@ -160,7 +160,7 @@ def _followed_patients(cohort: DataFrame) -> DataFrame:
     """Each patient's first `stay_id`, its unit, and the `death_day` from its entry. Death before entry is left out."""
     unit = category("first_careunit") if "first_careunit" in cohort.columns else F.lit(MISSING_CATEGORY)
     patients = keep_first(cohort.where("intime IS NOT NULL"), ["subject_id"], ["intime", "stay_id"]).select(
-        "stay_id", unit.alias("first_careunit"), F.datediff(parse_date("dod"), F.expr("date(intime)")).alias("death_day")
+        "stay_id", unit.alias("first_careunit"), F.datediff(parse_date("dod"), F.to_date("intime")).alias("death_day")
     )
     return patients.where("death_day IS NULL OR death_day >= 0")
 
@@ -185,7 +185,8 @@ def survival_hazard_ratios(spark: SparkSession, data: Data, *, days: int = 90) -
     predictors = [name for name in ("anchor_age", *study.kept_features) if name in study.imputation.columns]
     scaling, rows = fit_scaling(patients, predictors), []
     if scaling.axes:
-        subjects = patients.select(scaling.vector().alias("vector"), *named(day=f"least(_death_day, {days})", died=died))
+        fates = named(day=f"least(_death_day, {days})", died=died)
+        subjects = patients.select(scaling.vector().alias("vector"), *fates)
         fit = fit_hazards(materialize(subjects), len(scaling.axes), days)
         rows = [
             (axis.feature_name, coefficient, math.exp(coefficient), error, counts["patients"], counts["deaths"])
@@ -195,11 +196,11 @@ def survival_hazard_ratios(spark: SparkSession, data: Data, *, days: int = 90) -
 
 
 def unit_occupancy(spark: SparkSession, data: Data) -> DataFrame:
-    """How many other ICU stays, in the cohort or not, were in each cohort stay's unit at entry and through its window."""
+    """How many other ICU stays, in the cohort or not, shared each cohort stay's unit at entry and in its window."""
     study = open_study(spark, data)
-    stays = keep_first(study.stays.select("stay_id", "first_careunit", "intime", "outtime", LINE_NO), ["stay_id"], [LINE_NO])
+    stays = study.first_stay_rows.select("stay_id", "first_careunit", "intime", "outtime")
     visits = materialize(study.cohort.select("stay_id", "first_careunit", "intime").toDF("id", "place", "start"))
-    loads = occupancy(visits, stays.drop(LINE_NO).toDF("id", "place", "start", "end"), study.settings.window)
+    loads = occupancy(visits, stays.toDF("id", "place", "start", "end"), study.settings.window)
     return loads.withColumnsRenamed({"id": "stay_id", "place": "first_careunit"})
 
 

@@ -24,7 +24,9 @@ class PooledExtracts(CsvExtracts):
     that already has that name is kept as `site_stay`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, sites: Mapping[str, str], time_format: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, sites: Mapping[str, str], time_format: str | None = None
+    ) -> None:
         if not sites:
             raise ValueError("There must be at least one site.")
         super().__init__(spark, root, time_format)

@@ -13,7 +13,7 @@ WITH stay_days AS (
     GROUP BY ALL
 )
 SELECT stay_id, day_no, column_name AS feature_name, day_end, coalesce(latest, middle) AS value,
-       CASE WHEN measured IS NOT NULL THEN 'measured' WHEN latest IS NOT NULL THEN 'carried' ELSE 'median' END AS origin,
+       if(measured IS NOT NULL, 'measured', if(latest IS NOT NULL, 'carried', 'median')) AS origin,
        coalesce(deathtime <= day_end + INTERVAL 48 HOURS, false) AS died_48h
 FROM (
     SELECT *, last_value(measured IGNORE NULLS) OVER (PARTITION BY stay_id, column_name ORDER BY day_no) AS latest

@@ -1,6 +1,8 @@
 -- uses: sepsis_cohort, clean_stays
 WITH occupants AS (
-    FROM (FROM clean_stays WHERE stay_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY stay_id ORDER BY line_no) = 1)
+    FROM (
+        FROM clean_stays WHERE stay_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY stay_id ORDER BY line_no) = 1
+    )
     WHERE intime < outtime
 ), others AS (
     SELECT c.stay_id, c.intime AS entry, o.intime >= c.intime AS arrives,

@@ -25,7 +25,7 @@ from stayframe.operators.features import (
     means_of_sums,
 )
 from stayframe.operators.missing import Imputation, fit_imputation
-from stayframe.operators.rows import union_all
+from stayframe.operators.rows import keep_first, union_all
 from stayframe.plans import sepsis
 from stayframe.session import concurrently
 from stayframe.sources import schemas
@@ -105,6 +105,12 @@ class Study:
     def stays(self) -> DataFrame:
         return self.extracts.clean(schemas.STAYS)
 
+    @property
+    def first_stay_rows(self) -> DataFrame:
+        """The declared columns of every stay's first row, in the cohort or not."""
+        declared = self.stays.select(*[name for name in schemas.STAYS.types if name in self.stays.columns])
+        return keep_first(declared, ["stay_id"], [schemas.LINE_NO])
+
     @cached_property
     def diagnoses(self) -> DataFrame:
         return self.extracts.clean(schemas.DIAGNOSES)

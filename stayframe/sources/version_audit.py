@@ -31,14 +31,15 @@ _COUNTS = (
 
 
 def audit_versions(spark: SparkSession, output_root: str) -> DataFrame:
-    """One row per folder under `<output_root>/filtered`: what its summary says, what its whole table holds, and `problems`.
+    """One row per folder under `<output_root>/filtered`: what its summary says, what its table holds, and `problems`.
 
     The problems are `no_summary` and `no_table`, also for one that can't be read; `label`, if the summary
     names another version; `rows`, `columns`, `stays` and `patients`, where the two disagree; and `repeats`,
     if a stay has several rows. The audit only reads, and a damaged version doesn't stop it.
     """
     stage = f"{output_root}/{FILTERED}"
-    names = [name for name in Location(spark, f"{stage}/*").matching_names() if Location(spark, f"{stage}/{name}").is_folder()]
+    entries = Location(spark, f"{stage}/*").matching_names()
+    names = [name for name in entries if Location(spark, f"{stage}/{name}").is_folder()]
     findings = concurrently(spark, *[lambda name=name: _audit(spark, f"{stage}/{name}", name) for name in names])
     return small_table(spark, findings, _SCHEMA)
 
@@ -51,7 +52,8 @@ def _audit(spark: SparkSession, folder: str, version: str) -> tuple:
     def differ(one: object, other: object) -> bool:
         return None not in (one, other) and one != other
 
-    problems = {"no_summary": not summary, "no_table": not table, "label": differ(stated.get("filtered_version"), version)}
+    problems = {"no_summary": not summary, "no_table": not table}
+    problems["label"] = differ(stated.get("filtered_version"), version)
     problems |= {problem: differ(stated.get(claim), found.get(count)) for problem, claim, count in _COUNTS}
     problems["repeats"] = found.get("repeats")
     return (

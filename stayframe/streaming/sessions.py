@@ -47,7 +47,9 @@ class MonitoringSessions(StreamJob):
 
     sources = (CHART,)
 
-    def __init__(self, study: Study, root: str, gap: timedelta = timedelta(hours=4), buckets: int = STAY_BUCKETS) -> None:
+    def __init__(
+        self, study: Study, root: str, gap: timedelta = timedelta(hours=4), buckets: int = STAY_BUCKETS
+    ) -> None:
         super().__init__(study, root)
         self.gap = gap
         self.table = KeyedTable(self.spark, f"{root}/table", _SCHEMA, ["stay_id", "session_start"], buckets=buckets)

@@ -101,8 +101,9 @@ def test_features_may_be_named_like_working_columns_or_differ_only_in_case(spark
         rules = rules_table(spark, {"chart": dict(zip(own_names, patterns, strict=False))})
         study = Study(awkward_study.extracts, Settings(missing_threshold=1), rules)
         written = JOBS["sepsis_dataset"](spark, study, output_root=str(folder))
-        jobs = ["impute_later_stays", "mortality_model", "stay_length_model", "cohort_characteristics", "sepsis_phenotypes"]
-        return concurrently(spark, written.collect, *[lambda job=job: JOBS[job](spark, study).collect() for job in jobs])
+        jobs = "impute_later_stays mortality_model stay_length_model cohort_characteristics sepsis_phenotypes".split()
+        runs = [lambda job=job: JOBS[job](spark, study).collect() for job in jobs]
+        return concurrently(spark, written.collect, *runs)
 
     plain = {f"z{place}": name for place, name in enumerate(names)}
     found, wanted = concurrently(spark, lambda: results(names, tmp_path), lambda: results(plain, tmp_path / "plain"))

@@ -7,7 +7,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from stayframe import Study, open_extracts
+from stayframe import Study, cli, open_extracts
 from stayframe.plans.features import chart_features
 from stayframe.plans.harmonisation import EventDelivery, HarmonisedExtracts, harmonise_events
 from stayframe.plans.pooling import pool_cohort
@@ -51,7 +51,8 @@ def test_each_delivery_is_read_in_its_own_format_alone(spark, tmp_path):
             (3, "iso", 3, 2, at("2150-03-01 08:00"), 1),
         ],
     )
-    assert_same_rows(chart_features(spark, Study(HarmonisedExtracts(study.extracts, root))), [(1, "heart_rate", 3, 70.0)])
+    harmonised = Study(HarmonisedExtracts(study.extracts, root))
+    assert_same_rows(chart_features(spark, harmonised), [(1, "heart_rate", 3, 70.0)])
 
 
 def test_a_parquet_delivery_may_state_its_time_format(spark, tmp_path):
@@ -64,13 +65,15 @@ def test_pooled_sites_keep_extra_columns_of_any_name(spark, tmp_path):
     chosen = Study(open_extracts(spark, root)).cohort.where("stay_id = 100").first()
     required = ("stay_id", "subject_id", "hadm_id", "intime", "outtime", "los")
     header, row = ",".join(required), ",".join(str(chosen[name]) for name in required)
-    (tmp_path / "a.csv").write_text(f"{header},Insurance,admittime,icu_los_days,site,b.e`d,_place\n{row},i,a,l,s,b,N/A\n")
+    odd_names = "Insurance,admittime,icu_los_days,site,b.e`d,_place"
+    (tmp_path / "a.csv").write_text(f"{header},{odd_names}\n{row},i,a,l,s,b,N/A\n")
     (tmp_path / "b.csv").write_text(f"gender,{header}\ng,{row}\n")
     (tmp_path / "c.csv").write_text(header.replace(",los", ""))
     sites = {name: str(tmp_path / f"{name}.csv") for name in "ba"}
 
     (found,) = pool_cohort(spark, root, sites, str(tmp_path / "pooled")).collect()
-    extras = {"Insurance": "i", "admittime": "a", "icu_los_days_stay": "l", "site_stay": "s", "b.e`d": "b", "_place": None}
+    extras = {"Insurance": "i", "admittime": "a", "icu_los_days_stay": "l", "site_stay": "s"}
+    extras |= {"b.e`d": "b", "_place": None}
     displaced = {"insurance_adm": chosen.insurance, "admittime_adm": chosen.admittime, "gender_pat": chosen.gender}
     wanted = {"site": "a", "gender": None, "hospital_los_days": chosen.hospital_los_days, **extras, **displaced}
     assert {name: found[name] for name in wanted} == wanted
@@ -79,7 +82,8 @@ def test_pooled_sites_keep_extra_columns_of_any_name(spark, tmp_path):
 
 
 def test_the_audit_finds_each_kind_of_damage_and_goes_on(spark, tmp_path):
-    counts = {"missing_threshold": 0.5, "retained_rows": 2, "retained_columns": 2, "sepsis_stays": 2, "sepsis_patients": 1}
+    counts = {"missing_threshold": 0.5, "retained_rows": 2, "retained_columns": 2}
+    counts |= {"sepsis_stays": 2, "sepsis_patients": 1}
     # The cut-off summary is damaged on purpose.
     versions = {
         "sound": (json.dumps({"filtered_version": "sound", **counts}), "stay_id,subject_id\n1,7\n2,7\n"),
@@ -102,3 +106,4 @@ def test_the_audit_finds_each_kind_of_damage_and_goes_on(spark, tmp_path):
         ],
     )
     assert audit_versions(spark, str(tmp_path / "nowhere")).isEmpty()
+    assert cli.main(["versions", "--output-root", str(tmp_path)]) == 1

@@ -93,7 +93,8 @@ def test_baseline_labs(report):
 
 def test_readmissions(report):
     later = [(11, 48, 1), (13, 768, 1), (12, 768, 1), (21, 768 + SECOND, 2), (31, None, 3)]
-    stays = [stay(key, 0, 48) for key in (1, 2, 3)] + [stay(key, start, 900, of, septic=False) for key, start, of in later]
+    stays = [stay(key, 0, 48) for key in (1, 2, 3)]
+    stays += [stay(key, start, 900, patient, septic=False) for key, start, patient in later]
     assert_same_rows(
         report("readmissions", stays),
         [
@@ -106,7 +107,7 @@ def test_readmissions(report):
 
 def test_cleaned_features(report):
     # Of 101 values, the second is the first that 1% don't exceed, and the hundredth the first that 99% don't.
-    chart = [event(1, HEART_RATE, value / 10, value) for value in [*range(1, 101), 100]] + [event(1, HEART_RATE, 0, 1e4)]
+    chart = [event(1, HEART_RATE, value % 24, value) for value in [*range(1, 101), 100, 10_000]]
     chart += [event(1, TEMPERATURE, 1, 50), event(1, TEMPERATURE, 2, 104)]
     assert_same_rows(
         report("cleaned_features", [stay(1)], chart).drop("stay_id", "source"),
@@ -132,13 +133,15 @@ def test_event_attrition_gives_the_first_reason_and_counts_a_row_once(report):
         event(1, CREATININE, 25, float("inf")),
         *[event(1, CREATININE, hours, 1) for hours in (0, 12, 12)],
     ]
-    lost = [("lab", fate, 1, 1 / 8) for fate in ("uncatalogued", "not_in_cohort", "bad_time", "outside_window", "bad_value")]
+    fates = ("uncatalogued", "not_in_cohort", "bad_time", "outside_window", "bad_value")
+    lost = [("lab", fate, 1, 1 / 8) for fate in fates]
     assert_same_rows(report("event_attrition", stays, lab=lab), [*lost, ("lab", "used", 3, 3 / 8)])
 
 
 def test_survival_curve(report):
     deaths = ["2150-02-28", "2150-03-01", "2150-05-30", "2150-05-31", "2150-3-05"]
-    stays = [stay(key, 23, dod=day) for key, day in enumerate(deaths, 1)] + [stay(9, 23, patient=2, first_careunit="CCU")]
+    stays = [stay(key, 23, dod=day) for key, day in enumerate(deaths, 1)]
+    stays.append(stay(9, 23, patient=2, first_careunit="CCU"))
     assert_same_rows(
         report("survival_curve", stays).where("day_no IN (0, 1, 89, 90)"),
         [("MICU", 0, 4, 1, 0.75), ("MICU", 1, 3, 0, 0.75), ("MICU", 89, 3, 0, 0.75), ("MICU", 90, 3, 1, 0.5)],
@@ -149,7 +152,7 @@ def test_unit_occupancy_where_the_own_first_row_has_other_times(report):
     others = [(-5, 0), (0, 6), (18, 30), (20, 22), (24, 30), (7, 7)]
     stays = [stay(1, 3, 4, los=0.5), stay(1), stay(2, first_careunit="NA")]
     stays += [stay(key, *times, septic=False) for key, times in enumerate(others, 10)]
-    assert_same_rows(report("unit_occupancy", stays), [(1, "MICU", 1, 2, 14 / 24, 3), (2, None, None, None, None, None)])
+    assert_same_rows(report("unit_occupancy", stays), [(1, "MICU", 1, 2, 14 / 24, 3), (2, *[None] * 5)])
 
 
 def test_daily_dataset(spark, report, tmp_path):

@@ -82,7 +82,8 @@ def test_a_large_cohort_s_events_are_filtered_and_salted_before_the_shuffle(spar
 def test_overlapping_stays_get_exact_means_without_pairs(spark):
     start = "TIMESTAMP_NTZ '2150-01-01 00:00:00'"
     entry = f"{start} + make_dt_interval(0, 0, int(id))"
-    cohort = StoredStays.of(spark.range(1000).selectExpr("id AS stay_id", "1L AS hadm_id", f"{entry} AS intime", "intime AS outtime"))
+    stays = spark.range(1000).selectExpr("id AS stay_id", "1L AS hadm_id", f"{entry} AS intime", "intime AS outtime")
+    cohort = StoredStays.of(stays)
     results = spark.range(20_000).selectExpr(
         "1L AS hadm_id",
         f"string({start} + make_dt_interval(0, 0, 0, 6 * id)) AS charttime",
