@@ -15,10 +15,12 @@ Decoding concatenates the ids' binary pieces, which come from a literal array.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import json
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from array import array
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -31,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayframe.llm.batches import nested, text_runs, unnested
+from stayframe.llm.batches import nested, runs, text_runs, unnested
 from stayframe.llm.columns import column, let, whole_text
 
 # The rule by which byte-level vocabularies cut a text into words: contractions, letters, digits, signs and blanks.
@@ -43,9 +45,13 @@ _FIELD_BITS = 21
 _FIELD = 2**_FIELD_BITS - 1
 _NO_RANK = _FIELD
 
+# A word that needs no fold travels as its token ids plus this, in place of its bytes.
+_FINISHED = 256
+
 # Spark searches a map from its first entry on, so the rank map is hashed into this many small ones.
 _RANK_BUCKETS = 32_749
 _RUN_BYTES = 2**20
+_RUN_WORDS = 2**18
 
 
 @dataclass(frozen=True)
@@ -90,13 +96,15 @@ def encode(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per row of `docs`: its id and the `token_ids` of its whole text, without special tokens.
+    """One row per row of `docs`: its id, the `token_ids` of its whole text, and their digest `ids_sha256`.
 
+    There are no special tokens. The digest is that of the ids as little-endian 32-bit integers.
     A null or empty text has no tokens. Null ids and repeated rows are encoded like any others.
 
     The two limits bound a task's memory and time, and never change the ids. A task starts a new
     dictionary once it holds `dictionary_words`. The fold is quadratic in a word's length, so a word of
-    more than `fold_bytes` gets the same merges from a heap.
+    more than `fold_bytes` gets the same merges from a heap. What the pattern takes for a letter or a
+    digit follows the Unicode version of the `regex` package.
     """
     texts = docs.select(column(id_col).alias("id"), whole_text(column(text_col)).alias("text"))
 
@@ -104,28 +112,29 @@ def encode(
         return StructType([texts.schema["id"], *StructType.fromDDL(fields)])
 
     split = partial(_number_words, dict(vocabulary.ranks), vocabulary.pattern, dictionary_words, fold_bytes)
-    merged = let(
-        _rank_map(vocabulary),
-        lambda ranks: F.transform(
-            "new_words", lambda word: F.when(F.size(word).between(2, fold_bytes), _fold(word, ranks)).otherwise(word)
-        ),
-    )
+    byte_pairs = _byte_pairs(vocabulary)
+
+    def token_ids(word: Column, ranks: Column) -> Column:
+        finished = F.transform(word, lambda value: value - _FINISHED)
+        return F.when(F.get(word, 0) < _FINISHED, _fold(word, byte_pairs, ranks)).otherwise(finished)
+
+    merged = let(_rank_map(vocabulary), lambda ranks: F.transform("new_words", lambda word: token_ids(word, ranks)))
     return (
         texts.mapInArrow(split, with_id("known int, new_words array<array<int>>, numbers array<int>"))
         .withColumn("new_words", merged)
-        .mapInArrow(_spell_out, with_id("token_ids array<int>"))
+        .mapInArrow(_spell_out, with_id("token_ids array<int>, ids_sha256 string"))
         .withColumnRenamed("id", id_col)
     )
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that the ids stand for. Null gives null, and an id beyond the vocabulary is an error."""
-    return _concatenated(token_ids, vocabulary.pieces())
-
-
-def packed_ids(token_ids: Column, vocabulary: Vocabulary) -> Column:
-    """The ids as little-endian unsigned 32-bit integers, as training loaders map them into memory."""
-    return _concatenated(token_ids, [rank.to_bytes(4, "little") for rank in range(len(vocabulary.pieces()))])
+    encoded = [base64.b64encode(piece).decode() for piece in vocabulary.pieces()]
+    # Spark joins only strings in linear time, and casting to and from them leaves the bytes alone.
+    table = _literal(encoded, "array<binary>").cast("array<string>")
+    unknown = F.raise_error("A token id is not in the vocabulary.")
+    pieces = F.transform(token_ids, lambda token: F.coalesce(F.get(table, token), unknown))
+    return F.array_join(pieces, "").cast("binary")
 
 
 def _literal(values: list, schema: str) -> Column:
@@ -133,23 +142,25 @@ def _literal(values: list, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), schema)
 
 
-def _concatenated(token_ids: Column, pieces: Sequence[bytes]) -> Column:
-    # Spark joins only strings in linear time, and casting to and from them leaves the bytes alone.
-    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
-    unknown = F.raise_error("A token id is not in the vocabulary.")
-    return F.array_join(F.transform(token_ids, lambda token: F.coalesce(F.get(table, token), unknown)), "").cast("binary")
-
-
 def _rank_map(vocabulary: Vocabulary) -> Column:
+    """Each pair of ids that can merge, with the rank in its field of a part."""
     buckets: list[dict[int, int]] = [{} for _ in range(_RANK_BUCKETS)]
     for left, right, rank in vocabulary.merges():
         pair = left << _FIELD_BITS | right
-        buckets[pair % _RANK_BUCKETS][pair] = rank
+        buckets[pair % _RANK_BUCKETS][pair] = rank << 2 * _FIELD_BITS
     return _literal(buckets, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
 
 
-def _fold(word: Column, ranks: Column) -> Column:
-    """A word's token ids from the ids of its bytes. Each step makes the leftmost merge of the lowest rank."""
+def _byte_pairs(vocabulary: Vocabulary) -> Column:
+    """The part that a byte starts as, without its offset, at 256 times the next byte plus its own. 256 is no byte."""
+    ranks, singles = vocabulary.ranks, [bytes([byte]) for byte in range(256)]
+    merges = [ranks.get(one + two, _NO_RANK) for two in singles for one in singles] + [_NO_RANK] * 256
+    parts = [rank << 2 * _FIELD_BITS | ranks[singles[place % 256]] for place, rank in enumerate(merges)]
+    return _literal(parts, "array<bigint>")
+
+
+def _fold(word: Column, byte_pairs: Column, ranks: Column) -> Column:
+    """A word's token ids from its bytes. Each step makes the leftmost merge of the lowest rank."""
 
     def id_of(part: Column) -> Column:
         return part.bitwiseAND(_FIELD)
@@ -162,30 +173,35 @@ def _fold(word: Column, ranks: Column) -> Column:
 
     def new_part(offset: Column, token: Column, following: Column) -> Column:
         pair = F.shiftleft(token, _FIELD_BITS).bitwiseOR(following)
-        rank = F.coalesce(ranks[(pair % _RANK_BUCKETS).cast("int")][pair], F.lit(_NO_RANK))
-        return F.shiftleft(rank, 2 * _FIELD_BITS).bitwiseOR(offset).bitwiseOR(token)
+        rank_field = F.coalesce(ranks[(pair % _RANK_BUCKETS).cast("int")][pair], F.lit(_NO_RANK << 2 * _FIELD_BITS))
+        return rank_field.bitwiseOR(offset).bitwiseOR(token)
+
+    def merge(parts: Column, best: Column, right: Column) -> Column:
+        """Join `best` with the part at `right`, and rank the new token's merges with both its neighbours.
 
-    def merge(parts: Column, token: Column, right: Column) -> Column:
-        """Make `token` of the part at `right` and the one before, and rank its merges with both neighbours."""
+        No two parts are equal, as their offsets differ, so they are found by value.
+        """
 
-        def renewed(part: Column, place: Column) -> Column:
+        def renewed(part: Column, left: Column) -> Column:
             return (
-                F.when((place >= right) | (place < right - 2), part)
-                .when(place == right - 2, new_part(offset_field(part), id_of(part), token))
-                .otherwise(new_part(offset_field(part), token, id_of(F.get(parts, right + 1))))
+                F.when(part == best, new_part(offset_field(part), rank_of(best), id_of(F.get(parts, right + 1))))
+                .when(part == left, new_part(offset_field(part), id_of(part), rank_of(best)))
+                .otherwise(part)
             )
 
-        return F.transform(F.filter(parts, lambda _, place: place != right), renewed)
+        remaining = F.array_remove(parts, parts[right])
+        return let(F.get(parts, right - 2), lambda left: F.transform(remaining, lambda part: renewed(part, left)))
 
     def step(parts: Column, _: Column) -> Column:
         def after(best: Column) -> Column:
-            merged = let(F.array_position(parts, best).cast("int"), lambda right: merge(parts, rank_of(best), right))
+            merged = let(F.array_position(parts, best).cast("int"), lambda right: merge(parts, best, right))
             return F.when(rank_of(best) == _NO_RANK, parts).otherwise(merged)
 
         return let(F.array_min(parts), after)
 
-    def first_part(token: Column, offset: Column) -> Column:
-        return new_part(F.shiftleft(offset.cast("long"), _FIELD_BITS), token.cast("long"), F.get(word, offset + 1))
+    def first_part(byte: Column, offset: Column) -> Column:
+        pair = F.shiftleft(F.coalesce(F.get(word, offset + 1), F.lit(256)), 8).bitwiseOR(byte)
+        return byte_pairs[pair].bitwiseOR(F.shiftleft(offset.cast("long"), _FIELD_BITS))
 
     def token_ids(parts: Column) -> Column:
         return F.transform(parts, lambda part: id_of(part).cast("int"))
@@ -194,7 +210,7 @@ def _fold(word: Column, ranks: Column) -> Column:
 
 
 class _Dictionary(dict):
-    """Numbers words in the order of their first use, and lists those that are `new` since it was last emptied."""
+    """Numbers words in the order of their first use, and appends each to `new`."""
 
     def __init__(self) -> None:
         super().__init__()
@@ -209,55 +225,57 @@ class _Dictionary(dict):
 def _number_words(
     ranks: dict[bytes, int], pattern: str, dictionary_words: int, fold_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per text: how many words were `known` before it, the parts of its `new_words`, and all its words' `numbers`."""
+    """Per text: how many words were `known` before it, the bytes of its `new_words`, and all its words' `numbers`."""
     split = regex.compile(pattern).findall
-    byte_ids = [ranks[bytes([byte])] for byte in range(256)]
     dictionary = _Dictionary()
 
-    def first_parts(word: bytes) -> list[int]:
+    def sent_as(word: bytes) -> Iterable[int]:
         if word in ranks:
-            return [ranks[word]]
-        return [byte_ids[byte] for byte in word] if len(word) <= fold_bytes else _merge_with_heap(word, ranks)
+            return [ranks[word] + _FINISHED]
+        return word if len(word) <= fold_bytes else [token + _FINISHED for token in _merge_with_heap(word, ranks)]
 
     for batch in batches:
         for run in text_runs(batch["text"], _RUN_BYTES):
-            known, new_words, numbers = [], [], []
+            known, new, numbers = [], [], []
             for text in batch["text"][run].to_pylist():
                 if len(dictionary) >= dictionary_words:
                     dictionary.clear()
                 known.append(len(dictionary))
                 numbers.append(np.fromiter(map(dictionary.__getitem__, split(text, concurrent=False)), np.int32))
-                new_words.append([first_parts(word.encode()) for word in dictionary.new])
-                dictionary.new.clear()
+                new.append(len(dictionary) - known[-1])
+            parts, ends = array("i"), [0]
+            for word in dictionary.new:
+                parts.extend(sent_as(word.encode()))
+                ends.append(len(parts))
+            dictionary.new.clear()
             yield pa.record_batch(
                 {
                     "id": batch["id"][run],
                     "known": pa.array(known, pa.int32()),
-                    "new_words": pa.array(new_words, pa.list_(pa.list_(pa.int32()))),
+                    "new_words": nested(nested(np.array(parts, np.int32), np.diff(ends)), new),
                     "numbers": nested(np.concatenate(numbers), [len(row) for row in numbers]),
                 }
             )
 
 
 def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rebuild the task's dictionary from the merged words, row by row, and look each text's numbers up in it."""
-    spellings: list[bytes] = []
+    """Rebuild the task's dictionary from the merged words, and look each text's numbers up in it."""
+    dictionary = pa.array([], pa.list_(pa.int32()))
     for batch in batches:
         words, first_word = unnested(batch["new_words"])
-        tokens, first_token = unnested(words)
-        numbers, first_number = unnested(batch["numbers"])
-        packed, first_byte, numbers = tokens.to_numpy().tobytes(), 4 * first_token, numbers.to_numpy()
-        texts, size, done = [], 0, 0
-        for row, known in enumerate(batch["known"].to_pylist()):
-            bounds = first_byte[first_word[row] : first_word[row + 1] + 1].tolist()
-            spellings[known:] = [packed[start:end] for start, end in pairwise(bounds)]
-            own = numbers[first_number[row] : first_number[row + 1]].tolist()
-            texts.append(b"".join(map(spellings.__getitem__, own)))
-            size += len(texts[-1])
-            if size >= _RUN_BYTES or row + 1 == len(batch):
-                token_ids = nested(np.frombuffer(b"".join(texts), np.int32), [len(text) // 4 for text in texts])
-                yield pa.record_batch({"id": batch["id"][done : row + 1], "token_ids": token_ids})
-                texts, size, done = [], 0, row + 1
+        spellings = pa.concat_arrays([dictionary, words.cast(dictionary.type)])
+        # Where in `spellings` the dictionary begins that each row was numbered by.
+        origins = len(dictionary) + first_word[:-1] - batch["known"].to_numpy()
+        dictionary = spellings[origins[-1] :]
+        for run in runs(batch["numbers"].value_lengths().to_numpy() + 1, _RUN_WORDS):
+            numbers, first_number = unnested(batch["numbers"][run])
+            spelled = spellings.take(numbers.to_numpy() + np.repeat(origins[run], np.diff(first_number)))
+            tokens, first_token = unnested(spelled)
+            tokens, bounds = tokens.to_numpy(), first_token[first_number]
+            digests = [hashlib.sha256(tokens[start:end].astype("<u4")).hexdigest() for start, end in pairwise(bounds)]
+            yield pa.record_batch(
+                {"id": batch["id"][run], "token_ids": nested(tokens, np.diff(bounds)), "ids_sha256": digests}
+            )
 
 
 def _merge_with_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:

@@ -57,7 +57,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.encode(read_table(spark, folder, "documents"), vocabulary).select(
         "doc_id",
         F.size(token_ids).cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed_ids(token_ids, vocabulary), 256).alias("ids_sha256"),
+        "ids_sha256",
         F.sha2(bpe.decode(token_ids, vocabulary), 256).alias("decoded_sha256"),
     )
 
@@ -71,12 +71,13 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, and the counts and digest of those that plain patterns find."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))
 
-    found = read_table(spark, folder, "documents").select("doc_id", secret_scan.secret_spans(F.col("text")).alias("found"))
+    found = read_table(spark, folder, "documents").withColumn("found", secret_scan.secret_spans(F.col("text")))
     return found.select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PLAIN_KINDS],
@@ -89,7 +90,7 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that has seen none of the third of the documents that is held out."""
     docs, held_out = read_table(spark, folder, "documents"), _fold(3) == 1
     model = language.train_language_model(docs.where(~held_out))
-    guesses = docs.select("doc_id", held_out.alias("held_out"), language.language_of(F.col("text"), model).alias("guess"))
+    guesses = docs.withColumns({"held_out": held_out, "guess": language.language_of(F.col("text"), model)})
     return guesses.selectExpr("doc_id", "held_out", "guess.language AS lang_pred", "guess.score")
 
 

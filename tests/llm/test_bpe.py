@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import random
 import struct
+from hashlib import sha256
 
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from stayframe.llm.bpe import Vocabulary, decode, encode, packed_ids
+from stayframe.llm.bpe import Vocabulary, decode, encode
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import assert_same_rows, physical_plan
 
@@ -16,12 +17,11 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 def assert_round_trip(spark, vocabulary, rows, **limits):
     library = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    ids = F.col("token_ids")
     found = encode(documents(spark, rows), vocabulary, **limits)
     wanted = [(key, library.encode_ordinary(text or ""), (text or "").encode()) for key, text in rows]
     assert_same_rows(
-        found.select("*", decode(ids, vocabulary), packed_ids(ids, vocabulary)).toDF("id", "ids", "text", "packed"),
-        [(key, tokens, text, struct.pack(f"<{len(tokens)}I", *tokens)) for key, tokens, text in wanted],
+        found.withColumn("text", decode(F.col("token_ids"), vocabulary)),
+        [(key, ids, sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), text) for key, ids, text in wanted],
     )
 
 
