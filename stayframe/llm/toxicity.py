@@ -6,7 +6,7 @@ telling word on the other. A label on a longer text passes to its sentences: to
 is clean, and to the most telling ones if it is toxic.
 
 Spark counts the words of all examples, labels the sentences and searches the clean words for those
-that the machine gets wrong. Only bounded lists of words reach the driver, which solves for the machine.
+that the machine gets wrong. The machine is solved for on bounded lists of collected words.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ _RUN_BYTES = 4 * 2**20
 
 @dataclass(frozen=True)
 class Training:
-    """How the machine is fitted. The counts bound the driver's memory.
+    """How the machine is fitted. The counts bound what is collected.
 
     Up to `toxic_words` words stand for the toxic sentences. Each of `passes` adds the `clean_words`
     on which the machine errs most. The `landmarks` are the toxic words and then the hardest clean ones.
