@@ -31,6 +31,9 @@ POOLED_MEAN = {
 
 _BYTES_PER_ID = 16
 
+# No job needs these of an event that is matched with a stay.
+_UNREAD_COLUMNS = ("subject_id", "labevent_id", "comments")
+
 # An admission in which more stays than this begin on one day has its results summed without pairing them with stays.
 _PAIRED_STAYS = 8
 
@@ -72,7 +75,8 @@ class StoredStays:
 
         An event that is linked by admission goes to each stay of that admission whose window holds it.
         """
-        return self._pair(usable_events(self.prefilter(raw, source.link), source), self.frame, source, length)
+        events = usable_events(self.prefilter(raw, source.link), source)
+        return self._pair(events.drop(*_UNREAD_COLUMNS), self.frame, source, length)
 
     def sums_within(self, raw: DataFrame, source: EventSource, length: timedelta, per: str) -> DataFrame:
         """Rows whose `readings` and `total` add up to the number and sum of the values that `events_within` gives.
@@ -87,7 +91,8 @@ class StoredStays:
             own_events, own_stays = (rows.join(crowded, "hadm_id", "left_semi") for rows in (events, stays))
             parts.append(_swept_sums(own_events, own_stays, length, per).select(*key, "readings", "total"))
             stays = stays.join(crowded, "hadm_id", "left_anti")
-        parts.append(self._pair(events, stays, source, length).selectExpr(*key, "1L AS readings", "value AS total"))
+        values = events.select("link_id", "source", per, "charttime", "value")
+        parts.append(self._pair(values, stays, source, length).selectExpr(*key, "1L AS readings", "value AS total"))
         return union_all(parts)
 
     def _pair(self, events: DataFrame, stays: DataFrame, source: EventSource, length: timedelta | None) -> DataFrame:

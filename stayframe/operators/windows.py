@@ -19,7 +19,7 @@ from stayframe.functions.temporal import DAY, TICK, period_number, shifted
 from stayframe.operators.membership import likely_members
 from stayframe.operators.rows import join_many_to_one, union_all
 from stayframe.operators.skew import KeyCounts
-from stayframe.workspace import fits_broadcast
+from stayframe.workspace import fits_broadcast, materialize
 
 # Day numbers wrap around, so that a window left open until the year 9999 has a bounded number of copies.
 _DAY_CYCLE = 2048
@@ -40,8 +40,9 @@ def window_join(events: DataFrame, windows: DataFrame, keys: Sequence[str], time
     `window_days` is an upper bound on the calendar days that the windows touch, summed over all of them.
 
     The windows are broadcast if that many fit. Otherwise a membership filter on key and day drops most
-    events that no window holds before they are shuffled, and the rest are counted by key, so that each
-    hot key is salted in proportion. A stream can't be counted ahead, but its batches are bounded.
+    events that no window holds. The rest are stored, so pass only the columns needed, and are counted by
+    key, so that the shuffle salts each hot key in proportion. A stream can't be counted ahead, but its
+    batches are bounded.
     """
     first, last = "unix_date(date(window_start))", "unix_date(date(window_end))"
     copies = (
@@ -58,9 +59,9 @@ def window_join(events: DataFrame, windows: DataFrame, keys: Sequence[str], time
         if events.isStreaming:
             pairs = likely.join(copies, on)
         else:
-            # The input partition's number spreads even identical rows.
-            spread = F.struct(F.spark_partition_id(), quoted(time))
-            pairs = KeyCounts.of(likely, keys).join(likely, copies, spread, also_on=["_day"])
+            # A row's place in its file spreads even identical rows.
+            stored, spread = materialize(likely), F.struct("_metadata.file_name", "_metadata.row_index")
+            pairs = KeyCounts.of(stored, keys).join(stored, copies, spread, also_on=["_day"])
     return pairs.where(f"{quoted(time)} >= window_start AND {quoted(time)} <= window_end").drop("_day")
 
 

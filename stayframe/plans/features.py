@@ -111,7 +111,7 @@ def signup_window_features(
 ) -> DataFrame:
     """The same extraction outside the clinic: each user's mean value per event type from their first signup on."""
     study = open_study(spark, data)
-    events = study.extracts.raw(USER_EVENTS).where("user_id IS NOT NULL AND ts IS NOT NULL")
+    events = study.extracts.raw(USER_EVENTS).select(*USER_EVENTS.types).where("user_id IS NOT NULL AND ts IS NOT NULL")
     anchors = events.where(one_of("event_type", [anchor_type])).groupBy("user_id").agg(*named(anchor="min(ts)"))
     anchors, users = materialize_counted(anchors)
     windows = anchored_windows(anchors, "anchor", study.settings.window)

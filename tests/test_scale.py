@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,10 +55,13 @@ def test_events_are_not_shuffled_while_the_cohort_is_small(spark, sample_study):
 
 
 def test_a_large_cohort_is_not_broadcast(spark, sample_study, as_if_large):
-    features = chart_features(spark, sample_study)
-    assert FOUR_COLUMNS in physical_plan(features)
+    with patch("stayframe.operators.windows.materialize", wraps=materialize) as storing:
+        features = chart_features(spark, sample_study)
+    (filtered,) = storing.call_args.args
+    assert FOUR_COLUMNS in physical_plan(filtered) and "chartevents" not in physical_plan(features)
     assert operators(features).count("SortMergeJoin") == 1
-    assert not re.search(r"\) BroadcastExchange\nInput .*(stay_id|window_start)", physical_plan(features))
+    for step in (filtered, features):
+        assert not re.search(r"\) BroadcastExchange\nInput .*(stay_id|window_start)", physical_plan(step))
 
 
 @pytest.mark.parametrize("stays", [600_000, 2_000_000])
@@ -72,7 +76,8 @@ def test_a_large_cohort_s_events_are_filtered_and_salted_before_the_shuffle(spar
         "1D AS valuenum",
     )
     within = cohort.events_within(events, CHART, DAY).selectExpr("spark_partition_id() AS task")
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    # The method is chosen by now, under the usual threshold. Unlike real events, these few could be broadcast.
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         shares = Counter(task for (task,) in within.collect())
     assert shares.total() == 30_000 and max(shares.values()) < 10_000
     assert rows_shuffled(within) - 2 * stays < 31_000
