@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayframe.functions.expressions import quoted
 from stayframe.workspace import materialize_measured, shuffle_partitions
 
 # Splitting a key into pieces of fewer rows than this gains nothing.
@@ -38,19 +41,22 @@ class KeyCounts:
     ) -> DataFrame:
         """An inner, left, semi or anti join of the counted `rows` with `lookup`, on the keys and `also_on`.
 
-        A key with more than half of a task's fair share of the rows is cut into pieces of that size, and
-        each piece gets a copy of the key's rows in `lookup`. The hash of `spread` picks a row's piece; it
-        must be the same when a lost task is run again.
+        A key with more than half of a task's fair share of the rows is cut into pieces no larger than that,
+        and each piece gets a copy of the key's rows in `lookup`. The hash of `spread` picks a row's piece;
+        it must be the same when a lost task is run again.
         """
         keys = list(self.keys)
         piece = max(self.total // (2 * shuffle_partitions(rows.sparkSession)), _SMALLEST_PIECE)
         if self.largest <= piece:
             return rows.join(lookup, [*keys, *also_on], how)
 
-        # At most two keys per shuffle partition can be larger than a piece, which bounds this broadcast.
-        count = F.col("count")
-        hot = F.broadcast(self.frame.where(count > piece).select(*keys, F.ceil(count / piece).alias("_salts")))
-        salts = F.coalesce("_salts", F.lit(1)).cast("int")
-        pieces = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(spread), salts))
-        copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return pieces.drop("_salts").join(copies.drop("_salts"), [*keys, *also_on, "_salt"], how).drop("_salt")
+        # At most two keys per shuffle partition can be larger than a piece, which bounds what is collected.
+        typed = [f"cast({quoted(name)} AS {kind})" for name, kind in self.frame.dtypes if name in keys]
+        key_hash, tiers = f"xxhash64({', '.join(typed)})", defaultdict(list)
+        for hashed, count in self.frame.where(f"count > {piece}").selectExpr(key_hash, "count").collect():
+            tiers[2 ** math.ceil(math.log2(count / piece))].append(f"{hashed}L")
+        cases = " ".join(f"WHEN {key_hash} IN ({', '.join(hot)}) THEN {salts}" for salts, hot in tiers.items())
+        salts = F.expr(f"CASE {cases} ELSE 1 END")
+        pieces = rows.withColumn("_salt", F.pmod(F.hash(spread), salts))
+        copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return pieces.join(copies, [*keys, *also_on, "_salt"], how).drop("_salt")
