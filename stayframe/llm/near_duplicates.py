@@ -134,11 +134,12 @@ class _Components:
         self.compared += measured["pairs"]
         tiles = max(math.ceil(measured["shingles"] / _SHINGLES_PER_TILE), shuffle_partitions(pairs.sparkSession))
         tile = f"pmod(xxhash64(node), {tiles}) AS tile"
-        needed = pairs.selectExpr(tile, "explode(array(node, centre)) AS member").distinct()
+        ends = pairs.selectExpr(tile, "explode(array(node, centre)) AS member")
+        sets = likely_members(self.sets.withColumnRenamed("node", "member"), ends, ["member"], 2 * measured["pairs"])
         links = (
             pairs.selectExpr(tile, "node AS spoke", "centre AS hub")
             .groupBy("tile")
-            .cogroup(needed.join(self.sets.withColumnRenamed("node", "member"), "member").groupBy("tile"))
+            .cogroup(ends.distinct().join(sets, "member").groupBy("tile"))
             .applyInArrow(_confirmer(self.threshold), "node long, root long")
         )
         self.roots = connected_components(links.unionByName(self.roots), self.compared)
@@ -168,7 +169,8 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, hasher: MinHasher, threshold
     split = _split_buckets(labelled)
     if split.total:
         unsettled = split.join(labelled, split.frame, F.col("node"), "left_semi").select("node", "component").distinct()
-        _settle(_prefix_buckets(sets.join(unsettled, "node"), threshold), components)
+        in_larger_buckets = likely_members(sets, spokes.where("count > 2"), ["node"], buckets.total)
+        _settle(_prefix_buckets(in_larger_buckets.join(unsettled, "node"), threshold), components)
     return components.roots
 
 
