@@ -24,6 +24,15 @@ def likely_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], mem
     keys but never exceeds the session's `spark.stayframe.filterBytes`; beyond that size it only lets
     more strangers through. The key columns must have the same types in both tables.
     """
+    return _sift(rows, members, keys, member_count, "left_semi")
+
+
+def certain_strangers(rows: DataFrame, members: DataFrame, keys: Sequence[str], member_count: int) -> DataFrame:
+    """Exactly those `rows` that `likely_members` leaves out."""
+    return _sift(rows, members, keys, member_count, "left_anti")
+
+
+def _sift(rows: DataFrame, members: DataFrame, keys: Sequence[str], member_count: int, how: str) -> DataFrame:
     limit = int(rows.sparkSession.conf.get(FILTER_BYTES_SETTING, str(DEFAULT_FILTER_BYTES)))
     pages = min(member_count * _BYTES_PER_KEY, limit) // (8 * _WORDS_PER_PAGE) + 1
     hashed = f"xxhash64({', '.join(map(quoted, keys))}) AS _hash"
@@ -39,4 +48,4 @@ def likely_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], mem
         .agg(F.expr(f"array({words}) AS _words"))
     )
     found = F.expr(f"{page} = _page AND (~_words[{word}] & ({mask})) = 0")
-    return rows.selectExpr("*", hashed).join(F.broadcast(bloom), found, "left_semi").drop("_hash")
+    return rows.selectExpr("*", hashed).join(F.broadcast(bloom), found, how).drop("_hash")
