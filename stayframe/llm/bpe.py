@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayframe.llm.batches import nested, runs, text_runs, unnested
-from stayframe.llm.columns import column, let, whole_text
+from stayframe.llm.columns import column, let, text_for_python
 
 # The rule by which byte-level vocabularies cut a text into words: contractions, letters, digits, signs and blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -106,7 +106,7 @@ def encode(
     more than `fold_bytes` gets the same merges from a heap. What the pattern takes for a letter or a
     digit follows the Unicode version of the `regex` package.
     """
-    texts = docs.select(column(id_col).alias("id"), whole_text(column(text_col)).alias("text"))
+    texts = docs.select(column(id_col).alias("id"), text_for_python(column(text_col)).alias("text"))
 
     def with_id(fields: str) -> StructType:
         return StructType([texts.schema["id"], *StructType.fromDDL(fields)])

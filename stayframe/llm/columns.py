@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.functions.expressions import quoted
+from stayframe.operators.membership import certain_strangers, likely_members
+from stayframe.workspace import materialize_counted
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 2 * 2**20
 
 
 def column(name: str) -> Column:
@@ -20,12 +25,29 @@ def whole_text(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
+def text_for_python(text: Column) -> Column:
+    """`whole_text`, for a column that goes to Python workers.
+
+    Spark's default batches hold tens of megabytes of documents, in several copies, and a worker never
+    gives that memory back. So unless the session limits the bytes of a batch, this sets a small limit.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
+    return whole_text(text)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` evaluated once. Inside a lambda, Spark would evaluate it for every element."""
     return F.aggregate(F.array(), value, lambda bound, _: bound, body)
 
 
 def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """The `rows`, with all their columns, whose `key` isn't in the one-column table `unwanted`."""
-    name = "_unwanted" + "_" * max(map(len, rows.columns))
-    return rows.join(unwanted.toDF(name), key == F.col(name), "left_anti")
+    """The `rows`, with all their columns, whose `key` isn't in the one-column table `unwanted`.
+
+    The rows are read twice, so that only those that a membership filter suspects have to be shuffled.
+    """
+    keys, count = materialize_counted(unwanted.toDF("key"))
+    keyed = rows.select(F.struct("*").alias("row"), key.alias("key"))
+    cleared = likely_members(keyed, keys, ["key"], count).join(keys, "key", "left_anti")
+    return certain_strangers(keyed, keys, ["key"], count).unionByName(cleared).select("row.*")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.llm.batches import code_points, text_runs
-from stayframe.llm.columns import column, whole_text
+from stayframe.llm.columns import column, text_for_python
 
 UNDETERMINED = "und"
 
@@ -93,8 +93,8 @@ def train_language_model(
     and repeated rows count each time. Without examples the model knows no language. More than
     `max_cells` of languages times buckets is an error, which bounds what is collected and broadcast.
     """
-    labelled = examples.select(whole_text(column(text_col)), column(label_col).cast("string")).toDF("text", "label")
-    labelled = labelled.where(F.col("label").isNotNull())
+    labelled = examples.select(text_for_python(column(text_col)), column(label_col).cast("string"))
+    labelled = labelled.toDF("text", "label").where(F.col("label").isNotNull())
     most = max_cells // grams.buckets
     sizes = dict(labelled.groupBy("label").count().orderBy("label").limit(most + 1).collect())
     if len(sizes) > most:
@@ -137,7 +137,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
             scores[run] = lettered / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(names).take(best), pa.array(scores)], ["language", "score"])
 
-    return F.arrow_udf(identify, "language string, score double")(whole_text(text))
+    return F.arrow_udf(identify, "language string, score double")(text_for_python(text))
 
 
 def _folded(character: str) -> str:

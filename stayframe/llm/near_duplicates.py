@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from stayframe.functions.expressions import named
 from stayframe.llm.batches import nested, text_runs, unnested
-from stayframe.llm.columns import column, whole_text, without_keys
+from stayframe.llm.columns import column, text_for_python, without_keys
 from stayframe.llm.components import connected_components
 from stayframe.llm.minhash import MinHasher
 from stayframe.operators.membership import likely_members
@@ -37,8 +37,8 @@ from stayframe.workspace import materialize, materialize_measured, shuffle_parti
 
 THRESHOLD = 0.75
 
-_RUN_BYTES = 2**21
-_SHINGLES_PER_TILE = 2**21
+_RUN_BYTES = 2**20
+_SHINGLES_PER_TILE = 2**20
 _CENTRE_GROWTH = 16
 
 
@@ -62,7 +62,8 @@ def near_duplicate_groups(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    texts = docs.select(column(id_col).cast("long"), whole_text(column(text_col)).cast("binary")).toDF("node", "text")
+    text = text_for_python(column(text_col)).cast("binary")
+    texts = docs.select(column(id_col).cast("long").alias("node"), text.alias("text"))
     sketches = materialize(
         texts.mapInArrow(partial(_sketch, hasher), "id long, size long, digest binary, buckets array<long>")
     )

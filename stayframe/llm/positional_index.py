@@ -15,7 +15,6 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from stayframe.llm.batches import nested, ranges, runs, text_runs, unnested
-from stayframe.llm.columns import column, whole_text
+from stayframe.llm.columns import column, text_for_python, whole_text
 from stayframe.operators.membership import likely_members
 from stayframe.operators.rows import join_many_to_one
 from stayframe.operators.skew import KeyCounts
@@ -68,7 +67,7 @@ class PositionalIndex:
         Each row is a document, even if its id is null or repeated. A null text has no words. A text
         longer than `segment_bytes` is a segment of its own.
         """
-        texts = docs.select(column(id_col).alias("id"), whole_text(column(text_col)).cast("binary").alias("text"))
+        texts = docs.select(column(id_col), text_for_python(column(text_col)).cast("binary")).toDF("id", "text")
         schema = StructType.fromDDL("segment long, term string, count int, positions array<int>")
         schema.add("ids", ArrayType(texts.schema["id"].dataType))
         postings = texts.mapInArrow(partial(_index_segments, segment_bytes), schema)
@@ -128,28 +127,37 @@ class PositionalIndex:
         return anchored.groupBy("home").cogroup(lists.groupBy("segment")).applyInArrow(search_segment, schema)
 
 
+def _segments(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A task's documents in segments of about `segment_bytes`, however they were batched."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        pieces = [rows[run] for run in text_runs(rows["text"], segment_bytes)]
+        yield from pieces[:-1]
+        unfinished = pieces[-1:]
+    yield from unfinished
+
+
 def _index_segments(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    segments = count(TaskContext.get().partitionId() << 32)
     boundary = _BOUNDARY.encode()
-    for batch in batches:
-        for run in text_runs(batch["text"], segment_bytes):
-            texts = [b" %b " % text.translate(_FOLDED_BYTES) for text in batch["text"][run].to_pylist()]
-            joined = pa.array([boundary.join([b"", *texts, b""])], pa.string())
-            tokens = pc.ascii_split_whitespace(joined).flatten().dictionary_encode()
-            terms = tokens.indices.to_numpy().astype(np.int64)
-            counts = np.bincount(terms).astype(np.int32)
-            positions = np.sort(terms << 32 | np.arange(len(terms))).astype(np.int32)
-            # The boundary is the first token, and so the first term.
-            id_counts = np.append(len(texts), np.zeros(len(counts) - 1, np.int64))
-            yield pa.record_batch(
-                {
-                    "segment": np.full(len(counts), next(segments), np.int64),
-                    "term": tokens.dictionary,
-                    "count": counts,
-                    "positions": nested(positions, counts),
-                    "ids": nested(batch["id"][run], id_counts),
-                }
-            )
+    for segment, docs in enumerate(_segments(batches, segment_bytes), TaskContext.get().partitionId() << 32):
+        texts = [b" %b " % text.translate(_FOLDED_BYTES) for text in docs["text"].to_pylist()]
+        joined = pa.array([boundary.join([b"", *texts, b""])], pa.string())
+        tokens = pc.ascii_split_whitespace(joined).flatten().dictionary_encode()
+        terms = tokens.indices.to_numpy().astype(np.int64)
+        counts = np.bincount(terms).astype(np.int32)
+        positions = np.sort(terms << 32 | np.arange(len(terms))).astype(np.int32)
+        # The boundary is the first token, and so the first term.
+        id_counts = np.append(len(texts), np.zeros(len(counts) - 1, np.int64))
+        yield pa.record_batch(
+            {
+                "segment": np.full(len(counts), segment, np.int64),
+                "term": tokens.dictionary,
+                "count": counts,
+                "positions": nested(positions, counts),
+                "ids": nested(docs["id"], id_counts),
+            }
+        )
 
 
 def _search_segment(plans: pa.Table, postings: pa.Table, slop: int) -> pa.Table:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stayframe.llm.columns import whole_text
+from stayframe.llm.columns import text_for_python
 from stayframe.llm.key_formats import from_base64, is_signed_token, key_kind
 
 PLAIN_KINDS = ("assign", "access", "hex")
@@ -94,7 +94,8 @@ def secret_spans(text: Column) -> Column:
     Spans of different kinds may overlap. They are sorted by start, and at equal starts the plain
     kinds come first, in the order above. A null or empty text has none.
     """
-    return F.arrow_udf(_spans, "array<struct<kind: string, start: int, end: int, value_start: int>>")(whole_text(text))
+    scan = F.arrow_udf(_spans, "array<struct<kind: string, start: int, end: int, value_start: int>>")
+    return scan(text_for_python(text))
 
 
 def redacted(text: Column, mark: str = "<redacted>") -> Column:
@@ -105,7 +106,7 @@ def redacted(text: Column, mark: str = "<redacted>") -> Column:
         changed = pa.array([_replace(texts[row].as_py(), spans, mark) for row, spans in found.items()], texts.type)
         return pc.replace_with_mask(texts, pa.array([row in found for row in range(len(texts))], pa.bool_()), changed)
 
-    return F.when(text.isNotNull(), F.arrow_udf(redact, "string")(whole_text(text)))
+    return F.when(text.isNotNull(), F.arrow_udf(redact, "string")(text_for_python(text)))
 
 
 def _spans(texts: pa.Array) -> pa.Array:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stayframe.functions.expressions import named
 from stayframe.llm.batches import text_runs, unnested
-from stayframe.llm.columns import column, let, whole_text
+from stayframe.llm.columns import column, let, text_for_python
 from stayframe.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
 from stayframe.workspace import materialize, materialize_measured
 
@@ -31,7 +31,7 @@ REJECT_AT = 0.3
 # No insult is longer. This only bounds what training lists as an example; words of any length are scored.
 _LONGEST_EXAMPLE = 64
 _CLEAN_MARGIN = -1.0
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 300_000
 _RUN_BYTES = 4 * 2**20
 
 
@@ -94,7 +94,8 @@ def train_toxicity_model(
     examples, the model gives every text the same low score.
     """
     texts, sizes = materialize_measured(
-        examples.select(whole_text(column(text_col)).alias("text"), column(label_col).cast("boolean").alias("toxic"))
+        examples.select(text_for_python(column(text_col)), column(label_col).cast("boolean"))
+        .toDF("text", "toxic")
         .dropna()
         .distinct(),
         *named(toxic="count_if(toxic)", clean="count_if(NOT toxic)"),
@@ -134,7 +135,7 @@ def drop_toxic(
 
 def _plain(text: Column) -> Column:
     """Lower-case letters and blanks only, with spaced-out letters drawn together."""
-    letters = F.regexp_replace(F.lower(whole_text(text)), r"[^\p{L}\s]+", "")
+    letters = F.regexp_replace(F.lower(text_for_python(text)), r"[^\p{L}\s]+", "")
     return F.regexp_replace(letters, r" (?<=(?<!\S)\S )(?=\S(?!\S))", "")
 
 
