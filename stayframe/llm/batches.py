@@ -2,13 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+@contextmanager
+def memory_returned() -> Iterator[None]:
+    """Give the memory that the enclosed work has freed back to the system.
+
+    Spark keeps idle Python workers alive, and each would otherwise hold on to the most that any of its
+    tasks ever needed. Arrow's own allocator keeps the most, so the system's is used meanwhile.
+    """
+    pool = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(pool)
+        pool.release_unused()
+        with suppress(OSError):
+            ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
+def lean(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A function from batches to batches, run with `memory_returned`."""
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        with memory_returned():
+            yield from task(batches)
+
+    return run
+
+
 def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive runs whose `sizes` add up to at most `limit`. A larger item is a run of its own."""
     ends = np.cumsum(sizes, dtype=np.int64)

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayframe.llm.batches import nested, runs, text_runs, unnested
+from stayframe.llm.batches import lean, nested, runs, text_runs, unnested
 from stayframe.llm.columns import column, let, text_for_python
 
 # The rule by which byte-level vocabularies cut a text into words: contractions, letters, digits, signs and blanks.
@@ -120,9 +120,9 @@ def encode(
 
     merged = let(_rank_map(vocabulary), lambda ranks: F.transform("new_words", lambda word: token_ids(word, ranks)))
     return (
-        texts.mapInArrow(split, with_id("known int, new_words array<array<int>>, numbers array<int>"))
+        texts.mapInArrow(lean(split), with_id("known int, new_words array<array<int>>, numbers array<int>"))
         .withColumn("new_words", merged)
-        .mapInArrow(_spell_out, with_id("token_ids array<int>, ids_sha256 string"))
+        .mapInArrow(lean(_spell_out), with_id("token_ids array<int>, ids_sha256 string"))
         .withColumnRenamed("id", id_col)
     )
 

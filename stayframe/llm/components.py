@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayframe.llm.batches import lean
 from stayframe.operators.skew import KeyCounts
 from stayframe.workspace import materialize, materialize_measured
 
@@ -28,7 +29,7 @@ def connected_components(edges: DataFrame, edge_count: int, edges_per_task: int
     tasks = max(math.ceil(edge_count / edges_per_task), 1)
     dealt = edges.toDF("node", "root").repartition(tasks)
     while True:
-        stars = materialize(dealt.mapInArrow(_local_stars, "node long, root long"))
+        stars = materialize(dealt.mapInArrow(lean(_local_stars), "node long, root long"))
         if tasks == 1:
             return stars
         lowest, shape = materialize_measured(

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayframe.functions.expressions import named
-from stayframe.llm.batches import nested, text_runs, unnested
+from stayframe.llm.batches import lean, nested, text_runs, unnested
 from stayframe.llm.columns import column, text_for_python, without_keys
 from stayframe.llm.components import connected_components
 from stayframe.llm.minhash import MinHasher
@@ -65,7 +65,7 @@ def near_duplicate_groups(
     text = text_for_python(column(text_col)).cast("binary")
     texts = docs.select(column(id_col).cast("long").alias("node"), text.alias("text"))
     sketches = materialize(
-        texts.mapInArrow(partial(_sketch, hasher), "id long, size long, digest binary, buckets array<long>")
+        texts.mapInArrow(lean(partial(_sketch, hasher)), "id long, size long, digest binary, buckets array<long>")
     )
     copies = KeyCounts.store(
         sketches.groupBy("digest").agg(
@@ -161,7 +161,7 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, hasher: MinHasher, threshold
     stars = materialize(buckets.join(shared, buckets.frame, F.col("node")))
 
     involved = likely_members(texts, stars, ["node"], buckets.total).join(stars, "node", "left_semi")
-    sets = materialize(involved.mapInArrow(partial(_shingle_sets, hasher), "node long, shingles array<long>"))
+    sets = materialize(involved.mapInArrow(lean(partial(_shingle_sets, hasher)), "node long, shingles array<long>"))
     components = _Components(sets, threshold, nodes.selectExpr("node", "node AS root").limit(0))
     spokes = stars.where("node != centre")
     components.compare(spokes.where(components.could_link("centre_size", "size", "centre_size")))
@@ -287,7 +287,7 @@ def _long_lists(rows: list[np.ndarray]) -> pa.Array:
     return nested(np.concatenate(rows).view(np.int64), [len(row) for row in rows])
 
 
-def _confirmer(threshold: Fraction):
+def _confirmer(threshold: Fraction) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def linked(one: np.ndarray, other: np.ndarray) -> bool:
         overlap = np.count_nonzero(one.take(np.searchsorted(one, other), mode="clip") == other)
         return threshold.denominator * overlap >= threshold.numerator * (len(one) + len(other) - overlap)

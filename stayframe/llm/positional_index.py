@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from stayframe.llm.batches import nested, ranges, runs, text_runs, unnested
+from stayframe.llm.batches import lean, memory_returned, nested, ranges, runs, text_runs, unnested
 from stayframe.llm.columns import column, text_for_python, whole_text
 from stayframe.operators.membership import likely_members
 from stayframe.operators.rows import join_many_to_one
@@ -70,7 +70,7 @@ class PositionalIndex:
         texts = docs.select(column(id_col), text_for_python(column(text_col)).cast("binary")).toDF("id", "text")
         schema = StructType.fromDDL("segment long, term string, count int, positions array<int>")
         schema.add("ids", ArrayType(texts.schema["id"].dataType))
-        postings = texts.mapInArrow(partial(_index_segments, segment_bytes), schema)
+        postings = texts.mapInArrow(lean(partial(_index_segments, segment_bytes)), schema)
         return cls(materialize(postings) if path is None else store(postings, path))
 
     @classmethod
@@ -119,7 +119,8 @@ class PositionalIndex:
         anchored = terms.join(postings.selectExpr("term", "segment AS home"), plans, F.col("home")).drop("term")
 
         def search_segment(own_plans: pa.Table, own_postings: pa.Table) -> pa.Table:
-            return _search_segment(own_plans, own_postings, slop)
+            with memory_returned():
+                return _search_segment(own_plans, own_postings, slop)
 
         schema = StructType.fromDDL("segment long, ordinal int, start int, end int")
         schema.add("id", self.postings.schema["ids"].dataType.elementType).add("label", probes.schema["label"].dataType)

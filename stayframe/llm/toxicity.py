@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayframe.functions.expressions import named
-from stayframe.llm.batches import text_runs, unnested
+from stayframe.llm.batches import lean, text_runs, unnested
 from stayframe.llm.columns import column, let, text_for_python
 from stayframe.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
 from stayframe.workspace import materialize, materialize_measured
@@ -169,10 +169,10 @@ def _witnesses(texts: DataFrame, counts: DataFrame, toxic_per_clean: float) -> D
 def _hardest_words(counts: DataFrame, machine: KernelMachine, limit: int) -> dict[str, float]:
     """The words of clean texts with the highest loss, each with the number of those texts."""
 
-    def margins(words: pa.Array) -> pa.Array:
-        return pa.array(machine.margins(words.to_pylist()))
+    def margins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array(machine.margins(words.to_pylist())) for words in batches)
 
-    excess = F.arrow_udf(margins, "double")("word") - _CLEAN_MARGIN
+    excess = F.arrow_udf(lean(margins), "double")("word") - _CLEAN_MARGIN
     scored = counts.where("in_clean > 0").select("word", "in_clean", (excess * F.log1p("in_clean")).alias("loss"))
     return dict(scored.orderBy(F.desc("loss"), "word").limit(limit).drop("loss").collect())
 
@@ -207,7 +207,7 @@ def _top_margins(text: Column, machine: KernelMachine) -> Column:
                     top[:, row] = np.partition(np.append(own, (0, 0)), -2)[:-3:-1]
             yield pa.StructArray.from_arrays(list(top), ["first", "second"])
 
-    return F.arrow_udf(top_two, "first double, second double")(_plain(text))
+    return F.arrow_udf(lean(top_two), "first double, second double")(_plain(text))
 
 
 def _calibrate(texts: DataFrame, machine: KernelMachine) -> tuple[float, float, float]:
