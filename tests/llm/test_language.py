@@ -52,8 +52,9 @@ def test_posteriors_equal_naive_bayes_written_out(spark):
     rows = [("ab, Ab", "x"), ("ab, Ab", "x"), ("bc", "y")]
     counts = {"x": grams("ab ab") + grams("ab ab"), "y": grams("bc")}
     seen = set(counts["x"] + counts["y"])
+    known = [gram for gram in grams("bz").elements() if gram in seen]
     joint = {
-        lang: prior * math.prod((own[gram] + 1) / (own.total() + len(seen)) for gram in seen & set(grams("bz")))
+        lang: prior * math.prod((own[gram] + 1) / (own.total() + len(seen)) for gram in known)
         for (lang, own), prior in zip(counts.items(), (2 / 3, 1 / 3), strict=True)
     }
     model = train_language_model(examples(spark, rows), grams=CharacterGrams(longest=2), smoothing=1)
