@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayframe.llm.batches import lean, nested, runs, text_runs, unnested
+from stayframe.llm.batches import lean, memory_returned, nested, runs, text_runs, unnested
 from stayframe.llm.columns import column, let, text_for_python
 
 # The rule by which byte-level vocabularies cut a text into words: contractions, letters, digits, signs and blanks.
@@ -112,13 +112,14 @@ def encode(
         return StructType([texts.schema["id"], *StructType.fromDDL(fields)])
 
     split = partial(_number_words, dict(vocabulary.ranks), vocabulary.pattern, dictionary_words, fold_bytes)
-    byte_pairs = _byte_pairs(vocabulary)
+    with memory_returned():
+        byte_pairs, rank_map = _byte_pairs(vocabulary), _rank_map(vocabulary)
 
     def token_ids(word: Column, ranks: Column) -> Column:
         finished = F.transform(word, lambda value: value - _FINISHED)
         return F.when(F.get(word, 0) < _FINISHED, _fold(word, byte_pairs, ranks)).otherwise(finished)
 
-    merged = let(_rank_map(vocabulary), lambda ranks: F.transform("new_words", lambda word: token_ids(word, ranks)))
+    merged = let(rank_map, lambda ranks: F.transform("new_words", lambda word: token_ids(word, ranks)))
     return (
         texts.mapInArrow(lean(split), with_id("known int, new_words array<array<int>>, numbers array<int>"))
         .withColumn("new_words", merged)

@@ -12,6 +12,7 @@ from stayframe.llm.batches import code_points, ranges, runs
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _GAP_BITS = 4
 _CHARACTERS_AT_ONCE = 2**12
+_WORDS_AT_ONCE = 500
 _NEWTON_STEPS = 50
 
 
@@ -104,23 +105,26 @@ def fit_machine(
     Words are mapped to the span of the `landmarks` by Nyström's method, where the machine is linear.
     The bias is fixed at -1, so that a word that resembles no landmark is on the negative margin.
     """
-    spectrum, basis = np.linalg.eigh(kernel.matrix(landmarks, landmarks))
-    usable = spectrum > 1e-6
-    whitening = basis[:, usable] / np.sqrt(spectrum[usable])
-    points, bias = kernel.matrix(words, landmarks) @ whitening, -1.0
+    whitening, bias = _whitening(kernel.matrix(landmarks, landmarks)), -1.0
+    blocks = [slice(start, start + _WORDS_AT_ONCE) for start in range(0, len(words), _WORDS_AT_ONCE)]
+    points = np.empty((len(words), whitening.shape[1]), np.float32)
+    for block in blocks:
+        points[block] = kernel.matrix(words[block], landmarks).astype(np.float32) @ whitening
 
     def shortfalls(direction: np.ndarray) -> np.ndarray:
-        return np.maximum(1 - signs * (points @ direction + bias), 0)
+        return np.maximum(1 - signs * (points @ direction.astype(np.float32) + bias), 0)
 
     def objective(direction: np.ndarray) -> float:
         return direction @ direction / 2 + costs @ shortfalls(direction) ** 2
 
     direction = np.zeros(points.shape[1])
     for _ in range(_NEWTON_STEPS):
-        shortfall = shortfalls(direction)
-        active = points[shortfall > 0] * np.sqrt(2 * costs[shortfall > 0])[:, None]
-        gradient = direction - points.T @ (2 * costs * signs * shortfall)
-        step = np.linalg.solve(np.eye(len(direction)) + active.T @ active, gradient)
+        shortfall, curvature = shortfalls(direction), np.eye(len(direction))
+        for block in blocks:
+            active = (points[block] * np.sqrt(2 * costs[block, None]))[shortfall[block] > 0]
+            curvature += active.T @ active
+        gradient = direction - (2 * costs * signs * shortfall).astype(np.float32) @ points
+        step = np.linalg.solve(curvature, gradient)
         if step @ gradient < 1e-6:
             break
         while objective(direction - step) > objective(direction):
@@ -130,3 +134,10 @@ def fit_machine(
     landmark, feature, value = kernel.features(landmarks)
     features, slot = np.unique(feature, return_inverse=True)
     return KernelMachine(kernel, features, np.bincount(slot, value * (whitening @ direction)[landmark]), bias)
+
+
+def _whitening(gram: np.ndarray) -> np.ndarray:
+    """The map from kernels with the landmarks to an orthonormal basis of their span."""
+    spectrum, basis = np.linalg.eigh(gram)
+    usable = spectrum > 1e-4
+    return (basis[:, usable] / np.sqrt(spectrum[usable])).astype(np.float32)

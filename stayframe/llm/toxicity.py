@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayframe.functions.expressions import named
-from stayframe.llm.batches import lean, text_runs, unnested
+from stayframe.llm.batches import lean, memory_returned, text_runs, unnested
 from stayframe.llm.columns import column, let, text_for_python
 from stayframe.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
 from stayframe.workspace import materialize, materialize_measured
@@ -184,7 +184,8 @@ def _fit(
     landmarks = list(dict.fromkeys([*toxic, *hardest]))[: training.landmarks]
     signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
     costs = training.cost * np.array([*toxic.values(), *clean.values()], float)
-    return fit_machine(training.kernel, [*toxic, *clean], signs, costs, landmarks)
+    with memory_returned():
+        return fit_machine(training.kernel, [*toxic, *clean], signs, costs, landmarks)
 
 
 def _top_margins(text: Column, machine: KernelMachine) -> Column:
