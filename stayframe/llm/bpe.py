@@ -48,8 +48,10 @@ _NO_RANK = _FIELD
 # A word that needs no fold travels as its token ids plus this, in place of its bytes.
 _FINISHED = 256
 
-# Spark searches a map from its first entry on, so the rank map is hashed into this many small ones.
-_RANK_BUCKETS = 32_749
+# Spark searches a map from its first entry on, so the rank map is hashed into many small ones.
+_BUCKET_BITS = 14
+_BUCKET = 2**_BUCKET_BITS - 1
+_BUCKET_MULTIPLIER = 10_125
 _RUN_BYTES = 2**20
 _RUN_WORDS = 2**18
 
@@ -80,11 +82,15 @@ class Vocabulary:
         return [by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)]
 
     def merges(self) -> Iterator[tuple[int, int, int]]:
-        """Every pair of ids whose bytes together are a token, with that token's rank."""
+        """Every pair of ids that can meet in a word and merge, with the rank of their token.
+
+        The merges inside a token come in the same order wherever it stands. So of all ways to cut it in
+        two, only one ever occurs: the one at which merging its own bytes arrives.
+        """
         for token, rank in self.ranks.items():
-            for cut in range(1, len(token)):
-                if token[:cut] in self.ranks and token[cut:] in self.ranks:
-                    yield self.ranks[token[:cut]], self.ranks[token[cut:]], rank
+            halves = _merge_with_heap(token, self.ranks, fewest=2)
+            if len(halves) == 2:
+                yield *halves, rank
 
 
 def encode(
@@ -113,11 +119,11 @@ def encode(
 
     split = partial(_number_words, dict(vocabulary.ranks), vocabulary.pattern, dictionary_words, fold_bytes)
     with memory_returned():
-        byte_pairs, rank_map = _byte_pairs(vocabulary), _rank_map(vocabulary)
+        byte_ids, byte_pairs, rank_map = _byte_ids(vocabulary), _byte_pairs(vocabulary), _rank_map(vocabulary)
 
     def token_ids(word: Column, ranks: Column) -> Column:
         finished = F.transform(word, lambda value: value - _FINISHED)
-        return F.when(F.get(word, 0) < _FINISHED, _fold(word, byte_pairs, ranks)).otherwise(finished)
+        return F.when(F.get(word, 0) < _FINISHED, _fold(word, byte_ids, byte_pairs, ranks)).otherwise(finished)
 
     merged = let(rank_map, lambda ranks: F.transform("new_words", lambda word: token_ids(word, ranks)))
     return (
@@ -139,28 +145,39 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def _literal(values: list, schema: str) -> Column:
-    """A large literal in one call. The optimizer parses the JSON once, when it folds constants."""
+    """A large literal in one call. The optimizer parses the JSON once, when it folds constants.
+
+    Spark spells a literal out in every description of the plan, so the tables hold numbers of few digits.
+    """
     return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), schema)
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    """Each pair of ids that can merge, with the rank in its field of a part."""
-    buckets: list[dict[int, int]] = [{} for _ in range(_RANK_BUCKETS)]
+    """The rank of each pair of ids that can merge. A key leaves out the pair's low bits, which its bucket implies."""
+    buckets: list[dict[int, int]] = [{} for _ in range(_BUCKET + 1)]
     for left, right, rank in vocabulary.merges():
-        pair = left << _FIELD_BITS | right
-        buckets[pair % _RANK_BUCKETS][pair] = rank << 2 * _FIELD_BITS
+        buckets[(left * _BUCKET_MULTIPLIER + right) & _BUCKET][(left << _FIELD_BITS | right) >> _BUCKET_BITS] = rank
     return _literal(buckets, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
 
 
+def _rank(ranks: Column, left: Column, right: Column) -> Column:
+    """Look a pair of ids up in the `_rank_map`. A missing neighbour is null, and merges with nothing."""
+    bucket = (left * _BUCKET_MULTIPLIER + right).bitwiseAND(_BUCKET).cast("int")
+    key = F.shiftright(F.shiftleft(left, _FIELD_BITS).bitwiseOR(right), _BUCKET_BITS)
+    return F.coalesce(ranks[bucket][key], F.lit(_NO_RANK))
+
+
+def _byte_ids(vocabulary: Vocabulary) -> Column:
+    return _literal([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
+
+
 def _byte_pairs(vocabulary: Vocabulary) -> Column:
-    """The part that a byte starts as, without its offset, at 256 times the next byte plus its own. 256 is no byte."""
-    ranks, singles = vocabulary.ranks, [bytes([byte]) for byte in range(256)]
-    merges = [ranks.get(one + two, _NO_RANK) for two in singles for one in singles] + [_NO_RANK] * 256
-    parts = [rank << 2 * _FIELD_BITS | ranks[singles[place % 256]] for place, rank in enumerate(merges)]
-    return _literal(parts, "array<bigint>")
+    """The rank of a byte's merge with the next, or -1, at 256 times the next byte plus its own. 256 is no byte."""
+    merges = [vocabulary.ranks.get(bytes([one, two]), -1) for two in range(256) for one in range(256)]
+    return _literal(merges + [-1] * 256, "array<bigint>")
 
 
-def _fold(word: Column, byte_pairs: Column, ranks: Column) -> Column:
+def _fold(word: Column, byte_ids: Column, byte_pairs: Column, ranks: Column) -> Column:
     """A word's token ids from its bytes. Each step makes the leftmost merge of the lowest rank."""
 
     def id_of(part: Column) -> Column:
@@ -173,9 +190,7 @@ def _fold(word: Column, byte_pairs: Column, ranks: Column) -> Column:
         return part.bitwiseAND(_FIELD << _FIELD_BITS)
 
     def new_part(offset: Column, token: Column, following: Column) -> Column:
-        pair = F.shiftleft(token, _FIELD_BITS).bitwiseOR(following)
-        rank_field = F.coalesce(ranks[(pair % _RANK_BUCKETS).cast("int")][pair], F.lit(_NO_RANK << 2 * _FIELD_BITS))
-        return rank_field.bitwiseOR(offset).bitwiseOR(token)
+        return F.shiftleft(_rank(ranks, token, following), 2 * _FIELD_BITS).bitwiseOR(offset).bitwiseOR(token)
 
     def merge(parts: Column, best: Column, right: Column) -> Column:
         """Join `best` with the part at `right`, and rank the new token's merges with both its neighbours.
@@ -202,7 +217,8 @@ def _fold(word: Column, byte_pairs: Column, ranks: Column) -> Column:
 
     def first_part(byte: Column, offset: Column) -> Column:
         pair = F.shiftleft(F.coalesce(F.get(word, offset + 1), F.lit(256)), 8).bitwiseOR(byte)
-        return byte_pairs[pair].bitwiseOR(F.shiftleft(offset.cast("long"), _FIELD_BITS))
+        rank_field = F.shiftleft(byte_pairs[pair].bitwiseAND(_NO_RANK), 2 * _FIELD_BITS)
+        return rank_field.bitwiseOR(F.shiftleft(offset.cast("long"), _FIELD_BITS)).bitwiseOR(byte_ids[byte])
 
     def token_ids(parts: Column) -> Column:
         return F.transform(parts, lambda part: id_of(part).cast("int"))
@@ -279,8 +295,11 @@ def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _merge_with_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids that the fold would give, in n log n steps. Parts are known by the offsets of their two ends."""
+def _merge_with_heap(word: bytes, ranks: Mapping[bytes, int], fewest: int = 1) -> list[int]:
+    """The ids that the fold would give if it stopped at `fewest` parts, in n log n steps.
+
+    Parts are known by the offsets of their two ends.
+    """
     end_of = {start: start + 1 for start in range(len(word))}
     start_of = {end: start for start, end in end_of.items()}
     queue: list[tuple[int, int, int, int]] = []
@@ -293,7 +312,7 @@ def _merge_with_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
     for middle in range(1, len(word)):
         offer(middle)
-    while queue:
+    while queue and len(end_of) > fewest:
         _, start, middle, end = heapq.heappop(queue)
         if end_of.get(start) == middle and end_of.get(middle) == end:
             del end_of[middle], start_of[middle]

@@ -44,6 +44,19 @@ def test_ties_go_left_and_ranks_may_be_in_any_order(spark, limits):
     assert_round_trip(spark, vocabulary, list(enumerate(texts)), **limits)
 
 
+def test_a_token_has_only_the_merge_that_can_occur():
+    # "abc" could also be cut after "ab", but "bc" always forms first. No merge leads to "xyz".
+    vocabulary = Vocabulary(BYTES | {b"bc": 256, b"ab": 257, b"abc": 258, b"xyz": 259})
+    assert list(vocabulary.merges()) == [(ord("b"), ord("c"), 256), (ord("a"), ord("b"), 257), (ord("a"), 256, 258)]
+
+
+def test_words_glued_from_any_tokens_equal_the_library(spark):
+    vocabulary, chance = Vocabulary.load("byte_bpe_50k.tiktoken"), random.Random(4)
+    letters = [token.decode() for token in vocabulary.ranks if token.strip().isalpha()]
+    words = [token + chance.choice(letters).strip() for token in letters]
+    assert_round_trip(spark, vocabulary, [(row, "".join(words[row::50])) for row in range(50)])
+
+
 def test_nothing_is_shuffled_and_an_empty_table_stays_empty(spark):
     assert "Exchange" not in physical_plan(encode(documents(spark, [(1, "a")]), Vocabulary(BYTES)))
     assert encode(documents(spark, []), Vocabulary(BYTES)).isEmpty()
