@@ -19,10 +19,11 @@ import hashlib
 import heapq
 import json
 import os
+import re
 from array import array
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -40,10 +41,11 @@ from stayframe.llm.columns import column, let, text_for_python
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # While a word is folded, each of its parts is one number with three fields: the rank of its merge with
-# the next part, its offset in the word, and its id. The smallest number is thus the next merge.
+# the next part, its offset in the word, and its id. Only a part that can merge has its sign bit set.
+# The smallest number is thus the next merge.
 _FIELD_BITS = 21
 _FIELD = 2**_FIELD_BITS - 1
-_NO_RANK = _FIELD
+_CAN_MERGE = -(2**63)
 
 # A word that needs no fold travels as its token ids plus this, in place of its bytes.
 _FINISHED = 256
@@ -66,8 +68,8 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary must have a token for each of the 256 bytes.")
-        if max(self.ranks.values()) >= _NO_RANK:
-            raise ValueError(f"Ranks must be below {_NO_RANK}.")
+        if max(self.ranks.values()) >= _FIELD:
+            raise ValueError(f"Ranks must be below {_FIELD}.")
 
     @classmethod
     def load(cls, name: str, folder: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -119,11 +121,11 @@ def encode(
 
     split = partial(_number_words, dict(vocabulary.ranks), vocabulary.pattern, dictionary_words, fold_bytes)
     with memory_returned():
-        byte_ids, byte_pairs, rank_map = _byte_ids(vocabulary), _byte_pairs(vocabulary), _rank_map(vocabulary)
+        byte_pairs, rank_map = _byte_pairs(vocabulary), _rank_map(vocabulary)
 
     def token_ids(word: Column, ranks: Column) -> Column:
         finished = F.transform(word, lambda value: value - _FINISHED)
-        return F.when(F.get(word, 0) < _FINISHED, _fold(word, byte_ids, byte_pairs, ranks)).otherwise(finished)
+        return F.when(F.get(word, 0) < _FINISHED, _fold(word, byte_pairs, ranks)).otherwise(finished)
 
     merged = let(rank_map, lambda ranks: F.transform("new_words", lambda word: token_ids(word, ranks)))
     return (
@@ -144,6 +146,27 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(pieces, "").cast("binary")
 
 
+@cache
+def word_splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function from a text to the matches of `pattern`.
+
+    The standard engine is the faster one, but knows no Unicode properties and searches listed classes
+    quickly only below U+10000. So for the usual pattern it takes the texts that stay in that plane.
+    """
+    anywhere = partial(regex.compile(pattern).findall, concurrent=False)
+    if pattern != SPLIT_PATTERN:
+        return anywhere
+    plane = "".join(map(chr, range(2**16)))
+    letter, digit, blank = (
+        "".join(f"{run[0]}-{run[-1]}" for run in regex.findall(kind, plane)) for kind in (r"\p{L}+", r"\p{N}+", r"\s+")
+    )
+    in_plane = re.compile(
+        f" ?[{letter}]+|'(?:s|t|re|ve|m|ll|d)| ?[{digit}]+| ?[^{blank}{letter}{digit}]+"
+        f"|[{blank}]+(?![^{blank}])|[{blank}]+"
+    ).findall
+    return lambda text: in_plane(text) if len(text.encode("utf-16-le")) == 2 * len(text) else anywhere(text)
+
+
 def _literal(values: list, schema: str) -> Column:
     """A large literal in one call. The optimizer parses the JSON once, when it folds constants.
 
@@ -161,36 +184,37 @@ def _rank_map(vocabulary: Vocabulary) -> Column:
 
 
 def _rank(ranks: Column, left: Column, right: Column) -> Column:
-    """Look a pair of ids up in the `_rank_map`. A missing neighbour is null, and merges with nothing."""
+    """Look a pair of ids up in the `_rank_map`. The rank is null if they can't merge or one is null."""
     bucket = (left * _BUCKET_MULTIPLIER + right).bitwiseAND(_BUCKET).cast("int")
     key = F.shiftright(F.shiftleft(left, _FIELD_BITS).bitwiseOR(right), _BUCKET_BITS)
-    return F.coalesce(ranks[bucket][key], F.lit(_NO_RANK))
-
-
-def _byte_ids(vocabulary: Vocabulary) -> Column:
-    return _literal([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
+    return ranks[bucket][key]
 
 
 def _byte_pairs(vocabulary: Vocabulary) -> Column:
-    """The rank of a byte's merge with the next, or -1, at 256 times the next byte plus its own. 256 is no byte."""
-    merges = [vocabulary.ranks.get(bytes([one, two]), -1) for two in range(256) for one in range(256)]
-    return _literal(merges + [-1] * 256, "array<bigint>")
+    """The part that a byte starts as, without its offset, at 256 times the next byte plus its own. 256 is no byte."""
+    ranks = vocabulary.ranks
+    parts = [ranks[bytes([byte])] for byte in range(256)] * 257
+    for token, rank in ranks.items():
+        if len(token) == 2:
+            parts[256 * token[1] + token[0]] |= _CAN_MERGE | rank << 2 * _FIELD_BITS
+    return _literal(parts, "array<bigint>")
 
 
-def _fold(word: Column, byte_ids: Column, byte_pairs: Column, ranks: Column) -> Column:
+def _fold(word: Column, byte_pairs: Column, ranks: Column) -> Column:
     """A word's token ids from its bytes. Each step makes the leftmost merge of the lowest rank."""
 
     def id_of(part: Column) -> Column:
         return part.bitwiseAND(_FIELD)
 
     def rank_of(part: Column) -> Column:
-        return F.shiftright(part, 2 * _FIELD_BITS)
+        return F.shiftright(part, 2 * _FIELD_BITS).bitwiseAND(_FIELD)
 
     def offset_field(part: Column) -> Column:
         return part.bitwiseAND(_FIELD << _FIELD_BITS)
 
     def new_part(offset: Column, token: Column, following: Column) -> Column:
-        return F.shiftleft(_rank(ranks, token, following), 2 * _FIELD_BITS).bitwiseOR(offset).bitwiseOR(token)
+        rank_field = F.shiftleft(_rank(ranks, token, following), 2 * _FIELD_BITS).bitwiseOR(_CAN_MERGE)
+        return F.coalesce(rank_field, F.lit(0)).bitwiseOR(offset).bitwiseOR(token)
 
     def merge(parts: Column, best: Column, right: Column) -> Column:
         """Join `best` with the part at `right`, and rank the new token's merges with both its neighbours.
@@ -198,27 +222,28 @@ def _fold(word: Column, byte_ids: Column, byte_pairs: Column, ranks: Column) ->
         No two parts are equal, as their offsets differ, so they are found by value.
         """
 
-        def renewed(part: Column, left: Column) -> Column:
-            return (
-                F.when(part == best, new_part(offset_field(part), rank_of(best), id_of(F.get(parts, right + 1))))
-                .when(part == left, new_part(offset_field(part), id_of(part), rank_of(best)))
-                .otherwise(part)
-            )
+        def renewed(token: Column, left: Column) -> Column:
+            def renew(part: Column) -> Column:
+                return (
+                    F.when(part == best, new_part(offset_field(part), token, id_of(F.get(parts, right + 1))))
+                    .when(part == left, new_part(offset_field(part), id_of(part), token))
+                    .otherwise(part)
+                )
+
+            return F.transform(F.array_remove(parts, parts[right]), renew)
 
-        remaining = F.array_remove(parts, parts[right])
-        return let(F.get(parts, right - 2), lambda left: F.transform(remaining, lambda part: renewed(part, left)))
+        return let(rank_of(best), lambda token: let(F.get(parts, right - 2), lambda left: renewed(token, left)))
 
     def step(parts: Column, _: Column) -> Column:
         def after(best: Column) -> Column:
             merged = let(F.array_position(parts, best).cast("int"), lambda right: merge(parts, best, right))
-            return F.when(rank_of(best) == _NO_RANK, parts).otherwise(merged)
+            return F.when(best >= 0, parts).otherwise(merged)
 
         return let(F.array_min(parts), after)
 
     def first_part(byte: Column, offset: Column) -> Column:
         pair = F.shiftleft(F.coalesce(F.get(word, offset + 1), F.lit(256)), 8).bitwiseOR(byte)
-        rank_field = F.shiftleft(byte_pairs[pair].bitwiseAND(_NO_RANK), 2 * _FIELD_BITS)
-        return rank_field.bitwiseOR(F.shiftleft(offset.cast("long"), _FIELD_BITS)).bitwiseOR(byte_ids[byte])
+        return byte_pairs[pair].bitwiseOR(F.shiftleft(offset.cast("long"), _FIELD_BITS))
 
     def token_ids(parts: Column) -> Column:
         return F.transform(parts, lambda part: id_of(part).cast("int"))
@@ -243,7 +268,7 @@ def _number_words(
     ranks: dict[bytes, int], pattern: str, dictionary_words: int, fold_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per text: how many words were `known` before it, the bytes of its `new_words`, and all its words' `numbers`."""
-    split = regex.compile(pattern).findall
+    split = word_splitter(pattern)
     dictionary = _Dictionary()
 
     def sent_as(word: bytes) -> Iterable[int]:
@@ -258,7 +283,7 @@ def _number_words(
                 if len(dictionary) >= dictionary_words:
                     dictionary.clear()
                 known.append(len(dictionary))
-                numbers.append(np.fromiter(map(dictionary.__getitem__, split(text, concurrent=False)), np.int32))
+                numbers.append(np.fromiter(map(dictionary.__getitem__, split(text)), np.int32))
                 new.append(len(dictionary) - known[-1])
             parts, ends = array("i"), [0]
             for word in dictionary.new:

@@ -5,10 +5,11 @@ import struct
 from hashlib import sha256
 
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
-from stayframe.llm.bpe import Vocabulary, decode, encode
+from stayframe.llm.bpe import SPLIT_PATTERN, Vocabulary, decode, encode, word_splitter
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import assert_same_rows, physical_plan
 
@@ -57,6 +58,14 @@ def test_words_glued_from_any_tokens_equal_the_library(spark):
     assert_round_trip(spark, vocabulary, [(row, "".join(words[row::50])) for row in range(50)])
 
 
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\p{Lu}|\P{Lu}+"])
+def test_every_character_is_split_as_the_pattern_says(pattern):
+    split, wanted = word_splitter(pattern), regex.compile(pattern).findall
+    for sign in map(chr, [*range(0xD800), *range(0xE000, 0x10500)]):
+        text = f"a{sign}1{sign}.{sign}'ll {sign}  {sign}{sign}'{sign}"
+        assert split(text) == wanted(text)
+
+
 def test_nothing_is_shuffled_and_an_empty_table_stays_empty(spark):
     assert "Exchange" not in physical_plan(encode(documents(spark, [(1, "a")]), Vocabulary(BYTES)))
     assert encode(documents(spark, []), Vocabulary(BYTES)).isEmpty()
