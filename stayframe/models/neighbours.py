@@ -5,6 +5,9 @@ neighbour too, so each pass compares the rows around every hub with each other,
 best that it has met. A pass costs the same per row at any size, and the passes grow only with the
 logarithm of the size. All rows take part in every step.
 
+Hubs that lie close together have most of their rows in common. They are searched in the same tile, so
+that a vector travels once to each of the few tiles around it instead of once for each of its hubs.
+
 The functions that run in tasks are closures over NumPy arrays, so executors needn't have this package.
 """
 
@@ -29,6 +32,14 @@ logger = logging.getLogger(__name__)
 
 _MATCH_SCHEMA = "id bigint, neighbour bigint, distance double"
 
+# Space is cut into this many equally full regions, by a sample. They decide where work is done, never its result.
+_REGIONS = 2**12
+_SAMPLE_ROWS = 4 * _REGIONS
+
+# A tile lists about this many members at most for each vector that it may hold.
+_MEMBERS_PER_VECTOR = 8
+_PAIRS_AT_ONCE = 2**15
+
 
 @dataclass(frozen=True)
 class Search:
@@ -60,12 +71,12 @@ def nearest_neighbours(vectors: DataFrame, row_count: int, count: int, search: S
     blocks = _dealt(vectors.selectExpr("*", two_blocks), "block").groupBy("block")
     matches = blocks.applyInArrow(_block_search(reserve, count, degree), _MATCH_SCHEMA)
     nobody = F.expr("cast(array() AS array<struct<distance double, neighbour bigint>>)")
-    graph = materialize(_merged(vectors.withColumn("near", nobody), matches, count, degree))
+    graph = materialize(_merged(_regions(vectors).withColumn("near", nobody), matches, count, degree))
 
     comparisons, passes, replaced = row_count * min(row_count, search.block_rows), 0, math.inf
     while replaced > search.tolerance * row_count * count:
         passes += 1
-        matches, compared = _meet_neighbours(graph, degree, search.tile_rows, passes)
+        matches, compared = _meet_neighbours(graph, vectors, row_count, degree, search.tile_rows, passes)
         graph, progress = materialize_measured(_merged(graph, matches, count, degree), *named(new="sum(new)"))
         comparisons, replaced = comparisons + compared, progress["new"] or 0
     logger.info("Compared %d pairs per row in %d passes", comparisons // max(row_count, 1), passes)
@@ -79,6 +90,39 @@ def _dealt(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), key)
 
 
+def _regions(vectors: DataFrame) -> DataFrame:
+    """Each `id` with its `region`. Space is halved again and again, so a run of region numbers is one piece of it."""
+    # A row's own tiny shift lets a cut pass through a group of copies.
+    shift = F.expr(f"xxhash64(id) * {2.0**-83}D")
+    sample = vectors.orderBy(F.expr("xxhash64(id, 0)")).limit(_SAMPLE_ROWS).select("vector", shift).toArrow()
+    if not len(sample):
+        return vectors.selectExpr("id", "0 AS region")
+    points = sample["vector"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
+    directions, middles = _fit_cuts(points, sample[1].to_numpy())
+
+    def locate(vector: pa.Array, shifts: pa.Array) -> pa.Array:
+        own, node = vector.flatten().to_numpy().reshape(-1, directions.shape[1]), np.ones(len(vector), np.int32)
+        for _ in range(_REGIONS.bit_length() - 1):
+            node = 2 * node + ((own * directions[node]).sum(axis=1) + shifts.to_numpy() > middles[node])
+        return pa.array(node - _REGIONS)
+
+    return vectors.select("id", F.arrow_udf(locate, "int")("vector", shift).alias("region"))
+
+
+def _fit_cuts(points: np.ndarray, shifts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The direction and the median by which each node of a tree halves its points. Node n has halves 2n and 2n + 1."""
+    directions, middles = np.zeros((_REGIONS, points.shape[1])), np.zeros(_REGIONS)
+    waiting = [(1, np.arange(len(points)))]
+    while waiting:
+        node, rows = waiting.pop()
+        if node < _REGIONS and len(rows) > 1:
+            directions[node] = np.linalg.svd(points[rows] - points[rows].mean(axis=0), full_matrices=False)[2][0]
+            along = (points[rows] * directions[node]).sum(axis=1) + shifts[rows]
+            middles[node] = np.median(along)
+            waiting += [(2 * node, rows[along <= middles[node]]), (2 * node + 1, rows[along > middles[node]])]
+    return directions, middles
+
+
 def _merged(graph: DataFrame, matches: DataFrame, count: int, degree: int) -> DataFrame:
     """Each row's `near` list with its matches merged in, and how many of its first `count` entries are `new`.
 
@@ -91,40 +135,63 @@ def _merged(graph: DataFrame, matches: DataFrame, count: int, degree: int) -> Da
         .selectExpr("* EXCEPT (found)", "explode(array(sort_array(concat(near, coalesce(found, array()))))) AS both")
         .selectExpr("*", "explode(array(filter(both, (match, place) -> place = 0 OR match != both[place - 1]))) AS met")
         .selectExpr(
-            *("id", "owner", "vector"),
+            *("id", "region"),
             f"slice({varied}, 1, {degree}) AS near",
             f"size(array_except(slice(met, 1, {count}).neighbour, near.neighbour)) AS new",
         )
     )
 
 
-def _meet_neighbours(graph: DataFrame, degree: int, tile_rows: int, seed: int) -> tuple[DataFrame, int]:
+def _meet_neighbours(
+    graph: DataFrame, vectors: DataFrame, row_count: int, degree: int, tile_rows: int, seed: int
+) -> tuple[DataFrame, int]:
     """Each row's best new match in every circle that it is in, and the number of pairs compared.
 
     A circle is a hub, the rows that it lists, and about `degree` of the rows that list it. A hub that
-    many rows list has many circles.
+    many rows list has many circles. The first `degree` of them have their `spot` in the hub's region, and
+    the others anywhere, so that no hub overfills a tile.
     """
     incoming = graph.selectExpr("explode(near.neighbour) AS hub", "id")
     popularity = KeyCounts.of(incoming, ["hub"])
+    region = f"if(strip >= {degree}, pmod(hash(hub, strip), {_REGIONS}), region)"
     circles, size = materialize_measured(
         popularity.join(incoming, popularity.frame, F.col("id"))
         .groupBy("hub", F.expr(f"pmod(xxhash64(id, {seed}), ceil(count / {degree})) AS strip"))
         .agg(*named(listing="collect_list(id)"))
-        .join(graph.selectExpr("id AS hub", "array_append(near.neighbour, id) AS listed"), "hub", "right")
-        .select(*named(circle="xxhash64(hub, strip)", members="array_union(listed, coalesce(listing, array()))"))
-        .withColumn("members", F.sort_array("members")),
+        .join(graph.selectExpr("id AS hub", "region", "array_append(near.neighbour, id) AS listed"), "hub", "right")
+        .selectExpr(
+            f"{region} * {_REGIONS} + pmod(xxhash64(hub, strip), {_REGIONS}) AS spot",
+            "sort_array(array_union(listed, coalesce(listing, array()))) AS members",
+        ),
         *named(rows="coalesce(sum(size(members)), 1)"),
         *named(pairs="coalesce(sum(size(members) * (size(members) - 1) div 2), 0)"),
     )
-    tiles = max(math.ceil(size["rows"] / tile_rows), graph.sparkSession.sparkContext.defaultParallelism)
-    needed = circles.selectExpr(f"pmod(circle, {tiles}) AS tile", "explode(members) AS id").distinct()
+    tiled = _dealt(_tiled(circles, size["rows"], row_count, tile_rows), "tile")
+    needed = tiled.selectExpr("tile", "explode_outer(members) AS id").distinct()
     reach = f"if(size(near) < {degree}, double('inf'), near[{degree - 1}].distance) AS reach"
-    rows = needed.join(graph.selectExpr("id", "owner", "vector", "near.neighbour AS known", reach), "id")
-    groups = _dealt(circles.selectExpr(f"pmod(circle, {tiles}) AS home", "members AS ids"), "home").groupBy("home")
+    rows = needed.join(vectors.join(graph.selectExpr("id", "near.neighbour AS known", reach), "id"), "id")
+    groups = tiled.selectExpr("tile AS home", "members AS ids").groupBy("home")
     matches = groups.cogroup(_dealt(rows, "tile").groupBy("tile")).applyInArrow(_circle_search(), _MATCH_SCHEMA)
     return matches, size["pairs"]
 
 
+def _tiled(circles: DataFrame, members: int, row_count: int, tile_rows: int) -> DataFrame:
+    """The circles' `members` by `tile`, a run of spots. Tiles are halved until none needs over `tile_rows` vectors.
+
+    Circles that have no rows in common end with about `tile_rows` members in a tile.
+    """
+    cores = circles.sparkSession.sparkContext.defaultParallelism
+    tiles = max(math.ceil(members / (_MEMBERS_PER_VECTOR * tile_rows)), cores)
+    while True:
+        tiled = circles.selectExpr(f"spot * {tiles} div {_REGIONS**2} AS tile", "members")
+        if min(row_count, members / tiles) <= tile_rows:
+            return tiled
+        held = tiled.selectExpr("tile", "explode(members) AS id").groupBy("tile")
+        if held.agg(*named(vectors="approx_count_distinct(id)")).where(f"vectors > {tile_rows}").isEmpty():
+            return tiled
+        tiles *= 2
+
+
 def _block_search(reserve: pa.Table, count: int, degree: int) -> Callable[[pa.Table], pa.Table]:
     def search(block: pa.Table) -> pa.Table:
         extra = reserve.filter(~np.isin(reserve["id"], block["id"]))
@@ -170,7 +237,8 @@ def _circle_search() -> Callable[[pa.Table, pa.Table], pa.Table]:
             seat[circle] = -1
 
         mine, theirs = np.divmod(np.unique(np.concatenate(pairs)), len(ids))
-        distances = np.linalg.norm(points[theirs] - points[mine], axis=1)
+        runs = [slice(start, start + _PAIRS_AT_ONCE) for start in range(0, len(mine), _PAIRS_AT_ONCE)]
+        distances = np.concatenate([np.linalg.norm(points[theirs[run]] - points[mine[run]], axis=1) for run in runs])
         matches = pa.table({"id": ids[mine], "neighbour": ids[theirs], "distance": distances})
         return matches.filter((distances < reach[mine]) & (owners[mine] != owners[theirs]))
 

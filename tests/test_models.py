@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -74,6 +76,24 @@ def test_neighbours_with_a_third_of_the_rows_equal_and_a_third_of_one_owner(spar
     assert recall_of(found, np.arange(3000), owners, points) >= 0.9
 
 
+def test_a_vector_travels_to_few_tiles_however_many_there_are(spark):
+    points = np.random.default_rng(2).normal(size=(3000, 3))
+    vectors = vector_table(spark, np.arange(3000), points)
+    with patch.object(neighbours, "_dealt", wraps=neighbours._dealt) as dealt:
+        found = neighbours.nearest_neighbours(vectors, 3000, 5, neighbours.Search(tile_rows=1000))
+    sent = [call.args[0] for call in dealt.call_args_list if {"tile", "vector"} <= set(call.args[0].columns)]
+    sizes = [count for _, count in sent[-1].groupBy("tile").count().collect()]
+    assert len(sizes) > 12 and max(sizes) <= 1000 and sum(sizes) <= 5 * 3000
+    assert_same_rows(found, neighbours.nearest_neighbours(vectors, 3000, 5))
+
+
+def test_tiles_stay_small_when_circles_share_no_rows(spark):
+    step = neighbours._REGIONS**2 // 1000
+    circles = spark.range(1000).selectExpr(f"id * {step} AS spot", "sequence(10 * id, 10 * id + 9) AS members")
+    tiles = neighbours._tiled(circles, 10_000, 10_000, 200).groupBy("tile").count().collect()
+    assert sum(count for _, count in tiles) == 1000 and max(10 * count for _, count in tiles) <= 200
+
+
 def test_fewer_neighbours_than_asked_for(spark):
     points, owners = np.array([[0.0], [1.0], [3.0]]), np.array([1, 1, 2])
     found = neighbours.nearest_neighbours(vector_table(spark, owners, points), 3, 5)
