@@ -37,20 +37,39 @@ class KeyCounts:
         return cls.store(rows.groupBy(*keys).count(), keys)
 
     def join(
-        self, rows: DataFrame, lookup: DataFrame, spread: Column, how: str = "inner", *, also_on: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        spread: Column,
+        how: str = "inner",
+        *,
+        also_on: Sequence[str] = (),
+        task_rows: int | None = None,
     ) -> DataFrame:
         """An inner, left, semi or anti join of the counted `rows` with `lookup`, on the keys and `also_on`.
 
         A key with more than half of a task's fair share of the rows is cut into pieces no larger than that,
         and each piece gets a copy of the key's rows in `lookup`. The hash of `spread` picks a row's piece;
         it must be the same when a lost task is run again.
+
+        With `task_rows`, the join has enough tasks that each gets about that many of the `rows` at most. Spark
+        itself sizes tasks by compressed bytes, and narrow rows take many times those once they are sorted.
         """
-        keys = list(self.keys)
-        piece = max(self.total // (2 * shuffle_partitions(rows.sparkSession)), _SMALLEST_PIECE)
+        keys, spark = list(self.keys), rows.sparkSession
+        tasks = None
+        if task_rows is not None and self.total > task_rows:
+            tasks = max(math.ceil(self.total / task_rows), spark.sparkContext.defaultParallelism)
+
+        def joined(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+            if tasks is not None:
+                left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+            return left.join(right, on, how)
+
+        piece = max(self.total // (2 * (tasks or shuffle_partitions(spark))), _SMALLEST_PIECE)
         if self.largest <= piece:
-            return rows.join(lookup, [*keys, *also_on], how)
+            return joined(rows, lookup, [*keys, *also_on])
 
-        # At most two keys per shuffle partition can be larger than a piece, which bounds what is collected.
+        # At most two keys per task can be larger than a piece, which bounds what is collected.
         typed = [f"cast({quoted(name)} AS {kind})" for name, kind in self.frame.dtypes if name in keys]
         key_hash, tiers = f"xxhash64({', '.join(typed)})", defaultdict(list)
         for hashed, count in self.frame.where(f"count > {piece}").selectExpr(key_hash, "count").collect():
@@ -59,4 +78,4 @@ class KeyCounts:
         salts = F.expr(f"CASE {cases} ELSE 1 END")
         pieces = rows.withColumn("_salt", F.pmod(F.hash(spread), salts))
         copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return pieces.join(copies, [*keys, *also_on, "_salt"], how).drop("_salt")
+        return joined(pieces, copies, [*keys, *also_on, "_salt"]).drop("_salt")

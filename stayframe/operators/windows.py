@@ -21,6 +21,9 @@ from stayframe.operators.rows import join_many_to_one, union_all
 from stayframe.operators.skew import KeyCounts
 from stayframe.workspace import fits_broadcast, materialize
 
+JOIN_ROWS_SETTING = "spark.stayframe.joinRows"
+DEFAULT_JOIN_ROWS = 500_000
+
 # Day numbers wrap around, so that a window left open until the year 9999 has a bounded number of copies.
 _DAY_CYCLE = 2048
 
@@ -41,8 +44,8 @@ def window_join(events: DataFrame, windows: DataFrame, keys: Sequence[str], time
 
     The windows are broadcast if that many fit. Otherwise a membership filter on key and day drops most
     events that no window holds. The rest are stored, so pass only the columns needed, and are counted by
-    key, so that the shuffle salts each hot key in proportion. A stream can't be counted ahead, but its
-    batches are bounded.
+    key, so that the shuffle salts each hot key in proportion and gives a task about the session's
+    `spark.stayframe.joinRows` of them at most. A stream can't be counted ahead, but its batches are bounded.
     """
     first, last = "unix_date(date(window_start))", "unix_date(date(window_end))"
     copies = (
@@ -61,7 +64,8 @@ def window_join(events: DataFrame, windows: DataFrame, keys: Sequence[str], time
         else:
             # A row's place in its file spreads even identical rows.
             stored, spread = materialize(likely), F.struct("_metadata.file_name", "_metadata.row_index")
-            pairs = KeyCounts.of(stored, keys).join(stored, copies, spread, also_on=["_day"])
+            task_rows = int(events.sparkSession.conf.get(JOIN_ROWS_SETTING, str(DEFAULT_JOIN_ROWS)))
+            pairs = KeyCounts.of(stored, keys).join(stored, copies, spread, also_on=["_day"], task_rows=task_rows)
     return pairs.where(f"{quoted(time)} >= window_start AND {quoted(time)} <= window_end").drop("_day")
 
 

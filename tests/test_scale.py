@@ -165,6 +165,17 @@ def test_salting_spreads_identical_events_without_adaptive_execution(spark, as_i
     assert sum(shares) == 8000 and max(shares) <= 2000
 
 
+@pytest.mark.parametrize("key", ["id % 2000", "if(id % 3 = 0, 7, id % 2000)"])
+def test_a_large_window_join_has_as_many_tasks_as_its_events_need(spark, as_if_large, key):
+    noon = "TIMESTAMP_NTZ '2150-01-01 12:00:00'"
+    events = spark.range(40_000).selectExpr(f"{key} AS stay_id", f"{noon} AS charttime")
+    windows = anchored_windows(spark.range(2000).selectExpr("id AS stay_id", f"{noon} AS intime"), "intime", DAY)
+    with session_settings(spark, {"spark.stayframe.joinRows": "1000"}):
+        pairs = window_join(events, windows, ["stay_id"], "charttime", 4000)
+        sizes = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) <= 3000
+
+
 def test_a_lookup_table_over_its_limit_is_kept_whole_and_not_broadcast(spark, as_if_large):
     fits, too_large = (lookup_table(spark.range(10), max_rows) for max_rows in (10, 9))
     assert fits.count() == too_large.count() == 10
