@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.files import Location
-from stayframe.functions.expressions import evaluated_once, literal, named, quoted
+from stayframe.functions.expressions import literal, named, quoted
 from stayframe.functions.parsing import finite, parse_event_time, parse_integer, parse_number
 from stayframe.operators.rows import union_all
 from stayframe.session import concurrently
@@ -19,12 +20,37 @@ from stayframe.sources.csv_files import read_fields, restate_times, spread_large
 from stayframe.sources.extracts import CsvExtracts
 from stayframe.sources.schemas import EVENT_SOURCES, EventSource, TableSpec
 
-# Each row is stored as the CSV reader types it, in `delivered`, beside the four values that make it an event.
-_EVENT_SCHEMA = "source string, link_id bigint, itemid bigint, charttime timestamp_ntz, value double"
+# The four values that make a row an event. Its other columns are stored in `delivered`, as the CSV reader types them.
+_EVENT_SCHEMA = "link_id bigint, itemid bigint, charttime timestamp_ntz, value double"
+
+_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+def _event_columns(source: EventSource) -> dict[str, str]:
+    """The table's columns that the CSV reader types just as an event does, with their names in the event."""
+    number = {source.number: "value"} if source.table.types[source.number] == "double" else {}
+    return {source.link: "link_id", "itemid": "itemid", **number}
+
+
+def _other_types(source: EventSource) -> dict[str, str]:
+    return {name: kind for name, kind in source.table.types.items() if name not in _event_columns(source)}
 
 
 def _stored_schema(source: EventSource) -> str:
-    return f"{_EVENT_SCHEMA}, delivered struct<{source.table.ddl}>, reason string, raw_fields map<string, string>"
+    others = ", ".join(f"{name} {kind}" for name, kind in _other_types(source).items())
+    return f"{_EVENT_SCHEMA}, delivered struct<{others}>, reason string, raw_fields map<string, string>"
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open for each part. Otherwise it sorts all its rows by part, and spills them to do so."""
+    before = spark.conf.get(_WRITERS_SETTING)
+    # Spark goes back to sorting as soon as the limit is reached, so it is one more than there are parts.
+    spark.conf.set(_WRITERS_SETTING, max(int(before), 3))
+    try:
+        yield
+    finally:
+        spark.conf.set(_WRITERS_SETTING, before)
 
 
 class EventStore:
@@ -40,7 +66,8 @@ class EventStore:
         An extract that is already stored, and unchanged, is skipped, so a stopped load resumes with
         the sources that it hadn't finished.
         """
-        concurrently(self.spark, *[partial(self._load, extracts, source) for source in sources])
+        with _unsorted_writes(self.spark):
+            concurrently(self.spark, *[partial(self._load, extracts, source) for source in sources])
         return StagedExtracts(extracts, self, sources)
 
     def events(self, sources: Sequence[EventSource] = EVENT_SOURCES) -> DataFrame:
@@ -53,7 +80,8 @@ class EventStore:
 
     def delivered(self, source: EventSource) -> DataFrame:
         """All of a source's rows, the quarantined ones too, in the declared columns of its table."""
-        return self._stored(source).select("delivered.*")
+        places = {name: f"delivered.{name}" for name in source.table.types} | _event_columns(source)
+        return self._stored(source).select(*named(**places))
 
     def monthly_totals(self) -> DataFrame:
         """Rows, distinct links and the sum of values per source and month, to reconcile with the sender.
@@ -86,7 +114,8 @@ class EventStore:
         commits = self._log(source).live()
         if not commits:
             raise FileNotFoundError(f"No {source.name} events have been loaded into {self.root}")
-        return self.spark.read.schema(f"{_stored_schema(source)}, part string").parquet(commits[0].path)
+        rows = self.spark.read.schema(f"{_stored_schema(source)}, part string").parquet(commits[0].path)
+        return rows.withColumn("source", F.lit(source.name))
 
     def _read(self, sources: Sequence[EventSource], part: str, columns: Sequence[str]) -> DataFrame:
         return union_all(self._stored(source).where(f"part = {literal(part)}").select(*columns) for source in sources)
@@ -110,21 +139,21 @@ class StagedExtracts(CsvExtracts):
 
 def _sort_out(fields: DataFrame, source: EventSource) -> DataFrame:
     """Type each row and name its `part`, so that one pass writes both events and quarantine."""
-    typed = evaluated_once(
-        _link=parse_integer(source.link),
-        _item=parse_integer("itemid"),
-        _time=parse_event_time("charttime"),
-        _value=parse_number(source.number),
-    )
+    typed = {
+        "_link": parse_integer(source.link),
+        "_item": parse_integer("itemid"),
+        "_time": parse_event_time("charttime"),
+        "_value": parse_number(source.number),
+    }
     delivered = [
         (typed_field(name, kind) if name in fields.columns else F.lit(None).cast(kind)).alias(name)
-        for name, kind in source.table.types.items()
+        for name, kind in _other_types(source).items()
     ]
     reason = """CASE WHEN _link IS NULL THEN 'no_link' WHEN _item IS NULL THEN 'no_item'
-                     WHEN _time IS NULL THEN 'bad_time' WHEN _value IS NULL THEN 'bad_value' END"""
+                     WHEN _time IS NULL THEN 'bad_time' WHEN _finite IS NULL THEN 'bad_value' END"""
     raw_fields = ", ".join(f"{literal(name)}, {quoted(name)}" for name in fields.columns)
-    return fields.select("*", typed).withColumn("_value", finite("_value")).select(
-        *named(source=literal(source.name), link_id="_link", itemid="_item", charttime="_time", value="_value"),
+    return fields.withColumns(typed).withColumn("_finite", finite("_value")).select(
+        *named(link_id="_link", itemid="_item", charttime="_time", value="_value"),
         F.struct(*delivered).alias("delivered"),
         *named(
             reason=reason,

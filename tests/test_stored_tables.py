@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -140,6 +141,23 @@ def test_the_store_types_the_events_and_hands_jobs_every_row(spark, awkward_stud
         assert_same_table(staged.extracts.raw(table).toArrow(), CsvExtracts(spark, str(tmp_path)).raw(table).toArrow())
 
 
+def test_events_are_stored_unsorted_and_with_each_number_once(spark, tmp_path):
+    rows = [(1, "2150-01-01 00:00:00", 2, number) for number in (1.5, math.inf, 2.5)]
+    table = small_table(spark, rows, "stay_id bigint, charttime string, itemid bigint, valuenum double")
+    write_csv(table, str(tmp_path / "icu" / "chartevents.csv"))
+    store = EventStore(spark, str(tmp_path / "store"))
+    store.load(CsvExtracts(spark, str(tmp_path)), [CHART])
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    stored = spark.read.parquet(str(next(tmp_path.glob("store/chart/data/*"))))
+    assert not {"stay_id", "itemid", "valuenum"} & set(stored.select("delivered.*").columns)
+    assert_same_rows(store.delivered(CHART).select(*table.columns), rows)
+    assert_same_rows(store.events([CHART]).select("source", "value"), [("chart", 1.5), ("chart", 2.5)])
+
+
 def test_an_event_load_resumes_and_notices_a_new_extract(spark, tmp_path):
     extracts, store = CsvExtracts(spark, write_extracts(tmp_path / "in")), EventStore(spark, str(tmp_path / "store"))
     with stop_before_commit("store/lab/"):
