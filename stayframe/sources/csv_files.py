@@ -29,6 +29,7 @@ _READ_OPTIONS = {**_DIALECT, "multiLine": True, "ignoreCorruptFiles": False}
 _WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 TASK_BYTES = 128 * 1024**2
+COMPRESSED_FILE_ROWS = 1_000_000
 
 
 class MissingExtractError(FileNotFoundError):
@@ -121,6 +122,11 @@ def spread_large_files(rows: DataFrame, path: str, task_bytes: int = TASK_BYTES)
 
 
 def write_csv(frame: DataFrame, path: str, *, compression: str = "none", replace: bool = False) -> None:
-    """Write a folder of header CSV files from which `read_fields` gets every text back unchanged."""
-    mode = "overwrite" if replace else "errorifexists"
-    frame.write.mode(mode).options(**_WRITE_OPTIONS, compression=compression).csv(path)
+    """Write a folder of header CSV files from which `read_fields` gets every text back unchanged.
+
+    One task has to read a compressed file whole, so none gets more than `COMPRESSED_FILE_ROWS`. Gzip favours speed.
+    """
+    writer = frame.write.mode("overwrite" if replace else "errorifexists")
+    if compression != "none":
+        writer = writer.option("maxRecordsPerFile", COMPRESSED_FILE_ROWS).option("zlib.compress.level", "BEST_SPEED")
+    writer.options(**_WRITE_OPTIONS, compression=compression).csv(path)

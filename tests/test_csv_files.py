@@ -112,3 +112,10 @@ def test_an_audit_reads_to_the_end_and_goes_on_after_a_failure(spark, tmp_path):
             ("absent", "missing", None, None, None, True),
         ],
     )
+
+
+def test_a_large_partition_is_compressed_into_files_that_several_tasks_can_read(spark, tmp_path):
+    write_csv(spark.range(1_000_001, numPartitions=1), str(tmp_path / "t"), compression="gzip")
+    rows = read_fields(spark, str(tmp_path / "t"))
+    assert sorted(count for _, count in rows.groupBy("_metadata.file_name").count().collect()) == [1, 1_000_000]
+    assert rows.selectExpr("sum(bigint(id))").first()[0] == sum(range(1_000_001))
