@@ -39,7 +39,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `token_ids` and `n_tokens`, and the digest of the bytes that the ids decode to."""
     vocabulary = bpe.Vocabulary.load(queries.VOCABULARY_FILE)
-    return bpe.encode(docs, vocabulary).select(
+    # The earlier stages leave the executors too little memory for two Python workers per core.
+    return bpe.encode(docs, vocabulary, two_stages=True).select(
         "*",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(bpe.decode(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),

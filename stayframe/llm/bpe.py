@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding with a given vocabulary.
 
 Merging is the costly part of encoding, so a task does it once per distinct word, in three steps that
-share one stage and shuffle nothing:
+by default share one stage and shuffle nothing:
 
 1. Texts are split into words, and each word is replaced by its number in the task's dictionary. A
    row also carries the byte arrays of the words that it was first to use.
@@ -23,7 +23,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -101,6 +101,7 @@ def encode(
     *,
     dictionary_words: int = 500_000,
     fold_bytes: int = 128,
+    two_stages: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -113,6 +114,9 @@ def encode(
     dictionary once it holds `dictionary_words`. The fold is quadratic in a word's length, so a word of
     more than `fold_bytes` gets the same merges from a heap. What the pattern takes for a letter or a
     digit follows the Unicode version of the `regex` package.
+
+    A task runs two Python workers at once, and Spark keeps both alive afterwards. With `two_stages` it
+    runs one, at the price of shuffling the word numbers. That suits executors with little memory to spare.
     """
     texts = docs.select(column(id_col).alias("id"), text_for_python(column(text_col)).alias("text"))
 
@@ -128,14 +132,21 @@ def encode(
         return F.when(F.get(word, 0) < _FINISHED, _fold(word, byte_pairs, ranks)).otherwise(finished)
 
     merged = let(rank_map, lambda ranks: F.transform("new_words", lambda word: token_ids(word, ranks)))
+    numbered = texts.mapInArrow(lean(split), with_id("known int, new_words array<array<int>>, numbers array<int>"))
+    numbered = numbered.withColumn("new_words", merged)
     return (
-        texts.mapInArrow(lean(split), with_id("known int, new_words array<array<int>>, numbers array<int>"))
-        .withColumn("new_words", merged)
+        (_in_next_stage(numbered) if two_stages else numbered)
         .mapInArrow(lean(_spell_out), with_id("token_ids array<int>, ids_sha256 string"))
         .withColumnRenamed("id", id_col)
     )
 
 
+def _in_next_stage(rows: DataFrame) -> DataFrame:
+    """Hand each task's rows to a later task, together and in their order, as they share that task's dictionary."""
+    placed = rows.withColumns({"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    return placed.repartition("task").sortWithinPartitions("place").drop("task", "place")
+
+
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that the ids stand for. Null gives null, and an id beyond the vocabulary is an error."""
     encoded = [base64.b64encode(piece).decode() for piece in vocabulary.pieces()]
@@ -146,7 +157,6 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(pieces, "").cast("binary")
 
 
-@cache
 def word_splitter(pattern: str) -> Callable[[str], list[str]]:
     """A function from a text to the matches of `pattern`.
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 import struct
 from hashlib import sha256
 
@@ -9,6 +10,7 @@ import regex
 import tiktoken
 from pyspark.sql import functions as F
 
+from corpus_pipeline import tokenize
 from stayframe.llm.bpe import SPLIT_PATTERN, Vocabulary, decode, encode, word_splitter
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import assert_same_rows, physical_plan
@@ -71,6 +73,16 @@ def test_nothing_is_shuffled_and_an_empty_table_stays_empty(spark):
     assert encode(documents(spark, []), Vocabulary(BYTES)).isEmpty()
 
 
+def test_the_pipeline_gets_the_same_ids_with_one_python_worker_per_task(spark):
+    chance = random.Random(5)
+    rows = [(key, "".join(chance.choices("abcé  ", k=60))) for key in [*range(200), None, None]] + [(7, None)] * 2
+    docs = documents(spark, rows).repartition(5)
+    found = tokenize(spark, docs, "")
+    assert re.findall(r"^\(\d+\) (MapInArrow|Exchange)", physical_plan(found), re.MULTILINE)[-2] == "Exchange"
+    wanted = encode(docs, Vocabulary.load("byte_bpe_50k.tiktoken"))
+    assert_same_rows(found.select(*wanted.columns), wanted)
+
+
 def test_unknown_ids_and_incomplete_vocabularies_are_errors(spark):
     with pytest.raises(Exception, match="not in the vocabulary"):
         spark.range(1).select(decode(F.array(F.lit(256)), Vocabulary(BYTES))).collect()
