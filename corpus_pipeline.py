@@ -40,10 +40,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `token_ids` and `n_tokens`, and the digest of the bytes that the ids decode to."""
     vocabulary = bpe.Vocabulary.load(queries.VOCABULARY_FILE)
     # The earlier stages leave the executors too little memory for two Python workers per core.
-    return bpe.encode(docs, vocabulary, two_stages=True).select(
-        "*",
+    encoded = bpe.encode(docs, vocabulary, two_stages=True)
+    return encoded.withColumn("pieces", bpe.piece_table(spark, vocabulary)).select(
+        *encoded.columns,
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.decode(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2(bpe.decode(F.col("token_ids"), F.col("pieces")), 256).alias("decoded_sha256"),
     )
 
 

@@ -10,6 +10,9 @@ by default share one stage and shuffle nothing:
 3. The word numbers are replaced by the words' token ids.
 
 Decoding concatenates the ids' binary pieces, which come from a literal array.
+
+Spark spells a literal expression out in every description of a plan, and keeps those descriptions long
+after the job. So the literals stand in one-row tables, which a plan only names.
 """
 
 from __future__ import annotations
@@ -30,12 +33,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayframe.llm.batches import lean, memory_returned, nested, runs, text_runs, unnested
 from stayframe.llm.columns import column, let, text_for_python
+from stayframe.workspace import small_table
 
 # The rule by which byte-level vocabularies cut a text into words: contractions, letters, digits, signs and blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -124,16 +128,18 @@ def encode(
         return StructType([texts.schema["id"], *StructType.fromDDL(fields)])
 
     split = partial(_number_words, dict(vocabulary.ranks), vocabulary.pattern, dictionary_words, fold_bytes)
+    spark = docs.sparkSession
     with memory_returned():
-        byte_pairs, rank_map = _byte_pairs(vocabulary), _rank_map(vocabulary)
+        tables = {"byte_pairs": _byte_pairs(spark, vocabulary), "rank_map": _rank_map(spark, vocabulary)}
 
     def token_ids(word: Column, ranks: Column) -> Column:
         finished = F.transform(word, lambda value: value - _FINISHED)
-        return F.when(F.get(word, 0) < _FINISHED, _fold(word, byte_pairs, ranks)).otherwise(finished)
+        return F.when(F.get(word, 0) < _FINISHED, _fold(word, F.col("byte_pairs"), ranks)).otherwise(finished)
 
-    merged = let(rank_map, lambda ranks: F.transform("new_words", lambda word: token_ids(word, ranks)))
+    # Higher-order functions take subqueries only by column name. One that is used once isn't copied into the rows.
+    merged = let(F.col("rank_map"), lambda ranks: F.transform("new_words", lambda word: token_ids(word, ranks)))
     numbered = texts.mapInArrow(lean(split), with_id("known int, new_words array<array<int>>, numbers array<int>"))
-    numbered = numbered.withColumn("new_words", merged)
+    numbered = numbered.withColumns(tables).withColumn("new_words", merged).drop(*tables)
     return (
         (_in_next_stage(numbered) if two_stages else numbered)
         .mapInArrow(lean(_spell_out), with_id("token_ids array<int>, ids_sha256 string"))
@@ -147,16 +153,25 @@ def _in_next_stage(rows: DataFrame) -> DataFrame:
     return placed.repartition("task").sortWithinPartitions("place").drop("task", "place")
 
 
-def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that the ids stand for. Null gives null, and an id beyond the vocabulary is an error."""
-    encoded = [base64.b64encode(piece).decode() for piece in vocabulary.pieces()]
-    # Spark joins only strings in linear time, and casting to and from them leaves the bytes alone.
-    table = _literal(encoded, "array<binary>").cast("array<string>")
+def decode(token_ids: Column, vocabulary: Vocabulary | Column) -> Column:
+    """The bytes that the ids stand for. Null gives null, and an id beyond the vocabulary is an error.
+
+    A `Vocabulary` is written into the expression, and so into the plan. For a large one, add its
+    `piece_table` to the rows under a name, and pass the column of that name instead.
+    """
+    table = _inline_pieces(vocabulary) if isinstance(vocabulary, Vocabulary) else vocabulary
     unknown = F.raise_error("A token id is not in the vocabulary.")
     pieces = F.transform(token_ids, lambda token: F.coalesce(F.get(table, token), unknown))
+    # Spark joins only strings in linear time, and casting to and from them leaves the bytes alone.
     return F.array_join(pieces, "").cast("binary")
 
 
+def piece_table(spark: SparkSession, vocabulary: Vocabulary) -> Column:
+    """Each id's piece, for `decode`. Use the column once and drop it, or Spark copies the table into every row."""
+    pieces = small_table(spark, [(vocabulary.pieces(),)], "pieces array<binary>")
+    return pieces.select(F.col("pieces").cast("array<string>")).scalar()
+
+
 def word_splitter(pattern: str) -> Callable[[str], list[str]]:
     """A function from a text to the matches of `pattern`.
 
@@ -177,20 +192,18 @@ def word_splitter(pattern: str) -> Callable[[str], list[str]]:
     return lambda text: in_plane(text) if len(text.encode("utf-16-le")) == 2 * len(text) else anywhere(text)
 
 
-def _literal(values: list, schema: str) -> Column:
-    """A large literal in one call. The optimizer parses the JSON once, when it folds constants.
-
-    Spark spells a literal out in every description of the plan, so the tables hold numbers of few digits.
-    """
-    return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), schema)
+def _inline_pieces(vocabulary: Vocabulary) -> Column:
+    """The `piece_table` as an expression. The optimizer parses the JSON once, when it folds constants."""
+    encoded = [base64.b64encode(piece).decode() for piece in vocabulary.pieces()]
+    return F.from_json(F.lit(json.dumps(encoded, separators=(",", ":"))), "array<binary>").cast("array<string>")
 
 
-def _rank_map(vocabulary: Vocabulary) -> Column:
+def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> Column:
     """The rank of each pair of ids that can merge. A key leaves out the pair's low bits, which its bucket implies."""
     buckets: list[dict[int, int]] = [{} for _ in range(_BUCKET + 1)]
     for left, right, rank in vocabulary.merges():
         buckets[(left * _BUCKET_MULTIPLIER + right) & _BUCKET][(left << _FIELD_BITS | right) >> _BUCKET_BITS] = rank
-    return _literal(buckets, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
+    return small_table(spark, [(buckets,)], "buckets array<map<bigint, bigint>>").scalar()
 
 
 def _rank(ranks: Column, left: Column, right: Column) -> Column:
@@ -200,14 +213,14 @@ def _rank(ranks: Column, left: Column, right: Column) -> Column:
     return ranks[bucket][key]
 
 
-def _byte_pairs(vocabulary: Vocabulary) -> Column:
+def _byte_pairs(spark: SparkSession, vocabulary: Vocabulary) -> Column:
     """The part that a byte starts as, without its offset, at 256 times the next byte plus its own. 256 is no byte."""
     ranks = vocabulary.ranks
     parts = [ranks[bytes([byte])] for byte in range(256)] * 257
     for token, rank in ranks.items():
         if len(token) == 2:
             parts[256 * token[1] + token[0]] |= _CAN_MERGE | rank << 2 * _FIELD_BITS
-    return _literal(parts, "array<bigint>")
+    return small_table(spark, [(parts,)], "parts array<bigint>").scalar()
 
 
 def _fold(word: Column, byte_pairs: Column, ranks: Column) -> Column:

@@ -54,11 +54,12 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, the digest of its ids, and the digest of the bytes that they decode to."""
     vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
     token_ids = F.col("token_ids")
-    return bpe.encode(read_table(spark, folder, "documents"), vocabulary).select(
+    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary)
+    return encoded.withColumn("pieces", bpe.piece_table(spark, vocabulary)).select(
         "doc_id",
         F.size(token_ids).cast("long").alias("n_tokens"),
         "ids_sha256",
-        F.sha2(bpe.decode(token_ids, vocabulary), 256).alias("decoded_sha256"),
+        F.sha2(bpe.decode(token_ids, F.col("pieces")), 256).alias("decoded_sha256"),
     )
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import tokenize
 from stayframe.llm.bpe import SPLIT_PATTERN, Vocabulary, decode, encode, word_splitter
+from stayframe.llm.queries import token_digests
+from stayframe.workspace import store
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import assert_same_rows, physical_plan
 
@@ -83,6 +85,17 @@ def test_the_pipeline_gets_the_same_ids_with_one_python_worker_per_task(spark):
     assert_same_rows(found.select(*wanted.columns), wanted)
 
 
+@pytest.mark.parametrize("job", ["tokenize", "token_digests"])
+def test_the_vocabulary_is_neither_spelled_out_in_the_plan_nor_copied_into_rows(spark, tmp_path, capsys, job):
+    docs = store(documents(spark, [(1, "a few words")]), f"{tmp_path}/documents.parquet")
+    found = tokenize(spark, docs, "") if job == "tokenize" else token_digests(spark, str(tmp_path))
+    found.explain("extended")
+    plan_length = len(capsys.readouterr().out)
+    assert 0 < plan_length < 100_000
+    assert not re.search(r"\[id=#\d+\] AS ", physical_plan(found))
+    assert found.first().decoded_sha256 == sha256(b"a few words").hexdigest()
+
+
 def test_unknown_ids_and_incomplete_vocabularies_are_errors(spark):
     with pytest.raises(Exception, match="not in the vocabulary"):
         spark.range(1).select(decode(F.array(F.lit(256)), Vocabulary(BYTES))).collect()
