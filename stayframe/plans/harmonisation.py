Count events while storing them in event_time_harmonisation

Symptom: The report read and parsed every stored event a second time, only to count rows and find the first and last time.
Evidence: Of 94,400,460 rows read on 0.11 GB, 12,737,656 were this scan. Each source also had its own groupings and join.
Fix: The write gathers those figures as it goes. The stored events are scanned once, for the readings, and all sources share one report plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2244 -> 1792 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 5.37 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 174 -> 174 MB; at 6 GB of input CPU 9792 -> 6106 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 33.64 -> 32.26 GB, longest task 67 -> 43 s, peak JVM execution memory of a task 308 -> 308 MB; with hot keys, at 1 GB of input CPU 2254 -> 1737 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 5.62 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 174 -> 136 MB.

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.functions.expressions import evaluated_once, literal, named
@@ -78,8 +78,8 @@ def harmonise_events(study: Study, deliveries: Sequence[EventDelivery], root: st
     reads the result. The report has a row per source and delivery that isn't empty: its format, rows,
     rows without a time, extreme times, and the readings that it gives the study's cohort.
     """
-    spark = study.spark
-    restated = concurrently(spark, *[partial(_restated, spark, delivery) for delivery in deliveries])
+    spark, tallies = study.spark, [(delivery, Observation()) for delivery in deliveries]
+    restated = concurrently(spark, *[partial(_restated, spark, delivery, tally) for delivery, tally in tallies])
 
     def write(source: EventSource) -> None:
         nothing = small_table(spark, [], f"{source.table.ddl}, delivery int, time_format string")
@@ -87,8 +87,8 @@ def harmonise_events(study: Study, deliveries: Sequence[EventDelivery], root: st
         union_all([nothing, *own]).write.parquet(f"{root}/{source.table.name}.parquet")
 
     concurrently(spark, study.prepare, *[partial(write, source) for source in EVENT_SOURCES])
-    stored = ParquetExtracts(spark, root)
-    return union_all(_report(study, stored.raw(source.table), source) for source in EVENT_SOURCES)
+    figures = [(delivery.source.name, delivery.number, *tally.get.values()) for delivery, tally in tallies]
+    return _report(study, ParquetExtracts(spark, root), figures)
 
 
 def _read_as(events: DataFrame, formats: Sequence[str]) -> DataFrame:
@@ -101,26 +101,48 @@ def _read_as(events: DataFrame, formats: Sequence[str]) -> DataFrame:
     return events.select("*", evaluated_once(**rearranged)).withColumns(times)
 
 
-def _restated(spark: SparkSession, delivery: EventDelivery) -> DataFrame:
+def _restated(spark: SparkSession, delivery: EventDelivery, tally: Observation) -> DataFrame:
+    """A delivery's rows as they are to be stored. Writing them leaves their format and figures in `tally`."""
     events = read_parquet_table(spark, delivery.path, delivery.source.table)
     events = events.select(*[name for name in delivery.source.table.types if name in events.columns])
     chosen = delivery.time_format or detect_time_format(events)
+    figures = named(
+        time_format=literal(chosen),
+        row_count="count(*)",
+        read_count=f"count({chosen})",
+        first_time=f"string(min({chosen}))",
+        last_time=f"string(max({chosen}))",
+    )
     stamps = {"delivery": F.lit(delivery.number), "time_format": F.lit(chosen)}
     stamps["charttime"] = F.col(chosen).cast("string")
-    return _read_as(events, [chosen]).withColumns(stamps).drop(chosen)
-
-
-def _report(study: Study, events: DataFrame, source: EventSource) -> DataFrame:
-    sums = study.timed_stays.sums_within(study.labelled(events, source), source, study.settings.window, "delivery")
-    readings = sums.groupBy("delivery").agg(*named(reading_count="sum(readings)"))
-    figures = named(
-        row_count="count(*)", unread_count="count_if(time IS NULL)", first_time="min(time)", last_time="max(time)"
+    return _read_as(events, [chosen]).observe(tally, *figures).withColumns(stamps).drop(chosen)
+
+
+def _report(study: Study, stored: Extracts, figures: Sequence[tuple]) -> DataFrame:
+    """The deliveries' `figures` with their readings. Those of one source, number and format count as one."""
+
+    def sums(source: EventSource) -> DataFrame:
+        events = study.labelled(stored.raw(source.table), source)
+        within = study.timed_stays.sums_within(events, source, study.settings.window, "delivery")
+        # Naming the source only now keeps its text out of the join's shuffle.
+        return within.withColumn("source", F.lit(source.name))
+
+    key = ["source", "delivery"]
+    readings = union_all(map(sums, EVENT_SOURCES)).groupBy(*key).agg(*named(reading_count="sum(readings)"))
+    schema = f"""source string, delivery {dict(readings.dtypes)["delivery"]}, time_format string,
+                 row_count bigint, read_count bigint, first_time string, last_time string"""
+    totals = named(
+        row_count="sum(row_count)",
+        unread_count="sum(row_count - read_count)",
+        first_time="min(first_time)",
+        last_time="max(last_time)",
     )
     return (
-        events.withColumn("time", parse_event_time("charttime"))
-        .groupBy("delivery", "time_format")
-        .agg(*figures)
-        .join(readings, "delivery", "left")
+        small_table(study.spark, figures, schema)
+        .where("row_count > 0")
+        .withColumns({name: parse_event_time(name) for name in ("first_time", "last_time")})
+        .groupBy(*key, "time_format")
+        .agg(*totals)
+        .join(readings, key, "left")
         .fillna(0, ["reading_count"])
-        .selectExpr(f"{literal(source.name)} AS source", "*")
     )

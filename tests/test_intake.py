@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from stayframe.sources.schemas import CHART, MissingColumnError
 from stayframe.sources.version_audit import audit_versions
 from tests.deliveries import arrow_table, write_delivery
 from tests.small_hospital import write_extracts
-from tests.support import assert_same_rows, at
+from tests.support import assert_same_rows, at, physical_plan
 from tests.test_reports import HEART_RATE, event, stay
 
 
@@ -55,6 +56,48 @@ def test_each_delivery_is_read_in_its_own_format_alone(spark, tmp_path):
     assert_same_rows(chart_features(spark, harmonised), [(1, "heart_rate", 3, 70.0)])
 
 
+def report_on(spark, folder, written):
+    """The report on chart deliveries that are given as pairs of number and rows."""
+    deliveries = []
+    for place, (number, rows) in enumerate(written):
+        pq.write_table(arrow_table(CHART.table, rows), folder / f"delivery-{place}")
+        deliveries.append(EventDelivery(CHART, number, str(folder / f"delivery-{place}")))
+    return harmonise_events(Study(open_extracts(spark, records(folder))), deliveries, str(folder / "out"))
+
+
+def test_the_report_scans_the_stored_events_once(spark, tmp_path):
+    report = report_on(spark, tmp_path, [(1, readings("2150-03-01 06:00:00"))])
+    assert len(re.findall(r"Location: .*/out/chartevents\.parquet", physical_plan(report))) == 1
+
+
+def test_the_report_counts_repeats_gaps_and_deliveries_that_share_a_number(spark, tmp_path):
+    morning, stamp = "2150-03-01 06:00:00", 215003010600
+    unlinked = [{**row, "stay_id": None, "itemid": None} for row in readings("0001-01-01 00:00:00")]
+    written = [
+        (1, readings(morning, morning, None) + unlinked),
+        (1, readings("9999-12-31 23:59:59", "")),
+        (1, readings("2150-03-01T06:00:00")),
+        (2, []),
+        (stamp, readings(None, "soon")),
+    ]
+    assert_same_rows(
+        report_on(spark, tmp_path, written).selectExpr(
+            *("source", "delivery", "time_format", "row_count", "unread_count"),
+            *("string(first_time)", "string(last_time)", "reading_count"),
+        ),
+        [
+            ("chart", 1, "plain", 6, 2, "0001-01-01 00:00:00", "9999-12-31 23:59:59", 3),
+            ("chart", 1, "iso", 1, 0, morning, morning, 3),
+            ("chart", stamp, "plain", 2, 2, None, None, 0),
+        ],
+    )
+
+
+@pytest.mark.parametrize("written", [[], [(1, [])]])
+def test_without_delivered_rows_the_report_is_empty(spark, tmp_path, written):
+    assert report_on(spark, tmp_path, written).collect() == []
+
+
 def test_a_parquet_delivery_may_state_its_time_format(spark, tmp_path):
     extracts = open_extracts(spark, records(tmp_path, readings("01.03.2150 06:00")), "dd.MM.yyyy HH:mm")
     assert_same_rows(chart_features(spark, Study(extracts)), [(1, "heart_rate", 1, 70.0)])
