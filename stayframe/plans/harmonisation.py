Rearrange times by position in event_time_harmonisation

Symptom: Detecting formats and storing the events took most of the CPU, as each time text was worked over many times.
Evidence: Those stages used 236 of 394 JVM CPU seconds on 0.11 GB. Every text met four patterns, matches were matched again to be replaced, and each parsed time was formatted back into text.
Fix: The parts of a date are picked by position, a month after the 12th is ruled out before the cast, and the rearranged text is stored once it has parsed. Every row is still tried in all four formats.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2244 -> 1792 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 5.37 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 174 -> 174 MB; at 6 GB of input CPU 9792 -> 6106 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 33.64 -> 32.26 GB, longest task 67 -> 43 s, peak JVM execution memory of a task 308 -> 308 MB; with hot keys, at 1 GB of input CPU 2254 -> 1737 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 5.62 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 174 -> 136 MB.

@@ -18,13 +18,22 @@ from stayframe.sources.extracts import Extracts, ParquetExtracts, read_parquet_t
 from stayframe.sources.schemas import EVENT_SOURCES, EVENT_TABLES, EventSource, TableSpec
 from stayframe.workspace import small_table
 
-# Each known format, with the pattern and replacement that rearrange it into yyyy-MM-dd HH:mm:ss. Detection prefers
-# the earlier ones.
+
+def _slashed(month_at: int, day_at: int) -> str:
+    """SQL that rearranges a `charttime` whose month and day stand at these places, between slashes, before the year."""
+    month, day = f"substr(charttime, {month_at}, 2)", f"substr(charttime, {day_at}, 2)"
+    # The cast would refuse a month after the 12th too, but at the cost of an exception for each such row.
+    return f"""CASE WHEN substr(charttime, 3, 1) = '/' AND substr(charttime, 6, 1) = '/' AND {month} <= '12'
+               THEN concat(substr(charttime, 7, 4), '-', {month}, '-', {day}, substr(charttime, 11)) END"""
+
+
+# Each known format, with the SQL that rearranges it into yyyy-MM-dd HH:mm:ss. Parsing the result checks the digits and
+# the calendar. Detection prefers the earlier formats.
 TIME_FORMATS = {
-    "plain": (r"^(.{10}) ", "$1 "),
-    "iso": (r"^(.{10})T", "$1 "),
-    "month_first": (r"^(\d\d)/(\d\d)/(\d{4}) ", "$3-$1-$2 "),
-    "day_first": (r"^(\d\d)/(\d\d)/(\d{4}) ", "$3-$2-$1 "),
+    "plain": "charttime",
+    "iso": "CASE WHEN substr(charttime, 11, 1) = 'T' THEN overlay(charttime PLACING ' ' FROM 11) END",
+    "month_first": _slashed(month_at=1, day_at=4),
+    "day_first": _slashed(month_at=4, day_at=1),
 }
 
 
@@ -92,12 +101,12 @@ def harmonise_events(study: Study, deliveries: Sequence[EventDelivery], root: st
 
 
 def _read_as(events: DataFrame, formats: Sequence[str]) -> DataFrame:
-    """Add a column per format with the time that it reads in `charttime`, or null."""
-    text = F.col("charttime")
-    rearranged = {
-        name: F.when(text.rlike(TIME_FORMATS[name][0]), F.regexp_replace(text, *TIME_FORMATS[name])) for name in formats
-    }
-    times = {name: parse_event_time(name) for name in formats}
+    """Add a column per format with the time that it reads in `charttime`, or null.
+
+    Where there is a time, `<format>_text` has it in the standard form.
+    """
+    rearranged = {f"{name}_text": F.expr(TIME_FORMATS[name]) for name in formats}
+    times = {name: parse_event_time(f"{name}_text") for name in formats}
     return events.select("*", evaluated_once(**rearranged)).withColumns(times)
 
 
@@ -114,8 +123,8 @@ def _restated(spark: SparkSession, delivery: EventDelivery, tally: Observation)
         last_time=f"string(max({chosen}))",
     )
     stamps = {"delivery": F.lit(delivery.number), "time_format": F.lit(chosen)}
-    stamps["charttime"] = F.col(chosen).cast("string")
-    return _read_as(events, [chosen]).observe(tally, *figures).withColumns(stamps).drop(chosen)
+    stamps["charttime"] = F.when(F.col(chosen).isNotNull(), F.col(f"{chosen}_text"))
+    return _read_as(events, [chosen]).observe(tally, *figures).withColumns(stamps).drop(chosen, f"{chosen}_text")
 
 
 def _report(study: Study, stored: Extracts, figures: Sequence[tuple]) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import re
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from stayframe import Study, cli, open_extracts
 from stayframe.plans.features import chart_features
-from stayframe.plans.harmonisation import EventDelivery, HarmonisedExtracts, harmonise_events
+from stayframe.plans.harmonisation import TIME_FORMATS, EventDelivery, HarmonisedExtracts, _read_as, harmonise_events
 from stayframe.plans.pooling import pool_cohort
 from stayframe.sources.schemas import CHART, MissingColumnError
 from stayframe.sources.version_audit import audit_versions
@@ -98,6 +99,39 @@ def test_without_delivered_rows_the_report_is_empty(spark, tmp_path, written):
     assert report_on(spark, tmp_path, written).collect() == []
 
 
+def test_times_are_read_without_regular_expressions(spark):
+    events = spark.range(1).selectExpr("string(id) AS charttime")
+    assert not re.search("(?i)rlike|regexp", physical_plan(_read_as(events, list(TIME_FORMATS))))
+
+
+def test_only_text_that_fits_its_format_exactly_is_stored_as_a_time(spark, tmp_path):
+    dates = {"plain": "%Y-%m-%d ", "iso": "%Y-%m-%dT", "month_first": "%m/%d/%Y ", "day_first": "%d/%m/%Y "}
+    patterns = {name: f"{date}%H:%M:%S" for name, date in dates.items()}
+    times = [at("2152-02-29 23:59:59"), at("2000-12-10 00:00:00")]
+    sound = [time.strftime(pattern) for time in times for pattern in patterns.values()]
+    # Damaged text that is made up for the test: one character is replaced, left out or put in.
+    signs = [*"01239 /-:.+TtZ\n\u0663", ""]
+    cuts = [(text[:place], text[place + gone :]) for text in sound for place in range(20) for gone in (0, 1)]
+    texts = sorted({start + sign + end for start, end in cuts for sign in signs})
+
+    def standard(text, pattern):
+        if re.sub("[0-9]", "0", text) != re.sub("[0-9]", "0", times[0].strftime(pattern)):
+            return None
+        try:
+            return datetime.strptime(text, pattern).isoformat(" ")
+        except ValueError:
+            return None
+
+    rows = [{**row, "value": row["charttime"]} for row in readings(*texts)]
+    pq.write_table(arrow_table(CHART.table, rows), tmp_path / "delivery")
+    deliveries = [EventDelivery(CHART, 1, str(tmp_path / "delivery"), name) for name in patterns]
+    harmonise_events(Study(open_extracts(spark, records(tmp_path))), deliveries, str(tmp_path / "out"))
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "out/chartevents.parquet")).select("time_format", "value", "charttime"),
+        [(name, text, standard(text, pattern)) for name, pattern in patterns.items() for text in texts],
+    )
+
+
 def test_a_parquet_delivery_may_state_its_time_format(spark, tmp_path):
     extracts = open_extracts(spark, records(tmp_path, readings("01.03.2150 06:00")), "dd.MM.yyyy HH:mm")
     assert_same_rows(chart_features(spark, Study(extracts)), [(1, "heart_rate", 1, 70.0)])
