Share features between versions in versioned_dataset_build

Symptom: A second version that differed only in its missing-rate threshold cost as much as the first.
Evidence: On 0.11 GB each build decoded all ten CSV extracts and worked out the same cohort, catalog, features and medians, reading 18 million rows and shuffling 71 MB.
Fix: build_versions takes an earlier build as reuse. If delivery, rules and other settings are the same, it takes over that build's stored cohort and features, and its fills unless the threshold is higher. It still writes both tables and the summary.
Effect: at 1 GB of input CPU 1851 -> 1205 s, shuffle 1.52 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 3.50 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 160 -> 160 MB; at 6 GB of input CPU 7127 -> 4585 s, shuffle 9.05 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 34.13 -> 21.03 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1351 -> 1104 s, shuffle 1.33 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 3.58 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -45,11 +45,12 @@ def settings_of(preprocessing: Version, filtered: Version, settings: Settings) -
 
 @dataclass(frozen=True)
 class DatasetBuild:
-    """What a build produced: the cohort, the wide table that it wrote, and its one-row summary."""
+    """What a build produced: the cohort, the wide table that it wrote, its one-row summary, and its study."""
 
     cohort: DataFrame
     dataset: DataFrame
     summary: DataFrame
+    study: Study
 
 
 def summarise(study: Study, preprocessing_version: str, filtered_version: str) -> DataFrame:
@@ -92,7 +93,7 @@ def publish(
         lambda: filtered.write_dataset(dataset),
         lambda: filtered.write_summary(summarise(study, preprocessing_version, filtered_version)),
     )
-    return DatasetBuild(study.stored_cohort.frame, dataset, filtered.read_summary(study.spark))
+    return DatasetBuild(study.stored_cohort.frame, dataset, filtered.read_summary(study.spark), study)
 
 
 def build_versions(
@@ -104,13 +105,20 @@ def build_versions(
     *,
     settings: Settings = Settings(),
     rules: DataFrame | None = None,
+    reuse: DatasetBuild | None = None,
 ) -> DatasetBuild:
     """From files to files: build the delivery under `data_root` into two versions under `output_root`.
 
     The threshold is the preprocessing version's, else the filtered version's, else that of `settings`.
     A rerun, also after a stop, replaces these two versions and leaves all others alone.
+
+    `reuse` is an earlier build of this session, since which the delivery's files haven't changed. If it has
+    the same delivery, `rules` and settings but for the threshold, its cohort and features are taken over
+    and no extract is read again. Otherwise it is ignored.
     """
     study = Study(open_extracts(spark, data_root), settings_of(preprocessing, filtered, settings), rules)
+    if reuse is not None and reuse.study.same_but_for_threshold(study):
+        study = reuse.study.with_threshold(study.settings.missing_threshold)
     build = publish(study, output_root, preprocessing.label, filtered.label)
     logger.info(
         "Saved %(retained_rows)d rows and %(retained_columns)d columns "

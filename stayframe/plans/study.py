@@ -248,9 +248,21 @@ class Study:
         """The same study under another missing-rate threshold. The two share one pass over the events."""
         table, other = self.feature_table, copy(self)
         other.settings, other.feature_table = replace(self.settings, missing_threshold=missing_threshold), table
-        vars(other).pop("imputation", None)
+        fitted = vars(other).pop("imputation", None)
+        if fitted is not None and missing_threshold <= self.settings.missing_threshold:
+            # A lower threshold keeps no new column, and a column's fill doesn't depend on the other columns.
+            kept = table.completeness.kept(missing_threshold)
+            other.imputation = Imputation(tuple(fill for fill in fitted.fills if fill.column_name in kept))
         return other
 
+    def same_but_for_threshold(self, other: Study) -> bool:
+        """Whether `other` opens the same delivery in the same way, with the same rules and other settings."""
+
+        def inputs(study: Study) -> tuple:
+            return type(study.extracts), vars(study.extracts), replace(study.settings, missing_threshold=0)
+
+        return self._rules is other._rules and inputs(self) == inputs(other)
+
     @property
     def kept_features(self) -> list[str]:
         """The observed features that aren't too sparse for the dataset."""

@@ -5,16 +5,18 @@ from __future__ import annotations
 import csv
 import json
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
-from stayframe import Settings, Version, build_versions, cli
+from stayframe import Eligibility, Settings, Study, Version, build_versions, cli
 from stayframe.config import load_config
 from stayframe.operators.catalog import CatalogConflictError, CatalogConflictWarning
 from stayframe.plans import sql
 from stayframe.plans.dataset import dataset_version_diff, describe_versions
 from stayframe.plans.sepsis import ID_COLUMNS, STATIC_COLUMNS
 from stayframe.sources.csv_files import MissingExtractError
+from stayframe.sources.extracts import CsvExtracts, ParquetExtracts
 from stayframe.sources.versions import VersionFolder
 from tests.small_hospital import write_extracts
 from tests.support import assert_same_rows, duckdb_over
@@ -93,6 +95,45 @@ def test_a_rerun_replaces_only_its_own_versions(build, tmp_path):
     assert read_dataset(tmp_path / "out/preprocessing/v1") == second
 
 
+def test_a_build_that_reuses_another_reads_no_extract_and_writes_the_same(spark, tmp_path):
+    repeats, no_ids = ("icustays", r"^(\d.*\n)", r"\1\1"), ("outputevents", r"^100(,.*\n)", r"100\1\1")
+    data, out = write_extracts(tmp_path / "in", repeats, no_ids), tmp_path / "out"
+
+    def run(label, threshold=None, **options):
+        return build_versions(spark, data, str(out), Version(label), Version(label, threshold), **options)
+
+    fresh = run("fresh", 0.5)
+    with patch("stayframe.sources.extracts.read_table", side_effect=AssertionError("read again")):
+        wider = run("wider", reuse=fresh)
+        with patch("stayframe.plans.study.fit_imputation", side_effect=AssertionError("fitted again")):
+            again = run("again", 0.5, reuse=wider)
+    assert set(again.dataset.inputFiles()) == set(fresh.dataset.inputFiles())
+    assert read_summary(out / "filtered/wider")["missing_threshold"] == 0.7
+    assert read_dataset(out / "filtered/wider")["temperature"] == ["68.0", "36.0", "52.0", "52.0"]
+    for stage in ("preprocessing", "filtered"):
+        assert list(read_dataset(out / stage / "again").items()) == list(read_dataset(out / stage / "fresh").items())
+    labels = {"preprocessing_version": "again", "filtered_version": "again"}
+    assert read_summary(out / "filtered/again") == read_summary(out / "filtered/fresh") | labels
+
+    nobody = Settings(eligibility=Eligibility(min_age=200))
+    run("still_empty", 0.5, settings=nobody, reuse=run("empty", settings=nobody, reuse=fresh))
+    for label in ("empty", "still_empty"):
+        assert read_dataset(out / "filtered" / label) == {name: [] for name in ID_COLUMNS + STATIC_COLUMNS}
+
+
+def test_studies_are_the_same_only_with_the_same_delivery_rules_and_settings(spark):
+    study = Study(CsvExtracts(spark, "here"))
+    assert study.same_but_for_threshold(Study(CsvExtracts(spark, "here/"), Settings(missing_threshold=0.1)))
+    others = [
+        Study(CsvExtracts(spark, "there")),
+        Study(ParquetExtracts(spark, "here")),
+        Study(CsvExtracts(spark, "here", "dd/MM/yyyy HH:mm:ss")),
+        Study(study.extracts, Settings(window_hours=48)),
+        Study(study.extracts, rules=spark.sql("SELECT 'lab' AS source, 'any' AS feature_name, '.' AS pattern")),
+    ]
+    assert not any(map(study.same_but_for_threshold, others))
+
+
 def test_an_item_with_two_features_feeds_both_or_fails(build):
     ambiguous = ("d_items", "1,Heart Rate", "1,ABP")
     with pytest.warns(CatalogConflictWarning, match=r"chart item 1 \(diastolic_bp, systolic_bp\)"):
